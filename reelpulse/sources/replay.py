@@ -1,0 +1,89 @@
+"""Replaying a stored table into a live job, in the order in which its rows were published."""
+
+from collections.abc import Sequence
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelpulse.functions.times import END_OF_TIME_MS
+from reelpulse.operators.rows import constant_rows, each_setting, union_all
+from reelpulse.scaling.hot_keys import spread
+from reelpulse.schemas import BOOLEAN, record
+from reelpulse.storage import Folder, work_folder
+
+SLICES_SETTING = "spark.reelpulse.replaySlices"
+SLICES = 3
+
+# One tick moves the watermark; Spark acts on the new watermark in the batch after.
+_CLOSING_TICKS = 2
+
+
+class Consumer(Protocol):
+    """A running job, as far as a replay needs to know it."""
+
+    def await_intake(self) -> None: ...
+
+    def drain(self) -> None: ...
+
+
+class Replay:
+    """A table cut into consecutive slices of ``publish_time``, which are released into ``stream``.
+
+    The slices cover equal spans of time, or end at ``cuts_ms``. They are staged in one pass that
+    sorts nothing globally, and each consists of as many files as it needs. Rows published at the
+    same instant share a slice.
+
+    With ``closing``, ``clock`` jumps to the end of time after the last slice, which closes the
+    windows that are still open. A job that has seen this cannot be fed any further.
+    """
+
+    def __init__(self, table: DataFrame, *, cuts_ms: Sequence[int] | None = None, closing: bool = False):
+        spark = table.sparkSession
+        folder = Folder(spark, work_folder(spark, "replay"))
+        self._staged, self._released = folder / "staged", (folder / "released").make()
+        cuts = _even_cuts(table) if cuts_ms is None else cuts_ms
+        self.slices = range(len(cuts) + 1)
+        self.ticks = range(len(self.slices), len(self.slices) + (_CLOSING_TICKS if closing else 0))
+
+        published = F.unix_millis("publish_time")
+        slice_no = sum(((published >= cut).cast("int") for cut in cuts), F.lit(0))
+        parts = [spread(table).withColumns({"_tick": F.lit(False), "slice": slice_no})]
+        if closing:
+            end = F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias("publish_time")
+            parts.append(constant_rows(spark, end, F.lit(True).alias("_tick"), each_setting(slice=self.ticks)))
+        union_all(parts).write.partitionBy("slice").parquet(self._staged.path)
+
+        schema = record(table.schema, _tick=BOOLEAN)
+        source = spark.readStream.load(self._released.path, "parquet", schema, recursiveFileLookup=True)
+        self.stream = source.where(~F.col("_tick")).drop("_tick")
+        self.clock = source.where("_tick").select("publish_time") if closing else None
+
+    def release(self, slice_no: int) -> None:
+        """Show a slice to the stream, all its files at once."""
+        staged = self._staged / f"slice={slice_no}"
+        if staged.exists():
+            staged.move_to(self._released / str(slice_no))
+
+
+def play(job: Consumer, *replays: Replay) -> None:
+    """Feed ``replays`` to ``job`` side by side, one slice per batch, and wait until it is done."""
+    for slice_no in range(max(len(replay.slices) for replay in replays)):
+        for replay in replays:
+            if slice_no in replay.slices:
+                replay.release(slice_no)
+        job.await_intake()
+    job.drain()
+    closing = [replay for replay in replays if replay.ticks]
+    for ticks in zip(*(replay.ticks for replay in closing)):
+        for replay, tick in zip(closing, ticks):
+            replay.release(tick)
+        job.drain()
+
+
+def _even_cuts(table: DataFrame) -> list[int]:
+    slices = int(table.sparkSession.conf.get(SLICES_SETTING, str(SLICES)))
+    first, last = table.select(F.unix_millis(F.min("publish_time")), F.unix_millis(F.max("publish_time"))).first()
+    if first is None:
+        return []
+    return [first + (last + 1 - first) * step // slices for step in range(1, slices)]

@@ -1,0 +1,129 @@
+"""Jobs that bring the interaction feed and the comment feed together. Either may be read faster."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelpulse.functions.times import MINUTE_MS, interval, period_no
+from reelpulse.operators.messages import decode
+from reelpulse.operators.rows import union_all
+from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
+from reelpulse.operators.toxicity import published_windows
+from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
+from reelpulse.scaling.ordered import as_of_join
+from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, INTERACTION, STRING, TIMESTAMP, record
+from reelpulse.sinks.outputs import Router
+from reelpulse.sinks.tables import AppendTable, Sink
+from reelpulse.streaming.buzz import numbering_stages, quality_events
+from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
+from reelpulse.streaming.state import carry_over_stage, settled
+from reelpulse.streaming.toxicity import timed_verdicts
+
+
+def start_comment_matching_job(
+    interaction_messages: DataFrame,
+    comment_messages: DataFrame,
+    output: Sink,
+    settings: StreamSettings,
+    rules: ToxicityRules = TOXICITY,
+    scorer: Scorer = KEYWORD_SCORER,
+    within_ms: int = 2 * MINUTE_MS,
+) -> Job:
+    """Pair each comment interaction with its user's texts on that reel published within ``within_ms``.
+
+    An interaction whose text never comes is put out with nulls once none can come. The join key
+    includes a time slot, so a busy user's messages meet only those that are near in time.
+    """
+    published_ms, slot_ms = F.unix_millis("publish_time"), 2 * within_ms
+    actions = decode(interaction_messages, INTERACTION).where(F.col("event_type") == "comment")
+    actions = settled(settings.watermarked(actions.select("message_id", "actor_id", "reel_id", "publish_time"))).select(
+        F.col("message_id").alias("interaction_message_id"),
+        "actor_id",
+        "reel_id",
+        F.col("publish_time").alias("acted_at"),
+        period_no(published_ms, slot_ms).alias("slot"),
+    )
+    texts = score_comments(decode(comment_messages, COMMENT), scorer, rules)
+    near_slots = F.array(period_no(published_ms - within_ms, slot_ms), period_no(published_ms + within_ms, slot_ms))
+    texts = settled(settings.watermarked(texts.select("message_id", "user_id", "post_id", "publish_time", "toxic"))).select(
+        F.col("message_id").alias("comment_message_id"),
+        "user_id",
+        "post_id",
+        "toxic",
+        F.col("publish_time").alias("written_at"),
+        F.explode(near_slots).alias("near_slot"),
+    )
+    acted_at, reach = F.col("acted_at"), interval(within_ms)
+    belongs = (
+        (F.col("actor_id") == F.col("user_id"))
+        & (F.col("reel_id") == F.col("post_id"))
+        & (F.col("slot") == F.col("near_slot"))
+        & F.col("written_at").between(acted_at - reach, acted_at + reach)
+    )
+    pairs = actions.join(texts, belongs, "left").select(
+        "interaction_message_id", "comment_message_id", "actor_id", "reel_id", "toxic"
+    )
+    return Job(settings, append_stage("matches", pairs, output))
+
+
+def start_guarded_buzz_job(
+    interaction_messages: DataFrame,
+    comment_messages: DataFrame,
+    links: DataFrame,
+    released: Sink,
+    held: Sink,
+    settings: StreamSettings,
+    buzz_rules: BuzzRules = BUZZ,
+    toxicity_rules: ToxicityRules = TOXICITY,
+    scorer: Scorer = KEYWORD_SCORER,
+    hold_ms: int = 30 * MINUTE_MS,
+) -> Job:
+    """Run both jobs, and hold back notifications for a reel that was flagged less than ``hold_ms`` before.
+
+    A notification waits only until the comment feed has caught up with it.
+    """
+    raised = AppendTable(links.sparkSession, f"{settings.checkpoint}/notifications")
+    events = quality_events(interaction_messages, buzz_rules)
+    buzz_stages = numbering_stages(events, links, "publish_time", raised, settings, buzz_rules)
+
+    verdicts = timed_verdicts(decode(comment_messages, COMMENT), settings, toxicity_rules, scorer)
+    flags = (
+        published_windows(verdicts, toxicity_rules)
+        .where("flagged")
+        .select(
+            F.col("post_id").alias("reel_id"),
+            F.window_time("window").alias("publish_time"),
+            F.col("bucket_end").alias("flag_time"),
+        )
+    )
+    timeline = settled(union_all([settings.watermarked(raised.read_stream()), flags]))
+    outputs = Router((~F.col("held"), released), (F.col("held"), held))
+    return Job(settings, *buzz_stages, carry_over_stage("guard", timeline, _RecentFlags(hold_ms), outputs, settings))
+
+
+@dataclass(frozen=True)
+class _RecentFlags:
+    """Keeps each reel's latest flag for as long as it holds notifications back."""
+
+    hold_ms: int
+
+    kept_schema = record(reel_id=STRING, flag_time=TIMESTAMP)
+    output_schema = record(BUZZ_COUNT, alert_time=TIMESTAMP, held=BOOLEAN, flag_time=TIMESTAMP)
+
+    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
+        return union_all([rows, kept])
+
+    def emit(self, advanced: DataFrame) -> DataFrame:
+        alert_time, flag_time = F.col("alert_time"), F.col("flag_time")
+        notifications = advanced.where(flag_time.isNull()).select(
+            *BUZZ_COUNT.names, F.col("publish_time").alias("alert_time")
+        )
+        flags = advanced.where(flag_time.isNotNull())
+        latest = as_of_join(notifications, flags, ["reel_id"], at=alert_time, since=flag_time, values=["flag_time"])
+        recent = F.when(flag_time > alert_time - interval(self.hold_ms), flag_time)
+        return latest.withColumns({"held": recent.isNotNull(), "flag_time": recent})
+
+    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
+        recent = advanced.where(F.unix_millis("flag_time") > watermark_ms - self.hold_ms)
+        return recent.groupBy("reel_id").agg(F.max("flag_time").alias("flag_time"))
