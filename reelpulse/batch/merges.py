@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelpulse.operators import changes, lateness, messages
 from reelpulse.operators.rows import complete, is_complete
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.hot_keys import spread
+from reelpulse.scaling.sizes import spread
 from reelpulse.schemas import COMMENT, INTERACTION, MESSAGE
 from reelpulse.sinks.tables import DELETED, AppendTable, KeyedTable
 from reelpulse.sources.graph_files import load_graph
@@ -17,7 +17,7 @@ from reelpulse.storage import snapshot
 
 def store_archive(archive: DataFrame, target: KeyedTable, quarantine: AppendTable) -> None:
     """Start ``target`` with one row per archived event. Rows with a null go to ``quarantine``."""
-    quarantine.replace(archive.where(~is_complete(archive)), "archive")
+    quarantine.replace(archive.where(~is_complete(archive.columns)), "archive")
     target.start_with(changes.current_events(complete(archive).withColumn("found_in", F.lit("archive"))))
 
 

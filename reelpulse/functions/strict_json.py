@@ -1,70 +1,84 @@
-"""Strict JSON reading on top of Spark's variant type.
+"""Strict JSON reading on top of ``from_json``.
 
-``from_json`` is too forgiving to validate a feed: it takes single quotes, turns numbers and objects
-into strings and ignores trailing text. Variants keep each value's JSON type, and the helpers here
-close the two gaps that remain: trailing text, and numbers that lose digits as doubles.
+On its own, ``from_json`` is too forgiving to validate a feed. It ignores text that trails the value,
+reads ``7`` and ``"7"`` as the same string, and sends long fractions through a double. The helpers here
+close these three gaps without leaving the JVM.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-WHITE_SPACE = " \t\r\n"
+from reelpulse.schemas import STRING, record
 
-_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
-_LONG_DIGITS = 19
+WHITE_SPACE = " \t\r\n"
 
+# What ``mark_strings`` puts in front of every string.
+MARK = "'"
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated field name count. By default Spark rejects the whole document.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-    Spark reads this setting when a query runs, so it stays set on the session.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"\A-?((?:0|[1-9][0-9]*)(?:\.[0-9]+)?)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``[text, seal]``, where the seal is a hash of the text. The value is at ``$[0]``.
+def with_parsed(rows: DataFrame, name: str, text: Column, shape: StructType | MapType | ArrayType) -> DataFrame:
+    """Add ``name``: ``text`` read as ``shape``, or null unless it is exactly one strict value of that shape.
 
-    Spark's parser stops after the first value. With a seal behind it, anything that trails the value
-    either breaks the array or displaces the seal, which ``is_single_value`` checks.
+    The members of ``shape`` are strings. The text is parsed inside an array, followed by a seal that
+    holds its hash. Whatever trails the value either breaks that array or displaces the seal.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    digest = F.xxhash64(text).cast("string")
+    value, seal = F.get(F.col(name)["items"], 0), F.get(F.col(name)["items"], 1)
+    if isinstance(shape, ArrayType):
+        opener, closer, found = '["', '"]', F.get(seal, 0)
+    else:
+        key = shape.names[0] if isinstance(shape, StructType) else "seal"
+        opener, closer, found = f'{{"{key}":"', '"}', seal[key]
+    sealed = F.concat(F.lit('{"items":['), text, F.lit("," + opener), digest, F.lit(closer + "]}"))
+    parsed = rows.withColumn(name, F.from_json(sealed, record(items=ArrayType(shape), error=STRING), _OPTIONS))
+    return parsed.withColumn(name, F.when(F.col(name)["error"].isNull() & (found == digest), value))
 
 
-def is_single_value(text: Column, sealed: Column, opener: str) -> Column:
-    """True if ``text`` is exactly one JSON value that begins with ``opener``, ``{`` or ``[``."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.coalesce(intact & F.ltrim(text, F.lit(WHITE_SPACE)).startswith(opener), F.lit(False))
+def may_be_other_than_string(member: Column) -> Column:
+    """True if a member read as text could have been a number, a boolean, an array or an object."""
+    return F.ascii(member).isin([ord(first) for first in '-0123456789[{"']) | member.isin("true", "false", "Infinity")
 
 
-def parse_verbatim(text: Column) -> Column:
-    """Parse valid JSON with every number turned into a string, so that it keeps all its digits."""
-    return F.try_parse_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
+def mark_strings(text: Column) -> Column:
+    """JSON text with ``MARK`` in front of every string and name, which tells them from other values."""
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{MARK}$1')
 
 
-def whole_number(text: Column) -> Column:
-    """The value of a JSON number such as ``7``, ``7.0`` or ``1e3`` if it is whole and fits a bigint.
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON text with every number in quotes, so that it keeps all its digits when it is read."""
+    return F.regexp_replace(text, f'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
 
-    It works on the digits, so it is exact at any precision. Any other text gives null.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
-    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = power + F.length(whole) - F.length(significant)
-    spelled_out = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int")))
-    value = F.when(significant == "", 0).when(zeros.between(0, _LONG_DIGITS), spelled_out.try_cast("bigint"))
-    return F.when(text.rlike(_NUMBER), value)
+
+def unmarked(member: Column) -> Column:
+    """The string that a member of marked text holds; null if it is any other value."""
+    return F.when(member.startswith(MARK), F.substr(member, F.lit(len(MARK) + 1)))
 
 
-def json_type(sql_type: Column) -> Column:
-    """The JSON type behind a result of ``schema_of_variant``."""
+def json_type(member: Column) -> Column:
+    """The JSON type of a member of marked text."""
     return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.isNull() | (sql_type == "VOID"), "null")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
+        F.when(member.isNull(), "null")
+        .when(member.startswith(MARK), "string")
+        .when(member.startswith("["), "array")
+        .when(member.startswith("{"), "object")
+        .when(member.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def whole_number(text: Column) -> Column:
+    """The value of a JSON number such as ``7``, ``7.0`` or ``1e3`` if it is whole and fits a bigint.
+
+    A number is whole if rounding keeps its significant digits, a test that is exact at any precision.
+    """
+    mantissa = F.regexp_extract(text, _NUMBER, 1)
+    in_reach = F.abs(text.try_cast("double")).between(1.0, 1e19)
+    rounded = F.when(in_reach, text.try_cast("decimal(20, 0)").try_cast("bigint")).otherwise(0)
+    same_digits = F.trim(F.replace(mantissa, F.lit(".")), F.lit("0")) == F.trim(rounded.cast("string"), F.lit("-0"))
+    return F.when((mantissa != "") & same_digits, rounded)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import DAY_MS, period_no
 from reelpulse.operators.fan_out import fan_out
 from reelpulse.operators.rows import each_setting, union_all
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, top_per_key
 from reelpulse.storage import snapshot
 

@@ -14,7 +14,7 @@ from reelpulse.functions.times import HOUR_MS, period_no
 from reelpulse.operators.buzz_reports import alert_outcomes
 from reelpulse.operators.fan_out import PAIR
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
 from reelpulse.storage import snapshot
 

@@ -1,6 +1,7 @@
 """Sorting users into segments by how much, how long and how actively they watch."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,6 @@ def segment_users(interactions: DataFrame, rules: BuzzRules = BUZZ, segments: in
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in moments.asDict().items()
     )
-    points = habits.withColumn("features", F.array(*scaled))
+    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

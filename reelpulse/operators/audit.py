@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelpulse.operators.rows import each_setting, union_all, with_every_setting
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.schemas import STRING, TIMESTAMP
 
 

@@ -12,7 +12,7 @@ from reelpulse.operators.fan_out import PAIR, fan_out, tally_events
 from reelpulse.operators.graph_algorithms import follow_to_roots
 from reelpulse.operators.rows import each_setting, with_every_setting
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import first_per_key, top_per_key
 from reelpulse.storage import snapshot
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, first_per_key
 
 DETAILS = ("author_id", "category", "lang_code")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.graph_algorithms import both_directions
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.storage import snapshot
 
 # One user in this many sits each iteration out; otherwise neighbours would swap places for ever.
@@ -21,7 +21,7 @@ def detect_communities(links: DataFrame, max_iterations: int = 30, min_gain: flo
     neighbours = snapshot(both_directions(links).distinct(), "community-links")
     link_ends = neighbours.count()
     members = neighbours.groupBy("user_id").agg(F.count("*").alias("links")).withColumn("label", F.col("user_id"))
-    modularity = -1.0
+    modularity = -1
     for iteration in range(max_iterations if link_ends else 0):
         moves = snapshot(_best_moves(neighbours, members, link_ends, iteration), "community-moves")
         members = moves.select("user_id", "links", "label")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import by_key_size, skew_join
+from reelpulse.scaling.hot_keys import by_key_size
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
-from reelpulse.storage import cut_lineage, snapshot
+from reelpulse.storage import snapshot
 
 _SENT_TYPE = "array<struct<sent_ms: bigint, reel_id: string, unique_friend_likes: int, before: bigint>>"
 
@@ -59,10 +60,11 @@ def _walk(offers: DataFrame, cooldown_ms: int) -> DataFrame:
 
 def _leap(offers: DataFrame, cooldown_ms: int) -> DataFrame:
     moment = ["viewer_id", "sent_ms"]
-    moments = cut_lineage(
+    moments = snapshot(
         offers.groupBy(*moment)
         .agg(F.min(F.struct("reel_id", "unique_friend_likes")).alias("first"), F.sum("offered").alias("offered"))
-        .select(*moment, "first.*", "offered")
+        .select(*moment, "first.*", "offered"),
+        "cooldown-moments",
     )
     viewers = moments.groupBy("viewer_id").agg(F.min("sent_ms").alias("sent_ms"), F.sum("offered").alias("overall"))
 

@@ -11,7 +11,8 @@ from reelpulse.functions.sketches import distinct_sketch, estimate_union, percen
 from reelpulse.functions.times import HOUR_MS, MINUTE_MS, period_no, utc_date
 from reelpulse.operators.rows import each_setting
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import by_key_size, skew_join
+from reelpulse.scaling.hot_keys import by_key_size
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import sessionize, top_per_key
 
 

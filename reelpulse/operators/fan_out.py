@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.hot_keys import salted_join
+from reelpulse.scaling.joins import salted_join
 
 PAIR = ("viewer_id", "reel_id")
 

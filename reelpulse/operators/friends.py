@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelpulse.operators.communities import detect_communities
 from reelpulse.operators.fan_out import friend_links
 from reelpulse.operators.graph_algorithms import connected_components, name_groups, page_rank
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals
 
 

@@ -10,14 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.hot_keys import skew_join
-from reelpulse.storage import snapshot
+from reelpulse.scaling.joins import Lanes, skew_join
+from reelpulse.session import cached
+from reelpulse.storage import Snapshots, snapshot
+
+_ENDS = ("user_id", "other_id")
+
+# Peeling a core takes a few iterations unless there are long tails, which it then cuts off whole.
+_PEELINGS_PER_TAIL_CUT = 8
 
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as seen from both of its ends."""
     mirrored = F.struct(F.col("other_id").alias("user_id"), F.col("user_id").alias("other_id"))
-    return links.select(F.inline(F.array(F.struct("user_id", "other_id"), mirrored)))
+    return links.select(F.inline(F.array(F.struct(*_ENDS), mirrored)))
 
 
 def name_groups(members: DataFrame, id_name: str, size_name: str) -> DataFrame:
@@ -33,40 +39,53 @@ def connected_components(links: DataFrame) -> DataFrame:
     member of their neighbourhood with the least hash. The graph shrinks by a constant factor in each
     iteration, however long its paths are.
     """
-    merges = []
-    remaining = snapshot(both_directions(links).distinct(), "component-links")
+    merges, contracted = [], Snapshots("component-links")
     for iteration in itertools.count():
-        own, others = (F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in remaining.columns)
-        merge = remaining.groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
+        own, others = (F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in _ENDS)
+        merge = both_directions(links).groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
         merges.append(snapshot(merge, "component-merges"))
-        remaining = snapshot(_relabel_and_turn(_relabel_and_turn(remaining, merges[-1]), merges[-1]).where(
-            F.col("user_id") != F.col("other_id")
-        ).distinct(), "component-links")
-        if remaining.isEmpty():
+        links = contracted.save(_contract(links, merges[-1]))
+        if links.isEmpty():
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        onward = labels.toDF("label", "final")
-        labels = skew_join(merge, onward, ["label"], "left").select("user_id", F.coalesce("final", "label").alias("label"))
-    return snapshot(labels, "components")
+        followed = skew_join(merge, labels.toDF("label", "final"), ["label"], "left")
+        labels = followed.select("user_id", F.coalesce("final", "label").alias("label"))
+    return snapshot(labels, "components") if merges else labels
+
+
+def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links between different labels."""
+    for end in _ENDS:
+        links = skew_join(links, labels.toDF(end, "label"), [end]).withColumn(end, F.col("label")).drop("label")
+    between = links.where(F.col("user_id") != F.col("other_id"))
+    return between.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+
+
+def two_core(links: DataFrame) -> DataFrame:
+    """The distinct ``links`` left once users with fewer than two links are removed again and again."""
+    remaining = Snapshots("core-links")
+    for iteration in itertools.count(1):
+        links = remaining.save(links)
+        degrees = both_directions(links).groupBy("user_id").agg(F.count("*").alias("degree"))
+        loose = degrees.where(F.col("degree") < 2).select("user_id")
+        if loose.isEmpty():
+            break
+        links = _without(links, _tails(links, degrees) if iteration % _PEELINGS_PER_TAIL_CUT == 0 else loose)
+    return links
 
 
-def _relabel_and_turn(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace one end of each link with its label, and swap the ends so that the other comes next."""
-    labelled = skew_join(links, labels, ["user_id"])
-    return labelled.select(F.col("other_id").alias("user_id"), F.col("label").alias("other_id"))
+def _tails(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The users on unbranched paths that have a loose end."""
+    paths = connected_components(_without(links, degrees.where(F.col("degree") > 2).select("user_id")))
+    loose_paths = paths.join(degrees.where(F.col("degree") < 2), "user_id").select("label")
+    return skew_join(paths, loose_paths, ["label"], "left_semi").select("user_id")
 
 
-def k_core(links: DataFrame, min_links: int) -> DataFrame:
-    """The distinct ``links`` left once users with fewer than ``min_links`` are removed again and again."""
-    while True:
-        links = snapshot(links, "core-links")
-        degrees = both_directions(links).groupBy("user_id").count()
-        weak = degrees.where(F.col("count") < min_links).select("user_id")
-        if weak.isEmpty():
-            return links
-        links = skew_join(links, weak, ["user_id"], "left_anti")
-        links = skew_join(links, weak.toDF("other_id"), ["other_id"], "left_anti")
+def _without(links: DataFrame, users: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        links = skew_join(links, users.toDF(end), [end], "left_anti")
+    return links.select(*_ENDS)
 
 
 def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -75,7 +94,8 @@ def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     Every iteration doubles how far a row looks ahead, so a chain of any length takes few of them.
     """
     chains = parents.withColumns({"root_id": F.col("parent_id"), "depth": F.lit(1), "moved": F.lit(True)})
-    while not (chains := snapshot(chains, "chains")).where("moved").isEmpty():
+    states = Snapshots("chains")
+    while not (chains := states.save(chains)).where("moved").isEmpty():
         onward = chains.select(
             *scope, F.col("user_id").alias("root_id"), F.col("root_id").alias("beyond"), F.col("depth").alias("steps")
         )
@@ -94,18 +114,21 @@ def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A user without an outgoing arc gives to everyone. Only what arrives over arcs is kept per user;
     the part that all users get alike is one number, which follows from the ranks adding up to 1.
+    The arcs are partitioned once, so an iteration shuffles ranks only.
     """
-    shares = arcs.groupBy("user_id").agg((1.0 / F.count("*")).alias("share"))
-    weighted = snapshot(skew_join(arcs, shares, ["user_id"]), "rank-arcs")
-    users = both_directions(weighted).select("user_id").distinct()
+    arcs = snapshot(arcs, "rank-arcs")
+    users = both_directions(arcs).select("user_id").distinct()
     population = max(users.count(), 1)
+    shares = arcs.groupBy("user_id").agg((damping / F.count("*")).alias("share"))
+    lanes = Lanes(arcs, ["user_id"])
+    weighted = lanes.divide(skew_join(arcs, shares, ["user_id"]))
 
-    inflow = users.limit(0).withColumn("inflow", F.lit(0.0))
+    inflow, states = users.limit(0).withColumn("inflow", F.lit(0.0)), Snapshots("rank-inflow")
     rank = F.lit(1.0 / population)
-    for _ in range(iterations):
-        given = weighted.join(inflow, "user_id", "left").select("other_id", (rank * F.col("share")).alias("gift"))
-        received = given.groupBy(F.col("other_id").alias("user_id")).agg((damping * F.sum("gift")).alias("inflow"))
-        inflow = snapshot(received, "rank-inflow")
-        (over_arcs,) = inflow.select(F.coalesce(F.sum("inflow"), F.lit(0.0))).first()
-        rank = (1.0 - over_arcs) / population + F.coalesce("inflow", F.lit(0.0))
+    with cached(weighted.repartition(*lanes.keys).sortWithinPartitions(*lanes.keys)) as partitioned:
+        for _ in range(iterations):
+            gifts = partitioned.join(lanes.repeat(inflow), lanes.keys, "left").withColumn("gift", rank * F.col("share"))
+            inflow = states.save(gifts.groupBy("other_id").agg(F.sum("gift")).toDF("user_id", "inflow"))
+            (over_arcs,) = inflow.select(F.sum("inflow")).fillna(0.0).first()
+            rank = (1.0 - over_arcs) / population + F.coalesce("inflow", F.lit(0.0))
     return users.join(inflow, "user_id", "left").select("user_id", rank.alias("rank"))

@@ -11,23 +11,43 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from reelpulse.functions import strict_json
-from reelpulse.operators.rows import computed_once, union_all
-from reelpulse.schemas import FEEDS, LONG, STRING
+from reelpulse.functions.strict_json import MARK, WHITE_SPACE, with_parsed
+from reelpulse.operators.rows import any_of, computed_once, is_complete, union_all
+from reelpulse.schemas import FEEDS, LONG, STRING, record
 
-_ARRAY_BRACKETS = rf"(?s)\A[{strict_json.WHITE_SPACE}]*+\[(.*)\][{strict_json.WHITE_SPACE}]*+\z"
+_ARRAY_BRACKETS = rf"(?s)\A[{WHITE_SPACE}]*+\[(.*)\][{WHITE_SPACE}]*+\z"
+_MEMBERS = MapType(STRING, STRING)
+_ELEMENTS = ArrayType(STRING)
 
 
-def validate(messages: DataFrame, schema: StructType, spellings: Mapping[str, Column] | None = None) -> DataFrame:
+def validate(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the ``schema`` fields, null where unusable, and the flags ``is_object`` and ``accepted``.
 
-    ``spellings`` gives, row by row, the name under which to look for each field.
+    One parse settles nearly every message. Only those in which a field's text leaves doubt about its
+    type or its digits are read a second time, exactly.
     """
-    objects = _parse_objects(messages)
-    verbatim = strict_json.parse_verbatim(F.col("payload"))
-    return _read_fields(objects, schema, F.col("_sealed"), "$[0]", verbatim, spellings).drop("_sealed")
+    unsupported = [field.name for field in schema if field.dataType not in (STRING, LONG)]
+    if unsupported:
+        raise TypeError(f"Message fields must be strings or bigints: {', '.join(unsupported)}")
+
+    payload, texts, exact = F.col("payload"), F.col("_texts"), F.col("_exact")
+    in_doubt = any_of(_leaves_doubt(texts[field.name], field) for field in schema)
+    fields = {
+        field.name: F.when(exact.isNull(), texts[field.name].try_cast(field.dataType)).otherwise(
+            _typed(exact[MARK + field.name], field)
+        )
+        for field in schema
+    }
+    checked = (
+        with_parsed(messages, "_texts", payload, record(**dict.fromkeys(schema.names, STRING)))
+        .withColumn("_exact", F.when(in_doubt, _marked_fields(_exact_text(payload), schema)))
+        .withColumns({**fields, "is_object": texts.isNotNull()})
+        .drop("_texts", "_exact")
+    )
+    return computed_once(checked, *schema.names, "is_object").withColumn("accepted", is_complete(schema.names))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -54,7 +74,7 @@ def explain_rejections(checked: DataFrame, schema: StructType) -> DataFrame:
     reason = (
         F.when(F.col("is_object"), _field_complaint(F.col("bad_fields")))
         .when(payload.isNull(), "payload is missing")
-        .when(F.trim(payload, F.lit(strict_json.WHITE_SPACE)) == "", "payload is empty")
+        .when(F.trim(payload, F.lit(WHITE_SPACE)) == "", "payload is empty")
         .otherwise("payload is not exactly one strict JSON object")
     )
     return (
@@ -77,13 +97,20 @@ def repair(rejected: DataFrame, schema: StructType) -> DataFrame:
     field whose name differs only in ASCII case and underscores. ``recovered`` tells whether the
     message passes now; if it does not, all its fields are null.
     """
-    unwrapped = rejected.withColumn("payload", F.regexp_replace("payload", _ARRAY_BRACKETS, "$1"))
-    named = unwrapped.withColumn("_names", F.json_object_keys("payload"))
-    checked = validate(named, schema, {name: _spelling(F.col("_names"), name) for name in schema.names})
-    return checked.select(
-        *(name for name in rejected.columns if name != "payload"),
-        F.col("accepted").alias("recovered"),
-        *(F.when(F.col("accepted"), F.col(name)).alias(name) for name in schema.names),
+    payload = F.col("payload")
+    unwrapped = rejected.withColumn("payload", F.regexp_replace(payload, _ARRAY_BRACKETS, "$1"))
+    entries = F.when(F.col("_members").isNotNull(), F.map_entries(F.from_json(_exact_text(payload), _MEMBERS)))
+    recovered = is_complete(schema.names)
+    return (
+        with_parsed(unwrapped, "_members", payload, _MEMBERS)
+        .withColumn("_entries", entries)
+        .withColumns({name: _closest_member(F.col("_entries"), name) for name in schema.names})
+        .withColumns({field.name: _typed(F.col(field.name), field) for field in schema})
+        .select(
+            *rejected.drop("payload").columns,
+            recovered.alias("recovered"),
+            *(F.when(recovered, F.col(name)).alias(name) for name in schema.names),
+        )
     )
 
 
@@ -94,32 +121,29 @@ def validate_array_files(files: DataFrame, schema: StructType) -> DataFrame:
     has a ``reason`` and its ``content``. A file that is not exactly one array is rejected whole, as
     one row without an ``element_no``.
     """
-    strict_json.allow_repeated_names(files.sparkSession)
-    text, sealed, readable = F.col("file_text"), F.col("_sealed"), F.col("_readable")
-    both_readings = F.arrays_zip(
-        F.try_variant_get(sealed, "$[0]", "array<variant>").alias("value"),
-        strict_json.parse_verbatim(text).try_cast("array<variant>").alias("verbatim"),
-    )
-    elements = (
-        files.withColumn("_sealed", strict_json.parse_sealed(text))
-        .withColumn("_readable", strict_json.is_single_value(text, sealed, "["))
-        .select("file_name", F.when(~readable, text).alias("_text"), F.when(readable, both_readings).alias("_all"))
-        .select("file_name", "_text", F.posexplode_outer("_all").alias("_position", "_element"))
-        .where(F.col("_position").isNotNull() | F.col("_text").isNotNull())
-    )
-    value = F.col("_element.value")
+    text, unreadable = F.col("file_text"), F.col("plain").isNull()
+    both_readings = F.arrays_zip("plain", F.from_json(_exact_text(text), _ELEMENTS).alias("exact"))
+    is_object, accepted = F.col("_element.exact").startswith("{"), is_complete(schema.names)
     reason = (
         F.when(F.col("_position").isNull(), "file is not exactly one strict JSON array")
-        .when(F.schema_of_variant(value).startswith("OBJECT"), _field_complaint(_bad_fields(schema)))
+        .when(is_object, _field_complaint(_bad_fields(schema)))
         .otherwise("element is not an object")
     )
-    return _read_fields(elements, schema, value, "$", F.col("_element.verbatim")).select(
-        "file_name",
-        (F.col("_position") + 1).alias("element_no"),
-        *schema.names,
-        "accepted",
-        F.when(~F.col("accepted"), reason).alias("reason"),
-        F.when(~F.col("accepted"), F.coalesce("_text", F.to_json(value))).alias("content"),
+    return (
+        with_parsed(files, "plain", text, _ELEMENTS)
+        .select("file_name", F.when(unreadable, text).alias("_text"), F.when(~unreadable, both_readings).alias("_all"))
+        .select("file_name", "_text", F.posexplode_outer("_all").alias("_position", "_element"))
+        .where(F.col("_position").isNotNull() | F.col("_text").isNotNull())
+        .withColumn("_exact", F.when(is_object, _marked_fields(F.col("_element.exact"), schema)))
+        .withColumns({field.name: _typed(F.col("_exact")[MARK + field.name], field) for field in schema})
+        .select(
+            "file_name",
+            (F.col("_position") + 1).alias("element_no"),
+            *schema.names,
+            accepted.alias("accepted"),
+            F.when(~accepted, reason).alias("reason"),
+            F.when(~accepted, F.coalesce("_text", "_element.plain")).alias("content"),
+        )
     )
 
 
@@ -127,17 +151,19 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields of which JSON types each feed's objects have, how often and when."""
 
     def fields_of(feed: str, messages: DataFrame) -> DataFrame:
-        members = F.when(F.col("is_object"), F.try_variant_get("_sealed", "$[0]", "map<string, variant>"))
+        name, names = strict_json.unmarked(F.col("name")), F.col("names_backwards")
+        is_last_of_its_name = F.col("position") == F.size(names) - F.array_position(names, F.col("name"))
         return (
-            _parse_objects(messages)
-            .select("publish_time", F.explode(members).alias("field_name", "value"))
-            .withColumn("sql_type", F.schema_of_variant("value"))
+            with_parsed(messages, "members", strict_json.mark_strings(F.col("payload")), _MEMBERS)
+            .withColumn("names_backwards", F.reverse(F.map_keys("members")))
+            .select("publish_time", names, F.posexplode_outer("members").alias("position", "name", "member"))
+            .where(is_last_of_its_name)
             .select(
                 F.lit(feed).alias("feed"),
-                "field_name",
-                strict_json.json_type(F.col("sql_type")).alias("json_type"),
+                name.alias("field_name"),
+                strict_json.json_type(F.col("member")).alias("json_type"),
                 "publish_time",
-                F.col("field_name").isin(FEEDS[feed].names).alias("in_schema"),
+                name.isin(FEEDS[feed].names).alias("in_schema"),
             )
         )
 
@@ -153,59 +179,32 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _parse_objects(messages: DataFrame) -> DataFrame:
-    strict_json.allow_repeated_names(messages.sparkSession)
-    payload = F.col("payload")
-    parsed = messages.withColumn("_sealed", strict_json.parse_sealed(payload))
-    return parsed.withColumn("is_object", strict_json.is_single_value(payload, F.col("_sealed"), "{"))
-
-
-def _read_fields(
-    rows: DataFrame,
-    schema: StructType,
-    document: Column,
-    root: str,
-    verbatim: Column,
-    spellings: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add the fields of the object at ``root`` of ``document``, and ``accepted``.
-
-    ``verbatim`` is the same object with its numbers as text. It is evaluated only for the few
-    integers that are not written in plain digits.
-    """
-    unsupported = [field.name for field in schema if field.dataType not in (STRING, LONG)]
-    if unsupported:
-        raise TypeError(f"Message fields must be strings or bigints: {', '.join(unsupported)}")
-    integers = [field.name for field in schema if field.dataType == LONG]
+def _leaves_doubt(text: Column, field: StructField) -> Column:
+    if field.dataType == STRING:
+        return strict_json.may_be_other_than_string(text)
+    return ~text.try_cast(LONG).cast(STRING).eqNullSafe(text)
 
-    def path(start: str, name: str) -> Column | str:
-        return F.concat(F.lit(f"{start}."), spellings[name]) if spellings else f"{start}.{name}"
 
-    found = {name: F.try_variant_get(document, path(root, name), "variant") for name in schema.names}
-    typed = {
-        field.name: F.when(
-            F.schema_of_variant(field.name) == field.dataType.simpleString().upper(),
-            F.col(field.name).try_cast(field.dataType),
-        )
-        for field in schema
-    }
-    spelled = {
-        f"_{name}": F.when(F.col(name).isNull(), F.try_variant_get(verbatim, path("$", name), "string"))
-        for name in integers
-    }
-    exact = {name: F.coalesce(name, strict_json.whole_number(F.col(f"_{name}"))) for name in integers}
-    conditions = [f"`{name}` IS NOT NULL" for name in schema.names]
-    if "is_object" in rows.columns:
-        conditions.append("is_object")
-    checked = (
-        rows.withColumns(found)
-        .withColumns(typed)
-        .withColumns(spelled)
-        .withColumns(exact)
-        .drop(*spelled)
-        .withColumn("accepted", F.expr(" AND ".join(conditions)))
-    )
-    return computed_once(checked, *schema.names, "accepted")
+def _exact_text(valid_json: Column) -> Column:
+    return strict_json.quote_numbers(strict_json.mark_strings(valid_json))
+
+
+def _marked_fields(exact_text: Column, schema: StructType) -> Column:
+    return F.from_json(exact_text, record(**{MARK + name: STRING for name in schema.names}))
+
+
+def _typed(member: Column, field: StructField) -> Column:
+    """A member of ``_exact_text`` as the value of ``field``; null if it has the wrong type."""
+    string = strict_json.unmarked(member)
+    return string if field.dataType == STRING else strict_json.whole_number(F.coalesce(string, member))
+
+
+def _closest_member(entries: Column, wanted: str) -> Column:
+    """The last member named ``wanted``, else the last whose name equals that but for case and underscores."""
+    loosely = rf"(?i)\A{MARK}_*" + "_*".join(wanted.replace("_", "")) + r"_*\z"
+    alike = F.filter(entries, lambda entry: entry["key"].rlike(loosely))
+    equal = F.filter(entries, lambda entry: entry["key"] == MARK + wanted)
+    return F.try_element_at(F.concat(alike, equal), F.lit(-1))["value"]
 
 
 def _bad_fields(schema: StructType) -> Column:
@@ -214,10 +213,3 @@ def _bad_fields(schema: StructType) -> Column:
 
 def _field_complaint(bad_fields: Column) -> Column:
     return F.concat(F.lit("missing, null or mistyped: "), F.array_join(bad_fields, ", "))
-
-
-def _spelling(names: Column, wanted: str) -> Column:
-    """``wanted`` if it is among ``names``, else the last name equal to it but for case and underscores."""
-    loosely = r"(?i)\A_*" + "_*".join(wanted.replace("_", "")) + r"_*\z"
-    last_alike = F.try_element_at(F.filter(names, lambda name: name.rlike(loosely)), F.lit(-1))
-    return F.when(F.array_contains(names, wanted), wanted).otherwise(F.coalesce(last_alike, F.lit(wanted)))

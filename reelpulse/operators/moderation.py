@@ -9,7 +9,7 @@ from reelpulse.operators.rows import union_all
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, only_toxic, score_comments
 from reelpulse.operators.toxicity import comment_counts
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import first_per_key, top_per_key
 
 

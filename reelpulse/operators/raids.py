@@ -12,11 +12,11 @@ pairs meet on a second post. So each user takes the cheaper of two exact routes:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.graph_algorithms import both_directions, connected_components, k_core, name_groups
+from reelpulse.operators.graph_algorithms import both_directions, connected_components, name_groups, two_core
 from reelpulse.operators.scoring import only_toxic
 from reelpulse.operators.toxicity import published_window_ms
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.hot_keys import salted_join, skew_join
+from reelpulse.scaling.joins import salted_join, skew_join
 from reelpulse.storage import snapshot
 
 
@@ -42,9 +42,9 @@ def with_connection(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return pairs.join(friends.distinct(), ["user_a", "user_b"], "left").fillna(False, ["connected"])
 
 
-def groups(pairs: DataFrame, min_partners: int = 2) -> DataFrame:
-    """The connected groups of users who each keep at least ``min_partners`` within the group."""
-    core = k_core(pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("other_id")), min_partners)
+def groups(pairs: DataFrame) -> DataFrame:
+    """The connected groups of users who each keep at least two partners within the group."""
+    core = two_core(pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("other_id")))
     degrees = both_directions(core).groupBy("user_id").agg(F.count("*").alias("partners"))
     return degrees.join(name_groups(connected_components(core), "group_id", "group_size"), "user_id")
 

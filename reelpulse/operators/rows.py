@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def is_complete(rows: DataFrame) -> Column:
-    """True for a row without any null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in rows.columns))
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if at least one of ``conditions`` holds."""
+    return reduce(operator.or_, conditions)
+
+
+def is_complete(names: Iterable[str]) -> Column:
+    """True for a row without a null in the columns ``names``."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
 def complete(rows: DataFrame) -> DataFrame:
     """The rows without any null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(is_complete(rows))
+    return rows.where(is_complete(rows.columns))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

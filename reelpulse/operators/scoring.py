@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text
+from reelpulse.functions.terms import terms_in
 from reelpulse.operators.rows import computed_once
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -55,19 +56,18 @@ class LexiconScorer:
     def __init__(self, term_table: DataFrame, weights: text.ScoreWeights = text.WEIGHTS, inline_limit: int = 5000):
         self._terms = clean_terms(term_table)
         self._weights = weights
-        found = [row.term for row in self._terms.orderBy("term").take(inline_limit + 1)]
+        found = [row.term for row in self._terms.take(inline_limit + 1)]
         self._inline = found if len(found) <= inline_limit else None
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         lowered = _with_lowered_text(comments)
-        matched = self._match_by_join(lowered) if self._inline is None else self._match_inline(lowered)
+        if self._inline is None:
+            matched = self._match_by_join(lowered)
+        else:
+            matched = lowered.withColumn("matched_terms", terms_in(F.col("lowered_text"), self._inline))
         scored = _with_base_score(matched, F.size("matched_terms"), self._weights)
         return scored.withColumn("toxicity_score", text.clamp(F.col("base_score")))
 
-    def _match_inline(self, comments: DataFrame) -> DataFrame:
-        terms = F.lit(self._inline).cast("array<string>")
-        return comments.withColumn("matched_terms", F.filter(terms, lambda term: F.col("lowered_text").contains(term)))
-
     def _match_by_join(self, comments: DataFrame) -> DataFrame:
         """Meet each distinct text only with the terms whose first few characters it contains."""
         if comments.isStreaming:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.friends import hears_from
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, top_per_key
 from reelpulse.storage import snapshot
 

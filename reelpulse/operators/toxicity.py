@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MINUTE_MS, duration, floor_to, iso_utc
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.hot_keys import skew_join
+from reelpulse.scaling.joins import skew_join
 from reelpulse.storage import snapshot
 
 VERDICT = ("total_comments", "toxic_comments", "toxicity_ratio", "flagged")

@@ -7,13 +7,13 @@ from reelpulse.operators.fan_out import PAIR, friend_links
 from reelpulse.plans.workspace import Workspace, replayed
 from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import Sink
-from reelpulse.sources.datasets import read_edges, read_interactions, read_stored_links, read_table
-from reelpulse.sources.graph_files import GraphExports, export_lines, parse_edges, write_export
-from reelpulse.sources.replay import Replay, play
+from reelpulse.sources.datasets import read_interactions, read_stored_links, read_table
+from reelpulse.sources.graph_files import GraphExports, parse_edges, write_export
 from reelpulse.storage import snapshot
 from reelpulse.streaming import buzz
-from reelpulse.streaming.both_feeds import start_guarded_buzz_job
-from reelpulse.streaming.streaks import start_expiring_buzz_job
+from reelpulse.streaming.both_feeds import guarded_buzz_job
+from reelpulse.streaming.replay import Replay
+from reelpulse.streaming.streaks import expiring_buzz_job
 
 # When the newer graph export takes over from the stored graph.
 GRAPH_SWITCH = "2025-03-18T12:00Z"
@@ -37,91 +37,70 @@ def buzz_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buzz_restart_new_graph(spark: SparkSession, data_dir: str, switch_at: str = GRAPH_SWITCH) -> DataFrame:
     """The notifications of two runs of one job, stopped in between to take up the newer graph."""
-    workspace = Workspace(spark, "buzz-restart")
-    output = workspace.table("notifications")
-    replay = Replay(_messages(spark, data_dir), cuts_ms=[epoch_ms(switch_at)])
-    for slice_no, read_graph in enumerate([_stored_links, _exported_links]):
-        links = read_graph(spark, data_dir)
-        with buzz.start_tagged_buzz_job(replay.stream, links, slice_no + 1, output, workspace.settings()) as job:
-            replay.release(slice_no)
-            job.drain()
+    output = Workspace(spark, "buzz-restart").table("notifications")
+    replay = Replay(spark, cuts_ms=[epoch_ms(switch_at)])
+    messages = replay.stream(_messages(spark, data_dir))
+    for run_no, read_graph in zip(replay.deliveries(), [_stored_links, _exported_links]):
+        buzz.tagged_buzz_job(messages, read_graph(spark, data_dir), run_no, output, replay.settings).catch_up()
     return output.read()
 
 
 def buzz_live_graph_refresh(spark: SparkSession, data_dir: str, switch_at: str = GRAPH_SWITCH) -> DataFrame:
     """The notifications of one unbroken run during which the newer graph export is delivered."""
     workspace = Workspace(spark, "buzz-refresh")
-    output, exports = workspace.table("notifications"), workspace.path("exports")
-    deliveries = {
-        "v1": export_lines(read_edges(spark, data_dir)),
-        "v2": read_table(spark, data_dir, "friend_graph_lines"),
-    }
-    replay = Replay(_messages(spark, data_dir), cuts_ms=[epoch_ms(switch_at)])
-    with buzz.start_refreshing_buzz_job(replay.stream, GraphExports(spark, exports), output, workspace.settings()) as job:
-        for slice_no, (version, lines) in enumerate(deliveries.items()):
-            write_export(lines, f"{exports}/{version}")
-            replay.release(slice_no)
-            job.await_intake()
-        job.drain()
+    output, folder = workspace.table("notifications"), workspace.path("exports")
+    replay = Replay(spark, cuts_ms=[epoch_ms(switch_at)])
+    exports = GraphExports(spark, folder, initial=_stored_links(spark, data_dir))
+    job = buzz.refreshing_buzz_job(replay.stream(_messages(spark, data_dir)), exports, output, replay.settings)
+    with job.running(trigger_ms=100) as (fan_out, count):
+        for slice_no in replay.deliveries():
+            fan_out.processAllAvailable()
+            if slice_no == 1:
+                write_export(read_table(spark, data_dir, "friend_graph_lines"), f"{folder}/export-1")
+        count.processAllAvailable()
     return output.read()
 
 
 def buzz_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications of a live job whose counts go on from those of the archive."""
     archive, links = read_interactions(spark, data_dir), _stored_links(spark, data_dir)
-    return replayed(
-        _messages(spark, data_dir),
-        "buzz-warm-start",
-        lambda messages, output, settings: buzz.start_warm_buzz_job(messages, archive, links, output, settings),
-    )
+    return replayed(buzz.warm_buzz_job, _messages(spark, data_dir), archive, links)
 
 
 def buzz_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each viewer's count for each reel, kept current batch by batch."""
-    workspace = Workspace(spark, "buzz-counts")
-    serving, replay = workspace.keyed_table("counts", PAIR), Replay(_messages(spark, data_dir))
-    with buzz.start_buzz_counts_job(replay.stream, _stored_links(spark, data_dir), serving, workspace.settings()) as job:
-        play(job, replay)
+    serving, replay = Workspace(spark, "buzz-counts").keyed_table("counts", PAIR), Replay(spark, slices=3)
+    messages = replay.stream(_messages(spark, data_dir))
+    replay.play(buzz.buzz_counts_job(messages, _stored_links(spark, data_dir), serving, replay.settings))
     return serving.read()
 
 
 def buzz_distinct_friends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live notifications that count each friend once per reel."""
-    links = _stored_links(spark, data_dir)
-    return replayed(
-        _messages(spark, data_dir),
-        "buzz-distinct-friends",
-        lambda messages, output, settings: buzz.start_distinct_friends_job(messages, links, output, settings),
-    )
+    return replayed(buzz.distinct_friends_job, _messages(spark, data_dir), _stored_links(spark, data_dir))
 
 
 def buzz_expiring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live notifications from counts that are forgotten after six quiet hours."""
-    links = _stored_links(spark, data_dir)
-    return replayed(
-        _messages(spark, data_dir),
-        "buzz-expiring",
-        lambda messages, output, settings: start_expiring_buzz_job(messages, links, output, settings),
-    )
+    return replayed(expiring_buzz_job, _messages(spark, data_dir), _stored_links(spark, data_dir))
 
 
 def buzz_hold_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All live notifications, with those for a reel flagged in the last half hour marked as held."""
-    workspace = Workspace(spark, "buzz-guarded")
+    workspace, replay = Workspace(spark, "buzz-guarded"), Replay(spark)
     released, held = workspace.table("released"), workspace.table("held")
-    interactions = Replay(_messages(spark, data_dir))
-    comments = Replay(read_table(spark, data_dir, "comment_messages"), closing=True)
-    links, settings = _exported_links(spark, data_dir), workspace.settings(comments.clock)
-    with start_guarded_buzz_job(interactions.stream, comments.stream, links, released, held, settings) as job:
-        play(job, interactions, comments)
+    interactions = replay.stream(_messages(spark, data_dir))
+    comments = replay.stream(read_table(spark, data_dir, "comment_messages"))
+    links = _exported_links(spark, data_dir)
+    replay.play(guarded_buzz_job(interactions, comments, links, released, held, replay.settings))
     return released.read().unionByName(held.read())
 
 
 def _run_buzz_job(spark: SparkSession, data_dir: str, workspace: Workspace, output: Sink, alerts: Sink) -> None:
     graph_path = write_export(read_table(spark, data_dir, "friend_graph_lines"), workspace.path("graph"))
-    replay = Replay(_messages(spark, data_dir))
-    with buzz.start_buzz_job(replay.stream, graph_path, output, workspace.settings(), alerts=alerts) as job:
-        play(job, replay)
+    replay = Replay(spark)
+    messages = replay.stream(_messages(spark, data_dir))
+    replay.play(buzz.buzz_job(messages, graph_path, output, replay.settings, alerts=alerts))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from reelpulse.streaming import monitoring
 def reel_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reel's views, likes, comments, actors and watch time per five minutes."""
     interactions = read_interactions(spark, data_dir).drop("event_id", "event_timestamp", "author_id", "surface")
-    return replayed(interactions, "reel-engagement", monitoring.start_reel_engagement_job, closing=True)
+    return replayed(monitoring.reel_engagement_job, interactions)
 
 
 def hot_reels_stream_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reels with about 1% or more of a day's interactions, found in fixed memory."""
     interactions = read_interactions(spark, data_dir).select("reel_id", "publish_time")
-    return replayed(interactions, "hot-reels", monitoring.start_hot_reels_job, closing=True)
+    return replayed(monitoring.hot_reels_job, interactions)

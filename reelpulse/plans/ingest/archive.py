@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.batch import merges
 from reelpulse.operators import audit, messages
 from reelpulse.plans.workspace import Workspace
-from reelpulse.scaling.hot_keys import spread
+from reelpulse.scaling.sizes import spread
 from reelpulse.schemas import COMMENT, INTERACTION
 from reelpulse.session import cached
 from reelpulse.sinks import exports

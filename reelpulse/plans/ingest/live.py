@@ -5,49 +5,36 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.plans.workspace import Workspace, replayed
-from reelpulse.sinks.tables import Sink
 from reelpulse.sources.datasets import read_comments, read_feeds, read_interactions, read_table
-from reelpulse.sources.replay import Replay, play
 from reelpulse.streaming import intake, monitoring
-from reelpulse.streaming.runtime import Job, StreamSettings
+from reelpulse.streaming.replay import Replay
+from reelpulse.streaming.runtime import Job
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table of both feeds: each rejected message, unchanged, with what is wrong with it."""
-    table = _replayed_together(spark, read_feeds(spark, data_dir), "dead-letters", intake.start_dead_letters_job)
+    table = _replayed_together(spark, intake.dead_letters_job, read_feeds(spark, data_dir))
     return table.select("feed", "message_id", "payload", "bad_fields", "reason")
 
 
 def dedupe_interactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interaction once, without the broker's redeliveries and the senders' retries."""
-    return replayed(read_table(spark, data_dir, "interaction_messages"), "first-arrivals", intake.start_deduplication_job)
+    return replayed(intake.deduplication_job, read_table(spark, data_dir, "interaction_messages"))
 
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's hourly volume, redeliveries and rejected messages."""
-    feeds = read_feeds(spark, data_dir)
-    return _replayed_together(spark, feeds, "feed-health", monitoring.start_feed_health_job, closing=True)
+    return _replayed_together(spark, monitoring.feed_health_job, read_feeds(spark, data_dir))
 
 
 def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of how long interactions and comments took to reach the broker."""
     archives = {"interactions": read_interactions(spark, data_dir), "comments": read_comments(spark, data_dir)}
     timings = {feed: rows.select("publish_time", "event_timestamp") for feed, rows in archives.items()}
-    return _replayed_together(spark, timings, "delivery-lag", monitoring.start_delivery_lag_job, closing=True)
-
-
-def _replayed_together(
-    spark: SparkSession,
-    feeds: Mapping[str, DataFrame],
-    purpose: str,
-    start: Callable[[Mapping[str, DataFrame], Sink, StreamSettings], Job],
-    *,
-    closing: bool = False,
-) -> DataFrame:
-    workspace = Workspace(spark, purpose)
-    output = workspace.table("output")
-    interactions, comments = Replay(feeds["interactions"]), Replay(feeds["comments"], closing=closing)
-    streams = {"interactions": interactions.stream, "comments": comments.stream}
-    with start(streams, output, workspace.settings(comments.clock)) as job:
-        play(job, interactions, comments)
+    return _replayed_together(spark, monitoring.delivery_lag_job, timings)
+
+
+def _replayed_together(spark: SparkSession, job: Callable[..., Job], feeds: Mapping[str, DataFrame]) -> DataFrame:
+    replay, output = Replay(spark), Workspace(spark, job.__name__).table("output")
+    replay.play(job({feed: replay.stream(table) for feed, table in feeds.items()}, output, replay.settings))
     return output.read()

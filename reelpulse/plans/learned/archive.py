@@ -15,8 +15,8 @@ from reelpulse.sources.datasets import (
     read_stored_links,
     read_table,
 )
-from reelpulse.sources.replay import Replay, play
-from reelpulse.streaming.toxicity import start_window_verdicts_job
+from reelpulse.streaming.replay import Replay
+from reelpulse.streaming.toxicity import window_verdicts_job
 
 # Models learn only from what was known before this instant.
 TEST_START = "2025-03-13T00:00Z"
@@ -43,9 +43,9 @@ def model_toxicity_stream(spark: SparkSession, data_dir: str, test_start: str =
     scorer = _trained_scorer(read_table(spark, data_dir, "comment_reviews"), test_start, workspace)
     windows = workspace.table("windows")
     outputs = Router((F.lit(True), windows), (F.col("flagged"), workspace.table("alerts")))
-    replay = Replay(read_comments(spark, data_dir), closing=True)
-    with start_window_verdicts_job(replay.stream, outputs, workspace.settings(replay.clock), scorer=scorer) as job:
-        play(job, replay)
+    replay = Replay(spark)
+    comments = replay.stream(read_comments(spark, data_dir))
+    replay.play(window_verdicts_job(comments, outputs, replay.settings, scorer=scorer))
     return windows.read()
 
 

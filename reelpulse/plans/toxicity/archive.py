@@ -8,7 +8,7 @@ from reelpulse.operators import calibration, lateness, moderation, raids, toxici
 from reelpulse.operators.catalog import with_details_as_published
 from reelpulse.operators.scoring import UNCERTAINTY, KeywordScorer, LexiconScorer, score_comments
 from reelpulse.plans.workspace import Workspace, stored
-from reelpulse.sources.datasets import read_comments, read_edges, read_scored_comments, read_table
+from reelpulse.sources.datasets import read_comments, read_edges, read_interactions, read_scored_comments, read_table
 
 
 def comment_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,77 +4,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.plans.workspace import Workspace, replayed
 from reelpulse.sources.datasets import read_comments, read_table
-from reelpulse.sources.replay import Replay, play
 from reelpulse.streaming import moderator_alerts, toxicity
-from reelpulse.streaming.both_feeds import start_comment_matching_job
+from reelpulse.streaming.both_feeds import comment_matching_job
+from reelpulse.streaming.replay import Replay
 
 
 def comment_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity job from end to end: raw messages in, the table of flagged posts out."""
-    return replayed(_messages(spark, data_dir), "toxicity", toxicity.start_toxicity_job, closing=True)
+    return replayed(toxicity.toxicity_job, _messages(spark, data_dir))
 
 
 def toxicity_job_with_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged posts with their catalog details, from a job that also keeps its dead letters."""
-    workspace = Workspace(spark, "toxicity-enriched")
+    workspace, replay = Workspace(spark, "toxicity-enriched"), Replay(spark)
     output, rejects = workspace.table("alerts"), workspace.table("dead-letters")
-    replay, catalog = Replay(_messages(spark, data_dir), closing=True), read_table(spark, data_dir, "post_catalog")
-    settings = workspace.settings(replay.clock)
-    with toxicity.start_enriched_toxicity_job(replay.stream, output, rejects, catalog, settings) as job:
-        play(job, replay)
+    messages, catalog = replay.stream(_messages(spark, data_dir)), read_table(spark, data_dir, "post_catalog")
+    replay.play(toxicity.enriched_toxicity_job(messages, output, rejects, catalog, replay.settings))
     return output.read()
 
 
 def toxicity_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged five-minute windows that start at every minute."""
-    return replayed(read_comments(spark, data_dir), "toxicity-sliding", toxicity.start_sliding_job, closing=True)
+    return replayed(toxicity.sliding_job, read_comments(spark, data_dir))
 
 
 def toxicity_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each conversation under a post, which ends after five quiet minutes."""
-    return replayed(read_comments(spark, data_dir), "conversations", toxicity.start_conversations_job, closing=True)
+    return replayed(toxicity.conversations_job, read_comments(spark, data_dir))
 
 
 def toxicity_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each window of the time of writing, without the comments that missed its end."""
-    workspace = Workspace(spark, "toxicity-on-time")
+    workspace, replay = Workspace(spark, "toxicity-on-time"), Replay(spark)
     output, late = workspace.table("windows"), workspace.table("late-comments")
-    replay = Replay(read_comments(spark, data_dir), closing=True)
-    with toxicity.start_event_time_job(replay.stream, output, late, workspace.settings(replay.clock)) as job:
-        play(job, replay)
+    replay.play(toxicity.event_time_job(replay.stream(read_comments(spark, data_dir)), output, late, replay.settings))
     return output.read()
 
 
 def toxicity_early_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings sent at the comment that turns a still open window toxic."""
-    return replayed(_messages(spark, data_dir), "early-warnings", moderator_alerts.start_early_warnings_job)
+    return replayed(moderator_alerts.early_warnings_job, _messages(spark, data_dir))
 
 
 def repeat_offenders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on users with three or more toxic comments within a day."""
-    return replayed(read_comments(spark, data_dir), "repeat-offenders", moderator_alerts.start_repeat_offenders_job)
+    return replayed(moderator_alerts.repeat_offenders_job, read_comments(spark, data_dir))
 
 
 def comment_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each comment's latest text and score, kept current through retries and edits."""
-    workspace = Workspace(spark, "comment-scores")
-    scores, replay = workspace.keyed_table("scores", **toxicity.COMMENT_SCORE_LAYOUT), Replay(_messages(spark, data_dir))
-    with toxicity.start_comment_scores_job(replay.stream, scores, workspace.settings()) as job:
-        play(job, replay)
-    return scores.read().select(
-        "event_id", "message_id", "user_id", "post_id", "comment_text", "toxicity_score", "toxic"
-    )
+    scores = Workspace(spark, "comment-scores").keyed_table("scores", **toxicity.COMMENT_SCORE_LAYOUT)
+    replay = Replay(spark, slices=3)
+    replay.play(toxicity.comment_scores_job(replay.stream(_messages(spark, data_dir)), scores, replay.settings))
+    shown = ["event_id", "message_id", "user_id", "post_id", "comment_text", "toxicity_score", "toxic"]
+    return scores.read().select(*shown)
 
 
 def comment_event_matching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment interaction paired with its text's verdict, or with nulls if no text came."""
-    workspace = Workspace(spark, "comment-matching")
-    output = workspace.table("matches")
-    interactions = Replay(read_table(spark, data_dir, "interaction_messages"))
-    comments = Replay(_messages(spark, data_dir), closing=True)
-    settings = workspace.settings(comments.clock)
-    with start_comment_matching_job(interactions.stream, comments.stream, output, settings) as job:
-        play(job, interactions, comments)
+    replay, output = Replay(spark), Workspace(spark, "comment-matching").table("matches")
+    interactions = replay.stream(read_table(spark, data_dir, "interaction_messages"))
+    replay.play(comment_matching_job(interactions, replay.stream(_messages(spark, data_dir)), output, replay.settings))
     return output.read()
 
 

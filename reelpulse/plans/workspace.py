@@ -1,13 +1,13 @@
-"""The tables, checkpoints and replays of one run of a query."""
+"""The tables and replays of one run of a query."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.sinks.tables import AppendTable, KeyedTable
-from reelpulse.sources.replay import Replay, play
 from reelpulse.storage import work_folder
-from reelpulse.streaming.runtime import Job, StreamSettings
+from reelpulse.streaming.replay import Replay
+from reelpulse.streaming.runtime import Job
 
 
 class Workspace:
@@ -15,7 +15,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._root = work_folder(spark, purpose)
+        self._root = work_folder(spark, purpose).path
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
@@ -26,28 +26,15 @@ class Workspace:
     def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self._spark, self.path(name), keys, newest_by=newest_by)
 
-    def settings(self, clock: DataFrame | None = None) -> StreamSettings:
-        return StreamSettings(self.path("checkpoint"), clock=clock)
-
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as a table and return its content."""
     return Workspace(rows.sparkSession, purpose).table("output").replace(rows, "current").read()
 
 
-def replayed(
-    table: DataFrame,
-    purpose: str,
-    start: Callable[[DataFrame, AppendTable, StreamSettings], Job],
-    *,
-    closing: bool = False,
-) -> DataFrame:
-    """Replay ``table`` through the job ``start(stream, output, settings)`` and return its output.
-
-    ``closing`` closes the last windows when the table ends.
-    """
-    workspace = Workspace(table.sparkSession, purpose)
-    replay, output = Replay(table, closing=closing), workspace.table("output")
-    with start(replay.stream, output, workspace.settings(replay.clock)) as job:
-        play(job, replay)
+def replayed(job: Callable[..., Job], table: DataFrame, *side_inputs: DataFrame) -> DataFrame:
+    """Replay ``table`` through ``job(stream, *side_inputs, output, settings)`` and return its output."""
+    spark = table.sparkSession
+    replay, output = Replay(spark), Workspace(spark, job.__name__).table("output")
+    replay.play(job(replay.stream(table), *side_inputs, output, replay.settings))
     return output.read()

@@ -1,100 +1,64 @@
-"""Finding the keys that are too big for one task, and joining in spite of them."""
+"""Finding the keys that are too big for one task.
 
-from collections.abc import Callable, Sequence
+Key sizes are estimated from a sample. An estimate only chooses between two exact ways to process a
+key, so an error in it can cost time but never changes a result.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.scaling.sizes import has_small_inputs
+
 HOT_KEY_ROWS_SETTING = "spark.reelpulse.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
-_SAMPLED_ROWS_OF_HOT_KEY = 100
-_MAX_LISTED_KEYS = 10_000
-_MAX_LANES = 256
-_BYTES_PER_SCAN_TASK = 4 << 20
-
-Transform = Callable[[DataFrame], DataFrame]
-
+# At most this many keys are ever listed. Any other key holds less than this fraction of the rows.
+MAX_LISTED_KEYS = 10_000
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, from file sizes and measured caches. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """True if ``rows`` are within the size up to which Spark gives every task a whole copy."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+_SAMPLED_ROWS_OF_BIG_KEY = 30
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK else rows
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys with about ``spark.reelpulse.hotKeyRows`` rows or more; None if none.
 
-    The sizes are estimated from a sample. The estimate only chooses between two exact ways to
-    process a key, so an error in it can cost time but never changes a result. If there are too many
-    hot keys to list, every key counts as hot.
-    """
-    if is_small(rows):
-        return None
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    sampled_limit = min(limit, _SAMPLED_ROWS_OF_HOT_KEY)
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+def biggest_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
+    """The estimated sizes of the biggest keys with about ``min_rows`` rows or more, by the keys' hashes."""
+    min_sampled = min(min_rows, _SAMPLED_ROWS_OF_BIG_KEY)
+    fraction = min_sampled / min_rows
     found = (
-        rows.select(F.expr(fingerprint).alias("fingerprint"))
-        .sample(fraction=sampled_limit / limit, seed=0)
-        .groupBy("fingerprint")
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(fraction=fraction, seed=0)
+        .groupBy("key_hash")
         .count()
-        .where(F.col("count") >= sampled_limit)
-        .orderBy("fingerprint")
-        .take(_MAX_LISTED_KEYS + 1)
+        .where(F.col("count") >= min_sampled)
+        .orderBy(F.desc("count"), "key_hash")
+        .take(MAX_LISTED_KEYS)
     )
-    if not found:
-        return None
-    if len(found) > _MAX_LISTED_KEYS:
-        return F.lit(True)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in found)})")
+    return {key_hash: sampled / fraction for key_hash, sampled in found}
+
+
+def is_among(keys: Sequence[str], key_hashes: Iterable[int]) -> Column:
+    """True for the rows whose key is one of those that ``biggest_keys`` listed as ``key_hashes``."""
+    names = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})")
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``ordinary`` to the keys that fit one task and ``hot`` to the others.
 
-    Both must compute the same thing. Most rows then cost one shuffle, and only the hot keys pay
-    for being split.
+    Both must compute the same thing. Most rows then cost one shuffle, and only the hot keys pay for
+    being split. If there are too many hot keys to list, every key is treated as hot.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    hot_keys = {} if has_small_inputs(rows) else biggest_keys(rows, keys, hot_key_rows(rows.sparkSession))
+    if not hot_keys:
         return ordinary(rows)
+    if len(hot_keys) == MAX_LISTED_KEYS:
+        return hot(rows)
+    is_hot = is_among(keys, hot_keys)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose skewed partitions adaptive execution is able to split.
-
-    Spark splits them only if both sides come straight from a shuffle, which is not so for a side
-    that was just grouped by the join key. A second, derived join key brings that shuffle about, and
-    with it a measured size by which Spark can choose to broadcast instead.
-    """
-    tag = F.hash(*keys)
-    return left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
-
-
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner many-to-many join that deals the hot keys of ``right`` out over many tasks.
-
-    Adaptive execution judges a partition by its input and misses one that is heavy in output. So a
-    hot key's right rows are divided among lanes, and its left rows are repeated in each lane.
-    """
-    is_hot = find_hot_keys(right, keys)
-    if is_hot is None:
-        return skew_join(left, right, keys)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(is_hot, min(partitions, _MAX_LANES)).otherwise(1)
-    repeated = left.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    divided = right.withColumn("_lane", F.pmod(F.xxhash64(*right.columns), lanes).cast("int"))
-    return repeated.join(divided, [*keys, "_lane"]).drop("_lane")

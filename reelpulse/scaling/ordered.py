@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import period_no
-from reelpulse.scaling.hot_keys import Transform, by_key_size, skew_join
-from reelpulse.storage import cut_lineage
+from reelpulse.scaling.hot_keys import Transform, by_key_size
+from reelpulse.scaling.joins import skew_join
+from reelpulse.storage import snapshot
 
 
 class _Fold(NamedTuple):
@@ -85,9 +86,8 @@ def as_of_join(
     if forward:
         # Inverting the bits reverses the order and, unlike negating, cannot overflow.
         at, since = F.bitwise_not(at), F.bitwise_not(since)
-    entries = history.select(
-        *keys, since.alias("_at"), F.lit(False).alias("_asks"), F.struct(since, *values).alias("_entry")
-    )
+    entry = F.struct(since.alias("_since"), *values).alias("_entry")
+    entries = history.select(*keys, since.alias("_at"), F.lit(False).alias("_asks"), entry)
     questions = rows.withColumns({"_at": at, "_asks": F.lit(True)})
     order, latest = ["_at", "_asks"], {"_found": "_entry"}
     answer = [*rows.columns, *(F.col("_found")[name].alias(name) for name in values)]
@@ -155,7 +155,7 @@ def _scan_in_blocks(
 ) -> DataFrame:
     """``_scan`` with the rows range-partitioned into blocks of equal size, whatever their keys."""
     # Range bounds differ from one evaluation to the next, so the blocks are stored before use.
-    blocks = cut_lineage(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    blocks = snapshot(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
     block_keys = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_before_{name}" for name in outputs}

@@ -8,7 +8,7 @@ from reelpulse.functions.times import utc_date
 from reelpulse.operators.messages import encode
 from reelpulse.schemas import DATE, record
 from reelpulse.sinks.outputs import TextLog
-from reelpulse.storage import Draft, Folder, swap_in
+from reelpulse.storage import Folder
 
 
 def write_daily_json(events: DataFrame, schema: StructType, path: str) -> None:
@@ -17,12 +17,11 @@ def write_daily_json(events: DataFrame, schema: StructType, path: str) -> None:
     Each day written replaces that day of an earlier export; other days stay.
     """
     export = Folder(events.sparkSession, path)
-    draft = Draft(export)
     dated = events.select(*schema.names, utc_date(F.col("publish_time")).alias("publish_date"))
-    dated.write.partitionBy("publish_date").json(draft.path)
+    draft = export.new_draft().write(dated, "json", partition_by="publish_date")
     for day in draft.names():
-        swap_in(draft / day, export, day)
-    draft.discard()
+        export.swap_in(draft / day, day)
+    draft.remove()
 
 
 def read_daily_json(spark: SparkSession, schema: StructType, path: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Tables kept as folders of files, with one subfolder for each batch that was written.
+"""Tables kept as folders of ordinary files, with one subfolder for each batch that was written.
 
-A batch is written out of sight and published by one rename under a name that its writer chooses.
-Readers therefore never see half a batch, and a batch that is retried after a failure is stored once.
-Like Spark's own streaming checkpoints, this needs a file system with atomic renames.
+A writer names its batches, so one that is retried after a failure is stored once. Where the file
+system renames atomically, readers also never see half a batch.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelpulse.scaling.ordered import first_per_key
 from reelpulse.schemas import BOOLEAN, LONG, record
-from reelpulse.storage import Draft, Folder, swap_in
+from reelpulse.storage import Folder, Written
 
 DELETED = "_deleted"
 
@@ -64,29 +63,30 @@ class AppendTable:
         if self.schema != wanted:
             raise ValueError(f"{self.folder.path} holds {self.schema.simpleString()}, not {wanted.simpleString()}")
         if self._name and not self.spark.catalog.tableExists(self._name):
-            self.spark.catalog.createTable(
-                self._name, self.folder.path, self._format, wanted, recursiveFileLookup="true"
-            )
+            catalog = self.spark.catalog
+            catalog.createTable(self._name, self.folder.path, self._format, wanted, recursiveFileLookup="true")
         return self
 
     def batches(self) -> list[str]:
-        return [name.removeprefix(_BATCH_PREFIX) for name in self.folder.names()]
+        """The sorted names of the stored batches."""
+        names = (name.removeprefix(_BATCH_PREFIX) for name in self.folder.names())
+        return [name for name in names if self.has(name)]
 
     def has(self, batch: str) -> bool:
-        return (self.folder / f"{_BATCH_PREFIX}{batch}").exists()
+        return (self.folder / f"{_BATCH_PREFIX}{batch}").is_finished()
 
-    def append(self, rows: DataFrame, batch: str) -> Draft | None:
-        """Store ``rows`` as ``batch`` and return its folder, or None if that batch is stored already.
-
-        The rows are computed either way, because a streaming query saves its state by running.
-        """
-        draft = self._write(rows)
-        return draft if draft.publish(self.folder / f"{_BATCH_PREFIX}{batch}") else None
+    def append(self, rows: DataFrame, batch: str) -> Written | None:
+        """Store ``rows`` as ``batch`` and return its folder, or None if that batch is stored already."""
+        if not self.has(batch):
+            return self._store(rows, batch)
+        # A streaming query saves its state by running, so a retried batch must still be computed.
+        rows.write.format("noop").mode("append").save()
+        return None
 
     def replace(self, rows: DataFrame, batch: str) -> AppendTable:
         """Store ``rows`` as ``batch`` in place of an earlier batch of that name, creating the table."""
         self.create(rows.schema)
-        swap_in(self._write(rows), self.folder, f"{_BATCH_PREFIX}{batch}")
+        self._store(rows, batch)
         return self
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
@@ -94,17 +94,25 @@ class AppendTable:
         root = self.folder.path
         paths = [root] if batches is None else [f"{root}/{_BATCH_PREFIX}{batch}" for batch in batches]
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        """All rows, present and future. A micro-batch always holds whole batches."""
+        """All rows, present and future."""
         return self.spark.readStream.load(self.folder.path, self._format, self.schema, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> Draft:
-        draft = Draft(self.folder)
-        rows.select(*self.schema.names).to(self.schema).write.save(draft.path, self._format)
-        return draft
+    def _store(self, rows: DataFrame, batch: str) -> Written:
+        rows, entry = rows.select(*self.schema.names).to(self.schema), f"{_BATCH_PREFIX}{batch}"
+        if self.folder.renames_atomically:
+            written = self.folder.new_draft().write(rows, self._format)
+            self.folder.swap_in(written, entry)
+        else:
+            self.folder.set_aside(entry)
+            written = (self.folder / entry).write(rows, self._format)
+        if self._name:
+            self.spark.catalog.refreshTable(self._name)
+        return written
 
 
 class KeyedTable:
@@ -130,16 +138,17 @@ class KeyedTable:
         self.keys = list(keys)
         self._newest_by = list(newest_by)
         self._compact_after = compact_after
-        self._log = AppendTable(spark, path)
+        self._versions = AppendTable(spark, path)
 
     def create(self, schema: StructType) -> KeyedTable:
-        self._log.create(record(schema, **{DELETED: BOOLEAN, _VERSION: LONG}))
+        """Create the table, empty, if it is absent."""
+        self._versions.create(record(schema, **{DELETED: BOOLEAN, _VERSION: LONG}))
         return self
 
     def start_with(self, rows: DataFrame) -> KeyedTable:
         """Create the table with ``rows``, at most one per key, unless it has been started before."""
         self.create(rows.schema)
-        return self if self._log.batches() else self.merge(rows)
+        return self if self._versions.batches() else self.merge(rows)
 
     def merge(self, changes: DataFrame) -> KeyedTable:
         """Apply ``changes``, at most one per key. A row with ``_deleted`` set removes its key.
@@ -158,22 +167,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_batches()
-        rows = self._log.read(live[:1])
+        rows = self._versions.read(live[:1])
         if len(live) > 1:
-            changes = self._log.read(live[1:])
-            if self._newest_by:
-                changes = changes.unionByName(rows.join(changes, self.keys, "left_semi"))
-            newest = first_per_key(changes, self.keys, [F.desc(name) for name in (*self._newest_by, _VERSION)])
-            rows = newest.unionByName(rows.join(self._log.read(live[1:]), self.keys, "left_anti"))
+            changes = self._versions.read(live[1:])
+            rivals = changes.unionByName(rows.join(changes, self.keys, "left_semi")) if self._newest_by else changes
+            winners = first_per_key(rivals, self.keys, [F.desc(name) for name in (*self._newest_by, _VERSION)])
+            rows = winners.unionByName(rows.join(changes, self.keys, "left_anti"))
         return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
     def _live_batches(self) -> list[str]:
         """The last full version, followed by the changes since."""
-        batches = self._log.batches()
+        batches = self._versions.batches()
         full = [index for index, name in enumerate(batches) if name.endswith(_COMPACTED)]
         return batches[max(full, default=0) :]
 
     def _store(self, rows: DataFrame, kind: str) -> None:
-        version = 1 + max((int(name.split("-")[0]) for name in self._log.batches()), default=0)
+        version = 1 + max((int(name.split("-")[0]) for name in self._versions.batches()), default=0)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        self._log.append(rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)}), f"{version:012d}-{kind}")
+        versioned = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
+        self._versions.append(versioned, f"{version:012d}-{kind}")

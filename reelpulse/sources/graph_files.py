@@ -20,12 +20,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line counts of the splits before it.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
+    serials = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    # Splits and serial numbers change with the size of the cluster, so they are stored before use.
+    lines = snapshot(serials, "graph-lines")
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     shifts = (
         lines.groupBy(*split)
@@ -33,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(snapshot(shifts, "line-counts"), split).select("file_name", line_no, "line_text")
+    return lines.join(shifts, split).select("file_name", line_no, "line_text")
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
@@ -72,30 +74,25 @@ def write_export(lines: DataFrame, path: str) -> str:
     return path
 
 
-def export_lines(edges: DataFrame) -> DataFrame:
-    """Edges as the lines of an export."""
-    return edges.select(F.concat_ws(",", "actor_id", "friend_id").alias("line_text"))
-
-
 class GraphExports:
     """A folder into which whole exports are delivered, each as a subfolder with a later name.
 
     An export counts once it has a ``_SUCCESS`` file, so one that is being written is never read.
+    Until the first one does, the links ``initial`` are used.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._folder = Folder(spark, path)
-        self._loaded: tuple[str, DataFrame] | None = None
+        self._name, self._links = "", initial
 
     def newest(self) -> tuple[str, DataFrame]:
-        """The name and the links of the newest export. Each export is parsed only once."""
-        finished = (name for name in reversed(self._folder.names()) if (self._folder / f"{name}/_SUCCESS").exists())
-        name = next(finished, None)
-        if name is None:
+        """The name and the links of the newest export; the name is empty for the initial links."""
+        newer = (name for name in self._folder.names() if name > self._name and (self._folder / name).is_finished())
+        if name := max(newer, default=None):
+            self._name, self._links = name, read_links(self._folder.spark, (self._folder / name).path)
+        if self._links is None:
             raise FileNotFoundError(f"No finished graph export in {self._folder.path}")
-        if self._loaded is None or self._loaded[0] != name:
-            self._loaded = name, read_links(self._folder.spark, f"{self._folder.path}/{name}")
-        return self._loaded
+        return self._name, self._links
 
 
 def _field(number: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.operators.messages import validate_array_files
-from reelpulse.scaling.hot_keys import spread
+from reelpulse.scaling.sizes import spread
 from reelpulse.sinks.tables import AppendTable
 from reelpulse.storage import snapshot
 

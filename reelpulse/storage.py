@@ -1,4 +1,8 @@
-"""Folders on the cluster's shared file system, and the working space that jobs keep there."""
+"""Folders on the cluster's shared file system, and the working space that jobs keep there.
+
+The library removes only what it has written itself in the same run: ``remove`` exists only on the
+handle that a write returns. Whatever else is in the way is set aside, never deleted.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FINISHED = "_SUCCESS"
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# File systems that rename a folder in one step. Object stores copy it file by file.
+_ATOMIC_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss"}
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -26,6 +36,10 @@ class Folder:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    @property
+    def renames_atomically(self) -> bool:
+        return self.scheme in _ATOMIC_SCHEMES
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
@@ -40,11 +54,28 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move_to(self, target: Folder) -> None:
-        """Rename to ``target``, which must not exist yet."""
-        self._fs.mkdirs(target._location.getParent())
-        if target.exists() or not self._fs.rename(self._location, target._location):
-            raise OSError(f"Cannot move {self.path} to {target.path}")
+    def is_finished(self) -> bool:
+        """True once a write into this folder has run to its end."""
+        return (self / _FINISHED).exists()
+
+    def new_draft(self) -> Folder:
+        """An unused place inside this folder that its readers do not see."""
+        return self / f"_drafts/{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None) -> Written:
+        """Create this folder with ``rows`` as its content. It must not exist yet."""
+        rows.write.option(_MARK_FINISHED, True).save(self.path, file_format, partitionBy=partition_by)
+        return Written(self.spark, self.path)
+
+    def set_aside(self, name: str) -> None:
+        """Move the entry ``name``, if there is one, out of sight into ``_superseded``."""
+        if (self / name).exists():
+            (self / name)._rename(self / f"_superseded/{uuid.uuid4().hex}/{name}")
+
+    def swap_in(self, new: Folder, name: str) -> None:
+        """Make ``new`` the entry ``name``, setting aside what stood there."""
+        self.set_aside(name)
+        new._rename(self / name)
 
     def read_note(self, name: str) -> str | None:
         """The content of a small text file in this folder, or None if there is no such file."""
@@ -65,37 +96,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        unfinished.move_to(self / name)
-
-
-class Draft(Folder):
-    """A new, uniquely named folder that readers of ``parent`` do not see until it is published.
+        unfinished._rename(self / name)
 
-    Drafts are the only folders that the library ever removes.
-    """
-
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/_drafts/{uuid.uuid4().hex}")
-
-    def publish(self, target: Folder) -> bool:
-        """Become ``target`` in one rename. If an earlier attempt got there first, give way to it."""
-        if target.exists():
-            self.discard()
-            return False
-        self.move_to(target)
+    def _rename(self, target: Folder) -> None:
+        self._fs.mkdirs(target._location.getParent())
+        if target.exists() or not self._fs.rename(self._location, target._location):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
         self.path, self._location = target.path, target._location
-        return True
 
-    def discard(self) -> None:
-        self._fs.delete(self._location, True)
 
+class Written(Folder):
+    """A folder that this run has created."""
 
-def swap_in(new: Folder, parent: Folder, name: str) -> None:
-    """Make ``new`` the entry ``name`` of ``parent``. What stood there is kept in ``_superseded``."""
-    target = parent / name
-    if target.exists():
-        target.move_to(parent / f"_superseded/{uuid.uuid4().hex}/{name}")
-    new.move_to(target)
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -115,23 +129,30 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def work_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A place in the shared folder that nothing has used yet."""
+    return Folder(spark, shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder as Parquet and read them back.
+    """Compute ``rows`` now and keep them as Parquet in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a snapshot can be read by column and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Snapshots(purpose).save(rows)
+
+
+class Snapshots:
+    """The successive states of an iteration, of which only the latest is kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: Written | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Take a ``snapshot`` of ``rows``. The one before it can no longer be read afterwards."""
+        spark = rows.sparkSession
+        earlier, self._latest = self._latest, work_folder(spark, self._purpose).write(rows)
+        if earlier is not None:
+            earlier.remove()
+        return spark.read.schema(rows.schema).parquet(self._latest.path)

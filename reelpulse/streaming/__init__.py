@@ -1 +1 @@
-"""Structured Streaming jobs. Each ``start_*`` function returns a running ``Job``."""
+"""Structured Streaming jobs. Each ``*_job`` function creates its outputs and returns a ``Job`` to run."""

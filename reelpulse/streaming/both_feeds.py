@@ -14,14 +14,15 @@ from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
 from reelpulse.scaling.ordered import as_of_join
 from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, INTERACTION, STRING, TIMESTAMP, record
 from reelpulse.sinks.outputs import Router
-from reelpulse.sinks.tables import AppendTable, Sink
-from reelpulse.streaming.buzz import numbering_stages, quality_events
+from reelpulse.sinks.tables import Sink
+from reelpulse.streaming.buzz import timed_stages
+from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
 from reelpulse.streaming.state import carry_over_stage, settled
 from reelpulse.streaming.toxicity import timed_verdicts
 
 
-def start_comment_matching_job(
+def comment_matching_job(
     interaction_messages: DataFrame,
     comment_messages: DataFrame,
     output: Sink,
@@ -67,7 +68,7 @@ def start_comment_matching_job(
     return Job(settings, append_stage("matches", pairs, output))
 
 
-def start_guarded_buzz_job(
+def guarded_buzz_job(
     interaction_messages: DataFrame,
     comment_messages: DataFrame,
     links: DataFrame,
@@ -83,9 +84,8 @@ def start_guarded_buzz_job(
 
     A notification waits only until the comment feed has caught up with it.
     """
-    raised = AppendTable(links.sparkSession, f"{settings.checkpoint}/notifications")
-    events = quality_events(interaction_messages, buzz_rules)
-    buzz_stages = numbering_stages(events, links, "publish_time", raised, settings, buzz_rules)
+    raised = HandOver(links.sparkSession, settings, "notifications")
+    buzz_stages = timed_stages(interaction_messages, links, raised, settings, buzz_rules)
 
     verdicts = timed_verdicts(decode(comment_messages, COMMENT), settings, toxicity_rules, scorer)
     flags = (
@@ -97,9 +97,10 @@ def start_guarded_buzz_job(
             F.col("bucket_end").alias("flag_time"),
         )
     )
-    timeline = settled(union_all([settings.watermarked(raised.read_stream()), flags]))
+    timeline = settled(union_all([settings.watermarked(raised.stream()), flags]))
     outputs = Router((~F.col("held"), released), (F.col("held"), held))
-    return Job(settings, *buzz_stages, carry_over_stage("guard", timeline, _RecentFlags(hold_ms), outputs, settings))
+    guard = carry_over_stage("guard", timeline, _RecentFlags(hold_ms), outputs, settings)
+    return Job(settings, *buzz_stages, raised.read_by(guard))
 
 
 @dataclass(frozen=True)

@@ -6,30 +6,30 @@ that to the lifetime counts in the state store and announces every count that wa
 is no part of the state, so it can change between runs or batches while the counts go on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.operators import buzz
 from reelpulse.operators.fan_out import PAIR, contributions, fan_out, tally_events
 from reelpulse.operators.messages import decode
-from reelpulse.operators.rows import union_all
 from reelpulse.rules import BUZZ, BuzzRules
+from reelpulse.scaling.joins import narrowed_to, skew_join
 from reelpulse.schemas import BUZZ_COUNT, BUZZ_NOTIFICATION, INTERACTION, LONG, STRING, TIMESTAMP, record
 from reelpulse.session import cached
 from reelpulse.sinks.outputs import Console
 from reelpulse.sinks.tables import AppendTable, KeyedTable, Sink
 from reelpulse.sources.graph_files import GraphExports, read_links
-from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings
+from reelpulse.streaming.hand_over import HandOver
+from reelpulse.streaming.runtime import Batch, Handler, Job, Stage, StreamSettings, measured
 from reelpulse.streaming.state import batch_running_totals, batch_totals, first_arrivals, with_lifetime_totals
 
 _GAIN = record(viewer_id=STRING, reel_id=STRING, weight=LONG)
-_ARCHIVE = "archive"
 
 
-def start_buzz_job(
+def buzz_job(
     messages: DataFrame,
     graph_path: str,
     output: Sink,
@@ -57,23 +57,25 @@ def start_buzz_job(
     return Job(settings, intake, _count_stage(gains, announce))
 
 
-def start_tagged_buzz_job(
-    messages: DataFrame,
-    links: DataFrame,
-    run_no: int,
-    output: Sink,
-    settings: StreamSettings,
-    rules: BuzzRules = BUZZ,
+def tagged_buzz_job(
+    messages: DataFrame, links: DataFrame, run_no: int, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
-    """The buzz job, noting on each notification the ``run_no`` whose messages and graph raised it."""
-    events = quality_events(messages, rules).withColumn("run_no", F.lit(run_no))
-    return Job(settings, *numbering_stages(events, links, "run_no", output, settings, rules))
+    """The buzz job, noting on each notification the ``run_no`` in which its count was reached."""
+    tag = F.lit(run_no).alias("run_no")
+    output.create(record(BUZZ_COUNT, links.select(tag).schema))
+    intake, gains = _fan_out_stage(quality_events(messages, rules), settings, lambda rows: _gains(rows, links))
+
+    def announce(batch: Batch) -> None:
+        counts = buzz.counts_reached(batch_totals(batch.rows, PAIR), rules)
+        output.append(counts.select(*BUZZ_COUNT.names, tag), batch.name)
 
+    return Job(settings, intake, _count_stage(gains, announce))
 
-def start_refreshing_buzz_job(
+
+def refreshing_buzz_job(
     messages: DataFrame, exports: GraphExports, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
-    """The buzz job on whichever graph export is newest at each batch, named in ``graph_version``."""
+    """The buzz job on whichever graph is newest at each batch, named in ``graph_version``."""
 
     def gains_on_newest(rows: DataFrame) -> DataFrame:
         version, links = exports.newest()
@@ -84,7 +86,7 @@ def start_refreshing_buzz_job(
     return Job(settings, intake, _numbering_stage(gains, details.names, record(BUZZ_COUNT, details), output, rules))
 
 
-def start_warm_buzz_job(
+def warm_buzz_job(
     messages: DataFrame,
     archive: DataFrame,
     links: DataFrame,
@@ -94,43 +96,38 @@ def start_warm_buzz_job(
 ) -> Job:
     """The buzz job, continuing from the counts of ``archive`` and skipping the events that it holds.
 
-    The archive is read only at the first start. Its event ids and counts then go into the state
-    store, so later batches look them up rather than scan them.
+    The archive is read only for the first run, which stores its ids and counts beside the checkpoint.
+    The state store holds just what the stream has added, so the archive can never be added twice.
     """
     schema = record(BUZZ_COUNT, archive_count=LONG)
     output.create(schema)
-    known_ids = AppendTable(messages.sparkSession, f"{settings.checkpoint}/archived-ids").create(record(event_id=STRING))
-    if not known_ids.has(_ARCHIVE):
-        known_ids.append(archive, _ARCHIVE)
-
-    events = quality_events(messages, rules).select("event_id", "actor_id", "reel_id")
-    mentions = union_all([events, known_ids.read_stream().withColumn("archived", F.lit(True))])
-    verdicts = mentions.groupBy("event_id").agg(F.bool_or("archived").alias("archived"), F.count("reel_id").alias("sent"))
-    replayed_ids = verdicts.where(F.col("archived") & (F.col("sent") > 0)).select("event_id", "archived")
+    archived_ids = _stored_once(archive.select("event_id").distinct(), f"{settings.checkpoint}/archived-ids")
+    totals = _gains(archive.where(rules.is_quality()), links).groupBy(*PAIR).agg(F.sum("weight").alias("archive_count"))
+    starting_counts = _stored_once(totals, f"{settings.checkpoint}/starting-counts")
 
     def gains_of_new_events(rows: DataFrame) -> DataFrame:
-        new = rows.where(F.col("archived").isNull()).join(rows.where("archived"), "event_id", "left_anti")
-        return _gains(new, links).withColumn("head_start", F.lit(0))
-
-    intake, gains = _fan_out_stage(union_all([events, replayed_ids]), settings, gains_of_new_events, record(head_start=LONG))
-    if not gains.has(_ARCHIVE):
-        counts = _gains(archive.where(rules.is_quality()), links)
-        gains.append(counts.withColumns({"head_start": F.col("weight"), "weight": F.lit(0)}), _ARCHIVE)
+        known = narrowed_to(archived_ids, rows, ["event_id"])
+        return _gains(skew_join(rows, known, ["event_id"], "left_anti"), links)
 
     def announce(batch: Batch) -> None:
-        live = batch.rows.where((F.col("weight") > 0) | (F.col("total") > 0))
-        steps = batch_totals(live, PAIR).withColumn("total", F.col("total") + F.col("archive_count"))
+        steps = (
+            batch_totals(batch.rows, PAIR)
+            .join(narrowed_to(starting_counts, batch.rows, PAIR), list(PAIR), "left")
+            .fillna(0, "archive_count")
+            .withColumn("total", F.col("total") + F.col("archive_count"))
+        )
         output.append(buzz.counts_reached(steps, rules).select(*schema.names), batch.name)
 
-    return Job(settings, intake, _count_stage(gains, announce, archive_count=F.sum("head_start")))
+    intake, gains = _fan_out_stage(quality_events(messages, rules, "event_id"), settings, gains_of_new_events)
+    return Job(settings, intake, _count_stage(gains, measured(announce)))
 
 
-def start_distinct_friends_job(
+def distinct_friends_job(
     messages: DataFrame, links: DataFrame, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
     """Buzz that counts each friend once per reel. Repeats are dropped before they fan out."""
-    events = quality_events(messages, rules).select("actor_id", "reel_id", "publish_time", "message_id")
-    firsts = first_arrivals(events, ["actor_id", "reel_id"], ["publish_time", "message_id"])
+    order = ["publish_time", "message_id"]
+    firsts = first_arrivals(quality_events(messages, rules, *order), ["actor_id", "reel_id"], order)
     details = record(publish_time=TIMESTAMP, message_id=LONG, actor_id=STRING)
     intake, gains = _fan_out_stage(
         firsts, settings, lambda rows: fan_out(rows, links).withColumn("weight", F.lit(1)), details
@@ -139,7 +136,7 @@ def start_distinct_friends_job(
     return Job(settings, intake, _numbering_stage(gains, details.names, schema, output, rules))
 
 
-def start_buzz_counts_job(
+def buzz_counts_job(
     messages: DataFrame, links: DataFrame, serving: KeyedTable, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
     """Keep each viewer's current count for each reel in ``serving``, a table keyed by both."""
@@ -151,68 +148,61 @@ def start_buzz_counts_job(
             F.min("event_timestamp").alias("first_event_ms"),
             F.max("event_timestamp").alias("last_event_ms"),
         )
-        return contributions(tallies, links).groupBy(*PAIR).agg(F.sum("weight").alias("weight"), *span)
+        return contributions(tallies, links)
 
-    details = record(first_event_ms=LONG, last_event_ms=LONG)
-    intake, gains = _fan_out_stage(quality_events(messages, rules), settings, gains_with_span, details)
+    events, details = quality_events(messages, rules, "event_timestamp"), record(first_event_ms=LONG, last_event_ms=LONG)
+    intake, gains = _fan_out_stage(events, settings, gains_with_span, details)
     count = F.sum("weight")
-    counts = (
-        gains.read_stream()
-        .groupBy(*PAIR)
-        .agg(count.alias("buzz_count"), *span, (count >= rules.min_count).alias("buzzing"))
-    )
+    buzzing = (count >= rules.min_count).alias("buzzing")
+    counts = gains.stream().groupBy(*PAIR).agg(count.alias("buzz_count"), *span, buzzing)
     serving.create(counts.schema)
-    return Job(settings, intake, Stage("count", counts, lambda batch: serving.merge(batch.rows), "update"))
+    upsert = Stage("count", counts, lambda batch: serving.merge(batch.rows), "update")
+    return Job(settings, intake, gains.read_by(upsert))
 
 
-def quality_events(messages: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
-    """The valid messages that count towards buzz, with the columns that the buzz jobs read."""
-    kept = ["message_id", "publish_time", "event_id", "event_timestamp", "actor_id", "reel_id"]
-    return decode(messages, INTERACTION).where(rules.is_quality()).select(*kept)
+def quality_events(messages: DataFrame, rules: BuzzRules, *details: str) -> DataFrame:
+    """The actor, the reel and the ``details`` of each valid message that counts towards buzz."""
+    return decode(messages, INTERACTION).where(rules.is_quality()).select("actor_id", "reel_id", *details)
 
 
-def numbering_stages(
-    events: DataFrame, links: DataFrame, detail: str, output: Sink, settings: StreamSettings, rules: BuzzRules
+def timed_stages(
+    messages: DataFrame, links: DataFrame, output: Sink, settings: StreamSettings, rules: BuzzRules
 ) -> tuple[Stage, Stage]:
-    """Stages that count in the order of the events' column ``detail`` and note it on each notification."""
-    details = events.select(detail).schema
-    intake, gains = _fan_out_stage(events, settings, lambda rows: _gains(rows, links, detail), details)
-    return intake, _numbering_stage(gains, [detail], record(BUZZ_COUNT, details), output, rules)
+    """Stages that put out each notification with the ``publish_time`` of the message that raised it."""
+    events, details = quality_events(messages, rules, "publish_time"), record(publish_time=TIMESTAMP)
+    intake, gains = _fan_out_stage(events, settings, lambda rows: _gains(rows, links, "publish_time"), details)
+    return intake, _numbering_stage(gains, details.names, record(BUZZ_COUNT, details), output, rules)
 
 
 def _gains(events: DataFrame, links: DataFrame, *details: str) -> DataFrame:
-    added = contributions(tally_events(events, *details), links)
-    return added.groupBy(*PAIR, *details).agg(F.sum("weight").alias("weight"))
+    return contributions(tally_events(events, *details), links)
 
 
-def _fan_out_stage(
-    events: DataFrame,
-    settings: StreamSettings,
-    gains_of: Callable[[DataFrame], DataFrame],
-    *details: StructType,
-) -> tuple[Stage, AppendTable]:
-    gains = AppendTable(events.sparkSession, f"{settings.checkpoint}/gains").create(record(_GAIN, *details))
+def _stored_once(rows: DataFrame, path: str) -> DataFrame:
+    table = AppendTable(rows.sparkSession, path).create(rows.schema)
+    if not table.batches():
+        table.append(rows, "archive")
+    return table.read()
 
-    def hand_over(batch: Batch) -> None:
-        # Once counted, a cached batch has a known size. Spark then broadcasts a small one
-        # instead of shuffling the whole graph for it.
-        with cached(batch.rows) as rows:
-            if rows.count():
-                gains.append(gains_of(rows), batch.name)
 
-    return Stage("fan-out", events, hand_over, "update"), gains
+def _fan_out_stage(
+    events: DataFrame, settings: StreamSettings, gains_of: Callable[[DataFrame], DataFrame], *details: StructType
+) -> tuple[Stage, HandOver]:
+    gains = HandOver(events.sparkSession, settings, "gains")
+    gains.create(record(_GAIN, *details))
+    handle = measured(lambda batch: gains.append(gains_of(batch.rows), batch.name))
+    return Stage("fan-out", events, handle, "update"), gains
 
 
-def _count_stage(gains: AppendTable, announce: Callable[[Batch], None], **extras: Column) -> Stage:
-    return Stage("count", with_lifetime_totals(gains.read_stream(), PAIR, **extras), announce, "update")
+def _count_stage(gains: HandOver, announce: Handler) -> Stage:
+    return gains.read_by(Stage("count", with_lifetime_totals(gains.stream(), PAIR), announce, "update"))
 
 
-def _numbering_stage(gains: AppendTable, order: Sequence[str], schema: StructType, output: Sink, rules: BuzzRules) -> Stage:
+def _numbering_stage(gains: HandOver, order: list[str], schema: StructType, output: Sink, rules: BuzzRules) -> Stage:
     output.create(schema)
 
     def announce(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            counts = buzz.counts_reached(batch_running_totals(rows, PAIR, order), rules)
-            output.append(counts.select(*schema.names), batch.name)
+        counts = buzz.counts_reached(batch_running_totals(batch.rows, PAIR, order), rules)
+        output.append(counts.select(*schema.names), batch.name)
 
-    return _count_stage(gains, announce)
+    return _count_stage(gains, measured(announce))

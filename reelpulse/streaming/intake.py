@@ -13,7 +13,7 @@ from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
 from reelpulse.streaming.state import first_arrivals
 
 
-def start_dead_letters_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
+def dead_letters_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
     """Append the rejected messages of ``feeds``, named ``interactions`` and ``comments``, to ``output``."""
     rejected = (
         dead_letters(messages, FEEDS[feed]).select(F.lit(feed).alias("feed"), "*") for feed, messages in feeds.items()
@@ -21,7 +21,7 @@ def start_dead_letters_job(feeds: Mapping[str, DataFrame], output: Sink, setting
     return Job(settings, append_stage("dead-letters", union_all(rejected), output))
 
 
-def start_deduplication_job(messages: DataFrame, output: Sink, settings: StreamSettings) -> Job:
+def deduplication_job(messages: DataFrame, output: Sink, settings: StreamSettings) -> Job:
     """Append each interaction once: its first valid message, however much later it is sent again."""
     firsts = first_arrivals(decode(messages, INTERACTION), ["event_id"], ["publish_time", "message_id"])
     events = firsts.select(*INTERACTION.names, "message_id", "publish_time")

@@ -21,7 +21,7 @@ _WINDOW = ("post_id", "bucket_start_ms")
 _STREAM_ORDER = ("publish_time", "message_id")
 
 
-def start_early_warnings_job(
+def early_warnings_job(
     messages: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -35,7 +35,7 @@ def start_early_warnings_job(
     return Job(settings, carry_over_stage("warnings", verdicts, _OpenWindows(rules, min_comments), output, settings))
 
 
-def start_repeat_offenders_job(
+def repeat_offenders_job(
     comments: DataFrame,
     output: Sink,
     settings: StreamSettings,

@@ -23,7 +23,7 @@ from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def start_feed_health_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
+def feed_health_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
     """Per feed and hour: deliveries, redeliveries, rejected messages and bytes."""
 
     def deliveries_of(feed: str, messages: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def start_feed_health_job(feeds: Mapping[str, DataFrame], output: Sink, settings
     return Job(settings, append_stage("feed-health", health.drop("window"), output))
 
 
-def start_delivery_lag_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
+def delivery_lag_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
     """Per feed of decoded events and hour: percentiles of the time from the device to the broker."""
     published_ms, written_ms = F.unix_millis("publish_time"), F.col("event_timestamp")
     timings = (
@@ -69,7 +69,7 @@ def start_delivery_lag_job(feeds: Mapping[str, DataFrame], output: Sink, setting
     return Job(settings, append_stage("delivery-lag", hourly, output))
 
 
-def start_reel_engagement_job(
+def reel_engagement_job(
     interactions: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -105,7 +105,7 @@ def start_reel_engagement_job(
     return Job(settings, append_stage("reel-engagement", engagement.drop("window"), output))
 
 
-def start_hot_reels_job(interactions: DataFrame, output: Sink, settings: StreamSettings, share: float = 0.01) -> Job:
+def hot_reels_job(interactions: DataFrame, output: Sink, settings: StreamSettings, share: float = 0.01) -> Job:
     """Per day, the reels with over ``share`` of all interactions, from one sketch of fixed size.
 
     Counts are off by at most a quarter of ``share`` of the day's total. So every reel above ``share``

@@ -1,8 +1,8 @@
-"""Starting, watching and stopping the streaming queries that make up a job."""
+"""The streaming queries that make up a job, and the two ways to run them."""
 
-from __future__ import annotations
-
-from collections.abc import Callable
+import warnings
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField
 
 from reelpulse.functions.times import SECOND_MS, duration
-from reelpulse.session import scoped_settings, unset_only
+from reelpulse.session import cached, scoped_settings, unset_only
 from reelpulse.sinks.tables import Sink
 from reelpulse.storage import Folder
 
+TRIGGER_MS = 30 * SECOND_MS
+DISORDER_MS = 10 * SECOND_MS
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _STREAM_DEFAULTS = {
@@ -25,19 +28,26 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A mounted file system has checksums of its own, and the default manager runs shell commands to rename on it.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a job runs.
+    """Where a job remembers and how it tells the time.
 
-    ``checkpoint`` is the shared folder for its progress and state; start the job with the same one
-    to resume it. ``disorder_ms`` is how far out of publish order the feed may deliver. ``clock`` is
-    an optional stream of ``publish_time`` ticks that moves time on while no message arrives.
+    ``checkpoint`` is the shared folder for its progress and state; run the job with the same one to
+    resume it. ``disorder_ms`` is how far out of publish order the feed may deliver. ``clock`` is an
+    optional stream of ``publish_time`` ticks that moves time on while no message arrives.
     """
 
     checkpoint: str
-    trigger_ms: int = 0
-    disorder_ms: int = 10 * SECOND_MS
+    disorder_ms: int = DISORDER_MS
     clock: DataFrame | None = None
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
@@ -63,14 +73,21 @@ class Batch:
     name: str
 
 
+Handler = Callable[[Batch], object]
+
+
 @dataclass(frozen=True)
 class Stage:
-    """One streaming query of a job: a stream and what to do with each of its batches."""
+    """One streaming query of a job: a stream and what to do with each of its batches.
+
+    ``follows`` is set if the stream reads what an earlier stage of the job writes.
+    """
 
     name: str
     stream: DataFrame
-    handle: Callable[[Batch], object]
+    handle: Handler
     output_mode: str = "append"
+    follows: bool = False
 
 
 def append_stage(name: str, stream: DataFrame, sink: Sink, output_mode: str = "append") -> Stage:
@@ -79,76 +96,86 @@ def append_stage(name: str, stream: DataFrame, sink: Sink, output_mode: str = "a
     return Stage(name, stream, lambda batch: sink.append(batch.rows, batch.name), output_mode)
 
 
+def measured(handle: Handler) -> Handler:
+    """Give ``handle`` only batches with rows, cached and counted.
+
+    It can then read a batch several times, and Spark knows its size: it broadcasts a small one
+    instead of shuffling a whole table to join it.
+    """
+
+    def handle_measured(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            if rows.count():
+                handle(batch)
+
+    return handle_measured
+
+
 class Job:
-    """Running stages, listed in the order in which data flows through them."""
+    """Stages that are ready to run, in the order in which data flows through them."""
 
     def __init__(self, settings: StreamSettings, *stages: Stage):
-        spark = stages[0].stream.sparkSession
-        self.queries: list[StreamingQuery] = []
+        self._spark = stages[0].stream.sparkSession
+        self._checkpoint = Folder(self._spark, settings.checkpoint)
+        self._stages = stages
+
+    def catch_up(self) -> None:
+        """Process all input that has arrived, one stage after the other, and stop."""
+        for stage in self._stages:
+            with self._started(stage, availableNow=True) as query:
+                query.awaitTermination()
+
+    def run(self, trigger_ms: int = TRIGGER_MS) -> None:
+        """Run until interrupted. If one stage fails, stop the others and raise its error."""
+        with self.running(trigger_ms) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+    @contextmanager
+    def running(self, trigger_ms: int = TRIGGER_MS) -> Iterator[list[StreamingQuery]]:
+        """Run all stages side by side, with a batch every ``trigger_ms``, until the block is left."""
+        if any(stage.follows for stage in self._stages) and not self._checkpoint.renames_atomically:
+            warnings.warn("On an object store, one stage can see half a batch of another; only catch_up is exact there")
+        with ExitStack() as stack:
+            trigger = duration(trigger_ms)
+            yield [stack.enter_context(self._started(stage, processingTime=trigger)) for stage in self._stages]
+
+    @contextmanager
+    def _started(self, stage: Stage, **trigger: bool | str) -> Iterator[StreamingQuery]:
+        def handle(rows: DataFrame, number: int) -> None:
+            spark = rows.sparkSession
+            # The id lives in the checkpoint. With it, jobs that share a table never share a batch name.
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Spark turns adaptive execution off for a stateful query. What is done with a finished batch
+            # is ordinary batch work, and needs it to split skewed joins.
+            with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                stage.handle(Batch(_without_sort_order(rows), number, f"{query_id}-{number:09d}"))
+
+        with scoped_settings(self._spark, unset_only(self._spark, _stream_defaults(self._spark, self._checkpoint))):
+            query = (
+                stage.stream.writeStream.outputMode(stage.output_mode)
+                .option("checkpointLocation", f"{self._checkpoint.path}/{stage.name}")
+                .trigger(**trigger)
+                .foreachBatch(handle)
+                .start()
+            )
         try:
-            with scoped_settings(spark, unset_only(spark, _stream_defaults(spark, settings))):
-                for stage in stages:
-                    self.queries.append(_start(stage, settings))
-        except BaseException:
-            self.stop()
-            raise
-
-    def __enter__(self) -> Job:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.stop()
-
-    def await_intake(self) -> None:
-        """Wait until the first stage has taken in all available input. Later stages work on."""
-        self.queries[0].processAllAvailable()
-
-    def drain(self) -> None:
-        """Wait until all available input has passed through every stage."""
-        for query in self.queries:
-            query.processAllAvailable()
-
-    def await_termination(self) -> None:
-        """Wait until any stage stops, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self.queries):
-            pass
-
-    def stop(self) -> None:
-        for query in self.queries:
+            yield query
+        finally:
             query.stop()
 
 
-def _start(stage: Stage, settings: StreamSettings) -> StreamingQuery:
-    def handle(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        # The id lives in the checkpoint. With it, jobs that share a table never share a batch name.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off for a stateful query. What is done with a finished batch
-        # is ordinary batch work, and needs it to split skewed joins.
-        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            stage.handle(Batch(rows, number, f"{query_id}-{number:09d}"))
-
-    return (
-        stage.stream.writeStream.outputMode(stage.output_mode)
-        .option("checkpointLocation", f"{settings.checkpoint}/{stage.name}")
-        .trigger(processingTime=duration(settings.trigger_ms))
-        .foreachBatch(handle)
-        .start()
-    )
-
-
-def _stream_defaults(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    defaults = dict(_STREAM_DEFAULTS)
-    if settings.clock is not None:
-        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+def _stream_defaults(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+    defaults = _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.scheme == "file" else {})
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if Folder(spark, settings.checkpoint).scheme == "file":
-        # On a mounted file system the default manager starts shell commands for every rename.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
     return defaults
 
 
+def _without_sort_order(rows: DataFrame) -> DataFrame:
+    """The same partitions. Spark fails to cache a batch whose sort order names a column it has dropped."""
+    return rows.coalesce(2**31 - 1)
+
+
 def _placeholder(field: StructField) -> Column:
     return F.lit(0).cast(field.dataType).alias(field.name)

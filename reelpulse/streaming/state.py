@@ -17,27 +17,25 @@ from reelpulse.operators.rows import union_all
 from reelpulse.scaling.ordered import running_totals
 from reelpulse.session import cached
 from reelpulse.sinks.tables import AppendTable, Sink
-from reelpulse.storage import Draft
+from reelpulse.storage import Written
 from reelpulse.streaming.runtime import Batch, Stage, StreamSettings
 
 _BEFORE_ALL_TIME_MS = -(2**62)
 
 
-def with_lifetime_totals(stream: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
+def with_lifetime_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``stream``, plus one row for each key they touch with its lifetime ``total`` of ``weight``.
 
     An aggregation alone reports only where a batch left a key. Beside the batch's own rows it also
     tells where the key stood before, and so every value that it passed. Run this in update mode and
-    give each batch to ``batch_totals`` or ``batch_running_totals``. ``extras`` are further lifetime
-    aggregates.
+    give each batch to ``batch_totals`` or ``batch_running_totals``.
     """
-    aggregates = (value.alias(name) for name, value in extras.items())
-    return union_all([stream, stream.groupBy(*keys).agg(F.sum("weight").alias("total"), *aggregates)])
+    return union_all([stream, stream.groupBy(*keys).agg(F.sum("weight").alias("total"))])
 
 
 def batch_totals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the ``weight`` that this batch added and the lifetime ``total`` after it."""
-    return batch.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in batch.columns if name not in keys))
+    return batch.groupBy(*keys).agg(F.sum("weight").alias("weight"), F.max("total").alias("total"))
 
 
 def batch_running_totals(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -102,9 +100,10 @@ def carry_over_stage(
     """
     versions = AppendTable(stream.sparkSession, f"{settings.checkpoint}/{name}-kept").create(tracker.kept_schema)
     output.create(tracker.output_schema)
-    written: deque[Draft] = deque()
+    written: deque[Written] = deque()
 
     def handle(batch: Batch) -> None:
+        # A version is named after the batch that stored it and the watermark that this batch left.
         earlier = [version for version in versions.batches() if int(version.split("_")[0]) < batch.number][-1:]
         watermark_ms = int(earlier[0].split("_")[1]) if earlier else _BEFORE_ALL_TIME_MS
         with cached(batch.rows) as rows:
@@ -112,11 +111,12 @@ def carry_over_stage(
             if latest_ms is None:
                 return
             with cached(tracker.advance(rows, versions.read(earlier), watermark_ms)) as advanced:
-                output.append(tracker.emit(advanced).select(*tracker.output_schema.names), batch.name)
                 watermark_ms = max(watermark_ms, latest_ms - settings.disorder_ms)
-                if version := versions.append(tracker.keep(advanced, watermark_ms), f"{batch.number:012d}_{watermark_ms}"):
+                kept = tracker.keep(advanced, watermark_ms)
+                if version := versions.append(kept, f"{batch.number:012d}_{watermark_ms}"):
                     written.append(version)
+                output.append(tracker.emit(advanced).select(*tracker.output_schema.names), batch.name)
         while len(written) > 2:
-            written.popleft().discard()
+            written.popleft().remove()
 
     return Stage(name, stream, handle, output_mode)

@@ -17,7 +17,7 @@ from reelpulse.streaming.runtime import Job, StreamSettings
 from reelpulse.streaming.state import carry_over_stage
 
 
-def start_expiring_buzz_job(
+def expiring_buzz_job(
     messages: DataFrame,
     links: DataFrame,
     output: Sink,
@@ -26,8 +26,8 @@ def start_expiring_buzz_job(
     quiet_ms: int = 6 * HOUR_MS,
 ) -> Job:
     """Count within streaks, which end after more than ``quiet_ms`` of publish time without a contribution."""
-    tracker = _Streaks(links, rules, quiet_ms)
-    return Job(settings, carry_over_stage("streaks", quality_events(messages, rules), tracker, output, settings))
+    events, tracker = quality_events(messages, rules, "publish_time"), _Streaks(links, rules, quiet_ms)
+    return Job(settings, carry_over_stage("streaks", events, tracker, output, settings))
 
 
 @dataclass(frozen=True)

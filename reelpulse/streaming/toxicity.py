@@ -12,18 +12,18 @@ from reelpulse.operators.catalog import DETAILS, current_details, with_details
 from reelpulse.operators.messages import dead_letters, decode
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import TOXICITY, ToxicityRules
+from reelpulse.scaling.joins import narrowed_to
 from reelpulse.schemas import COMMENT, record
-from reelpulse.session import cached
 from reelpulse.sinks.tables import KeyedTable, Sink
-from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage, measured
 
 _COUNTS = ("total_comments", "toxic_comments", "toxicity_ratio")
 
-# How to open the table of ``start_comment_scores_job``.
+# How to open the table of ``comment_scores_job``.
 COMMENT_SCORE_LAYOUT = {"keys": ["event_id"], "newest_by": ["publish_time", "message_id"]}
 
 
-def start_toxicity_job(
+def toxicity_job(
     messages: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -35,7 +35,7 @@ def start_toxicity_job(
     return Job(settings, append_stage("alerts", toxicity.as_alerts(windows), output))
 
 
-def start_enriched_toxicity_job(
+def enriched_toxicity_job(
     messages: DataFrame,
     output: Sink,
     rejects: Sink,
@@ -50,17 +50,14 @@ def start_enriched_toxicity_job(
     output.create(record(alerts.schema, catalog.select(*DETAILS).schema))
 
     def look_up(batch: Batch) -> None:
-        # Counting gives the batch a known size, so it can filter the catalog without shuffling that.
-        with cached(batch.rows) as rows:
-            if rows.count():
-                details = current_details(catalog.join(rows, "post_id", "left_semi"))
-                output.append(with_details(rows, details), batch.name)
+        details = current_details(narrowed_to(catalog, batch.rows, ["post_id"]))
+        output.append(with_details(batch.rows, details), batch.name)
 
     rejected = append_stage("dead-letters", dead_letters(messages, COMMENT), rejects)
-    return Job(settings, Stage("alerts", alerts, look_up), rejected)
+    return Job(settings, Stage("alerts", alerts, measured(look_up)), rejected)
 
 
-def start_window_verdicts_job(
+def window_verdicts_job(
     comments: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -72,7 +69,7 @@ def start_window_verdicts_job(
     return Job(settings, append_stage("windows", windows.select("post_id", "bucket_start", *toxicity.VERDICT), output))
 
 
-def start_sliding_job(
+def sliding_job(
     comments: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -86,7 +83,7 @@ def start_sliding_job(
     return Job(settings, append_stage("sliding", alerts, output))
 
 
-def start_conversations_job(
+def conversations_job(
     comments: DataFrame,
     output: Sink,
     settings: StreamSettings,
@@ -99,7 +96,7 @@ def start_conversations_job(
     return Job(settings, append_stage("conversations", sessions, output))
 
 
-def start_event_time_job(
+def event_time_job(
     comments: DataFrame,
     output: Sink,
     late_output: Sink,
@@ -117,7 +114,7 @@ def start_event_time_job(
     return Job(settings, append_stage("on-time", windows, output), append_stage("late", late, late_output))
 
 
-def start_comment_scores_job(
+def comment_scores_job(
     messages: DataFrame,
     scores: KeyedTable,
     settings: StreamSettings,
