@@ -1,0 +1,216 @@
+"""Run the live jobs, the backfills and the ready-made queries. Sizing comes from spark-submit."""
+
+import inspect
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelpulse.batch import backfills
+from reelpulse.models import toxicity as classifier
+from reelpulse.operators.rows import complete
+from reelpulse.operators.scoring import KeywordScorer, LexiconScorer, Scorer
+from reelpulse.plans.registry import all_queries
+from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
+from reelpulse.schemas import TABLES
+from reelpulse.session import build_session
+from reelpulse.sinks.outputs import Connector, TextLog
+from reelpulse.sinks.tables import AppendTable, Sink
+from reelpulse.sources.feeds import open_feed, wall_clock
+from reelpulse.streaming.buzz import buzz_job
+from reelpulse.streaming.runtime import DISORDER_MS, TRIGGER_MS, Job, StreamSettings
+from reelpulse.streaming.toxicity import enriched_toxicity_job, toxicity_job
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "connector", None) and not args.checkpoint:
+        parser.error("--connector needs --checkpoint")
+    if args.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {_summary(query)}")
+    else:
+        args.run(build_session(f"reelpulse {args.command}"), args)
+
+
+def _buzz(spark: SparkSession, args: Namespace) -> None:
+    """Notify viewers whose friends engage with a reel, from the live interaction feed."""
+    alerts = TextLog(spark, args.alerts, "alert_line") if args.alerts else None
+    feed, output, settings = _feed(spark, args), _output(spark, args), _settings(args)
+    _run(buzz_job(feed, args.graph, output, settings, _buzz_rules(args), alerts), args)
+
+
+def _toxicity(spark: SparkSession, args: Namespace) -> None:
+    """Flag posts with too many toxic comments, from the live comment feed."""
+    feed, output, settings = _feed(spark, args), _output(spark, args), _windowed_settings(spark, args)
+    _run(toxicity_job(feed, output, settings, _toxicity_rules(args), _scorer(spark, args)), args)
+
+
+def _toxicity_enriched(spark: SparkSession, args: Namespace) -> None:
+    """Flag posts with their catalog details, and keep rejected messages as dead letters."""
+    feed, output, settings = _feed(spark, args), _output(spark, args), _windowed_settings(spark, args)
+    rejects, catalog = AppendTable(spark, args.dead_letters), _table(spark, args.lookup, "post_catalog")
+    rules, scorer = _toxicity_rules(args), _scorer(spark, args)
+    _run(enriched_toxicity_job(feed, output, rejects, catalog, settings, rules, scorer), args)
+
+
+def _buzz_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recompute all buzz notifications from the interaction archive."""
+    interactions = complete(_table(spark, args.interactions, "reel_interactions"))
+    edges = complete(_table(spark, args.edges, "friend_edges"))
+    backfills.backfill_buzz(interactions, edges, _output_table(spark, args), _buzz_rules(args))
+
+
+def _toxicity_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recompute all toxicity alerts from the comment archive."""
+    comments = complete(_table(spark, args.comments, "post_comments"))
+    backfills.backfill_toxicity(comments, _output_table(spark, args), _toxicity_rules(args), _scorer(spark, args))
+
+
+def _train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Train the toxicity classifier on the moderators' verdicts."""
+    classifier.train(_table(spark, args.reviews, "comment_reviews"), args.model)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of stored tables, replacing its last result."""
+    _output_table(spark, args).replace(all_queries()[args.name](spark, args.data), args.name)
+
+
+def _run(job: Job, args: Namespace) -> None:
+    if args.catch_up:
+        job.catch_up()
+    else:
+        job.run(args.trigger_ms)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_feed(spark, args.input, args.input_format, dict(args.input_option))
+
+
+def _table(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """Parquet files if ``location`` has a slash or a Parquet suffix, else a table of the catalog."""
+    if "/" in location or location.endswith(".parquet"):
+        return spark.read.schema(TABLES[kind]).parquet(location).select(*TABLES[kind].names)
+    return spark.table(location).select(*TABLES[kind].names)
+
+
+def _output_table(spark: SparkSession, args: Namespace) -> AppendTable:
+    return AppendTable(spark, args.output, name=args.table_name)
+
+
+def _output(spark: SparkSession, args: Namespace) -> Sink:
+    if args.connector:
+        return Connector(args.connector, {"path": args.output, **dict(args.connector_option)})
+    return _output_table(spark, args)
+
+
+def _settings(args: Namespace, clock: DataFrame | None = None) -> StreamSettings:
+    return StreamSettings(args.checkpoint or f"{args.output}/_checkpoint", args.disorder_ms, clock)
+
+
+def _windowed_settings(spark: SparkSession, args: Namespace) -> StreamSettings:
+    return _settings(args, wall_clock(spark) if args.wall_clock else None)
+
+
+def _buzz_rules(args: Namespace) -> BuzzRules:
+    return BuzzRules(args.watch_cut_ms, args.min_count)
+
+
+def _toxicity_rules(args: Namespace) -> ToxicityRules:
+    return ToxicityRules(args.score_cut, args.ratio_cut, args.window_ms)
+
+
+def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
+    if args.model:
+        return classifier.ModelScorer(args.model)
+    if args.terms:
+        return LexiconScorer(_table(spark, args.terms, "moderation_terms"))
+    return KeywordScorer(noise_sd=args.noise_sd)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reelpulse", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *options: Callable[[ArgumentParser], None], **required: str) -> None:
+        own = commands.add_parser(name, help=_summary(run), description=_summary(run))
+        own.set_defaults(run=run)
+        for flag, meaning in required.items():
+            own.add_argument(f"--{flag.replace('_', '-')}", required=True, help=meaning)
+        for add_to in options:
+            add_to(own)
+
+    live, toxicity = (_stream_options, _output_options), _toxicity_options
+    side_channels = {"dead_letters": "folder of the dead-letter table", "lookup": "the post catalog"}
+    archives = {"interactions": "the interaction archive", "edges": "the stored friend graph"}
+    command("buzz", _buzz, *live, _buzz_options, _alert_option, graph="text files with lines of actor,friend")
+    command("toxicity", _toxicity, *live, toxicity, _clock_option)
+    command("toxicity-enriched", _toxicity_enriched, *live, toxicity, _clock_option, **side_channels)
+    command("buzz-backfill", _buzz_backfill, _output_options, _buzz_options, **archives)
+    command("toxicity-backfill", _toxicity_backfill, _output_options, toxicity, comments="the comment archive")
+    command("train-classifier", _train_classifier, reviews="the moderators' verdicts", model="new folder for the model")
+    command("query", _query, _query_name, _output_options, data="folder that holds the tables as NAME.parquet")
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    pairs = {"action": "append", "type": _key_and_value, "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--input", required=True, help="folder or topic of the message feed")
+    parser.add_argument("--input-format", default="parquet", help="parquet (default), json, text or kafka")
+    parser.add_argument("--input-option", **pairs, help="option of the streaming source")
+    parser.add_argument("--connector", help="write through this Spark data source, with OUTPUT as its path")
+    parser.add_argument("--connector-option", **pairs, help="option of the connector")
+    parser.add_argument("--checkpoint", help="shared folder for progress and state (default: OUTPUT/_checkpoint)")
+    parser.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
+    _number(parser, "--trigger-ms", TRIGGER_MS, "time between batches")
+    _number(parser, "--disorder-ms", DISORDER_MS, "how far out of publish order the feed may deliver")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder of the output table, created if absent")
+    parser.add_argument("--table-name", help="also register the output table in the catalog under this name")
+
+
+def _buzz_options(parser: ArgumentParser) -> None:
+    _number(parser, "--watch-cut-ms", BUZZ.watch_cut_ms, "a like counts if watched longer than this")
+    _number(parser, "--min-count", BUZZ.min_count, "notify from this count on")
+
+
+def _toxicity_options(parser: ArgumentParser) -> None:
+    _number(parser, "--window-ms", TOXICITY.window_ms, "length of a window")
+    _number(parser, "--score-cut", TOXICITY.score_cut, "a comment is toxic above this score")
+    _number(parser, "--ratio-cut", TOXICITY.ratio_cut, "a post is flagged above this toxic share")
+    scorers = parser.add_mutually_exclusive_group()
+    scorers.add_argument("--terms", help="score with this term table instead of the built-in keywords")
+    scorers.add_argument("--model", help="score with the classifier saved in this folder")
+    scorers.add_argument("--noise-sd", type=float, default=0.0, help="add Gaussian noise to the keyword score")
+
+
+def _alert_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--alerts", help="folder for the alert lines (default: the executors' consoles)")
+
+
+def _clock_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--wall-clock", action="store_true", help="close windows even while the feed is silent")
+
+
+def _query_name(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="see the list command")
+
+
+def _number(parser: ArgumentParser, flag: str, default: float, meaning: str) -> None:
+    parser.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: {default})")
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, sign, value = text.partition("=")
+    if not sign:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

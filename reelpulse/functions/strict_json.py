@@ -42,7 +42,7 @@ def with_parsed(rows: DataFrame, name: str, text: Column, shape: StructType | Ma
 
 def may_be_other_than_string(member: Column) -> Column:
     """True if a member read as text could have been a number, a boolean, an array or an object."""
-    return F.ascii(member).isin([ord(first) for first in '-0123456789[{"']) | member.isin("true", "false", "Infinity")
+    return F.contains(F.lit('-0123456789[{"'), F.substring(member, 1, 1)) | member.isin("true", "false", "Infinity")
 
 
 def mark_strings(text: Column) -> Column:

@@ -58,7 +58,7 @@ WEIGHTS = ScoreWeights()
 
 def keyword_hits(lowered: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
     """How many of ``keywords`` occur in a lower-cased text; each counts once."""
-    return reduce(operator.add, (lowered.contains(word).cast("int") for word in keywords), F.lit(0))
+    return reduce(operator.add, (F.contains(lowered, F.lit(word)).cast("int") for word in keywords), F.lit(0))
 
 
 def style_signals(text: Column) -> dict[str, Column]:

@@ -38,11 +38,6 @@ def floor_to(value: Column, width: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(width)))
 
 
-def floor_time(time: Column, width_ms: int) -> Column:
-    """The start of the epoch-aligned window of ``width_ms`` that holds a timestamp."""
-    return F.timestamp_millis(floor_to(F.unix_millis(time), width_ms))
-
-
 def period_no(value: Column, width: int) -> Column:
     """The number of the epoch-aligned period of ``width`` that holds ``value``."""
     return F.call_function("div", floor_to(value, width), F.lit(width))

@@ -89,7 +89,7 @@ def _friend_votes(history: DataFrame, links: DataFrame) -> DataFrame:
 
 def _favourites(profiles: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """For each user, so many of the most popular reels that ``places`` of them must be new to them."""
-    chart = popularity.select(F.lit(True).alias("all"), (-F.col("fans")).alias("fewer"), "reel_id", F.lit(1).alias("one"))
+    chart = popularity.withColumns({"all": F.lit(True), "fewer": -F.col("fans"), "one": F.lit(1)})
     ranked = running_totals(chart, ["all"], ["fewer", "reel_id"], {"place": "one"})
     wanted = profiles.select("user_id", F.explode(F.sequence(F.lit(1), F.col("seen") + places)).alias("place"))
     return skew_join(wanted, ranked, ["place"]).select(*_CHOICE)

@@ -21,7 +21,6 @@ from reelpulse.storage import snapshot
 
 def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
     """The first alerts for reels that the viewer had not seen, with ``features`` and ``responded``."""
-    links = snapshot(links, "friend-links")
     alerts = snapshot(alert_outcomes(interactions, links, rules).where(~F.col("already_seen")), "first-alerts")
     described = _with_ties(_with_activity(alerts, interactions), links)
     features = F.array(
@@ -35,7 +34,9 @@ def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ)
 
 def train(labelled: DataFrame, path: str) -> None:
     """Fit the model on rows of ``examples`` and save it at a new ``path``."""
-    rows = labelled.select(array_to_vector("features").alias("features"), F.col("responded").cast("double").alias("label"))
+    if labelled.isEmpty():
+        raise ValueError("There is no alert with a known outcome to learn from")
+    rows = labelled.select(array_to_vector("features"), F.col("responded").cast("double")).toDF("features", "label")
     LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(rows).save(path)
 
 

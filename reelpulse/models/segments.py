@@ -10,6 +10,12 @@ from reelpulse.storage import snapshot
 
 FEATURES = ("log_events", "quality_share", "comment_share", "mean_log_watch")
 
+# A deviation this small is rounding error in a constant feature.
+_CONSTANT_BELOW = 1e-12
+
+# A quick choice of starting centres can leave a segment empty when few users differ; a long one follows then.
+_SEEDING_STEPS = (2, 20)
+
 
 def viewing_habits(interactions: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
     """Each user's ``FEATURES``. Negative watch times count as 0."""
@@ -28,9 +34,13 @@ def segment_users(interactions: DataFrame, rules: BuzzRules = BUZZ, segments: in
     if moments[0][0] is None:
         return habits.withColumn("segment", F.lit(0))
     scaled = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
         for name, (mean, deviation) in moments.asDict().items()
     )
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+    for steps in _SEEDING_STEPS:
+        learner = KMeans(k=segments, seed=seed, initSteps=steps, maxIter=50, tol=0.02, predictionCol="segment")
+        model = learner.fit(points)
+        if all(model.summary.clusterSizes):
+            break
     return model.transform(points).drop("features")

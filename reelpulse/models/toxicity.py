@@ -20,6 +20,8 @@ _WORD_PAIR = r" (?=(\S++ \S++))"
 def train(reviews: DataFrame, path: str, regularisation: float = 0.001, iterations: int = 25) -> None:
     """Fit the classifier on the reviews that have a text and a verdict, and save it at a new ``path``."""
     examples = decided_reviews(reviews).select("comment_text", F.col("is_toxic").cast("double").alias("label"))
+    if examples.isEmpty():
+        raise ValueError("There is no review with a text and a verdict to learn from")
     learner = LogisticRegression(
         family="binomial", regParam=regularisation, maxIter=iterations, standardization=False, tol=1e-4
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS, MINUTE_MS, floor_to, iso_utc
-from reelpulse.operators.fan_out import PAIR, contributions, fan_out, tally_events
+from reelpulse.operators.fan_out import PAIR, contributions, fan_out, hot_pairs, tally_events
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.ordered import running_totals, sessionize, top_per_key
 from reelpulse.schemas import BUZZ_COUNT
@@ -50,7 +50,7 @@ def with_alert_line(notifications: DataFrame) -> DataFrame:
 def timed_steps(events: DataFrame, links: DataFrame) -> DataFrame:
     """The steps of every viewer and reel in the order of ``event_timestamp``."""
     added = contributions(tally_events(events, "event_timestamp"), links)
-    return running_totals(added, PAIR, ["event_timestamp"], {"total": "weight"})
+    return running_totals(added, PAIR, ["event_timestamp"], {"total": "weight"}, hot_pairs(events, links))
 
 
 def notifications(events: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
@@ -80,7 +80,7 @@ def distinct_friend_notifications(events: DataFrame, links: DataFrame, rules: Bu
     firsts = events.groupBy("actor_id", "reel_id").agg(F.min("event_timestamp").alias("event_ms"))
     heard = fan_out(firsts, links).withColumn("weight", F.lit(1))
     return (
-        running_totals(heard, PAIR, ["event_ms", "actor_id"], {"total": "weight"})
+        running_totals(heard, PAIR, ["event_ms", "actor_id"], {"total": "weight"}, hot_pairs(firsts, links))
         .where(F.col("total") >= rules.min_count)
         .select(*PAIR, F.col("total").cast("int").alias("unique_friend_likes"), "actor_id", "event_ms")
     )
@@ -99,7 +99,7 @@ def sessions(
         )
 
     heard = fan_out(tally_events(events, "event_timestamp"), links)
-    bursts = sessionize(heard, PAIR, "event_timestamp", gap_ms, summarise=summarise)
+    bursts = sessionize(heard, PAIR, "event_timestamp", gap_ms, summarise=summarise, hot_keys=hot_pairs(events, links))
     return bursts.where(F.col("unique_friend_likes") >= rules.min_count)
 
 

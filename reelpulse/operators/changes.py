@@ -44,6 +44,5 @@ def graph_diff(stored: DataFrame, export: DataFrame) -> DataFrame:
     ]
     old, new = F.sum("old"), F.sum("new")
     change = F.when(old == 0, "added").when(new == 0, "removed").otherwise("kept")
-    return (
-        union_all(sides).groupBy(*EDGE).agg(old.alias("old_copies"), new.alias("new_copies"), change.alias("edge_change"))
-    )
+    copies = [old.alias("old_copies"), new.alias("new_copies")]
+    return union_all(sides).groupBy(*EDGE).agg(*copies, change.alias("edge_change"))

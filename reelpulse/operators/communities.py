@@ -3,53 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.graph_algorithms import both_directions
-from reelpulse.scaling.joins import skew_join
-from reelpulse.storage import snapshot
+from reelpulse.operators.graph_algorithms import ENDS, both_directions
+from reelpulse.operators.rows import union_all
+from reelpulse.scaling.joins import Lanes, skew_join
+from reelpulse.session import cached
+from reelpulse.storage import Snapshots, snapshot
 
 # One user in this many sits each iteration out; otherwise neighbours would swap places for ever.
 _RESTING_ONE_IN = 4
 
+# Modularity rises slowly until the first small groups have formed.
+_MIN_ITERATIONS = 4
+
 
 def detect_communities(links: DataFrame, max_iterations: int = 30, min_gain: float = 0.02) -> DataFrame:
     """Each ``user_id`` of an undirected graph with their number of ``links`` and a community ``label``.
 
     Users join the neighbouring community that raises modularity most, until an iteration gains less
     than ``min_gain``. Labels travel only along links, and all choices come from hashes, so the result
-    is the same on every run.
+    is the same on every run. The links are partitioned once.
     """
     neighbours = snapshot(both_directions(links).distinct(), "community-links")
-    link_ends = neighbours.count()
-    members = neighbours.groupBy("user_id").agg(F.count("*").alias("links")).withColumn("label", F.col("user_id"))
-    modularity = -1
-    for iteration in range(max_iterations if link_ends else 0):
-        moves = snapshot(_best_moves(neighbours, members, link_ends, iteration), "community-moves")
-        members = moves.select("user_id", "links", "label")
-        earlier, (modularity,) = modularity, moves.select(F.sum("modularity")).first()
-        if modularity - earlier < min_gain and iteration > 2:
-            break
-    return members
-
-
-def _best_moves(neighbours: DataFrame, members: DataFrame, link_ends: int, iteration: int) -> DataFrame:
+    degrees = snapshot(neighbours.groupBy("user_id").agg(F.count("*").alias("links")), "community-degrees")
+    link_ends, lanes = max(neighbours.count(), 1), Lanes(neighbours, ["other_id"])
+    # Users also look at themselves, which tells them their own community.
+    views = skew_join(union_all([neighbours, degrees.select("user_id", "user_id").toDF(*ENDS)]), degrees, ["user_id"])
+
+    members, states, modularity = degrees.withColumn("label", F.xxhash64("user_id")), Snapshots("communities"), 0
+    with cached(lanes.partition(views)) as partitioned:
+        for iteration in range(1, max_iterations + 1):
+            volumes = members.groupBy("label").agg(F.sum("links").alias("volume"))
+            offers = skew_join(members.select(F.col("user_id").alias("other_id"), "label"), volumes, ["label"])
+            members = states.save(_best_moves(partitioned.join(lanes.repeat(offers), lanes.keys), link_ends, iteration))
+            earlier, modularity = modularity, members.select(F.sum("modularity")).first()[0] or 0
+            if iteration >= _MIN_ITERATIONS and modularity - earlier < min_gain:
+                break
+    return members.drop("modularity")
+
+
+def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame:
     """Each user's next ``label``, and their share of the ``modularity`` before the move."""
-    heard = skew_join(neighbours, members.select(F.col("user_id").alias("other_id"), "label"), ["other_id"])
+    is_self = F.col("user_id") == F.col("other_id")
+    at_home, ties, volume = F.col("at_home"), F.col("ties"), F.col("volume")
+    rests = F.pmod(F.xxhash64("user_id", F.lit(iteration)), F.lit(_RESTING_ONE_IN)) == 0
     options = (
-        heard.select("user_id", "label", F.lit(1).alias("ties"))
-        .unionByName(members.select("user_id", "label", F.lit(0).alias("ties")))
-        .groupBy("user_id", "label")
-        .agg(F.sum("ties").alias("ties"))
+        offered.groupBy("user_id", "links", "label", volume)
+        .agg(F.count_if(~is_self).alias("ties"), F.bool_or(is_self).alias("at_home"))
+        .where(at_home | ~rests)
     )
-    volumes = members.groupBy("label").agg(F.sum("links").alias("volume"))
-    weighed = skew_join(skew_join(options, volumes, ["label"]), members.withColumnRenamed("label", "home"), ["user_id"])
-
-    at_home, ties, volume = F.col("label") == F.col("home"), F.col("ties"), F.col("volume")
     link_share = F.col("links") / link_ends
     gain = ties - link_share * F.when(at_home, volume - F.col("links")).otherwise(volume)
     best = F.max(F.struct(gain, F.xxhash64(F.lit(iteration), "label"), "label"))["label"]
-    rests = F.pmod(F.xxhash64("user_id", F.lit(iteration)), F.lit(_RESTING_ONE_IN)) == 0
-    return weighed.groupBy("user_id", "links", "home").agg(
-        F.when(rests, F.col("home")).otherwise(best).alias("label"),
-        # Decimals add up to the same in any order, so every run stops at the same iteration.
-        F.sum(F.when(at_home, (ties - link_share * volume) / link_ends)).cast("decimal(28, 20)").alias("modularity"),
-    )
+    # Decimals add up to the same in any order, so every run stops at the same iteration.
+    share = F.max(F.when(at_home, (ties - link_share * volume) / link_ends)).cast("decimal(28, 20)")
+    return options.groupBy("user_id", "links").agg(best.alias("label"), share.alias("modularity"))

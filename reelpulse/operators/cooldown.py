@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import by_key_size
+from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
 from reelpulse.storage import snapshot
@@ -28,9 +28,9 @@ def apply_cooldown(steps: DataFrame, rules: BuzzRules = BUZZ, cooldown_ms: int =
         lowest.cast("int").alias("unique_friend_likes"),
         (F.col("total") - lowest + 1).alias("offered"),
     )
-    return by_key_size(
-        snapshot(offers, "buzz-offers"),
-        ["viewer_id"],
+    offers = snapshot(offers, "buzz-offers")
+    return HotKeys(offers, ["viewer_id"]).split(
+        offers,
         ordinary=lambda part: _count_held_back(_walk(part, cooldown_ms)),
         hot=lambda part: _count_held_back(_leap(part, cooldown_ms)),
     )

@@ -11,7 +11,7 @@ from reelpulse.functions.sketches import distinct_sketch, estimate_union, percen
 from reelpulse.functions.times import HOUR_MS, MINUTE_MS, period_no, utc_date
 from reelpulse.operators.rows import each_setting
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import by_key_size
+from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import sessionize, top_per_key
 
@@ -96,9 +96,9 @@ def funnel(interactions: DataFrame) -> DataFrame:
             .agg(like.isNotNull().alias("liked"), (last_comment >= like).alias("commented"))
         )
 
-    journeys = by_key_size(
-        interactions.where(kind.isin("view", "like", "comment")).select(*journey, kind, time, "surface"),
-        journey,
+    steps = interactions.where(kind.isin("view", "like", "comment")).select(*journey, kind, time, "surface")
+    journeys = HotKeys(steps, journey).split(
+        steps,
         ordinary=lambda rows: outcomes(rows.withColumn("start", first_view.over(Window.partitionBy(*journey)))),
         hot=lambda rows: outcomes(skew_join(rows, rows.groupBy(*journey).agg(first_view.alias("start")), journey)),
     )

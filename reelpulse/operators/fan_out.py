@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.joins import salted_join
+from reelpulse.scaling.hot_keys import HotKeys
+from reelpulse.scaling.joins import salted_join, skew_join
 
 PAIR = ("viewer_id", "reel_id")
 
@@ -18,6 +19,11 @@ def fan_out(rows: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(rows, links, ["actor_id"])
 
 
+def hot_pairs(events: DataFrame, links: DataFrame) -> HotKeys:
+    """The viewers and reels that ``events`` would swamp, found by fanning out a sample of them."""
+    return HotKeys(events.select("actor_id", "reel_id"), PAIR, lambda sample: skew_join(sample, links, ["actor_id"]))
+
+
 def tally_events(events: DataFrame, *details: Column | str) -> DataFrame:
     """Count events as ``weight`` per actor, reel and ``details``, so that fewer rows fan out."""
     return events.groupBy("actor_id", "reel_id", *details).agg(F.count("*").alias("weight"))

@@ -14,7 +14,7 @@ from reelpulse.scaling.joins import Lanes, skew_join
 from reelpulse.session import cached
 from reelpulse.storage import Snapshots, snapshot
 
-_ENDS = ("user_id", "other_id")
+ENDS = ("user_id", "other_id")
 
 # Peeling a core takes a few iterations unless there are long tails, which it then cuts off whole.
 _PEELINGS_PER_TAIL_CUT = 8
@@ -23,7 +23,7 @@ _PEELINGS_PER_TAIL_CUT = 8
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as seen from both of its ends."""
     mirrored = F.struct(F.col("other_id").alias("user_id"), F.col("user_id").alias("other_id"))
-    return links.select(F.inline(F.array(F.struct(*_ENDS), mirrored)))
+    return links.select(F.inline(F.array(F.struct(*ENDS), mirrored)))
 
 
 def name_groups(members: DataFrame, id_name: str, size_name: str) -> DataFrame:
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges, contracted = [], Snapshots("component-links")
     for iteration in itertools.count():
-        own, others = (F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in _ENDS)
+        own, others = (F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in ENDS)
         merge = both_directions(links).groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
         merges.append(snapshot(merge, "component-merges"))
         links = contracted.save(_contract(links, merges[-1]))
@@ -56,10 +56,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between different labels."""
-    for end in _ENDS:
+    for end in ENDS:
         links = skew_join(links, labels.toDF(end, "label"), [end]).withColumn(end, F.col("label")).drop("label")
     between = links.where(F.col("user_id") != F.col("other_id"))
-    return between.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+    return between.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
 
 
 def two_core(links: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def _tails(links: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _without(links: DataFrame, users: DataFrame) -> DataFrame:
-    for end in _ENDS:
+    for end in ENDS:
         links = skew_join(links, users.toDF(end), [end], "left_anti")
-    return links.select(*_ENDS)
+    return links.select(*ENDS)
 
 
 def follow_to_roots(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -121,11 +121,10 @@ def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     population = max(users.count(), 1)
     shares = arcs.groupBy("user_id").agg((damping / F.count("*")).alias("share"))
     lanes = Lanes(arcs, ["user_id"])
-    weighted = lanes.divide(skew_join(arcs, shares, ["user_id"]))
 
     inflow, states = users.limit(0).withColumn("inflow", F.lit(0.0)), Snapshots("rank-inflow")
     rank = F.lit(1.0 / population)
-    with cached(weighted.repartition(*lanes.keys).sortWithinPartitions(*lanes.keys)) as partitioned:
+    with cached(lanes.partition(skew_join(arcs, shares, ["user_id"]))) as partitioned:
         for _ in range(iterations):
             gifts = partitioned.join(lanes.repeat(inflow), lanes.keys, "left").withColumn("gift", rank * F.col("share"))
             inflow = states.save(gifts.groupBy("other_id").agg(F.sum("gift")).toDF("user_id", "inflow"))

@@ -8,6 +8,7 @@ An integer may be written as any JSON number, or a string holding one, whose val
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +30,11 @@ def validate(messages: DataFrame, schema: StructType) -> DataFrame:
     One parse settles nearly every message. Only those in which a field's text leaves doubt about its
     type or its digits are read a second time, exactly.
     """
-    unsupported = [field.name for field in schema if field.dataType not in (STRING, LONG)]
-    if unsupported:
-        raise TypeError(f"Message fields must be strings or bigints: {', '.join(unsupported)}")
-
-    payload, texts, exact = F.col("payload"), F.col("_texts"), F.col("_exact")
-    in_doubt = any_of(_leaves_doubt(texts[field.name], field) for field in schema)
-    fields = {
-        field.name: F.when(exact.isNull(), texts[field.name].try_cast(field.dataType)).otherwise(
-            _typed(exact[MARK + field.name], field)
-        )
-        for field in schema
-    }
+    second_reading, fields = _reading_steps(schema)
     checked = (
-        with_parsed(messages, "_texts", payload, record(**dict.fromkeys(schema.names, STRING)))
-        .withColumn("_exact", F.when(in_doubt, _marked_fields(_exact_text(payload), schema)))
-        .withColumns({**fields, "is_object": texts.isNotNull()})
+        with_parsed(messages, "_texts", F.col("payload"), record(**dict.fromkeys(schema.names, STRING)))
+        .withColumn("_exact", second_reading)
+        .withColumns({**fields, "is_object": F.col("_texts").isNotNull()})
         .drop("_texts", "_exact")
     )
     return computed_once(checked, *schema.names, "is_object").withColumn("accepted", is_complete(schema.names))
@@ -135,7 +125,7 @@ def validate_array_files(files: DataFrame, schema: StructType) -> DataFrame:
         .select("file_name", "_text", F.posexplode_outer("_all").alias("_position", "_element"))
         .where(F.col("_position").isNotNull() | F.col("_text").isNotNull())
         .withColumn("_exact", F.when(is_object, _marked_fields(F.col("_element.exact"), schema)))
-        .withColumns({field.name: _typed(F.col("_exact")[MARK + field.name], field) for field in schema})
+        .withColumns({field.name: _exact_value(field) for field in schema})
         .select(
             "file_name",
             (F.col("_position") + 1).alias("element_no"),
@@ -155,6 +145,7 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         is_last_of_its_name = F.col("position") == F.size(names) - F.array_position(names, F.col("name"))
         return (
             with_parsed(messages, "members", strict_json.mark_strings(F.col("payload")), _MEMBERS)
+            .transform(computed_once, "members")
             .withColumn("names_backwards", F.reverse(F.map_keys("members")))
             .select("publish_time", names, F.posexplode_outer("members").alias("position", "name", "member"))
             .where(is_last_of_its_name)
@@ -179,6 +170,21 @@ def field_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@cache
+def _reading_steps(schema: StructType) -> tuple[Column, dict[str, Column]]:
+    """The column ``_exact`` from ``_texts``, and the fields from both. Building them takes a second."""
+    unsupported = [field.name for field in schema if field.dataType not in (STRING, LONG)]
+    if unsupported:
+        raise TypeError(f"Message fields must be strings or bigints: {', '.join(unsupported)}")
+    texts = {field: F.col(f"_texts.{field.name}") for field in schema}
+    in_doubt, settled = any_of(_leaves_doubt(text, field) for field, text in texts.items()), F.isnull("_exact")
+    fields = {
+        field.name: F.when(settled, text.try_cast(field.dataType)).otherwise(_exact_value(field))
+        for field, text in texts.items()
+    }
+    return F.when(in_doubt, _marked_fields(_exact_text(F.col("payload")), schema)), fields
+
+
 def _leaves_doubt(text: Column, field: StructField) -> Column:
     if field.dataType == STRING:
         return strict_json.may_be_other_than_string(text)
@@ -193,6 +199,11 @@ def _marked_fields(exact_text: Column, schema: StructType) -> Column:
     return F.from_json(exact_text, record(**{MARK + name: STRING for name in schema.names}))
 
 
+def _exact_value(field: StructField) -> Column:
+    """The value of ``field`` in the column ``_exact``, which holds ``_marked_fields``."""
+    return _typed(F.col(f"_exact.`{MARK}{field.name}`"), field)
+
+
 def _typed(member: Column, field: StructField) -> Column:
     """A member of ``_exact_text`` as the value of ``field``; null if it has the wrong type."""
     string = strict_json.unmarked(member)

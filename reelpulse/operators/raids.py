@@ -80,5 +80,6 @@ def _meetings_by_scene(presence: DataFrame) -> DataFrame:
     return (
         salted_join(presence.where(~F.col("by_pairs")), others, ["scene"])
         .where(F.col("user_id") != F.col("other_id"))
-        .select(F.least("user_id", "other_id").alias("user_a"), F.greatest("user_id", "other_id").alias("user_b"), "scene")
+        .select(F.least("user_id", "other_id"), F.greatest("user_id", "other_id"), "scene")
+        .toDF("user_a", "user_b", "scene")
     )

@@ -16,7 +16,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def is_complete(names: Iterable[str]) -> Column:
     """True for a row without a null in the columns ``names``."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def complete(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import MINUTE_MS, duration, floor_to, iso_utc
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.joins import skew_join
+from reelpulse.schemas import TOXICITY_ALERT
 from reelpulse.storage import snapshot
 
 VERDICT = ("total_comments", "toxic_comments", "toxicity_ratio", "flagged")
@@ -56,12 +57,8 @@ def as_alerts(windows: DataFrame) -> DataFrame:
     ``window_start`` and ``window_end`` tell when the group's first and last comment were written.
     They are not the bounds of the window.
     """
-    return windows.where("flagged").select(
-        "post_id",
-        iso_utc(F.col("first_written_ms")).alias("window_start"),
-        iso_utc(F.col("last_written_ms")).alias("window_end"),
-        *VERDICT,
-    )
+    span = {"window_start": iso_utc(F.col("first_written_ms")), "window_end": iso_utc(F.col("last_written_ms"))}
+    return windows.where("flagged").withColumns(span).select(*TOXICITY_ALERT.names)
 
 
 def conversations(scored: DataFrame, rules: ToxicityRules = TOXICITY, gap_ms: int = 5 * MINUTE_MS) -> DataFrame:

@@ -7,7 +7,7 @@ from reelpulse.operators.fan_out import PAIR, friend_links
 from reelpulse.plans.workspace import Workspace, replayed
 from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import Sink
-from reelpulse.sources.datasets import read_interactions, read_stored_links, read_table
+from reelpulse.sources.datasets import read_edges, read_interactions, read_table
 from reelpulse.sources.graph_files import GraphExports, parse_edges, write_export
 from reelpulse.storage import snapshot
 from reelpulse.streaming import buzz
@@ -108,7 +108,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(read_stored_links(spark, data_dir), "friend-links")
+    return snapshot(friend_links(read_edges(spark, data_dir)), "friend-links")
 
 
 def _exported_links(spark: SparkSession, data_dir: str) -> DataFrame:

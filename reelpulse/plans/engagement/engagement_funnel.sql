@@ -11,7 +11,8 @@ WITH starts AS (
     FROM starts JOIN archived_interactions USING (actor_id, reel_id)
     GROUP BY actor_id, reel_id, starts.surface
 )
-SELECT surface, count(*) AS viewed, count(liked_ms) AS liked, count(*) FILTER (last_comment_ms >= liked_ms) AS commented,
+SELECT surface, count(*) AS viewed, count(liked_ms) AS liked,
+       count(*) FILTER (last_comment_ms >= liked_ms) AS commented,
        liked / viewed AS like_rate, commented / nullif(liked, 0) AS comment_rate
 FROM journeys
 GROUP BY surface

@@ -1,7 +1,8 @@
 -- uses: archived_interactions
 WITH charts AS (
     SELECT chart_time,
-           row_number() OVER (PARTITION BY chart_time ORDER BY count(DISTINCT actor_id) DESC, reel_id)::INT AS reel_rank,
+           row_number() OVER (PARTITION BY chart_time ORDER BY count(DISTINCT actor_id) DESC, reel_id)::INT
+               AS reel_rank,
            reel_id, count(DISTINCT actor_id) AS actors
     FROM (
         SELECT *, date_trunc('hour', publish_time) + to_hours(unnest(range(1, 7))) AS chart_time

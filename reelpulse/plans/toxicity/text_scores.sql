@@ -20,7 +20,8 @@ WITH texts AS (
 )
 SELECT *, capitals / nullif(text_length, 0) * 0.2::DOUBLE AS for_capitals,
        exclamations / nullif(text_length, 0) * 0.1::DOUBLE AS for_exclamations,
-       if(keyword_hits > 0, 0.3::DOUBLE + keyword_hits * 0.1::DOUBLE, 0) + for_capitals + for_exclamations AS base_score,
+       if(keyword_hits > 0, 0.3::DOUBLE + keyword_hits * 0.1::DOUBLE, 0)
+           + for_capitals + for_exclamations AS base_score,
        if(base_score > 1, 1, base_score) AS toxicity_score,
        coalesce(base_score > 0.5, false) AS toxic
 FROM signals

@@ -4,7 +4,7 @@ Key sizes are estimated from a sample. An estimate only chooses between two exac
 key, so an error in it can cost time but never changes a result.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,44 +21,73 @@ _SAMPLED_ROWS_OF_BIG_KEY = 30
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The hash of a whole key, followed by the hash of each of its columns.
+KeyHashes = tuple[int, ...]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 
-def biggest_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
-    """The estimated sizes of the biggest keys with about ``min_rows`` rows or more, by the keys' hashes."""
+def biggest_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int, expand: Transform = unchanged
+) -> dict[KeyHashes, float]:
+    """The estimated sizes of the biggest keys of ``expand(rows)`` that have about ``min_rows`` or more.
+
+    ``expand`` must treat each row on its own, as a join does. It is run on the sample only.
+    """
     min_sampled = min(min_rows, _SAMPLED_ROWS_OF_BIG_KEY)
     fraction = min_sampled / min_rows
     found = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction=fraction, seed=0)
-        .groupBy("key_hash")
+        expand(rows.sample(fraction=fraction, seed=0))
+        .groupBy(*map(F.expr, _hash_expressions(keys)))
         .count()
         .where(F.col("count") >= min_sampled)
-        .orderBy(F.desc("count"), "key_hash")
+        .orderBy(F.desc("count"))
         .take(MAX_LISTED_KEYS)
     )
-    return {key_hash: sampled / fraction for key_hash, sampled in found}
+    return {tuple(hashes): sampled / fraction for *hashes, sampled in found}
 
 
-def is_among(keys: Sequence[str], key_hashes: Iterable[int]) -> Column:
-    """True for the rows whose key is one of those that ``biggest_keys`` listed as ``key_hashes``."""
-    names = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})")
+def is_among(keys: Sequence[str], listed: Collection[KeyHashes]) -> Column:
+    """True for the rows with one of the keys that ``biggest_keys`` has ``listed``.
 
+    The tests on single columns are implied, but Spark can push them down to either side of a join.
+    """
+    tests = (
+        f"{expression} IN ({', '.join(f'{value}L' for value in sorted(set(values)))})"
+        for expression, values in zip(_hash_expressions(keys), zip(*listed))
+    )
+    return F.expr(" AND ".join(tests))
 
-def by_key_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
-    """Apply ``ordinary`` to the keys that fit one task and ``hot`` to the others.
 
-    Both must compute the same thing. Most rows then cost one shuffle, and only the hot keys pay for
-    being split. If there are too many hot keys to list, every key is treated as hot.
-    """
-    hot_keys = {} if has_small_inputs(rows) else biggest_keys(rows, keys, hot_key_rows(rows.sparkSession))
-    if not hot_keys:
-        return ordinary(rows)
-    if len(hot_keys) == MAX_LISTED_KEYS:
-        return hot(rows)
-    is_hot = is_among(keys, hot_keys)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+class HotKeys:
+    """The keys of ``expand(rows)`` with about ``spark.reelpulse.hotKeyRows`` rows or more."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Transform = unchanged):
+        self._keys = keys
+        limit = hot_key_rows(rows.sparkSession)
+        self._listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, limit, expand)
+
+    def split(self, rows: DataFrame, *, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Apply ``hot`` to the rows of these keys and ``ordinary`` to the others.
+
+        Both must compute the same thing. Most rows then cost one shuffle, and only the hot keys pay
+        for being cut up. If there were too many hot keys to list, every key is treated as hot.
+        """
+        if not self._listed:
+            return ordinary(rows)
+        if len(self._listed) == MAX_LISTED_KEYS:
+            return hot(rows)
+        is_hot = is_among(self._keys, self._listed)
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _hash_expressions(keys: Sequence[str]) -> list[str]:
+    names = [f"`{key}`" for key in keys]
+    return [f"xxhash64({columns})" for columns in dict.fromkeys([", ".join(names), *names])]

@@ -28,7 +28,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner many-to-many join that deals the big keys of ``right`` out over many tasks.
 
-    Adaptive execution judges a partition by its input, and so misses one that is heavy in output.
+    Adaptive execution weighs a partition by its input, and so misses one that is heavy in output.
     """
     if fits_broadcast(right):
         return left.join(right, list(keys))
@@ -52,8 +52,9 @@ class Lanes:
         lane_rows = max(hot_key_rows(spark) // _LANES_PER_HOT_KEY, 1)
         most = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         tiers = defaultdict(list)
-        for key_hash, size in biggest_keys(rows, keys, 2 * lane_rows).items():
-            tiers[min(2 ** round(math.log2(size / lane_rows)), most)].append(key_hash)
+        sizes = {} if fits_broadcast(rows) else biggest_keys(rows, keys, 2 * lane_rows)
+        for key, size in sizes.items():
+            tiers[min(2 ** round(math.log2(size / lane_rows)), most)].append(key)
         self.keys = [*keys, self.COLUMN]
         self._count = F.coalesce(*(F.when(is_among(keys, tier), count) for count, tier in tiers.items()), F.lit(1))
 
@@ -61,6 +62,10 @@ class Lanes:
         """Put each row into one of its key's lanes, by its content, so a retried task chooses the same."""
         return rows.withColumn(self.COLUMN, F.pmod(F.xxhash64(*rows.columns), self._count).cast("int"))
 
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """``divide`` the rows and lay them out so that, once cached, they join without another shuffle."""
+        return self.divide(rows).repartition(*self.keys).sortWithinPartitions(*self.keys)
+
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row into every lane of its key."""
         return rows.withColumn(self.COLUMN, F.explode(F.sequence(F.lit(0), self._count - 1)))

@@ -3,6 +3,8 @@
 A plain window sends all rows of a key through one task. These functions use one only for keys of
 ordinary size. A hot key is cut into consecutive blocks that are processed side by side, and each
 block is then told what came before it. Keys must not be null.
+
+Hot keys are found by sampling the rows, unless the caller has found them more cheaply as ``hot_keys``.
 """
 
 import operator
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import period_no
-from reelpulse.scaling.hot_keys import Transform, by_key_size
+from reelpulse.scaling.hot_keys import HotKeys, Transform, unchanged
 from reelpulse.scaling.joins import skew_join
 from reelpulse.storage import snapshot
 
@@ -47,7 +49,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """For each entry ``total: weight``, add the key's sum of ``weight`` up to and including the row.
 
@@ -59,9 +65,8 @@ def running_totals(
     def merged(hot: DataFrame) -> DataFrame:
         return hot.groupBy(*keys, *order).agg(*(F.sum(name).alias(name) for name in weights))
 
-    return by_key_size(
+    return (hot_keys or HotKeys(rows, keys)).split(
         rows.select(*keys, *order, *weights),
-        keys,
         ordinary=lambda part: _scan(part, keys, order, totals, _SUM),
         hot=lambda part: _scan_in_blocks(merged(part), keys, order, totals, _SUM),
     )
@@ -100,7 +105,8 @@ def as_of_join(
         found = _scan_in_blocks(moments, keys, order, latest, _MAX).where("_asks").select(*keys, "_at", "_found")
         return skew_join(timeline.where("_asks"), found, [*keys, "_at"], "left").select(*answer)
 
-    return by_key_size(questions.unionByName(entries, allowMissingColumns=True), keys, ordinary=ordinary, hot=hot)
+    both = questions.unionByName(entries, allowMissingColumns=True)
+    return HotKeys(both, keys).split(both, ordinary=ordinary, hot=hot)
 
 
 def sessionize(
@@ -110,7 +116,8 @@ def sessionize(
     gap: int,
     *,
     since: str | None = None,
-    summarise: Transform = lambda rows: rows,
+    summarise: Transform = unchanged,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``session_start``, where a session ends after more than ``gap`` without a row of its key.
 
@@ -127,8 +134,8 @@ def sessionize(
         sessions = _label_sessions(slots, keys, "_first", "_last", gap).drop("_first", "_last")
         return summarise(skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot"))
 
-    return by_key_size(
-        rows, keys, ordinary=lambda part: summarise(_label_sessions(part, keys, start, time, gap)), hot=hot
+    return (hot_keys or HotKeys(rows, keys)).split(
+        rows, ordinary=lambda part: summarise(_label_sessions(part, keys, start, time, gap)), hot=hot
     )
 
 

@@ -10,20 +10,22 @@ from reelpulse.schemas import MESSAGE
 _OFFSET_BITS = 47
 
 
-def open_feed(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
-    """Open a feed through Spark's streaming source ``source_format``.
+def open_feed(
+    spark: SparkSession, location: str, source_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Open the feed at ``location`` through Spark's streaming source ``source_format``.
 
     - ``kafka``: a topic; the publish time is the broker's timestamp.
     - ``text``: a folder of files with one payload per line, published when the file was written.
-    - any other format, such as ``parquet``: a folder of files that have the three feed columns.
+    - any other format: a folder of files that have the three feed columns.
     """
-    reader = spark.readStream.format(source_format).options(**options)
+    reader = spark.readStream.format(source_format).options(**(options or {}))
     if source_format == "kafka":
-        return from_broker_records(reader.load())
+        return from_broker_records(reader.option("subscribe", location).load())
     reader = reader.option("recursiveFileLookup", True)
     if source_format == "text":
-        return from_text_lines(reader.load())
-    return reader.schema(MESSAGE).load()
+        return from_text_lines(reader.load(location))
+    return reader.schema(MESSAGE).load(location)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:

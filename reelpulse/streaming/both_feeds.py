@@ -1,4 +1,8 @@
-"""Jobs that bring the interaction feed and the comment feed together. Either may be read faster."""
+"""Jobs that bring the interaction feed and the comment feed together.
+
+Either feed may be read faster; results wait for the slower one. Spark saves only that common time, so
+after a restart results also wait until each side has brought something new. Nothing is lost by this.
+"""
 
 from dataclasses import dataclass
 
@@ -45,9 +49,10 @@ def comment_matching_job(
         F.col("publish_time").alias("acted_at"),
         period_no(published_ms, slot_ms).alias("slot"),
     )
-    texts = score_comments(decode(comment_messages, COMMENT), scorer, rules)
+    scored = score_comments(decode(comment_messages, COMMENT), scorer, rules)
+    verdicts = scored.select("message_id", "user_id", "post_id", "publish_time", "toxic")
     near_slots = F.array(period_no(published_ms - within_ms, slot_ms), period_no(published_ms + within_ms, slot_ms))
-    texts = settled(settings.watermarked(texts.select("message_id", "user_id", "post_id", "publish_time", "toxic"))).select(
+    texts = settled(settings.watermarked(verdicts)).select(
         F.col("message_id").alias("comment_message_id"),
         "user_id",
         "post_id",

@@ -150,8 +150,8 @@ def buzz_counts_job(
         )
         return contributions(tallies, links)
 
-    events, details = quality_events(messages, rules, "event_timestamp"), record(first_event_ms=LONG, last_event_ms=LONG)
-    intake, gains = _fan_out_stage(events, settings, gains_with_span, details)
+    events = quality_events(messages, rules, "event_timestamp")
+    intake, gains = _fan_out_stage(events, settings, gains_with_span, record(first_event_ms=LONG, last_event_ms=LONG))
     count = F.sum("weight")
     buzzing = (count >= rules.min_count).alias("buzzing")
     counts = gains.stream().groupBy(*PAIR).agg(count.alias("buzz_count"), *span, buzzing)

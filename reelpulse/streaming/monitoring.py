@@ -35,7 +35,9 @@ def feed_health_job(feeds: Mapping[str, DataFrame], output: Sink, settings: Stre
     health = (
         union_all(deliveries_of(feed, messages) for feed, messages in feeds.items())
         .groupBy(_window(HOUR_MS), "feed", "message_id")
-        .agg(F.count("*").alias("copies"), F.count_if(~F.col("accepted")).alias("rejected"), F.sum("size").alias("size"))
+        .agg(
+            F.count("*").alias("copies"), F.count_if(~F.col("accepted")).alias("rejected"), F.sum("size").alias("size")
+        )
         .groupBy("window", "feed")
         .agg(
             F.col("window.start").alias("hour_start"),
