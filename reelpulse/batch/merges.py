@@ -9,14 +9,16 @@ from reelpulse.operators import changes, lateness, messages
 from reelpulse.operators.rows import complete, is_complete
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.sizes import spread
-from reelpulse.schemas import COMMENT, INTERACTION, MESSAGE
+from reelpulse.schemas import COMMENT, INTERACTION, LONG, MESSAGE, TABLES, record
 from reelpulse.sinks.tables import DELETED, AppendTable, KeyedTable
 from reelpulse.sources.graph_files import load_graph
 from reelpulse.storage import snapshot
 
 
 def store_archive(archive: DataFrame, target: KeyedTable, quarantine: AppendTable) -> None:
-    """Start ``target`` with one row per archived event. Rows with a null go to ``quarantine``."""
+    """Start a new ``target`` with one row per archived event. Rows with a null go to ``quarantine``."""
+    if target.is_started():
+        return
     quarantine.replace(archive.where(~is_complete(archive.columns)), "archive")
     target.start_with(changes.current_events(complete(archive).withColumn("found_in", F.lit("archive"))))
 
@@ -32,8 +34,8 @@ def merge_feed(feed: DataFrame, target: KeyedTable, quarantine: AppendTable, pie
 
 def merge_graph(export: str | DataFrame, target: KeyedTable, quarantine: AppendTable) -> DataFrame:
     """Make ``target``, a table of edges with ``copies``, equal to a full export; return what differed."""
-    stored = target.read()
-    diff = snapshot(changes.graph_diff(stored, load_graph(stored.sparkSession, export, quarantine)), "graph-diff")
+    stored = target.create(record(TABLES["friend_edges"], copies=LONG)).read()
+    diff = snapshot(changes.graph_diff(stored, load_graph(target.spark, export, quarantine)), "graph-diff")
     copies = F.col("new_copies")
     changed = diff.where(F.col("old_copies") != copies)
     target.merge(changed.select(*changes.EDGE, copies.alias("copies"), (copies == 0).alias(DELETED)))
@@ -51,6 +53,7 @@ def replay_dead_letters(dead_letters: AppendTable, accepted: AppendTable) -> Dat
     """Append the repairable comments of ``dead_letters`` to ``accepted``; return every message's outcome."""
     rejected = dead_letters.read().select(*MESSAGE.names).distinct()
     outcomes = snapshot(messages.repair(rejected, COMMENT), "repairs")
+    accepted.create(outcomes.drop("recovered").schema)
     new = outcomes.where("recovered").join(accepted.read(), "message_id", "left_anti")
     accepted.append(new, f"replay-{uuid.uuid4().hex}")
     return outcomes

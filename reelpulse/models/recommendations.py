@@ -16,6 +16,7 @@ from reelpulse.operators.fan_out import fan_out
 from reelpulse.operators.rows import each_setting, union_all
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, top_per_key
+from reelpulse.scaling.ranges import with_each_number
 from reelpulse.storage import snapshot
 
 _CHOICE = ["user_id", "reel_id"]
@@ -91,5 +92,5 @@ def _favourites(profiles: DataFrame, popularity: DataFrame, places: int) -> Data
     """For each user, so many of the most popular reels that ``places`` of them must be new to them."""
     chart = popularity.withColumns({"all": F.lit(True), "fewer": -F.col("fans"), "one": F.lit(1)})
     ranked = running_totals(chart, ["all"], ["fewer", "reel_id"], {"place": "one"})
-    wanted = profiles.select("user_id", F.explode(F.sequence(F.lit(1), F.col("seen") + places)).alias("place"))
+    wanted = with_each_number(profiles.select("user_id", "seen"), "place", F.lit(1), F.col("seen") + places)
     return skew_join(wanted, ranked, ["place"]).select(*_CHOICE)

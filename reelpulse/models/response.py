@@ -1,8 +1,8 @@
 """Predicting which first buzz alerts a viewer will act on.
 
 Every feature comes from the graph or from whole hours that ended before the alert, so nothing that
-happened later can leak in. Activity is a share of all activity so far, which does not drift as the
-archive grows.
+happened later can leak in. A viewer's activity so far grows with the archive's age, so the model is
+also given everyone's activity, against which to weigh it.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,7 +24,8 @@ def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ)
     alerts = snapshot(alert_outcomes(interactions, links, rules).where(~F.col("already_seen")), "first-alerts")
     described = _with_ties(_with_activity(alerts, interactions), links)
     features = F.array(
-        F.log((F.coalesce("viewer_events", F.lit(0)) + 1) / (F.coalesce("all_events", F.lit(0)) + links.count())),
+        F.log1p(F.coalesce("viewer_events", F.lit(0))),
+        F.log1p(F.coalesce("all_events", F.lit(0)) / max(links.count(), 1)),
         (F.col("first_actor_id") != F.col("actor_id")).cast("double"),
         *(F.log(f"{actor}_audience") for actor in ("first_actor_id", "actor_id")),
         *(F.col(f"{actor}_mutual").cast("double") for actor in ("first_actor_id", "actor_id")),

@@ -12,28 +12,22 @@ from reelpulse.functions.times import HOUR_MS, MINUTE_MS, floor_to, iso_utc
 from reelpulse.operators.fan_out import PAIR, contributions, fan_out, hot_pairs, tally_events
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.ordered import running_totals, sessionize, top_per_key
+from reelpulse.scaling.ranges import with_each_number
 from reelpulse.schemas import BUZZ_COUNT
 
 # The wording of an alert: viewer, count, reel.
 ALERT_FORMAT = "BUZZ ALERT: User %s has %d friends who interacted with reel %s"
 
-_COUNTS_PER_PIECE = 10_000
-
 
 def counts_reached(steps: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
-    """One row for each count, as ``unique_friend_likes``, that a step passes at or above the threshold.
+    """One row for each count, as ``unique_friend_likes``, that a step passes at or above the threshold."""
+    counts = with_each_number(steps, "count", first_count(rules), F.col("total"))
+    return counts.withColumn("unique_friend_likes", F.col("count").cast("int")).drop("count", "weight", "total")
 
-    A long step is cut into pieces that are dealt out among tasks before they are spelled out.
-    """
-    total, start = F.col("total"), F.col("_start")
-    lowest = F.greatest(total - F.col("weight") + 1, F.lit(rules.min_count))
-    pieces = (
-        steps.where((total >= rules.min_count) & (F.col("weight") > 0))
-        .withColumn("_start", F.explode(F.sequence(lowest, total, F.lit(_COUNTS_PER_PIECE))))
-        .repartition(steps.sparkSession.sparkContext.defaultParallelism, *PAIR, "_start")
-    )
-    counts = F.sequence(start.cast("int"), F.least(start + (_COUNTS_PER_PIECE - 1), total).cast("int"))
-    return pieces.withColumn("unique_friend_likes", F.explode(counts)).drop("_start", "weight", "total")
+
+def first_count(rules: BuzzRules) -> Column:
+    """The least count that a step can announce."""
+    return F.greatest(F.col("total") - F.col("weight") + 1, F.lit(rules.min_count))
 
 
 def as_notifications(counts: DataFrame, time_ms: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.graph_algorithms import ENDS, both_directions
+from reelpulse.operators.graph_algorithms import ENDS, both_directions, iteration_seed
 from reelpulse.operators.rows import union_all
 from reelpulse.scaling.joins import Lanes, skew_join
 from reelpulse.session import cached
@@ -43,9 +43,10 @@ def detect_communities(links: DataFrame, max_iterations: int = 30, min_gain: flo
 
 def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame:
     """Each user's next ``label``, and their share of the ``modularity`` before the move."""
+    seed = iteration_seed(iteration)
     is_self = F.col("user_id") == F.col("other_id")
     at_home, ties, volume = F.col("at_home"), F.col("ties"), F.col("volume")
-    rests = F.pmod(F.xxhash64("user_id", F.lit(iteration)), F.lit(_RESTING_ONE_IN)) == 0
+    rests = F.pmod(F.xxhash64("user_id", seed), F.lit(_RESTING_ONE_IN)) == 0
     options = (
         offered.groupBy("user_id", "links", "label", volume)
         .agg(F.count_if(~is_self).alias("ties"), F.bool_or(is_self).alias("at_home"))
@@ -53,7 +54,7 @@ def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame
     )
     link_share = F.col("links") / link_ends
     gain = ties - link_share * F.when(at_home, volume - F.col("links")).otherwise(volume)
-    best = F.max(F.struct(gain, F.xxhash64(F.lit(iteration), "label"), "label"))["label"]
+    best = F.max(F.struct(gain, F.xxhash64(seed, "label"), "label"))["label"]
     # Decimals add up to the same in any order, so every run stops at the same iteration.
     share = F.max(F.when(at_home, (ties - link_share * volume) / link_ends)).cast("decimal(28, 20)")
     return options.groupBy("user_id", "links").agg(best.alias("label"), share.alias("modularity"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS
+from reelpulse.operators.buzz import first_count
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
@@ -20,7 +21,7 @@ _SENT_TYPE = "array<struct<sent_ms: bigint, reel_id: string, unique_friend_likes
 
 def apply_cooldown(steps: DataFrame, rules: BuzzRules = BUZZ, cooldown_ms: int = HOUR_MS) -> DataFrame:
     """The notifications of ``timed_steps`` that are sent, each with the number ``held_back`` after it."""
-    lowest = F.greatest(F.col("total") - F.col("weight") + 1, F.lit(rules.min_count))
+    lowest = first_count(rules)
     offers = steps.where(F.col("total") >= rules.min_count).select(
         "viewer_id",
         F.col("event_timestamp").alias("sent_ms"),

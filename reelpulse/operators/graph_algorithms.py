@@ -7,7 +7,7 @@ folder, so a lost executor costs at most one of them.
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.scaling.joins import Lanes, skew_join
@@ -26,6 +26,11 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct(*ENDS), mirrored)))
 
 
+def iteration_seed(iteration: int) -> Column:
+    """A seed for hashes. Unlike a number, text is not compiled into the plan, so iterations share their code."""
+    return F.lit(str(iteration))
+
+
 def name_groups(members: DataFrame, id_name: str, size_name: str) -> DataFrame:
     """Replace ``label`` with each group's least ``user_id`` and its size."""
     groups = members.groupBy("label").agg(F.min("user_id").alias(id_name), F.count("*").alias(size_name))
@@ -41,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges, contracted = [], Snapshots("component-links")
     for iteration in itertools.count():
-        own, others = (F.struct(F.xxhash64(F.lit(iteration), end), F.col(end).alias("id")) for end in ENDS)
+        seed = iteration_seed(iteration)
+        own, others = (F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ENDS)
         merge = both_directions(links).groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
         merges.append(snapshot(merge, "component-merges"))
         links = contracted.save(_contract(links, merges[-1]))

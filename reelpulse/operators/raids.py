@@ -2,11 +2,12 @@
 
 Two users *meet* when both write a toxic comment on a post in the same window, a *scene*. Pairing
 everyone within each scene would be quadratic in a viral post's crowd, although almost none of those
-pairs meet on a second post. So each user takes the cheaper of two exact routes:
+pairs meet on a second post. So each user takes whichever of two exact routes costs them fewer rows:
 
-- A user with few scenes lists their pairs of scenes on different posts. Two users who list the same
-  pair have met on two posts, so this join produces no pair that is not in the result.
-- A user with very many scenes, each of them small, is matched with the others present.
+- They list their *trails*, the pairs of their scenes on different posts. Users with the same trail
+  have met on two posts, so this join produces no pair that is not in the result.
+- They are matched with the others present. This suits a user with very many small scenes, and a
+  gang that shares so many scenes that its members would have all their trails in common.
 """
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,21 @@ from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.joins import salted_join, skew_join
 from reelpulse.storage import snapshot
 
+_USER = ["user_id"]
+_TRAIL = ["one", "two"]
+
 
 def partners(scored: DataFrame, rules: ToxicityRules = TOXICITY) -> DataFrame:
     """The pairs ``user_a`` < ``user_b`` who meet on two or more posts, and on how many posts and scenes."""
     presence = _presence(scored, rules)
-    meetings = _meetings_by_scene_pairs(presence.where("by_pairs")).unionByName(_meetings_by_scene(presence))
+    trails = _shared_trails(presence.where("few_trails"))
+    crowded = trails.groupBy("user_id", "company").agg(F.sum("walkers").alias("cost")).where("cost > company")
+    by_scene = presence.where(~F.col("few_trails")).unionByName(skew_join(presence, crowded, _USER, "left_semi"))
+    by_trail = skew_join(trails, crowded, _USER, "left_anti")
     return (
-        meetings.distinct()
+        _meetings_on_trails(by_trail)
+        .unionByName(_meetings_in_scenes(by_scene, presence))
+        .distinct()
         .groupBy("user_a", "user_b")
         .agg(F.count_distinct("scene.post_id").alias("shared_posts"), F.count("*").alias("shared_windows"))
         .where(F.col("shared_posts") >= 2)
@@ -50,35 +59,46 @@ def groups(pairs: DataFrame) -> DataFrame:
 
 
 def _presence(scored: DataFrame, rules: ToxicityRules) -> DataFrame:
-    """Who was in which shared scene, and by which route; users seen on one post only are left out."""
+    """Who was in which shared scene, without the users seen on one post only.
+
+    ``company`` sums the crowds of a user's scenes, which is what matching them scene by scene costs.
+    """
     scene = F.struct("post_id", published_window_ms(rules)).alias("scene")
     present = snapshot(only_toxic(scored).select("user_id", scene).distinct(), "toxic-scenes")
     crowds = present.groupBy("scene").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     shared = skew_join(present, crowds, ["scene"])
-    scenes = F.count("*")
-    routes = shared.groupBy("user_id").agg(
+    scenes, company = F.count("*"), F.sum("crowd")
+    suspects = shared.groupBy("user_id").agg(
         (F.min("scene.post_id") < F.max("scene.post_id")).alias("several_posts"),
-        (scenes * (scenes - 1.0) / 2 < F.sum("crowd")).alias("by_pairs"),
+        company.alias("company"),
+        (scenes * (scenes - 1.0) / 2 < company).alias("few_trails"),
     )
-    routed = skew_join(shared, routes.where("several_posts"), ["user_id"])
-    return snapshot(routed.select("user_id", "scene", "by_pairs"), "raid-suspects")
+    kept = skew_join(shared, suspects.where("several_posts"), _USER)
+    return snapshot(kept.select("user_id", "scene", "company", "few_trails"), "raid-suspects")
+
+
+def _shared_trails(presence: DataFrame) -> DataFrame:
+    """Each user's trails that others have too, with their number of ``walkers``."""
+    one = presence.select("user_id", "company", F.col("scene").alias("one"))
+    two = presence.select("user_id", F.col("scene").alias("two"))
+    trails = salted_join(one, two, _USER).where(F.col("one.post_id") < F.col("two.post_id"))
+    shared = trails.groupBy(*_TRAIL).agg(F.count("*").alias("walkers")).where(F.col("walkers") > 1)
+    return snapshot(skew_join(trails, shared, _TRAIL), "raid-trails")
 
 
-def _meetings_by_scene_pairs(presence: DataFrame) -> DataFrame:
-    one, two = (presence.select("user_id", F.col("scene").alias(name)) for name in ("one", "two"))
-    listed = skew_join(one, two, ["user_id"]).where(F.col("one.post_id") < F.col("two.post_id"))
-    left, right = (listed.withColumnRenamed("user_id", name) for name in ("user_a", "user_b"))
+def _meetings_on_trails(trails: DataFrame) -> DataFrame:
+    left, right = (trails.select(*_TRAIL, F.col("user_id").alias(name)) for name in ("user_a", "user_b"))
     return (
-        skew_join(left, right, ["one", "two"])
+        salted_join(left, right, _TRAIL)
         .where(F.col("user_a") < F.col("user_b"))
-        .select("user_a", "user_b", F.explode(F.array("one", "two")).alias("scene"))
+        .select("user_a", "user_b", F.explode(F.array(*_TRAIL)).alias("scene"))
     )
 
 
-def _meetings_by_scene(presence: DataFrame) -> DataFrame:
+def _meetings_in_scenes(visits: DataFrame, presence: DataFrame) -> DataFrame:
     others = presence.select("scene", F.col("user_id").alias("other_id"))
     return (
-        salted_join(presence.where(~F.col("by_pairs")), others, ["scene"])
+        salted_join(visits, others, ["scene"])
         .where(F.col("user_id") != F.col("other_id"))
         .select(F.least("user_id", "other_id"), F.greatest("user_id", "other_id"), "scene")
         .toDF("user_a", "user_b", "scene")

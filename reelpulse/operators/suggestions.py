@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelpulse.operators.friends import hears_from
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, top_per_key
+from reelpulse.scaling.ranges import with_each_number
 from reelpulse.storage import snapshot
 
 _MIN_SHARED = 2
@@ -32,10 +33,8 @@ def suggest_friends(edges: DataFrame, limit: int = 5, hub_size: int = 500) -> Da
     else:
         counts = _count_around_hubs(first_steps, second_steps, hubs, limit)
 
-    fresh = (
-        counts.where((F.col("shared_friends") >= _MIN_SHARED) & (F.col("viewer_id") != F.col("suggested_id")))
-        .join(hears.toDF(*_SUGGESTION), _SUGGESTION, "left_anti")
-    )
+    qualified = counts.where((F.col("shared_friends") >= _MIN_SHARED) & (F.col("viewer_id") != F.col("suggested_id")))
+    fresh = qualified.join(hears.toDF(*_SUGGESTION), _SUGGESTION, "left_anti")
     best = top_per_key(fresh, ["viewer_id"], [F.desc("shared_friends"), "suggested_id"], limit, "suggestion_rank")
     return best.select("viewer_id", "suggestion_rank", "suggested_id", "shared_friends")
 
@@ -68,7 +67,7 @@ def _best_of_hub_sets(set_aside: DataFrame, first_steps: DataFrame, second_steps
     )
     # The viewer and everyone they already hear from may stand ahead of their first real candidate.
     depths = first_steps.groupBy("viewer_id").agg((F.count("*") + 1 + limit).alias("depth"))
-    wanted = viewers.join(depths, "viewer_id").withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    wanted = with_each_number(viewers.join(depths, "viewer_id"), "position", F.lit(1), F.col("depth"))
     return skew_join(wanted, ranking, ["hub_set", "position"]).select(*_SUGGESTION)
 
 

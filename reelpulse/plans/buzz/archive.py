@@ -17,6 +17,11 @@ def buzz_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
+def quality_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived interactions that count towards buzz: comments and well-watched likes."""
+    return read_quality_events(spark, data_dir)
+
+
 def friend_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's feed of their friends' comments and well-watched likes."""
     return stored(activity_feed(read_quality_events(spark, data_dir), read_edges(spark, data_dir)), "activity-feed")

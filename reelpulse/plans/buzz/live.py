@@ -1,11 +1,12 @@
 """The live buzz jobs, run over the stored interaction feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.functions.times import epoch_ms
 from reelpulse.operators.fan_out import PAIR, friend_links
 from reelpulse.plans.workspace import Workspace, replayed
-from reelpulse.sinks.outputs import TextLog
+from reelpulse.sinks.outputs import Router, TextLog
 from reelpulse.sinks.tables import Sink
 from reelpulse.sources.datasets import read_edges, read_interactions, read_table
 from reelpulse.sources.graph_files import GraphExports, parse_edges, write_export
@@ -30,9 +31,10 @@ def buzz_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def buzz_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buzz job's alert log: one readable sentence for each stored notification."""
     workspace = Workspace(spark, "buzz-alerts")
-    log = workspace.table("alerts", "json")
-    _run_buzz_job(spark, data_dir, workspace, workspace.table("notifications"), log)
-    return log.read()
+    log, sent = TextLog(spark, workspace.path("alerts"), "alert_line"), workspace.table("sent-lines")
+    consumer = Router((F.lit(True), log), (F.lit(True), sent))
+    _run_buzz_job(spark, data_dir, workspace, workspace.table("notifications"), consumer)
+    return sent.read()
 
 
 def buzz_restart_new_graph(spark: SparkSession, data_dir: str, switch_at: str = GRAPH_SWITCH) -> DataFrame:

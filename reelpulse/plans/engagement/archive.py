@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.batch.reports import SUMMARY_KEY, update_active_users
 from reelpulse.operators import engagement
-from reelpulse.plans.workspace import stored
+from reelpulse.plans.workspace import Workspace
 from reelpulse.sources.datasets import read_interactions, read_quality_events
 
 
@@ -44,5 +45,5 @@ def watch_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day active users per surface, estimated from stored daily sketches."""
-    summaries = stored(engagement.daily_user_summaries(read_interactions(spark, data_dir)), "daily-users")
-    return engagement.rolling_active_users(summaries)
+    summaries = Workspace(spark, "active-users").keyed_table("summaries", SUMMARY_KEY)
+    return update_active_users(read_interactions(spark, data_dir), summaries)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.batch.backfills import backfill_toxicity
 from reelpulse.batch.merges import correct_alerts
+from reelpulse.batch.reports import refresh_dashboard
 from reelpulse.operators import calibration, lateness, moderation, raids, toxicity
 from reelpulse.operators.catalog import with_details_as_published
 from reelpulse.operators.scoring import UNCERTAINTY, KeywordScorer, LexiconScorer, score_comments
-from reelpulse.plans.workspace import Workspace, stored
+from reelpulse.plans.workspace import Workspace
 from reelpulse.sources.datasets import read_comments, read_edges, read_interactions, read_scored_comments, read_table
 
 
@@ -32,6 +33,12 @@ def lexicon_comment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("event_id", "matched_terms", "lexicon_score", "lexicon_toxic", "keyword_toxic")
 
 
+def post_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's verdict on every post and window of the archive, flagged or not."""
+    windows = toxicity.published_windows(read_scored_comments(spark, data_dir))
+    return windows.select("post_id", "bucket_start", *toxicity.VERDICT)
+
+
 def toxicity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the archive raises, with windows on the time of writing."""
     output = Workspace(spark, "toxicity-backfill").table("alerts")
@@ -97,8 +104,9 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table of toxicity by day, category and language, with subtotals."""
-    rows = moderation.dashboard(read_scored_comments(spark, data_dir), read_table(spark, data_dir, "post_catalog"))
-    return stored(rows, "toxicity-dashboard")
+    output = Workspace(spark, "toxicity-dashboard").table("dashboard")
+    refresh_dashboard(read_scored_comments(spark, data_dir), read_table(spark, data_dir, "post_catalog"), output)
+    return output.read()
 
 
 def creator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.batch.reports import CURRENT
 from reelpulse.sinks.tables import AppendTable, KeyedTable
 from reelpulse.storage import work_folder
 from reelpulse.streaming.replay import Replay
@@ -20,8 +21,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet") -> AppendTable:
-        return AppendTable(self._spark, self.path(name), file_format=file_format)
+    def table(self, name: str) -> AppendTable:
+        return AppendTable(self._spark, self.path(name))
 
     def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self._spark, self.path(name), keys, newest_by=newest_by)
@@ -29,7 +30,7 @@ class Workspace:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as a table and return its content."""
-    return Workspace(rows.sparkSession, purpose).table("output").replace(rows, "current").read()
+    return Workspace(rows.sparkSession, purpose).table("output").replace(rows, CURRENT).read()
 
 
 def replayed(job: Callable[..., Job], table: DataFrame, *side_inputs: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ def build_session(app_name: str = "reelpulse", settings: Mapping[str, str] | Non
     """
     launch = {
         "spark.ui.enabled": "false",
-        "spark.checkpoint.compress": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(settings or {}),
     }
@@ -30,6 +28,17 @@ def build_session(app_name: str = "reelpulse", settings: Mapping[str, str] | Non
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that Spark cannot resize, such as that of a stream's state."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 def unset_only(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has no explicit value."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

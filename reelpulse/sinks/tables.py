@@ -7,7 +7,7 @@ system renames atomically, readers also never see half a batch.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ class AppendTable:
         self._format = file_format
         self._name = name
         self._schema: StructType | None = None
+        self._own_batches: set[str] = set()
 
     @property
     def schema(self) -> StructType:
@@ -75,13 +76,13 @@ class AppendTable:
     def has(self, batch: str) -> bool:
         return (self.folder / f"{_BATCH_PREFIX}{batch}").is_finished()
 
-    def append(self, rows: DataFrame, batch: str) -> Written | None:
-        """Store ``rows`` as ``batch`` and return its folder, or None if that batch is stored already."""
-        if not self.has(batch):
-            return self._store(rows, batch)
-        # A streaming query saves its state by running, so a retried batch must still be computed.
-        rows.write.format("noop").mode("append").save()
-        return None
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Store ``rows`` as ``batch``, unless that batch is stored already."""
+        if self.has(batch):
+            # A streaming query saves its state by running, so a retried batch must still be computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._store(rows, batch)
 
     def replace(self, rows: DataFrame, batch: str) -> AppendTable:
         """Store ``rows`` as ``batch`` in place of an earlier batch of that name, creating the table."""
@@ -89,6 +90,15 @@ class AppendTable:
         self._store(rows, batch)
         return self
 
+    def retire(self, batches: Iterable[str]) -> None:
+        """Take ``batches`` out of the table. Those that this object wrote are deleted, others are set aside."""
+        for batch in batches:
+            if batch in self._own_batches:
+                Written(self.spark, f"{self.folder.path}/{_BATCH_PREFIX}{batch}").remove()
+                self._own_batches.remove(batch)
+            else:
+                self.folder.set_aside(f"{_BATCH_PREFIX}{batch}")
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
         root = self.folder.path
@@ -102,17 +112,16 @@ class AppendTable:
         """All rows, present and future."""
         return self.spark.readStream.load(self.folder.path, self._format, self.schema, recursiveFileLookup=True)
 
-    def _store(self, rows: DataFrame, batch: str) -> Written:
+    def _store(self, rows: DataFrame, batch: str) -> None:
         rows, entry = rows.select(*self.schema.names).to(self.schema), f"{_BATCH_PREFIX}{batch}"
         if self.folder.renames_atomically:
-            written = self.folder.new_draft().write(rows, self._format)
-            self.folder.swap_in(written, entry)
+            self.folder.swap_in(self.folder.new_draft().write(rows, self._format), entry)
         else:
             self.folder.set_aside(entry)
-            written = (self.folder / entry).write(rows, self._format)
+            (self.folder / entry).write(rows, self._format)
+        self._own_batches.add(batch)
         if self._name:
             self.spark.catalog.refreshTable(self._name)
-        return written
 
 
 class KeyedTable:
@@ -135,6 +144,7 @@ class KeyedTable:
         newest_by: Sequence[str] = (),
         compact_after: int = 50,
     ):
+        self.spark = spark
         self.keys = list(keys)
         self._newest_by = list(newest_by)
         self._compact_after = compact_after
@@ -148,7 +158,10 @@ class KeyedTable:
     def start_with(self, rows: DataFrame) -> KeyedTable:
         """Create the table with ``rows``, at most one per key, unless it has been started before."""
         self.create(rows.schema)
-        return self if self._versions.batches() else self.merge(rows)
+        return self if self.is_started() else self.merge(rows)
+
+    def is_started(self) -> bool:
+        return bool(self._versions.batches())
 
     def merge(self, changes: DataFrame) -> KeyedTable:
         """Apply ``changes``, at most one per key. A row with ``_deleted`` set removes its key.
@@ -156,8 +169,11 @@ class KeyedTable:
         Changes carry whole rows, so applying the same ones twice in a row equals applying them once.
         """
         self._store(changes, "changes")
-        if len(self._live_batches()) > self._compact_after:
+        live = self._live_batches()
+        if len(live) > self._compact_after:
             self._store(self.read(), _COMPACTED)
+            # Readers may still be busy with the versions just replaced, but not with those before.
+            self._versions.retire(name for name in self._versions.batches() if name < live[0])
         return self
 
     def newest(self, rows: DataFrame) -> DataFrame:

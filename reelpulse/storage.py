@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system, and the working space that jobs keep there.
 
-The library removes only what it has written itself in the same run: ``remove`` exists only on the
-handle that a write returns. Whatever else is in the way is set aside, never deleted.
+The library removes only folders that it has ``Written`` itself in the same run. Whatever else is in the
+way is set aside, never deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.session import is_local
+
 _FINISHED = "_SUCCESS"
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -117,16 +119,14 @@ def shared_root(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it then gets a temporary folder of its own.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="reelpulse-")
-        atexit.register(shutil.rmtree, root, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    root = tempfile.mkdtemp(prefix="reelpulse-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> Folder:

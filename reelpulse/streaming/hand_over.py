@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelpulse.sinks.tables import AppendTable
-from reelpulse.storage import Written
 from reelpulse.streaming.runtime import Batch, Stage, StreamSettings
 
 # What is stored when the reader handles one batch is read by its next, and is done with in the one after.
@@ -24,14 +23,14 @@ class HandOver:
     def __init__(self, spark: SparkSession, settings: StreamSettings, name: str):
         self._table = AppendTable(spark, f"{settings.checkpoint}/{name}")
         self._batches_begun = 0
-        self._waiting: deque[tuple[int, Written]] = deque()
+        self._waiting: deque[tuple[int, str]] = deque()
 
     def create(self, schema: StructType) -> None:
         self._table.create(schema)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        if written := self._table.append(rows, batch):
-            self._waiting.append((self._batches_begun + _BATCHES_UNTIL_DONE, written))
+        self._table.append(rows, batch)
+        self._waiting.append((self._batches_begun + _BATCHES_UNTIL_DONE, batch))
 
     def stream(self) -> DataFrame:
         return self._table.read_stream()
@@ -42,7 +41,7 @@ class HandOver:
         def handle(batch: Batch) -> None:
             self._batches_begun += 1
             while self._waiting and self._waiting[0][0] <= self._batches_begun:
-                self._waiting.popleft()[1].remove()
+                self._table.retire([self._waiting.popleft()[1]])
             try:
                 stage.handle(batch)
             except BaseException:

@@ -1,6 +1,6 @@
 """Live figures on the feeds and the reels. Each window is appended once, after it closes.
 
-An exact distinct count is two chained aggregations, first per value and then per group, so no group's
+An exact distinct count is two aggregations, first per value and then per group, so no group's
 values are ever gathered in one place.
 """
 
@@ -15,9 +15,10 @@ from reelpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, duration, utc_
 from reelpulse.operators.messages import validate
 from reelpulse.operators.rows import union_all
 from reelpulse.rules import BUZZ, BuzzRules
+from reelpulse.scaling.hot_keys import Transform
 from reelpulse.schemas import FEEDS
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
+from reelpulse.streaming.runtime import Job, Stage, StreamSettings, append_stage
 
 # A frequent-items sketch with n counters is off by at most this share of the rows, over n.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -31,24 +32,21 @@ def feed_health_job(feeds: Mapping[str, DataFrame], output: Sink, settings: Stre
         checked = validate(messages, FEEDS[feed]).select("message_id", "publish_time", "accepted", size)
         return settings.watermarked(checked).withColumn("feed", F.lit(feed))
 
-    deliveries, rejected = F.sum("copies"), F.sum("rejected")
-    health = (
-        union_all(deliveries_of(feed, messages) for feed, messages in feeds.items())
-        .groupBy(_window(HOUR_MS), "feed", "message_id")
-        .agg(
-            F.count("*").alias("copies"), F.count_if(~F.col("accepted")).alias("rejected"), F.sum("size").alias("size")
-        )
-        .groupBy("window", "feed")
-        .agg(
-            F.col("window.start").alias("hour_start"),
+    def per_hour(messages: DataFrame) -> DataFrame:
+        deliveries, rejected = F.sum("copies"), F.sum("rejected")
+        return messages.groupBy("feed", F.col("window.start").alias("hour_start")).agg(
             deliveries.alias("deliveries"),
             (deliveries - F.count("*")).alias("redeliveries"),
             rejected.alias("rejected"),
             (rejected / deliveries).alias("reject_rate"),
             F.sum("size").alias("payload_bytes"),
         )
+
+    delivered = union_all(deliveries_of(feed, messages) for feed, messages in feeds.items())
+    per_message = delivered.groupBy(_window(HOUR_MS), "feed", "message_id").agg(
+        F.count("*").alias("copies"), F.count_if(~F.col("accepted")).alias("rejected"), F.sum("size").alias("size")
     )
-    return Job(settings, append_stage("feed-health", health.drop("window"), output))
+    return Job(settings, _roll_up_stage("feed-health", per_message, per_hour, output))
 
 
 def delivery_lag_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
@@ -88,23 +86,22 @@ def reel_engagement_job(
         "comment_count": F.count_if(kind == "comment"),
         "quality_count": F.count_if(rules.is_quality()),
     }
-    engagement = (
-        settings.watermarked(interactions.select("reel_id", "actor_id", "event_type", "watch_time_ms", "publish_time"))
-        .groupBy(_window(window_ms), "reel_id", "actor_id")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.sum(watched).alias("watched"),
-            F.count(watched).alias("timed"),
-        )
-        .groupBy("window", "reel_id")
-        .agg(
-            F.col("window.start").alias("bucket_start"),
+
+    def per_reel(actors: DataFrame) -> DataFrame:
+        return actors.groupBy("reel_id", F.col("window.start").alias("bucket_start")).agg(
             *(F.sum(name).alias(name) for name in counts),
             F.count("*").alias("actors"),
             F.try_divide(F.sum("watched"), F.sum("timed")).alias("mean_watch_ms"),
         )
+
+    events = interactions.select("reel_id", "actor_id", "event_type", "watch_time_ms", "publish_time")
+    sums = counts | {"watched": F.sum(watched), "timed": F.count(watched)}
+    per_actor = (
+        settings.watermarked(events)
+        .groupBy(_window(window_ms), "reel_id", "actor_id")
+        .agg(*(value.alias(name) for name, value in sums.items()))
     )
-    return Job(settings, append_stage("reel-engagement", engagement.drop("window"), output))
+    return Job(settings, _roll_up_stage("reel-engagement", per_actor, per_reel, output))
 
 
 def hot_reels_job(interactions: DataFrame, output: Sink, settings: StreamSettings, share: float = 0.01) -> Job:
@@ -127,5 +124,11 @@ def hot_reels_job(interactions: DataFrame, output: Sink, settings: StreamSetting
     return Job(settings, append_stage("hot-reels", hot, output))
 
 
+def _roll_up_stage(name: str, closed: DataFrame, roll_up: Transform, output: Sink) -> Stage:
+    """All rows of a window close in the same batch, so rolling them up needs no state of its own."""
+    output.create(roll_up(closed).schema)
+    return Stage(name, closed, lambda batch: output.append(roll_up(batch.rows), batch.name))
+
+
 def _window(width_ms: int) -> Column:
     return F.window("publish_time", duration(width_ms))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField
 
 from reelpulse.functions.times import SECOND_MS, duration
-from reelpulse.session import cached, scoped_settings, unset_only
+from reelpulse.session import cached, scoped_settings, shuffle_width, unset_only
 from reelpulse.sinks.tables import Sink
 from reelpulse.storage import Folder
 
@@ -151,7 +151,7 @@ class Job:
             with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
                 stage.handle(Batch(_without_sort_order(rows), number, f"{query_id}-{number:09d}"))
 
-        with scoped_settings(self._spark, unset_only(self._spark, _stream_defaults(self._spark, self._checkpoint))):
+        with scoped_settings(self._spark, _stream_settings(self._spark, self._checkpoint)):
             query = (
                 stage.stream.writeStream.outputMode(stage.output_mode)
                 .option("checkpointLocation", f"{self._checkpoint.path}/{stage.name}")
@@ -165,11 +165,9 @@ class Job:
             query.stop()
 
 
-def _stream_defaults(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
     defaults = _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.scheme == "file" else {})
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return defaults
+    return unset_only(spark, defaults) | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
 
 
 def _without_sort_order(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ combined before the shuffle and their state lives in Spark's state store. ``carr
 short-lived state that depends on the order of rows, which an aggregation cannot express.
 """
 
-from collections import deque
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -17,7 +16,6 @@ from reelpulse.operators.rows import union_all
 from reelpulse.scaling.ordered import running_totals
 from reelpulse.session import cached
 from reelpulse.sinks.tables import AppendTable, Sink
-from reelpulse.storage import Written
 from reelpulse.streaming.runtime import Batch, Stage, StreamSettings
 
 _BEFORE_ALL_TIME_MS = -(2**62)
@@ -96,27 +94,23 @@ def carry_over_stage(
     """A stage that runs ``tracker`` on each batch of ``stream`` and appends its output.
 
     Every batch stores what it keeps as a new version beside the checkpoint, so a retried batch finds
-    the version that it started from. This run's older versions are removed.
+    the version that it started from. Older versions are retired.
     """
     versions = AppendTable(stream.sparkSession, f"{settings.checkpoint}/{name}-kept").create(tracker.kept_schema)
     output.create(tracker.output_schema)
-    written: deque[Written] = deque()
 
     def handle(batch: Batch) -> None:
         # A version is named after the batch that stored it and the watermark that this batch left.
-        earlier = [version for version in versions.batches() if int(version.split("_")[0]) < batch.number][-1:]
-        watermark_ms = int(earlier[0].split("_")[1]) if earlier else _BEFORE_ALL_TIME_MS
+        earlier = [version for version in versions.batches() if int(version.split("_")[0]) < batch.number]
+        watermark_ms = int(earlier[-1].split("_")[1]) if earlier else _BEFORE_ALL_TIME_MS
+        versions.retire(earlier[:-1])
         with cached(batch.rows) as rows:
             (latest_ms,) = rows.select(F.unix_millis(F.max("publish_time"))).first()
             if latest_ms is None:
                 return
-            with cached(tracker.advance(rows, versions.read(earlier), watermark_ms)) as advanced:
+            with cached(tracker.advance(rows, versions.read(earlier[-1:]), watermark_ms)) as advanced:
                 watermark_ms = max(watermark_ms, latest_ms - settings.disorder_ms)
-                kept = tracker.keep(advanced, watermark_ms)
-                if version := versions.append(kept, f"{batch.number:012d}_{watermark_ms}"):
-                    written.append(version)
+                versions.append(tracker.keep(advanced, watermark_ms), f"{batch.number:012d}_{watermark_ms}")
                 output.append(tracker.emit(advanced).select(*tracker.output_schema.names), batch.name)
-        while len(written) > 2:
-            written.popleft().remove()
 
     return Stage(name, stream, handle, output_mode)

@@ -8,7 +8,8 @@ import pytest
 from reelpulse.cli import main
 from reelpulse.plans.registry import all_queries
 from reelpulse.schemas import TABLES
-from reelpulse.sinks.tables import AppendTable
+from reelpulse.sinks.tables import AppendTable, KeyedTable
+from reelpulse.streaming.runtime import Job
 from tests.helpers import KIND, RUDE, START_MS, Feed, assert_same_rows, at, comment, frame, interaction
 
 
@@ -45,6 +46,41 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
 
 
+@pytest.mark.parametrize(
+    ("command", "extras", "column"),
+    [
+        ("buzz-distinct", "graph", "actor_id"),
+        ("buzz-expiring", "graph", "streak_start"),
+        ("buzz-refreshing", "exports", "graph_version"),
+        ("buzz-warm", "graph interactions", "archive_count"),
+        ("buzz-counts", "graph", "buzz_count"),
+        ("buzz-guarded", "graph comments held", "flag_time"),
+        ("toxicity-sliding", "", "bucket_end"),
+        ("toxicity-conversations", "", "session_end"),
+        ("toxicity-event-time", "late", "bucket_start_ms"),
+        ("early-warnings", "", "toxic_so_far"),
+        ("repeat-offenders", "", "strikes"),
+        ("comment-scores", "", "toxicity_score"),
+        ("match-comments", "comments", "comment_message_id"),
+        ("deduplicate", "", "surface"),
+        ("dead-letters", "comments", "reason"),
+        ("feed-health", "comments", "reject_rate"),
+        ("delivery-lag", "comments", "clock_ahead"),
+        ("reel-engagement", "", "view_count"),
+        ("hot-reels", "", "day_total"),
+    ],
+)
+def test_a_live_command_creates_its_table_and_runs_its_job(spark, tmp_path, monkeypatch, command, extras, column):
+    triggers = []
+    monkeypatch.setattr(Job, "run", lambda job, trigger_ms: triggers.append(trigger_ms))
+    folders = {name: tmp_path / name for name in ("input", "output", *extras.split())}
+    for folder in folders.values():
+        folder.mkdir()
+    run(command, trigger_ms=5, **folders)
+    assert triggers == [5]
+    assert column in AppendTable(spark, folders["output"]).schema.names
+
+
 def test_buzz_resumes_from_the_checkpoint_inside_its_output(spark, tmp_path):
     feed, output = Feed(spark, tmp_path / "feed"), tmp_path / "output"
     (tmp_path / "graph.csv").write_text("ann,viewer")
@@ -92,6 +128,46 @@ def test_backfills_take_their_thresholds(spark, tmp_path):
     assert_same_rows(AppendTable(spark, tmp_path / "flags").read().select("total_comments"), [(1,)])
 
 
+def test_merges_start_their_tables(spark, tmp_path):
+    (tmp_path / "graph.csv").write_text("a,b")
+    run("merge-graph", graph=tmp_path / "graph.csv", output=tmp_path / "edges", quarantine=tmp_path / "lines")
+    assert_same_rows(KeyedTable(spark, tmp_path / "edges", ["actor_id", "friend_id"]).read(), [("a", "b", 1)])
+
+    old = store(spark, tmp_path, "reel_interactions", [archived(interaction("ann", "r"))])
+    new = store(spark, tmp_path, "interaction_messages", [(1, at(0), interaction("bob", "r"))])
+    run("merge-feed", interactions=old, messages=new, output=tmp_path / "events", quarantine=tmp_path / "quarantine")
+    events = KeyedTable(spark, tmp_path / "events", ["event_id"]).read()
+    assert_same_rows(events.select("actor_id", "found_in"), [("ann", "archive"), ("bob", "feed")])
+
+
+def test_dead_letters_are_kept_and_replayed(spark, tmp_path):
+    interactions, comments = Feed(spark, tmp_path / "interactions"), Feed(spark, tmp_path / "comments")
+    comments.publish((0, f"[{comment('wrapped', KIND)}]"))
+    run("dead-letters", "--catch-up", input=interactions.folder, comments=comments.folder, output=tmp_path / "dead")
+    run("replay-dead-letters", dead_letters=tmp_path / "dead", output=tmp_path / "accepted")
+    assert_same_rows(AppendTable(spark, tmp_path / "accepted").read().select("post_id"), [("wrapped",)])
+
+
+def test_active_users_need_only_the_new_day(spark, tmp_path):
+    for day, actors in enumerate([["ann", "bob"], ["bob", "cy"]]):
+        rows = [archived(interaction(actor, "r")) | {"publish_time": at(86_400 * day)} for actor in actors]
+        events = store(spark, tmp_path / str(day), "reel_interactions", rows)
+        run("active-users", interactions=events, summaries=tmp_path / "summaries", output=tmp_path / "users")
+        run("export-interactions", interactions=events, output=tmp_path / "export")
+    users = AppendTable(spark, tmp_path / "users").read()
+    assert_same_rows(users.select("daily_users", "weekly_users"), [(2, 2), (2, 3)])
+    assert len(list(tmp_path.glob("export/publish_date=*"))) == 2
+
+
+def test_the_dashboard_replaces_the_last_run(spark, tmp_path):
+    frame(spark, [], TABLES["post_catalog"]).createOrReplaceTempView("listed_posts")
+    for copies in (1, 2):
+        comments = store(spark, tmp_path / str(copies), "post_comments", [archived(comment("p", RUDE))] * copies)
+        run("dashboard", comments=comments, lookup="listed_posts", output=tmp_path / "dashboard")
+    rows = AppendTable(spark, tmp_path / "dashboard").read()
+    assert_same_rows(rows.select("grain", "toxic_comments"), [(grain, 2) for grain in range(4)])
+
+
 def test_a_query_is_run_by_name(spark, tmp_path):
     store(spark, tmp_path, "friend_edges", [("a", "c"), ("a", "b")])
     run("query", "friend_adjacency", data=tmp_path, output=tmp_path / "output")

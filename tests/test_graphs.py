@@ -11,6 +11,7 @@ from reelpulse.operators.suggestions import suggest_friends
 from tests.helpers import assert_same_rows, at, bag, frame
 
 EDGES = "actor_id string, friend_id string"
+SCORED = "user_id string, post_id string, publish_time timestamp, toxic boolean"
 
 
 def chain(prefix, length):
@@ -64,9 +65,17 @@ def test_communities_find_planted_circles_whatever_the_partitioning(spark, split
         assert_same_rows(friends.communities(frame(session, rows, EDGES)).select("user_id", "community_id"), expected)
 
 
+def test_a_gang_that_shares_many_scenes_is_matched_exactly(spark):
+    chance = random.Random(8)
+    scenes = {f"g{number:03d}": set(chance.sample(range(120), 90 if number < 100 else 2)) for number in range(130)}
+    rows = [(user, f"p{scene // 3}", at(300 * scene), True) for user, own in scenes.items() for scene in own]
+    met = {(a, b): scenes[a] & scenes[b] for a, b in itertools.combinations(scenes, 2)}
+    expected = [(*pair, len({scene // 3 for scene in shared}), len(shared)) for pair, shared in met.items()]
+    assert_same_rows(raids.partners(frame(spark, rows, SCORED)), [row for row in expected if row[2] >= 2])
+
+
 def test_raiders_are_found_in_a_crowd_too_big_to_pair_up(spark):
     crowd = [(f"c{number}", "viral") for number in range(40_000)]
     elsewhere = [(f"{name}{number}", f"quiet{number}") for number in range(40_000) for name in "cd"]
     rows = [(*presence, at(0), True) for presence in [*crowd, *elsewhere, ("c1", "target"), ("c2", "target")]]
-    scored = frame(spark, rows, "user_id string, post_id string, publish_time timestamp, toxic boolean")
-    assert_same_rows(raids.partners(scored), [("c1", "c2", 2, 2)])
+    assert_same_rows(raids.partners(frame(spark, rows, SCORED)), [("c1", "c2", 2, 2)])

@@ -65,6 +65,15 @@ def test_a_keyed_table_takes_inserts_updates_and_deletes(spark, path, compact_af
     assert_same_rows(table.read(), [("a", 2), ("c", 3), ("d", 2)])
 
 
+def test_compaction_deletes_only_old_versions_of_the_same_run(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["key"]).start_with(frame(spark, [("a", 0)], ROW))
+    table = KeyedTable(spark, tmp_path, ["key"], compact_after=1)
+    for value in (1, 2):
+        table.merge(frame(spark, [("b", value)], ROW))
+    assert_same_rows(table.read(), [("a", 0), ("b", 2)])
+    assert (len(list(tmp_path.glob("batch=*"))), len(list(tmp_path.glob("_superseded/*/batch=*")))) == (3, 1)
+
+
 def test_a_stale_row_replaces_nothing(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], newest_by=["value"])
     table.start_with(frame(spark, [("a", 5), ("b", 5)], ROW))
