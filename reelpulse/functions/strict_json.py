@@ -80,5 +80,5 @@ def whole_number(text: Column) -> Column:
     mantissa = F.regexp_extract(text, _NUMBER, 1)
     in_reach = F.abs(text.try_cast("double")).between(1.0, 1e19)
     rounded = F.when(in_reach, text.try_cast("decimal(20, 0)").try_cast("bigint")).otherwise(0)
-    same_digits = F.trim(F.replace(mantissa, F.lit(".")), F.lit("0")) == F.trim(rounded.cast("string"), F.lit("-0"))
+    same_digits = F.btrim(F.replace(mantissa, F.lit(".")), F.lit("0")) == F.btrim(rounded.cast("string"), F.lit("-0"))
     return F.when((mantissa != "") & same_digits, rounded)

@@ -21,14 +21,15 @@ from reelpulse.storage import snapshot
 
 def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
     """The first alerts for reels that the viewer had not seen, with ``features`` and ``responded``."""
+    links = snapshot(links, "friend-links")
     alerts = snapshot(alert_outcomes(interactions, links, rules).where(~F.col("already_seen")), "first-alerts")
     described = _with_ties(_with_activity(alerts, interactions), links)
     features = F.array(
         F.log1p(F.coalesce("viewer_events", F.lit(0))),
-        F.log1p(F.coalesce("all_events", F.lit(0)) / max(links.count(), 1)),
+        F.log1p(F.col("all_events") / max(links.count(), 1)),
         (F.col("first_actor_id") != F.col("actor_id")).cast("double"),
-        *(F.log(f"{actor}_audience") for actor in ("first_actor_id", "actor_id")),
-        *(F.col(f"{actor}_mutual").cast("double") for actor in ("first_actor_id", "actor_id")),
+        F.log("audience"),
+        F.col("mutual").isNotNull().cast("double"),
     )
     return snapshot(described.select(*PAIR, "alert_ms", "responded", features.alias("features")), "alert-examples")
 
@@ -54,38 +55,22 @@ def _with_activity(alerts: DataFrame, interactions: DataFrame) -> DataFrame:
         interactions.groupBy(F.col("actor_id").alias("viewer_id"), _hour("event_timestamp").alias("hour")).count(),
         "hourly-activity",
     )
-    alerts = alerts.withColumn("last_hour", _hour("alert_ms") - 1)
-
-    def total_so_far(rows: DataFrame, counts: DataFrame, key: str, name: str) -> DataFrame:
-        totals = running_totals(counts, [key], ["hour"], {name: "count"})
-        return as_of_join(rows, totals, [key], at=F.col("last_hour"), since=F.col("hour"), values=[name])
-
-    everyone = F.lit(True).alias("everyone")
-    overall = total_so_far(
-        alerts.select(everyone, "last_hour").distinct(),
-        hourly.groupBy("hour").agg(everyone, F.sum("count").alias("count")),
-        "everyone",
-        "all_events",
-    )
-    return skew_join(total_so_far(alerts, hourly, "viewer_id", "viewer_events"), overall, ["last_hour"], "left")
+    own = running_totals(hourly, ["viewer_id"], ["hour"], {"viewer_events": "count"})
+    hour = _hour("alert_ms")
+    alerts = as_of_join(alerts, own, ["viewer_id"], at=hour - 1, since=F.col("hour"), values=["viewer_events"])
+
+    # The event behind an alert lies in the alert's hour, so that hour always has a row here.
+    traffic = hourly.groupBy("hour").agg(F.sum("count").alias("count"), F.lit(True).alias("everyone"))
+    overall = running_totals(traffic, ["everyone"], ["hour"], {"total": "count"})
+    before = overall.select("hour", (F.col("total") - F.col("count")).alias("all_events"))
+    return skew_join(alerts.withColumn("hour", hour), before, ["hour"])
 
 
 def _with_ties(alerts: DataFrame, links: DataFrame) -> DataFrame:
-    """Add, for the first and the last friend behind an alert, their audience and whether they hear back."""
+    """Add the audience of the friend who raised the alert, and whether they hear from the viewer too."""
     audiences = links.groupBy("actor_id").agg(F.count("*").alias("audience"))
-    returned = links.select(
-        F.col("viewer_id").alias("actor_id"), F.col("actor_id").alias("viewer_id"), F.lit(True).alias("mutual")
-    )
-    ties = skew_join(links.join(returned, ["actor_id", "viewer_id"], "left"), audiences, ["actor_id"])
-    for actor in ("first_actor_id", "actor_id"):
-        of_actor = ties.select(
-            "viewer_id",
-            F.col("actor_id").alias(actor),
-            F.col("audience").alias(f"{actor}_audience"),
-            F.col("mutual").isNotNull().alias(f"{actor}_mutual"),
-        )
-        alerts = skew_join(alerts, of_actor, ["viewer_id", actor])
-    return alerts
+    returned = links.select("viewer_id", "actor_id", F.lit(True)).toDF("actor_id", "viewer_id", "mutual")
+    return skew_join(skew_join(alerts, audiences, ["actor_id"]), returned, ["actor_id", "viewer_id"], "left")
 
 
 def _hour(name: str) -> Column:

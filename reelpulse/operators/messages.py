@@ -64,7 +64,7 @@ def explain_rejections(checked: DataFrame, schema: StructType) -> DataFrame:
     reason = (
         F.when(F.col("is_object"), _field_complaint(F.col("bad_fields")))
         .when(payload.isNull(), "payload is missing")
-        .when(F.trim(payload, F.lit(WHITE_SPACE)) == "", "payload is empty")
+        .when(F.btrim(payload, F.lit(WHITE_SPACE)) == "", "payload is empty")
         .otherwise("payload is not exactly one strict JSON object")
     )
     return (

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import END_OF_TIME_MS
 from reelpulse.operators.rows import union_all
 from reelpulse.scaling.sizes import spread
-from reelpulse.session import scoped_settings
 from reelpulse.storage import Folder, work_folder
 from reelpulse.streaming.runtime import Job, StreamSettings
 
+SLICES_SETTING = "spark.reelpulse.replaySlices"
+
 
 class Replay:
     """Delivers tables to streams in consecutive slices of ``publish_time``.
 
-    There are ``slices`` equal spans of time, unless ``cuts_ms`` says where they end. Nothing is sorted
-    or shuffled, a slice has as many files as it needs, and rows published at the same instant arrive
-    together.
+    There are ``slices`` equal spans of time, or more if ``spark.reelpulse.replaySlices`` asks for more,
+    unless ``cuts_ms`` says where they end. Nothing is sorted, a slice has as many files as it needs,
+    and rows published at the same instant arrive together.
 
     Build the job on ``stream(table)`` and ``settings``. Their clock jumps to the end of time with the
     last slice, which closes every open window, so the job cannot be fed any further afterwards.
@@ -26,6 +27,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, *, slices: int = 2, cuts_ms: Sequence[int] | None = None):
         self._folder = work_folder(spark, "replay")
+        slices = max(slices, int(spark.conf.get(SLICES_SETTING, "0")))
         self._slices = slices if cuts_ms is None else len(cuts_ms) + 1
         self._cuts_ms = cuts_ms
         self._inboxes: list[tuple[DataFrame, Folder]] = []
@@ -43,10 +45,7 @@ class Replay:
     def play(self, job: Job) -> None:
         """Let ``job`` catch up with each slice in turn. It stops in between and resumes from its checkpoint."""
         for slice_no in self.deliveries():
-            # Until the end, the next slice's batch does the work of a batch that only moves time on.
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(slice_no == self._slices)}
-            with scoped_settings(self._folder.spark, flush):
-                job.catch_up()
+            job.catch_up(flush=slice_no == self._slices)
 
     def deliveries(self) -> Iterator[int]:
         """Deliver one slice of every table at each step, and give its number from 1."""

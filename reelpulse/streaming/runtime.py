@@ -1,5 +1,6 @@
 """The streaming queries that make up a job, and the two ways to run them."""
 
+import threading
 import warnings
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -18,6 +19,9 @@ from reelpulse.storage import Folder
 TRIGGER_MS = 30 * SECOND_MS
 DISORDER_MS = 10 * SECOND_MS
 
+# A query copies the session's settings as it starts, so queries that share a session start in turn.
+_STARTING = threading.Lock()
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _STREAM_DEFAULTS = {
@@ -119,10 +123,13 @@ class Job:
         self._checkpoint = Folder(self._spark, settings.checkpoint)
         self._stages = stages
 
-    def catch_up(self) -> None:
-        """Process all input that has arrived, one stage after the other, and stop."""
+    def catch_up(self, flush: bool = True) -> None:
+        """Process all input that has arrived, one stage after the other, and stop.
+
+        The windows that the last of it closes take one more batch. Without ``flush`` they wait for the next run.
+        """
         for stage in self._stages:
-            with self._started(stage, availableNow=True) as query:
+            with self._started(stage, flush, availableNow=True) as query:
                 query.awaitTermination()
 
     def run(self, trigger_ms: int = TRIGGER_MS) -> None:
@@ -141,7 +148,7 @@ class Job:
             yield [stack.enter_context(self._started(stage, processingTime=trigger)) for stage in self._stages]
 
     @contextmanager
-    def _started(self, stage: Stage, **trigger: bool | str) -> Iterator[StreamingQuery]:
+    def _started(self, stage: Stage, flush: bool = True, **trigger: bool | str) -> Iterator[StreamingQuery]:
         def handle(rows: DataFrame, number: int) -> None:
             spark = rows.sparkSession
             # The id lives in the checkpoint. With it, jobs that share a table never share a batch name.
@@ -151,7 +158,7 @@ class Job:
             with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
                 stage.handle(Batch(_without_sort_order(rows), number, f"{query_id}-{number:09d}"))
 
-        with scoped_settings(self._spark, _stream_settings(self._spark, self._checkpoint)):
+        with _STARTING, scoped_settings(self._spark, _stream_settings(self._spark, self._checkpoint, flush)):
             query = (
                 stage.stream.writeStream.outputMode(stage.output_mode)
                 .option("checkpointLocation", f"{self._checkpoint.path}/{stage.name}")
@@ -165,9 +172,12 @@ class Job:
             query.stop()
 
 
-def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: Folder, flush: bool) -> dict[str, str]:
     defaults = _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.scheme == "file" else {})
-    return unset_only(spark, defaults) | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    return unset_only(spark, defaults) | {
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
+    }
 
 
 def _without_sort_order(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,16 @@ import pytest
 
 from reelpulse.plans.registry import all_queries
 from reelpulse.schemas import TABLES
+from reelpulse.streaming.replay import SLICES_SETTING
 from tests.helpers import SPLITTING, session_with
 from tests.queries.odd_tables import odd_tables, write_tables
 
-# The odd tables also take every route for hot keys, in a time zone that is off the hour.
-_SETTINGS = {"sample": {}, "empty": {}, "odd": SPLITTING | {"spark.sql.session.timeZone": "America/St_Johns"}}
+# The odd tables also take every route for hot keys, in other batches and in a time zone that is off the hour.
+_SETTINGS = {
+    "sample": {},
+    "empty": {},
+    "odd": SPLITTING | {SLICES_SETTING: "3", "spark.sql.session.timeZone": "America/St_Johns"},
+}
 _QUERIES_AT_ONCE = 6
 
 
