@@ -7,7 +7,7 @@ of a live job alone.
 from pyspark.sql import DataFrame
 
 from reelpulse.operators import buzz, toxicity
-from reelpulse.operators.fan_out import friend_links
+from reelpulse.operators.fan_out import reusable_links
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
 from reelpulse.sinks.tables import AppendTable
@@ -17,7 +17,7 @@ BACKFILL = "backfill"
 
 def backfill_buzz(interactions: DataFrame, edges: DataFrame, output: AppendTable, rules: BuzzRules = BUZZ) -> None:
     """Write all buzz notifications, each stamped with the time of the event that raised it."""
-    output.replace(buzz.notifications(interactions.where(rules.is_quality()), friend_links(edges), rules), BACKFILL)
+    output.replace(buzz.notifications(interactions.where(rules.is_quality()), reusable_links(edges), rules), BACKFILL)
 
 
 def backfill_toxicity(

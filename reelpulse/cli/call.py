@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.models.toxicity import ModelScorer
 from reelpulse.operators.scoring import KeywordScorer, LexiconScorer, Scorer
 from reelpulse.rules import BuzzRules, ToxicityRules
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import TABLES
 from reelpulse.sinks.outputs import Connector
 from reelpulse.sinks.tables import AppendTable, Sink
 from reelpulse.sources.feeds import open_feed, wall_clock
-from reelpulse.sources.graph_files import read_links
+from reelpulse.sources.graph_files import read_live_graph
 from reelpulse.streaming.runtime import Job, StreamSettings
 
 
@@ -35,8 +36,8 @@ class Call:
             return self.spark.read.schema(TABLES[kind]).parquet(location).select(*TABLES[kind].names)
         return self.spark.table(location).select(*TABLES[kind].names)
 
-    def links(self) -> DataFrame:
-        return read_links(self.spark, self.args.graph)
+    def graph(self) -> SideTable:
+        return read_live_graph(self.spark, self.args.graph)
 
     def table(self) -> AppendTable:
         return AppendTable(self.spark, self.args.output, name=self.args.table_name)

@@ -40,13 +40,13 @@ def buzz(call: Call) -> None:
 @commands.add(*_BUZZ, graph=_GRAPH)
 def buzz_distinct(call: Call) -> None:
     """Buzz that counts each friend once per reel."""
-    _run_buzz(call, buzz_jobs.distinct_friends_job, call.links(), call.sink())
+    _run_buzz(call, buzz_jobs.distinct_friends_job, call.graph(), call.sink())
 
 
 @commands.add(*_BUZZ, graph=_GRAPH)
 def buzz_expiring(call: Call) -> None:
     """Buzz whose counts start again after six quiet hours."""
-    _run_buzz(call, streaks.expiring_buzz_job, call.links(), call.sink())
+    _run_buzz(call, streaks.expiring_buzz_job, call.graph(), call.sink())
 
 
 @commands.add(*_BUZZ, exports="folder into which graph exports are delivered")
@@ -59,19 +59,19 @@ def buzz_refreshing(call: Call) -> None:
 def buzz_warm(call: Call) -> None:
     """Buzz that goes on from the counts of the archive."""
     archive = complete(call.read(call.args.interactions, "reel_interactions"))
-    _run_buzz(call, buzz_jobs.warm_buzz_job, archive, call.links(), call.sink())
+    _run_buzz(call, buzz_jobs.warm_buzz_job, archive, call.graph(), call.sink())
 
 
 @commands.add(options.stream, options.output, options.buzz_rules, graph=_GRAPH)
 def buzz_counts(call: Call) -> None:
     """Keep a table of each viewer's current count for each reel."""
-    _run_buzz(call, buzz_jobs.buzz_counts_job, call.links(), KeyedTable(call.spark, call.args.output, PAIR))
+    _run_buzz(call, buzz_jobs.buzz_counts_job, call.graph(), KeyedTable(call.spark, call.args.output, PAIR))
 
 
 @commands.add(*_TOXICITY, options.buzz_rules, graph=_GRAPH, comments=_COMMENT_FEED, held="table of held notifications")
 def buzz_guarded(call: Call) -> None:
     """Buzz that holds back notifications for a reel that has just been flagged."""
-    inputs = call.feed(), call.feed(call.args.comments), call.links()
+    inputs = call.feed(), call.feed(call.args.comments), call.graph()
     outputs = call.sink(), AppendTable(call.spark, call.args.held)
     rules = call.buzz_rules(), call.toxicity_rules(), call.scorer()
     call.run(both_feeds.guarded_buzz_job(*inputs, *outputs, call.settings(), *rules))

@@ -21,7 +21,6 @@ from reelpulse.storage import snapshot
 
 def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
     """The first alerts for reels that the viewer had not seen, with ``features`` and ``responded``."""
-    links = snapshot(links, "friend-links")
     alerts = snapshot(alert_outcomes(interactions, links, rules).where(~F.col("already_seen")), "first-alerts")
     described = _with_ties(_with_activity(alerts, interactions), links)
     features = F.array(

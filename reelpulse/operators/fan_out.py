@@ -1,10 +1,13 @@
 """Passing a user's interactions on to the friends who hear of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import salted_join, skew_join
+from reelpulse.scaling.side_table import SideTable
+from reelpulse.scaling.sizes import fits_broadcast
+from reelpulse.storage import snapshot
 
 PAIR = ("viewer_id", "reel_id")
 
@@ -14,6 +17,17 @@ def friend_links(edges: DataFrame) -> DataFrame:
     return edges.groupBy("actor_id", F.col("friend_id").alias("viewer_id")).agg(F.count("*").alias("copies"))
 
 
+def reusable_links(edges: DataFrame) -> DataFrame:
+    """``friend_links`` for a batch job. A large graph is grouped only once, since a join samples it first."""
+    links = friend_links(edges)
+    return links if fits_broadcast(links) else snapshot(links, "friend-links")
+
+
+def live_graph(edges: DataFrame) -> SideTable:
+    """``friend_links`` for a live job. They are stored now, so later changes to ``edges`` don't matter."""
+    return SideTable(snapshot(friend_links(edges), "friend-links"), ["actor_id"])
+
+
 def fan_out(rows: DataFrame, links: DataFrame) -> DataFrame:
     """One row for each row and link with the same ``actor_id``. Actors without links give none."""
     return salted_join(rows, links, ["actor_id"])
@@ -24,14 +38,19 @@ def hot_pairs(events: DataFrame, links: DataFrame) -> HotKeys:
     return HotKeys(events.select("actor_id", "reel_id"), PAIR, lambda sample: skew_join(sample, links, ["actor_id"]))
 
 
-def tally_events(events: DataFrame, *details: Column | str) -> DataFrame:
+def tally_events(events: DataFrame, *details: str) -> DataFrame:
     """Count events as ``weight`` per actor, reel and ``details``, so that fewer rows fan out."""
     return events.groupBy("actor_id", "reel_id", *details).agg(F.count("*").alias("weight"))
 
 
 def contributions(tallies: DataFrame, links: DataFrame) -> DataFrame:
-    """What ``tallies`` add to each viewer's count for a reel. Every copy of an edge counts again."""
-    return fan_out(tallies, links).withColumn("weight", F.col("weight") * F.col("copies")).drop("copies")
+    """What ``tallies`` add to each viewer's count for a reel, as ``weight``."""
+    return count_each_copy(fan_out(tallies, links))
+
+
+def count_each_copy(linked_tallies: DataFrame) -> DataFrame:
+    """Let every copy of an edge pass a tally on again."""
+    return linked_tallies.withColumn("weight", F.col("weight") * F.col("copies")).drop("copies")
 
 
 def activity_feed(events: DataFrame, edges: DataFrame) -> DataFrame:

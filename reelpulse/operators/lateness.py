@@ -21,7 +21,9 @@ _LAST_CLOSING_MS = END_OF_TIME_MS - 365 * DAY_MS
 
 def is_late(rules: ToxicityRules = TOXICITY, grace_ms: int = 0) -> Column:
     """True for a comment published ``grace_ms`` or more after the end of its window."""
-    return F.unix_millis("publish_time") - (rules.window_ms + grace_ms) >= written_window_ms(rules)
+    overdue = F.unix_millis("publish_time") - (rules.window_ms + grace_ms) >= written_window_ms(rules)
+    # The very least clock values have no window start that fits a bigint.
+    return F.coalesce(overdue, F.lit(True))
 
 
 def on_time_windows(scored: DataFrame, rules: ToxicityRules = TOXICITY, grace_ms: int = 0) -> DataFrame:

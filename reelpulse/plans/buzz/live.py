@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import epoch_ms
-from reelpulse.operators.fan_out import PAIR, friend_links
+from reelpulse.operators.fan_out import PAIR, live_graph
 from reelpulse.plans.workspace import Workspace, replayed
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.sinks.outputs import Router, TextLog
 from reelpulse.sinks.tables import Sink
 from reelpulse.sources.datasets import read_edges, read_interactions, read_table
 from reelpulse.sources.graph_files import GraphExports, parse_edges, write_export
-from reelpulse.storage import snapshot
 from reelpulse.streaming import buzz
 from reelpulse.streaming.both_feeds import guarded_buzz_job
 from reelpulse.streaming.replay import Replay
@@ -42,7 +42,7 @@ def buzz_restart_new_graph(spark: SparkSession, data_dir: str, switch_at: str =
     output = Workspace(spark, "buzz-restart").table("notifications")
     replay = Replay(spark, cuts_ms=[epoch_ms(switch_at)])
     messages = replay.stream(_messages(spark, data_dir))
-    for run_no, read_graph in zip(replay.deliveries(), [_stored_links, _exported_links]):
+    for run_no, read_graph in zip(replay.deliveries(), [_stored_graph, _exported_graph]):
         buzz.tagged_buzz_job(messages, read_graph(spark, data_dir), run_no, output, replay.settings).catch_up()
     return output.read()
 
@@ -52,7 +52,7 @@ def buzz_live_graph_refresh(spark: SparkSession, data_dir: str, switch_at: str =
     workspace = Workspace(spark, "buzz-refresh")
     output, folder = workspace.table("notifications"), workspace.path("exports")
     replay = Replay(spark, cuts_ms=[epoch_ms(switch_at)])
-    exports = GraphExports(spark, folder, initial=_stored_links(spark, data_dir))
+    exports = GraphExports(spark, folder, initial=_stored_graph(spark, data_dir))
     job = buzz.refreshing_buzz_job(replay.stream(_messages(spark, data_dir)), exports, output, replay.settings)
     with job.running(trigger_ms=100) as (fan_out, count):
         for slice_no in replay.deliveries():
@@ -65,26 +65,26 @@ def buzz_live_graph_refresh(spark: SparkSession, data_dir: str, switch_at: str =
 
 def buzz_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications of a live job whose counts go on from those of the archive."""
-    archive, links = read_interactions(spark, data_dir), _stored_links(spark, data_dir)
-    return replayed(buzz.warm_buzz_job, _messages(spark, data_dir), archive, links)
+    archive, graph = read_interactions(spark, data_dir), _stored_graph(spark, data_dir)
+    return replayed(buzz.warm_buzz_job, _messages(spark, data_dir), archive, graph)
 
 
 def buzz_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each viewer's count for each reel, kept current batch by batch."""
     serving, replay = Workspace(spark, "buzz-counts").keyed_table("counts", PAIR), Replay(spark, slices=3)
     messages = replay.stream(_messages(spark, data_dir))
-    replay.play(buzz.buzz_counts_job(messages, _stored_links(spark, data_dir), serving, replay.settings))
+    replay.play(buzz.buzz_counts_job(messages, _stored_graph(spark, data_dir), serving, replay.settings))
     return serving.read()
 
 
 def buzz_distinct_friends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live notifications that count each friend once per reel."""
-    return replayed(buzz.distinct_friends_job, _messages(spark, data_dir), _stored_links(spark, data_dir))
+    return replayed(buzz.distinct_friends_job, _messages(spark, data_dir), _stored_graph(spark, data_dir))
 
 
 def buzz_expiring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live notifications from counts that are forgotten after six quiet hours."""
-    return replayed(expiring_buzz_job, _messages(spark, data_dir), _stored_links(spark, data_dir))
+    return replayed(expiring_buzz_job, _messages(spark, data_dir), _stored_graph(spark, data_dir))
 
 
 def buzz_hold_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def buzz_hold_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     released, held = workspace.table("released"), workspace.table("held")
     interactions = replay.stream(_messages(spark, data_dir))
     comments = replay.stream(read_table(spark, data_dir, "comment_messages"))
-    links = _exported_links(spark, data_dir)
-    replay.play(guarded_buzz_job(interactions, comments, links, released, held, replay.settings))
+    graph = _exported_graph(spark, data_dir)
+    replay.play(guarded_buzz_job(interactions, comments, graph, released, held, replay.settings))
     return released.read().unionByName(held.read())
 
 
@@ -109,9 +109,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interaction_messages")
 
 
-def _stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(friend_links(read_edges(spark, data_dir)), "friend-links")
+def _stored_graph(spark: SparkSession, data_dir: str) -> SideTable:
+    return live_graph(read_edges(spark, data_dir))
 
 
-def _exported_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(friend_links(parse_edges(read_table(spark, data_dir, "friend_graph_lines"))), "friend-links")
+def _exported_graph(spark: SparkSession, data_dir: str) -> SideTable:
+    return live_graph(parse_edges(read_table(spark, data_dir, "friend_graph_lines")))

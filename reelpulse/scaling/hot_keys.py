@@ -67,25 +67,29 @@ def is_among(keys: Sequence[str], listed: Collection[KeyHashes]) -> Column:
 
 
 class HotKeys:
-    """The keys of ``expand(rows)`` with about ``spark.reelpulse.hotKeyRows`` rows or more."""
+    """The keys of ``expand(rows)`` with about ``spark.reelpulse.hotKeyRows`` rows or more.
+
+    If there are too many of them to list, every key counts as hot.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Transform = unchanged):
-        self._keys = keys
-        limit = hot_key_rows(rows.sparkSession)
-        self._listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, limit, expand)
+        listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, hot_key_rows(rows.sparkSession), expand)
+        self._found = bool(listed)
+        self._is_hot = is_among(keys, listed) if 0 < len(listed) < MAX_LISTED_KEYS else F.lit(self._found)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return rows.where(self._is_hot)
 
     def split(self, rows: DataFrame, *, ordinary: Transform, hot: Transform) -> DataFrame:
-        """Apply ``hot`` to the rows of these keys and ``ordinary`` to the others.
+        """Apply ``hot`` to the rows of the hot keys and ``ordinary`` to the others.
 
         Both must compute the same thing. Most rows then cost one shuffle, and only the hot keys pay
-        for being cut up. If there were too many hot keys to list, every key is treated as hot.
+        for being cut up.
         """
-        if not self._listed:
+        if not self._found:
             return ordinary(rows)
-        if len(self._listed) == MAX_LISTED_KEYS:
-            return hot(rows)
-        is_hot = is_among(self._keys, self._listed)
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(rows.where(~self._is_hot)).unionByName(hot(self.only(rows)))
 
 
 def _hash_expressions(keys: Sequence[str]) -> list[str]:

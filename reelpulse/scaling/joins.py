@@ -32,14 +32,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     if fits_broadcast(right):
         return left.join(right, list(keys))
-    lanes = Lanes(right, keys)
-    return skew_join(lanes.repeat(left), lanes.divide(right), lanes.keys).drop(Lanes.COLUMN)
-
-
-def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with at least the rows that ``batch`` can join to, so a small batch never shuffles all of it."""
-    wanted = batch.select(*keys)
-    return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
+    return Lanes(right, keys).join(left, right)
 
 
 class Lanes:
@@ -58,6 +51,10 @@ class Lanes:
         self.keys = [*keys, self.COLUMN]
         self._count = F.coalesce(*(F.when(is_among(keys, tier), count) for count, tier in tiers.items()), F.lit(1))
 
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``left``, repeated in each lane, to ``right``, divided among them."""
+        return skew_join(self.repeat(left), self.divide(right), self.keys, how).drop(self.COLUMN)
+
     def divide(self, rows: DataFrame) -> DataFrame:
         """Put each row into one of its key's lanes, by its content, so a retried task chooses the same."""
         return rows.withColumn(self.COLUMN, F.pmod(F.xxhash64(*rows.columns), self._count).cast("int"))

@@ -153,8 +153,10 @@ def _label_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str,
 def _scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, str], fold: _Fold
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: fold.aggregate(source).over(so_far) for name, source in outputs.items()})
+    # Spark's sort is fastest where its first eight bytes decide, which those of ids seldom do.
+    so_far = Window.partitionBy("_hash", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    folded = {name: fold.aggregate(source).over(so_far) for name, source in outputs.items()}
+    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(folded).drop("_hash")
 
 
 def _scan_in_blocks(

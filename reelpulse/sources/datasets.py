@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.operators.fan_out import friend_links
+from reelpulse.operators.fan_out import reusable_links
 from reelpulse.operators.rows import complete
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.sizes import fits_broadcast
 from reelpulse.schemas import TABLES
-from reelpulse.storage import snapshot
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,9 +40,8 @@ def read_scored_comments(spark: SparkSession, data_dir: str, scorer: Scorer = KE
 
 
 def read_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored friend graph as ``friend_links``. A large one is grouped once, as joins first sample it."""
-    links = friend_links(read_edges(spark, data_dir))
-    return links if fits_broadcast(links) else snapshot(links, "friend-links")
+    """The stored friend graph as ``friend_links``."""
+    return reusable_links(read_edges(spark, data_dir))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

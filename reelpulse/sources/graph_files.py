@@ -6,7 +6,8 @@ Lines are split at commas and are not CSV: quotes, spaces and case are part of t
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelpulse.operators.fan_out import friend_links
+from reelpulse.operators.fan_out import live_graph
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.sinks.tables import AppendTable
 from reelpulse.storage import Folder, snapshot
 
@@ -63,9 +64,9 @@ def load_graph(spark: SparkSession, export: str | DataFrame, quarantine: AppendT
     return parse_edges(lines)
 
 
-def read_links(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export at ``path`` once and keep its links, so later changes to the files don't matter."""
-    return snapshot(friend_links(parse_edges(spark.read.text(path).toDF("line_text"))), "friend-links")
+def read_live_graph(spark: SparkSession, path: str) -> SideTable:
+    """Read the export at ``path`` once, as a ``live_graph``."""
+    return live_graph(parse_edges(spark.read.text(path).toDF("line_text")))
 
 
 def write_export(lines: DataFrame, path: str) -> str:
@@ -78,21 +79,29 @@ class GraphExports:
     """A folder into which whole exports are delivered, each as a subfolder with a later name.
 
     An export counts once it has a ``_SUCCESS`` file, so one that is being written is never read.
-    Until the first one does, the links ``initial`` are used.
+    Until the first one does, the graph ``initial`` is used. ``version`` names the export in use, and
+    is empty for that graph.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, initial: SideTable | None = None):
         self._folder = Folder(spark, path)
-        self._name, self._links = "", initial
+        self._graph = initial
+        self.version = ""
 
-    def newest(self) -> tuple[str, DataFrame]:
-        """The name and the links of the newest export; the name is empty for the initial links."""
-        newer = (name for name in self._folder.names() if name > self._name and (self._folder / name).is_finished())
+    def newest(self) -> SideTable:
+        """The newest graph. Each export is read only once."""
+        newer = (name for name in self._folder.names() if name > self.version and (self._folder / name).is_finished())
         if name := max(newer, default=None):
-            self._name, self._links = name, read_links(self._folder.spark, (self._folder / name).path)
-        if self._links is None:
+            self.release()
+            self.version, self._graph = name, read_live_graph(self._folder.spark, (self._folder / name).path)
+        if self._graph is None:
             raise FileNotFoundError(f"No finished graph export in {self._folder.path}")
-        return self._name, self._links
+        return self._graph
+
+    def release(self) -> None:
+        """Free what the graph in use has cached."""
+        if self._graph is not None:
+            self._graph.release()
 
 
 def _field(number: int) -> Column:

@@ -16,15 +16,18 @@ from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.operators.toxicity import published_windows
 from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
 from reelpulse.scaling.ordered import as_of_join
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, INTERACTION, STRING, TIMESTAMP, record
 from reelpulse.sinks.outputs import Router
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.buzz import timed_stages
+from reelpulse.streaming.counting import fan_out_stage, gains_over, numbering_stage, quality_events
 from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
 from reelpulse.streaming.state import carry_over_stage, settled
 from reelpulse.streaming.toxicity import timed_verdicts
 
+_TIME = {"publish_time": TIMESTAMP}
+
 
 def comment_matching_job(
     interaction_messages: DataFrame,
@@ -76,7 +79,7 @@ def comment_matching_job(
 def guarded_buzz_job(
     interaction_messages: DataFrame,
     comment_messages: DataFrame,
-    links: DataFrame,
+    graph: SideTable,
     released: Sink,
     held: Sink,
     settings: StreamSettings,
@@ -89,8 +92,10 @@ def guarded_buzz_job(
 
     A notification waits only until the comment feed has caught up with it.
     """
-    raised = HandOver(links.sparkSession, settings, "notifications")
-    buzz_stages = timed_stages(interaction_messages, links, raised, settings, buzz_rules)
+    raised = HandOver(comment_messages.sparkSession, settings, "notifications")
+    events, gains_of = quality_events(interaction_messages, buzz_rules, *_TIME), gains_over(graph, *_TIME)
+    fan_out, gains = fan_out_stage(events, gains_of, settings, [graph.release], **_TIME)
+    count = numbering_stage(gains, list(_TIME), record(BUZZ_COUNT, **_TIME), raised, buzz_rules)
 
     verdicts = timed_verdicts(decode(comment_messages, COMMENT), settings, toxicity_rules, scorer)
     flags = (
@@ -105,7 +110,7 @@ def guarded_buzz_job(
     timeline = settled(union_all([settings.watermarked(raised.stream()), flags]))
     outputs = Router((~F.col("held"), released), (F.col("held"), held))
     guard = carry_over_stage("guard", timeline, _RecentFlags(hold_ms), outputs, settings)
-    return Job(settings, *buzz_stages, raised.read_by(guard))
+    return Job(settings, fan_out, count, raised.read_by(guard))
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,22 @@
-"""The live buzz jobs.
+"""The live buzz jobs whose counts never expire. A ``graph`` comes from ``live_graph`` or ``read_live_graph``."""
 
-Counting takes two stages. The first joins each batch of interactions to the friend graph, as a batch
-join that Spark can size and split, and hands over what each viewer and reel gained. The second adds
-that to the lifetime counts in the state store and announces every count that was passed. The graph
-is no part of the state, so it can change between runs or batches while the counts go on.
-"""
-
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelpulse.operators import buzz
-from reelpulse.operators.fan_out import PAIR, contributions, fan_out, tally_events
-from reelpulse.operators.messages import decode
+from reelpulse.operators.fan_out import PAIR, contributions, count_each_copy, tally_events
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.joins import narrowed_to, skew_join
-from reelpulse.schemas import BUZZ_COUNT, BUZZ_NOTIFICATION, INTERACTION, LONG, STRING, TIMESTAMP, record
+from reelpulse.scaling.side_table import SideTable
+from reelpulse.schemas import BUZZ_COUNT, BUZZ_NOTIFICATION, INT, LONG, STRING, TIMESTAMP, record
 from reelpulse.session import cached
 from reelpulse.sinks.outputs import Console
 from reelpulse.sinks.tables import AppendTable, KeyedTable, Sink
-from reelpulse.sources.graph_files import GraphExports, read_links
-from reelpulse.streaming.hand_over import HandOver
-from reelpulse.streaming.runtime import Batch, Handler, Job, Stage, StreamSettings, measured
-from reelpulse.streaming.state import batch_running_totals, batch_totals, first_arrivals, with_lifetime_totals
-
-_GAIN = record(viewer_id=STRING, reel_id=STRING, weight=LONG)
+from reelpulse.sources.graph_files import GraphExports, read_live_graph
+from reelpulse.streaming.counting import count_stage, fan_out_stage, gains_over, numbering_stage, quality_events
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, measured
+from reelpulse.streaming.state import batch_totals, first_arrivals
 
 
 def buzz_job(
@@ -46,30 +36,29 @@ def buzz_job(
     alerts = alerts or Console("alert_line")
     output.create(BUZZ_NOTIFICATION)
     alerts.create(record(BUZZ_COUNT, alert_line=STRING))
-    links = read_links(messages.sparkSession, graph_path)
-    intake, gains = _fan_out_stage(quality_events(messages, rules), settings, lambda rows: _gains(rows, links))
+    graph = read_live_graph(messages.sparkSession, graph_path)
 
     def announce(batch: Batch) -> None:
         with cached(buzz.counts_reached(batch_totals(batch.rows, PAIR), rules)) as counts:
             output.append(buzz.as_notifications(counts, F.unix_millis(F.current_timestamp())), batch.name)
             alerts.append(buzz.with_alert_line(counts), batch.name)
 
-    return Job(settings, intake, _count_stage(gains, announce))
+    fan_out, gains = fan_out_stage(quality_events(messages, rules), gains_over(graph), settings, [graph.release])
+    return Job(settings, fan_out, count_stage(gains, announce))
 
 
 def tagged_buzz_job(
-    messages: DataFrame, links: DataFrame, run_no: int, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
+    messages: DataFrame, graph: SideTable, run_no: int, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
     """The buzz job, noting on each notification the ``run_no`` in which its count was reached."""
-    tag = F.lit(run_no).alias("run_no")
-    output.create(record(BUZZ_COUNT, links.select(tag).schema))
-    intake, gains = _fan_out_stage(quality_events(messages, rules), settings, lambda rows: _gains(rows, links))
+    output.create(record(BUZZ_COUNT, run_no=INT))
 
     def announce(batch: Batch) -> None:
         counts = buzz.counts_reached(batch_totals(batch.rows, PAIR), rules)
-        output.append(counts.select(*BUZZ_COUNT.names, tag), batch.name)
+        output.append(counts.withColumn("run_no", F.lit(run_no)), batch.name)
 
-    return Job(settings, intake, _count_stage(gains, announce))
+    fan_out, gains = fan_out_stage(quality_events(messages, rules), gains_over(graph), settings, [graph.release])
+    return Job(settings, fan_out, count_stage(gains, announce))
 
 
 def refreshing_buzz_job(
@@ -77,19 +66,19 @@ def refreshing_buzz_job(
 ) -> Job:
     """The buzz job on whichever graph is newest at each batch, named in ``graph_version``."""
 
-    def gains_on_newest(rows: DataFrame) -> DataFrame:
-        version, links = exports.newest()
-        return _gains(rows, links).withColumn("graph_version", F.lit(version))
+    def gains_over_newest(events: DataFrame) -> DataFrame:
+        gains_of = gains_over(exports.newest())
+        return gains_of(events).withColumn("graph_version", F.lit(exports.version))
 
-    details = record(graph_version=STRING)
-    intake, gains = _fan_out_stage(quality_events(messages, rules), settings, gains_on_newest, details)
-    return Job(settings, intake, _numbering_stage(gains, details.names, record(BUZZ_COUNT, details), output, rules))
+    events, schema = quality_events(messages, rules), record(BUZZ_COUNT, graph_version=STRING)
+    fan_out, gains = fan_out_stage(events, gains_over_newest, settings, [exports.release], graph_version=STRING)
+    return Job(settings, fan_out, numbering_stage(gains, ["graph_version"], schema, output, rules))
 
 
 def warm_buzz_job(
     messages: DataFrame,
     archive: DataFrame,
-    links: DataFrame,
+    graph: SideTable,
     output: Sink,
     settings: StreamSettings,
     rules: BuzzRules = BUZZ,
@@ -101,108 +90,68 @@ def warm_buzz_job(
     """
     schema = record(BUZZ_COUNT, archive_count=LONG)
     output.create(schema)
-    archived_ids = _stored_once(archive.select("event_id").distinct(), f"{settings.checkpoint}/archived-ids")
-    totals = _gains(archive.where(rules.is_quality()), links).groupBy(*PAIR).agg(F.sum("weight").alias("archive_count"))
-    starting_counts = _stored_once(totals, f"{settings.checkpoint}/starting-counts")
+    archived = contributions(tally_events(archive.where(rules.is_quality())), graph.rows)
+    totals = archived.groupBy(*PAIR).agg(F.sum("weight").alias("archive_count"))
+    starting_counts = _stored_once(totals, PAIR, f"{settings.checkpoint}/starting-counts")
+    known_ids = _stored_once(archive.select("event_id").distinct(), ["event_id"], f"{settings.checkpoint}/known-ids")
 
-    def gains_of_new_events(rows: DataFrame) -> DataFrame:
-        known = narrowed_to(archived_ids, rows, ["event_id"])
-        return _gains(skew_join(rows, known, ["event_id"], "left_anti"), links)
+    def gains_of_new(events: DataFrame) -> DataFrame:
+        return known_ids.join(events, "left_anti").transform(gains_over(graph))
 
     def announce(batch: Batch) -> None:
-        steps = (
-            batch_totals(batch.rows, PAIR)
-            .join(narrowed_to(starting_counts, batch.rows, PAIR), list(PAIR), "left")
-            .fillna(0, "archive_count")
-            .withColumn("total", F.col("total") + F.col("archive_count"))
-        )
-        output.append(buzz.counts_reached(steps, rules).select(*schema.names), batch.name)
+        steps = starting_counts.join(batch_totals(batch.rows, PAIR), "left").fillna(0, "archive_count")
+        counts = buzz.counts_reached(steps.withColumn("total", F.col("total") + F.col("archive_count")), rules)
+        output.append(counts.select(*schema.names), batch.name)
 
-    intake, gains = _fan_out_stage(quality_events(messages, rules, "event_id"), settings, gains_of_new_events)
-    return Job(settings, intake, _count_stage(gains, measured(announce)))
+    events = quality_events(messages, rules, "event_id")
+    fan_out, gains = fan_out_stage(events, gains_of_new, settings, [graph.release, known_ids.release])
+    return Job(settings, fan_out, count_stage(gains, measured(announce), [starting_counts.release]))
 
 
 def distinct_friends_job(
-    messages: DataFrame, links: DataFrame, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
+    messages: DataFrame, graph: SideTable, output: Sink, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
     """Buzz that counts each friend once per reel. Repeats are dropped before they fan out."""
-    order = ["publish_time", "message_id"]
-    firsts = first_arrivals(quality_events(messages, rules, *order), ["actor_id", "reel_id"], order)
-    details = record(publish_time=TIMESTAMP, message_id=LONG, actor_id=STRING)
-    intake, gains = _fan_out_stage(
-        firsts, settings, lambda rows: fan_out(rows, links).withColumn("weight", F.lit(1)), details
-    )
+    arrival = {"publish_time": TIMESTAMP, "message_id": LONG}
+    firsts = first_arrivals(quality_events(messages, rules, *arrival), ["actor_id", "reel_id"], list(arrival))
+
+    def one_per_friend(events: DataFrame) -> DataFrame:
+        return graph.join(events).withColumn("weight", F.lit(1))
+
+    fan_out, gains = fan_out_stage(firsts, one_per_friend, settings, [graph.release], **arrival, actor_id=STRING)
     schema = record(BUZZ_COUNT, actor_id=STRING, message_id=LONG)
-    return Job(settings, intake, _numbering_stage(gains, details.names, schema, output, rules))
+    return Job(settings, fan_out, numbering_stage(gains, [*arrival, "actor_id"], schema, output, rules))
 
 
 def buzz_counts_job(
-    messages: DataFrame, links: DataFrame, serving: KeyedTable, settings: StreamSettings, rules: BuzzRules = BUZZ
+    messages: DataFrame, graph: SideTable, serving: KeyedTable, settings: StreamSettings, rules: BuzzRules = BUZZ
 ) -> Job:
     """Keep each viewer's current count for each reel in ``serving``, a table keyed by both."""
-    span = [F.min("first_event_ms").alias("first_event_ms"), F.max("last_event_ms").alias("last_event_ms")]
 
-    def gains_with_span(rows: DataFrame) -> DataFrame:
-        tallies = rows.groupBy("actor_id", "reel_id").agg(
+    def gains_with_span(events: DataFrame) -> DataFrame:
+        tallies = events.groupBy("actor_id", "reel_id").agg(
             F.count("*").alias("weight"),
-            F.min("event_timestamp").alias("first_event_ms"),
-            F.max("event_timestamp").alias("last_event_ms"),
+            F.min("event_timestamp").alias("first_ms"),
+            F.max("event_timestamp").alias("last_ms"),
         )
-        return contributions(tallies, links)
+        return count_each_copy(graph.join(tallies))
 
     events = quality_events(messages, rules, "event_timestamp")
-    intake, gains = _fan_out_stage(events, settings, gains_with_span, record(first_event_ms=LONG, last_event_ms=LONG))
-    count = F.sum("weight")
-    buzzing = (count >= rules.min_count).alias("buzzing")
-    counts = gains.stream().groupBy(*PAIR).agg(count.alias("buzz_count"), *span, buzzing)
+    fan_out, gains = fan_out_stage(events, gains_with_span, settings, [graph.release], first_ms=LONG, last_ms=LONG)
+    pairs = gains.stream().groupBy(*PAIR)
+    counts = pairs.agg(
+        F.sum("weight").alias("buzz_count"),
+        F.min("first_ms").alias("first_event_ms"),
+        F.max("last_ms").alias("last_event_ms"),
+        (F.sum("weight") >= rules.min_count).alias("buzzing"),
+    )
     serving.create(counts.schema)
     upsert = Stage("count", counts, lambda batch: serving.merge(batch.rows), "update")
-    return Job(settings, intake, gains.read_by(upsert))
-
-
-def quality_events(messages: DataFrame, rules: BuzzRules, *details: str) -> DataFrame:
-    """The actor, the reel and the ``details`` of each valid message that counts towards buzz."""
-    return decode(messages, INTERACTION).where(rules.is_quality()).select("actor_id", "reel_id", *details)
-
-
-def timed_stages(
-    messages: DataFrame, links: DataFrame, output: Sink, settings: StreamSettings, rules: BuzzRules
-) -> tuple[Stage, Stage]:
-    """Stages that put out each notification with the ``publish_time`` of the message that raised it."""
-    events, details = quality_events(messages, rules, "publish_time"), record(publish_time=TIMESTAMP)
-    intake, gains = _fan_out_stage(events, settings, lambda rows: _gains(rows, links, "publish_time"), details)
-    return intake, _numbering_stage(gains, details.names, record(BUZZ_COUNT, details), output, rules)
-
+    return Job(settings, fan_out, gains.read_by(upsert))
 
-def _gains(events: DataFrame, links: DataFrame, *details: str) -> DataFrame:
-    return contributions(tally_events(events, *details), links)
 
-
-def _stored_once(rows: DataFrame, path: str) -> DataFrame:
+def _stored_once(rows: DataFrame, keys: Sequence[str], path: str) -> SideTable:
     table = AppendTable(rows.sparkSession, path).create(rows.schema)
     if not table.batches():
         table.append(rows, "archive")
-    return table.read()
-
-
-def _fan_out_stage(
-    events: DataFrame, settings: StreamSettings, gains_of: Callable[[DataFrame], DataFrame], *details: StructType
-) -> tuple[Stage, HandOver]:
-    gains = HandOver(events.sparkSession, settings, "gains")
-    gains.create(record(_GAIN, *details))
-    handle = measured(lambda batch: gains.append(gains_of(batch.rows), batch.name))
-    return Stage("fan-out", events, handle, "update"), gains
-
-
-def _count_stage(gains: HandOver, announce: Handler) -> Stage:
-    return gains.read_by(Stage("count", with_lifetime_totals(gains.stream(), PAIR), announce, "update"))
-
-
-def _numbering_stage(gains: HandOver, order: list[str], schema: StructType, output: Sink, rules: BuzzRules) -> Stage:
-    output.create(schema)
-
-    def announce(batch: Batch) -> None:
-        counts = buzz.counts_reached(batch_running_totals(batch.rows, PAIR, order), rules)
-        output.append(counts.select(*schema.names), batch.name)
-
-    return _count_stage(gains, measured(announce))
+    return SideTable(table.read(), keys)

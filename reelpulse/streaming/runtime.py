@@ -2,7 +2,7 @@
 
 import threading
 import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -84,7 +84,8 @@ Handler = Callable[[Batch], object]
 class Stage:
     """One streaming query of a job: a stream and what to do with each of its batches.
 
-    ``follows`` is set if the stream reads what an earlier stage of the job writes.
+    ``follows`` is set if the stream reads what an earlier stage of the job writes. ``on_stop`` frees
+    what the stage keeps cached between batches.
     """
 
     name: str
@@ -92,6 +93,7 @@ class Stage:
     handle: Handler
     output_mode: str = "append"
     follows: bool = False
+    on_stop: Sequence[Callable[[], None]] = ()
 
 
 def append_stage(name: str, stream: DataFrame, sink: Sink, output_mode: str = "append") -> Stage:
@@ -170,6 +172,8 @@ class Job:
             yield query
         finally:
             query.stop()
+            for release in stage.on_stop:
+                release()
 
 
 def _stream_settings(spark: SparkSession, checkpoint: Folder, flush: bool) -> dict[str, str]:

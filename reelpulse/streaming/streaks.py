@@ -1,40 +1,42 @@
 """Live buzz whose counts start again after a quiet spell, so that its memory stays bounded."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS, MICROS_PER_MS
 from reelpulse.operators.buzz import counts_reached
-from reelpulse.operators.fan_out import PAIR, contributions, tally_events
+from reelpulse.operators.fan_out import PAIR
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.ordered import running_totals, sessionize
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import INT, LONG, STRING, TIMESTAMP, record
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.buzz import quality_events
+from reelpulse.streaming.counting import gains_over, quality_events
 from reelpulse.streaming.runtime import Job, StreamSettings
 from reelpulse.streaming.state import carry_over_stage
 
 
 def expiring_buzz_job(
     messages: DataFrame,
-    links: DataFrame,
+    graph: SideTable,
     output: Sink,
     settings: StreamSettings,
     rules: BuzzRules = BUZZ,
     quiet_ms: int = 6 * HOUR_MS,
 ) -> Job:
     """Count within streaks, which end after more than ``quiet_ms`` of publish time without a contribution."""
-    events, tracker = quality_events(messages, rules, "publish_time"), _Streaks(links, rules, quiet_ms)
-    return Job(settings, carry_over_stage("streaks", events, tracker, output, settings))
+    events, tracker = quality_events(messages, rules, "publish_time"), _Streaks(graph, rules, quiet_ms)
+    stage = carry_over_stage("streaks", events, tracker, output, settings)
+    return Job(settings, replace(stage, on_stop=[graph.release]))
 
 
 @dataclass(frozen=True)
 class _Streaks:
     """Keeps each open streak as a single contribution that spans it and weighs as much as its count."""
 
-    links: DataFrame
+    graph: SideTable
     rules: BuzzRules
     quiet_ms: int
 
@@ -44,8 +46,8 @@ class _Streaks:
     )
 
     def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        tallies = tally_events(rows, F.unix_micros("publish_time").alias("time_us"))
-        added = contributions(tallies, self.links).withColumn("since_us", F.col("time_us")).select(*kept.columns)
+        gains = rows.withColumn("time_us", F.unix_micros("publish_time")).transform(gains_over(self.graph, "time_us"))
+        added = gains.withColumn("since_us", F.col("time_us")).select(*kept.columns)
         ledger = kept.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
         streaks = sessionize(ledger, PAIR, "time_us", self.quiet_ms * MICROS_PER_MS, since="since_us")
         return running_totals(streaks, [*PAIR, "session_start"], ["is_new", "time_us"], {"total": "weight"})

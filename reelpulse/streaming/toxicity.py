@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from reelpulse.functions.times import MINUTE_MS
 from reelpulse.operators import lateness, toxicity
-from reelpulse.operators.catalog import DETAILS, current_details, with_details
+from reelpulse.operators.catalog import DETAILS, current_details
 from reelpulse.operators.messages import dead_letters, decode
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.joins import narrowed_to
+from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import COMMENT, record
 from reelpulse.sinks.tables import KeyedTable, Sink
-from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage, measured
+from reelpulse.storage import snapshot
+from reelpulse.streaming.runtime import Job, Stage, StreamSettings, append_stage, measured
 
 _COUNTS = ("total_comments", "toxic_comments", "toxicity_ratio")
 
@@ -44,17 +45,17 @@ def enriched_toxicity_job(
     rules: ToxicityRules = TOXICITY,
     scorer: Scorer = KEYWORD_SCORER,
 ) -> Job:
-    """The toxicity job with each alert's post looked up in ``catalog``, and dead letters sent to ``rejects``."""
+    """The toxicity job with each alert's post looked up in ``catalog``, and dead letters sent to ``rejects``.
+
+    The catalog is read once per run.
+    """
     windows = toxicity.published_windows(timed_verdicts(decode(messages, COMMENT), settings, rules, scorer), rules)
     alerts = windows.where("flagged").select("post_id", "bucket_start", *_COUNTS)
     output.create(record(alerts.schema, catalog.select(*DETAILS).schema))
-
-    def look_up(batch: Batch) -> None:
-        details = current_details(narrowed_to(catalog, batch.rows, ["post_id"]))
-        output.append(with_details(batch.rows, details), batch.name)
-
+    details = SideTable(snapshot(current_details(catalog), "post-details"), ["post_id"])
+    look_up = measured(lambda batch: output.append(details.join(batch.rows, "left"), batch.name))
     rejected = append_stage("dead-letters", dead_letters(messages, COMMENT), rejects)
-    return Job(settings, Stage("alerts", alerts, measured(look_up)), rejected)
+    return Job(settings, Stage("alerts", alerts, look_up, on_stop=[details.release]), rejected)
 
 
 def window_verdicts_job(

@@ -71,6 +71,11 @@ def _comparable(value):
     return tuple(value) if isinstance(value, list) else value
 
 
+def final_plan(rows):
+    """The physical plan, as adaptive execution left it if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def at(seconds):
     return START + timedelta(seconds=seconds)
 

@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelpulse.operators.fan_out import PAIR
+from reelpulse.operators.fan_out import PAIR, live_graph
 from reelpulse.operators.messages import decode
 from reelpulse.schemas import COMMENT, INTERACTION, TABLES
 from reelpulse.sinks.outputs import TextLog
@@ -44,8 +44,8 @@ def settings(tmp_path):
 
 
 @pytest.fixture
-def links(spark):
-    return frame(spark, [("ann", "viewer", 1), ("bob", "viewer", 1)], "actor_id string, viewer_id string, copies long")
+def graph(spark):
+    return live_graph(frame(spark, [("ann", "viewer"), ("bob", "viewer")], TABLES["friend_edges"]))
 
 
 def crash(job, table):
@@ -80,8 +80,8 @@ def test_buzz_job_resumes_after_a_crash_between_its_two_outputs(spark, tmp_path,
     assert_same_rows(log.read(), lines)
 
 
-def test_running_buzz_job_clears_up_what_it_has_handed_over(tmp_path, feed, links, output, settings):
-    with buzz.tagged_buzz_job(feed.stream, links, 1, output, settings).running(trigger_ms=20) as queries:
+def test_running_buzz_job_clears_up_what_it_has_handed_over(tmp_path, feed, graph, output, settings):
+    with buzz.tagged_buzz_job(feed.stream, graph, 1, output, settings).running(trigger_ms=20) as queries:
         for second in range(6):
             feed.publish((second, interaction("ann", "r")))
             drain(queries)
@@ -89,18 +89,31 @@ def test_running_buzz_job_clears_up_what_it_has_handed_over(tmp_path, feed, link
     assert len(list(tmp_path.glob("checkpoint/gains/batch=*"))) == 2
 
 
-def test_warm_start_adds_the_archive_once(spark, feed, links, output, settings):
+def test_one_run_takes_many_batches_over_tables_too_big_to_broadcast(splitting, tmp_path, output, settings):
+    edges = [("star", f"fan{number}") for number in range(20)] + [("ann", "fan0")]
+    graph = live_graph(frame(splitting, edges, TABLES["friend_edges"]))
+    old, feed = interaction("ann", "r"), Feed(splitting, tmp_path / "feed")
+    archive = decode(frame(splitting, [(old,)], "payload string"), INTERACTION)
+    with buzz.warm_buzz_job(feed.stream, archive, graph, output, settings).running(trigger_ms=20) as queries:
+        for second in range(3):
+            feed.publish((second, old), (second, interaction("star", "r")))
+            drain(queries)
+    expected = [(f"fan{number}", "r", count, 0) for number in range(1, 20) for count in (2, 3)]
+    assert_same_rows(output.read(), expected + [("fan0", "r", count, 1) for count in (2, 3, 4)])
+
+
+def test_warm_start_adds_the_archive_once(spark, feed, graph, output, settings):
     old = interaction("ann", "r")
     archive = decode(frame(spark, [(old,), (old,)], "payload string"), INTERACTION)
     for second in range(2):
         feed.publish((second, old), (second, interaction("bob", "r")))
-        buzz.warm_buzz_job(feed.stream, archive, links, output, settings).catch_up()
+        buzz.warm_buzz_job(feed.stream, archive, graph, output, settings).catch_up()
     assert_same_rows(output.read(), [("viewer", "r", 3, 2), ("viewer", "r", 4, 2)])
 
 
-def test_a_repeated_batch_is_not_counted_twice_in_the_serving_table(spark, tmp_path, feed, links, settings):
+def test_a_repeated_batch_is_not_counted_twice_in_the_serving_table(spark, tmp_path, feed, graph, settings):
     serving = KeyedTable(spark, tmp_path / "serving", PAIR)
-    job = buzz.buzz_counts_job(feed.stream, links, serving, settings)
+    job = buzz.buzz_counts_job(feed.stream, graph, serving, settings)
     feed.publish((0, interaction("ann", "r", event_timestamp=9)))
     job.catch_up()
     for commit in tmp_path.glob("checkpoint/*/commits/*0*"):
@@ -110,8 +123,8 @@ def test_a_repeated_batch_is_not_counted_twice_in_the_serving_table(spark, tmp_p
     assert_same_rows(serving.read(), [("viewer", "r", 2, 4, 9, True)])
 
 
-def test_a_friend_counts_once_across_a_crash(feed, links, output, settings):
-    job = buzz.distinct_friends_job(feed.stream, links, output, settings)
+def test_a_friend_counts_once_across_a_crash(feed, graph, output, settings):
+    job = buzz.distinct_friends_job(feed.stream, graph, output, settings)
     feed.publish((5, interaction("ann", "r")), (1, interaction("bob", "r")), (3, interaction("ann", "r")))
     crash(job, output)
     feed.publish((9, interaction("ann", "r")))
@@ -119,8 +132,8 @@ def test_a_friend_counts_once_across_a_crash(feed, links, output, settings):
     assert_same_rows(output.read(), [("viewer", "r", 2, "ann", 2)])
 
 
-def test_a_streak_lasts_exactly_six_quiet_hours_and_is_then_forgotten(spark, feed, links, output, settings):
-    job = streaks.expiring_buzz_job(feed.stream, links, output, settings)
+def test_a_streak_lasts_exactly_six_quiet_hours_and_is_then_forgotten(spark, feed, graph, output, settings):
+    job = streaks.expiring_buzz_job(feed.stream, graph, output, settings)
     feed.publish((0, interaction("ann", "r")), (0, interaction("ann", "stale")))
     job.catch_up()
     feed.publish((6 * HOUR, interaction("bob", "r")))
@@ -229,8 +242,8 @@ def test_matching_waits_for_a_slow_feed_and_then_forgets(feed, other_feed, outpu
 
 class TestGuardedBuzz:
     @pytest.fixture
-    def job(self, feed, other_feed, links, output, side_output, settings):
-        return both_feeds.guarded_buzz_job(feed.stream, other_feed.stream, links, output, side_output, settings)
+    def job(self, feed, other_feed, graph, output, side_output, settings):
+        return both_feeds.guarded_buzz_job(feed.stream, other_feed.stream, graph, output, side_output, settings)
 
     @pytest.fixture(params=[1, -1], ids=["interactions first", "comments first"])
     def deliveries(self, request, feed, other_feed):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelpulse.scaling import hot_keys
 from reelpulse.scaling.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys
-from reelpulse.scaling.joins import narrowed_to, salted_join, skew_join
+from reelpulse.scaling.joins import salted_join, skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals, sessionize
-from tests.helpers import assert_same_rows, bag, frame
+from reelpulse.scaling.side_table import SideTable
+from tests.helpers import assert_same_rows, bag, final_plan, frame
 
 
 def skewed_times(seed, span=400):
@@ -108,9 +109,26 @@ def test_skew_join_lets_spark_split_a_hot_partition(splitting):
     rows = splitting.range(30_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
     joined = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("text"), F.max("count"))
     joined.collect()
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-
-
-def test_a_table_is_narrowed_only_by_a_batch_that_can_be_broadcast(spark, splitting):
-    assert narrowed_to(spark.range(100), spark.range(3), ["id"]).count() == 3
-    assert narrowed_to(splitting.range(100), splitting.range(3), ["id"]).count() == 100
+    assert "skew=true" in final_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10k", "10m"], ids=["both large", "small batch", "both small"])
+def test_a_side_table_joins_like_a_plain_one(splitting, how, broadcast_limit):
+    splitting.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    table = splitting.range(0, 10_000, 2).withColumn("value", -F.col("id"))
+    batch = splitting.range(60).select(F.when(F.col("id") < 30, F.col("id") % 2).otherwise(F.col("id")).alias("id"))
+    side = SideTable(table, ["id"])
+    for _ in range(2):
+        assert_same_rows(side.join(batch, how), batch.join(table, "id", how))
+    side.release()
+
+
+def test_later_batches_do_not_shuffle_the_side_table(splitting):
+    side = SideTable(splitting.range(1000).select((F.col("id") % 100).alias("key"), "id"), ["key"])
+    side.join(splitting.range(1).toDF("key"))
+    joined = side.join(splitting.range(50).toDF("key"))
+    assert len(joined.collect()) == 500
+    above_the_cache = final_plan(joined).partition("InMemoryTableScan")[0]
+    assert above_the_cache.count("Exchange") == 1
+    side.release()

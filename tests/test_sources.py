@@ -37,8 +37,8 @@ def test_only_a_finished_export_is_taken_up(spark, tmp_path):
         exports.newest()
     for name in ("v1", "v2"):
         (tmp_path / name / "_SUCCESS").touch()
-        version, links = exports.newest()
-        assert (version, list(bag(links))) == (name, [("actor", name, 1)])
+        assert_same_rows(exports.newest().rows, [("actor", name, 1)])
+        assert exports.version == name
 
 
 def test_uploads_are_read_from_a_folder(spark, tmp_path):
