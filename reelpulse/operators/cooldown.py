@@ -5,7 +5,11 @@ An ordinary viewer's chain is walked in one pass. A hot viewer's is found by poi
 is spread over all tasks and takes a number of joins logarithmic in the chain's length.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS
@@ -16,11 +20,14 @@ from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
 from reelpulse.storage import snapshot
 
-_SENT_TYPE = "array<struct<sent_ms: bigint, reel_id: string, unique_friend_likes: int, before: bigint>>"
+# Walking is so much cheaper than leaping that it pays for keys this many times the usual limit.
+_WALKING_LEEWAY = 20
 
 
 def apply_cooldown(steps: DataFrame, rules: BuzzRules = BUZZ, cooldown_ms: int = HOUR_MS) -> DataFrame:
     """The notifications of ``timed_steps`` that are sent, each with the number ``held_back`` after it."""
+    if cooldown_ms < 1:
+        raise ValueError("cooldown_ms must be positive")
     lowest = first_count(rules)
     offers = steps.where(F.col("total") >= rules.min_count).select(
         "viewer_id",
@@ -30,33 +37,33 @@ def apply_cooldown(steps: DataFrame, rules: BuzzRules = BUZZ, cooldown_ms: int =
         (F.col("total") - lowest + 1).alias("offered"),
     )
     offers = snapshot(offers, "buzz-offers")
-    return HotKeys(offers, ["viewer_id"]).split(
-        offers,
-        ordinary=lambda part: _count_held_back(_walk(part, cooldown_ms)),
-        hot=lambda part: _count_held_back(_leap(part, cooldown_ms)),
+    # Both routes give the sent offers, each with the ``offered`` of those that it holds back added to its own.
+    sent = HotKeys(offers, ["viewer_id"], leeway=_WALKING_LEEWAY).split(
+        offers, ordinary=lambda part: _walk(part, cooldown_ms), hot=lambda part: _leap(part, cooldown_ms)
     )
-
-
-def _count_held_back(sent: DataFrame) -> DataFrame:
-    """``before`` counts a viewer's notifications ahead of a sent one, and ``overall`` all of them."""
-    before_next = F.coalesce(F.lead("before").over(Window.partitionBy("viewer_id").orderBy("sent_ms")), "overall")
-    held_back = (before_next - F.col("before") - 1).alias("held_back")
-    return sent.select("viewer_id", "sent_ms", "reel_id", "unique_friend_likes", held_back)
+    return sent.withColumn("held_back", F.col("offered") - 1).drop("offered")
 
 
 def _walk(offers: DataFrame, cooldown_ms: int) -> DataFrame:
-    def consider(state: Column, offer: Column) -> Column:
-        last_ms = F.try_element_at(state["sent"], F.lit(-1))["sent_ms"]
-        too_soon = F.try_subtract(offer["sent_ms"], last_ms) < cooldown_ms
-        shown = (offer[name].alias(name) for name in ("sent_ms", "reel_id", "unique_friend_likes"))
-        longer = F.array_append(state["sent"], F.struct(*shown, state["seen"].alias("before")))
-        sent = F.when(too_soon, state["sent"]).otherwise(longer)
-        return F.struct(sent.alias("sent"), (state["seen"] + offer["offered"]).alias("seen"))
-
-    nothing = F.struct(F.array().cast(_SENT_TYPE).alias("sent"), F.lit(0).cast("bigint").alias("seen"))
-    in_order = F.sort_array(F.collect_list(F.struct("sent_ms", "reel_id", "unique_friend_likes", "offered")))
-    walked = offers.groupBy("viewer_id").agg(F.aggregate(in_order, nothing, consider).alias("end"))
-    return walked.select("viewer_id", F.col("end.seen").alias("overall"), F.inline("end.sent"))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        still_open = []
+        for batch in batches:
+            rows = pa.concat_batches([*still_open, batch])
+            viewers = rows["viewer_id"].dictionary_encode().indices.to_numpy().tolist()
+            positions, current, due_ms = [], None, None
+            for position, (viewer, ms) in enumerate(zip(viewers, rows["sent_ms"].to_numpy().tolist())):
+                if viewer != current or ms >= due_ms:
+                    positions.append(position)
+                    current, due_ms = viewer, ms + cooldown_ms
+            offered = pa.array(np.add.reduceat(rows["offered"].to_numpy(), positions))
+            sent = rows.drop_columns("offered").take(positions).append_column("offered", offered)
+            # The last one sent may hold back more in the next batch, so it leads that batch.
+            still_open = [sent[-1:]]
+            yield sent[:-1]
+        yield from still_open
+
+    in_order = offers.repartition("viewer_id").sortWithinPartitions(*offers.columns)
+    return in_order.mapInArrow(walk, offers.schema)
 
 
 def _leap(offers: DataFrame, cooldown_ms: int) -> DataFrame:
@@ -87,8 +94,12 @@ def _leap(offers: DataFrame, cooldown_ms: int) -> DataFrame:
         jumps = skew_join(jumps.withColumnRenamed("next_ms", "via_ms"), onward, ["viewer_id", "via_ms"]).drop("via_ms")
 
     counted = running_totals(moments, ["viewer_id"], ["sent_ms", "reel_id", "unique_friend_likes"], {"seen": "offered"})
+    # A viewer has at most one row per cooldown period in this window.
+    before_next = F.coalesce(F.lead("before").over(Window.partitionBy("viewer_id").orderBy("sent_ms")), "overall")
     return (
         counted.join(chain, moment, "left_semi")
         .join(viewers.select("viewer_id", "overall"), "viewer_id")
         .withColumn("before", F.col("seen") - F.col("offered"))
+        .withColumn("offered", before_next - F.col("before"))
+        .select(*offers.columns)
     )

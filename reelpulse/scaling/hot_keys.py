@@ -67,13 +67,14 @@ def is_among(keys: Sequence[str], listed: Collection[KeyHashes]) -> Column:
 
 
 class HotKeys:
-    """The keys of ``expand(rows)`` with about ``spark.reelpulse.hotKeyRows`` rows or more.
+    """The keys of ``expand(rows)`` with about ``leeway`` times ``spark.reelpulse.hotKeyRows`` rows or more.
 
     If there are too many of them to list, every key counts as hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Transform = unchanged):
-        listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, hot_key_rows(rows.sparkSession), expand)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Transform = unchanged, leeway: int = 1):
+        limit = leeway * hot_key_rows(rows.sparkSession)
+        listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, limit, expand)
         self._found = bool(listed)
         self._is_hot = is_among(keys, listed) if 0 < len(listed) < MAX_LISTED_KEYS else F.lit(self._found)
 

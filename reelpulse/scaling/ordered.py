@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import period_no
 from reelpulse.scaling.hot_keys import HotKeys, Transform, unchanged
 from reelpulse.scaling.joins import skew_join
+from reelpulse.session import shuffle_width
 from reelpulse.storage import snapshot
 
 
@@ -163,8 +164,11 @@ def _scan_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, str], fold: _Fold
 ) -> DataFrame:
     """``_scan`` with the rows range-partitioned into blocks of equal size, whatever their keys."""
+    # A hot key compresses so well that Spark, left to choose by size, would merge its blocks again.
+    width = shuffle_width(rows.sparkSession)
+    ranged = rows.repartitionByRange(width, *keys, *order)
     # Range bounds differ from one evaluation to the next, so the blocks are stored before use.
-    blocks = snapshot(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
+    blocks = snapshot(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
     block_keys = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_before_{name}" for name in outputs}
@@ -174,7 +178,8 @@ def _scan_in_blocks(
         .select(*block_keys, *(fold.aggregate(name).over(earlier).alias(carried[name]) for name in outputs))
         .dropna(how="all", subset=list(carried.values()))
     )
+    within = _scan(blocks.repartitionById(width, "_block"), block_keys, order, outputs, fold)
     # Only a block's first key can have begun in an earlier block: at most one row per partition.
-    scanned = _scan(blocks, block_keys, order, outputs, fold).join(F.broadcast(carry_in), block_keys, "left")
+    scanned = within.join(F.broadcast(carry_in), block_keys, "left")
     whole = {name: F.coalesce(fold.combine(F.col(before), F.col(name)), name) for name, before in carried.items()}
     return scanned.withColumns(whole).drop("_block", *carried.values())

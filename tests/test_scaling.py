@@ -53,6 +53,13 @@ def test_running_totals(splitting):
     assert_same_rows(running_totals(table, ["key"], ["time"], {"total": "weight"}), expected)
 
 
+def test_no_task_gets_a_whole_hot_key_to_total(splitting):
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = splitting.range(5000).select(F.lit("hot").alias("key"), "id", F.lit(1).alias("weight"))
+    totals = running_totals(rows, ["key"], ["id"], {"total": "weight"})
+    assert biggest_task_share(totals.where("total = id + 1")) < 0.7
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(splitting, forward):
     rows = [*skewed_times(2, span=40), ("unlisted", 0)]
