@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelpulse.operators import changes, lateness, messages
 from reelpulse.operators.rows import complete, is_complete
@@ -15,6 +16,14 @@ from reelpulse.sources.graph_files import load_graph
 from reelpulse.storage import snapshot
 
 
+def sift_feed(feed: DataFrame, schema: StructType, dead_letters: AppendTable, piece: str) -> DataFrame:
+    """The events of the accepted messages. The others go to ``dead_letters`` under ``piece``, from the same parse."""
+    checked = messages.validate(spread(feed), schema)
+    checked = snapshot(checked.withColumn("payload", F.when(~F.col("accepted"), F.col("payload"))), "checked-feed")
+    dead_letters.replace(messages.explain_rejections(checked, schema), piece)
+    return messages.accepted_events(checked)
+
+
 def store_archive(archive: DataFrame, target: KeyedTable, quarantine: AppendTable) -> None:
     """Start a new ``target`` with one row per archived event. Rows with a null go to ``quarantine``."""
     if target.is_started():
@@ -25,11 +34,9 @@ def store_archive(archive: DataFrame, target: KeyedTable, quarantine: AppendTabl
 
 def merge_feed(feed: DataFrame, target: KeyedTable, quarantine: AppendTable, piece: str = "feed") -> None:
     """Merge interaction messages into ``target``. Rejected ones go to ``quarantine`` under ``piece``."""
-    checked = messages.validate(spread(feed), INTERACTION)
-    checked = snapshot(checked.withColumn("payload", F.when(~F.col("accepted"), F.col("payload"))), "checked-feed")
-    quarantine.replace(messages.explain_rejections(checked, INTERACTION), piece)
-    arrivals = checked.where("accepted").select(*INTERACTION.names, "publish_time", F.lit("feed").alias("found_in"))
-    target.merge(changes.event_changes(target.read(), arrivals))
+    arrivals = sift_feed(feed, INTERACTION, quarantine, piece).withColumn("found_in", F.lit("feed"))
+    stored = target.read()
+    target.merge(changes.event_changes(stored, arrivals.select(*stored.columns)))
 
 
 def merge_graph(export: str | DataFrame, target: KeyedTable, quarantine: AppendTable) -> DataFrame:
@@ -54,6 +61,6 @@ def replay_dead_letters(dead_letters: AppendTable, accepted: AppendTable) -> Dat
     rejected = dead_letters.read().select(*MESSAGE.names).distinct()
     outcomes = snapshot(messages.repair(rejected, COMMENT), "repairs")
     accepted.create(outcomes.drop("recovered").schema)
-    new = outcomes.where("recovered").join(accepted.read(), "message_id", "left_anti")
+    new = outcomes.where("recovered").join(accepted.read().select("message_id").distinct(), "message_id", "left_anti")
     accepted.append(new, f"replay-{uuid.uuid4().hex}")
     return outcomes

@@ -13,7 +13,7 @@ from reelpulse.schemas import COMMENT, FEEDS, INTERACTION
 from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import AppendTable, KeyedTable
 from reelpulse.sources.graph_files import GraphExports
-from reelpulse.streaming import both_feeds, intake, moderator_alerts, monitoring, streaks
+from reelpulse.streaming import guard, intake, matching, moderator_alerts, monitoring, streaks
 from reelpulse.streaming import buzz as buzz_jobs
 from reelpulse.streaming import toxicity as toxicity_jobs
 from reelpulse.streaming.runtime import Job
@@ -74,7 +74,7 @@ def buzz_guarded(call: Call) -> None:
     inputs = call.feed(), call.feed(call.args.comments), call.graph()
     outputs = call.sink(), AppendTable(call.spark, call.args.held)
     rules = call.buzz_rules(), call.toxicity_rules(), call.scorer()
-    call.run(both_feeds.guarded_buzz_job(*inputs, *outputs, call.settings(), *rules))
+    call.run(guard.guarded_buzz_job(*inputs, *outputs, call.settings(), *rules))
 
 
 @commands.add(*_TOXICITY)
@@ -131,7 +131,7 @@ def comment_scores(call: Call) -> None:
 @commands.add(*_TOXICITY, comments=_COMMENT_FEED)
 def match_comments(call: Call) -> None:
     """Pair each comment interaction with the verdict on its text."""
-    _run_scoring(call, both_feeds.comment_matching_job, call.feed(), call.feed(call.args.comments), call.sink())
+    _run_scoring(call, matching.comment_matching_job, call.feed(), call.feed(call.args.comments), call.sink())
 
 
 @commands.add(*_PLAIN)

@@ -12,7 +12,7 @@ from reelpulse.sinks.tables import Sink
 from reelpulse.sources.datasets import read_edges, read_interactions, read_table
 from reelpulse.sources.graph_files import GraphExports, parse_edges, write_export
 from reelpulse.streaming import buzz
-from reelpulse.streaming.both_feeds import guarded_buzz_job
+from reelpulse.streaming.guard import guarded_buzz_job
 from reelpulse.streaming.replay import Replay
 from reelpulse.streaming.streaks import expiring_buzz_job
 

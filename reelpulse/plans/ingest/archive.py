@@ -7,7 +7,6 @@ from reelpulse.operators import audit, messages
 from reelpulse.plans.workspace import Workspace
 from reelpulse.scaling.sizes import spread
 from reelpulse.schemas import COMMENT, INTERACTION
-from reelpulse.session import cached
 from reelpulse.sinks import exports
 from reelpulse.sources.datasets import read_comments, read_feeds, read_interactions, read_table
 from reelpulse.sources.uploads import load_uploads
@@ -38,9 +37,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected comment message, with its values if mending its wrapping or spelling recovers it."""
     workspace = Workspace(spark, "dead-letter-replay")
     accepted, rejected = workspace.table("accepted"), workspace.table("dead-letters")
-    with cached(messages.validate(spread(read_table(spark, data_dir, "comment_messages")), COMMENT)) as checked:
-        accepted.replace(messages.accepted_events(checked), "feed")
-        rejected.replace(messages.explain_rejections(checked, COMMENT), "feed")
+    comments = merges.sift_feed(read_table(spark, data_dir, "comment_messages"), COMMENT, rejected, "feed")
+    accepted.replace(comments, "feed")
     return merges.replay_dead_letters(rejected, accepted).drop("publish_time")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.plans.workspace import Workspace, replayed
 from reelpulse.sources.datasets import read_comments, read_table
 from reelpulse.streaming import moderator_alerts, toxicity
-from reelpulse.streaming.both_feeds import comment_matching_job
+from reelpulse.streaming.matching import comment_matching_job
 from reelpulse.streaming.replay import Replay
 
 

@@ -1,81 +1,30 @@
-"""Jobs that bring the interaction feed and the comment feed together.
-
-Either feed may be read faster; results wait for the slower one. Spark saves only that common time, so
-after a restart results also wait until each side has brought something new. Nothing is lost by this.
-"""
+"""Running the buzz and toxicity jobs together, so that viewers are not sent to a post that was just flagged."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.times import MINUTE_MS, interval, period_no
+from reelpulse.functions.times import MINUTE_MS, interval
 from reelpulse.operators.messages import decode
 from reelpulse.operators.rows import union_all
-from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
+from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer
 from reelpulse.operators.toxicity import published_windows
 from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
 from reelpulse.scaling.ordered import as_of_join
 from reelpulse.scaling.side_table import SideTable
-from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, INTERACTION, STRING, TIMESTAMP, record
+from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, STRING, TIMESTAMP, record
 from reelpulse.sinks.outputs import Router
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.counting import fan_out_stage, gains_over, numbering_stage, quality_events
 from reelpulse.streaming.hand_over import HandOver
-from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
+from reelpulse.streaming.runtime import Job, StreamSettings
 from reelpulse.streaming.state import carry_over_stage, settled
 from reelpulse.streaming.toxicity import timed_verdicts
 
 _TIME = {"publish_time": TIMESTAMP}
 
 
-def comment_matching_job(
-    interaction_messages: DataFrame,
-    comment_messages: DataFrame,
-    output: Sink,
-    settings: StreamSettings,
-    rules: ToxicityRules = TOXICITY,
-    scorer: Scorer = KEYWORD_SCORER,
-    within_ms: int = 2 * MINUTE_MS,
-) -> Job:
-    """Pair each comment interaction with its user's texts on that reel published within ``within_ms``.
-
-    An interaction whose text never comes is put out with nulls once none can come. The join key
-    includes a time slot, so a busy user's messages meet only those that are near in time.
-    """
-    published_ms, slot_ms = F.unix_millis("publish_time"), 2 * within_ms
-    actions = decode(interaction_messages, INTERACTION).where(F.col("event_type") == "comment")
-    actions = settled(settings.watermarked(actions.select("message_id", "actor_id", "reel_id", "publish_time"))).select(
-        F.col("message_id").alias("interaction_message_id"),
-        "actor_id",
-        "reel_id",
-        F.col("publish_time").alias("acted_at"),
-        period_no(published_ms, slot_ms).alias("slot"),
-    )
-    scored = score_comments(decode(comment_messages, COMMENT), scorer, rules)
-    verdicts = scored.select("message_id", "user_id", "post_id", "publish_time", "toxic")
-    near_slots = F.array(period_no(published_ms - within_ms, slot_ms), period_no(published_ms + within_ms, slot_ms))
-    texts = settled(settings.watermarked(verdicts)).select(
-        F.col("message_id").alias("comment_message_id"),
-        "user_id",
-        "post_id",
-        "toxic",
-        F.col("publish_time").alias("written_at"),
-        F.explode(near_slots).alias("near_slot"),
-    )
-    acted_at, reach = F.col("acted_at"), interval(within_ms)
-    belongs = (
-        (F.col("actor_id") == F.col("user_id"))
-        & (F.col("reel_id") == F.col("post_id"))
-        & (F.col("slot") == F.col("near_slot"))
-        & F.col("written_at").between(acted_at - reach, acted_at + reach)
-    )
-    pairs = actions.join(texts, belongs, "left").select(
-        "interaction_message_id", "comment_message_id", "actor_id", "reel_id", "toxic"
-    )
-    return Job(settings, append_stage("matches", pairs, output))
-
-
 def guarded_buzz_job(
     interaction_messages: DataFrame,
     comment_messages: DataFrame,

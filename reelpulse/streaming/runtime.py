@@ -55,7 +55,11 @@ class StreamSettings:
     clock: DataFrame | None = None
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a watermark on ``publish_time`` that follows both the rows and the clock."""
+        """``rows`` with a watermark on ``publish_time`` that follows both the rows and the clock.
+
+        A query over several such streams goes by the slowest. Spark saves only that common time, so after
+        a restart it moves on once each stream, or the clock, has brought something new.
+        """
         delay = duration(self.disorder_ms)
         if self.clock is None:
             return rows.withWatermark("publish_time", delay)
@@ -158,11 +162,12 @@ class Job:
             # Spark turns adaptive execution off for a stateful query. What is done with a finished batch
             # is ordinary batch work, and needs it to split skewed joins.
             with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                stage.handle(Batch(_without_sort_order(rows), number, f"{query_id}-{number:09d}"))
+                stage.handle(Batch(rows, number, f"{query_id}-{number:09d}"))
 
         with _STARTING, scoped_settings(self._spark, _stream_settings(self._spark, self._checkpoint, flush)):
             query = (
-                stage.stream.writeStream.outputMode(stage.output_mode)
+                _without_layout(stage.stream)
+                .writeStream.outputMode(stage.output_mode)
                 .option("checkpointLocation", f"{self._checkpoint.path}/{stage.name}")
                 .trigger(**trigger)
                 .foreachBatch(handle)
@@ -184,9 +189,14 @@ def _stream_settings(spark: SparkSession, checkpoint: Folder, flush: bool) -> di
     }
 
 
-def _without_sort_order(rows: DataFrame) -> DataFrame:
-    """The same partitions. Spark fails to cache a batch whose sort order names a column it has dropped."""
-    return rows.coalesce(2**31 - 1)
+def _without_layout(stream: DataFrame) -> DataFrame:
+    """The same rows, in columns that Spark takes for new ones of unknown order and partitioning.
+
+    A batch's layout can name columns that it no longer has. Caching such a batch then fails, or is
+    silently skipped in a self-join, which would run the stream's stateful step again.
+    """
+    always = F.spark_partition_id() >= 0
+    return stream.select(*(F.when(always, F.col(name)).alias(name) for name in stream.columns))
 
 
 def _placeholder(field: StructField) -> Column:

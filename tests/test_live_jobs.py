@@ -11,7 +11,7 @@ from reelpulse.schemas import COMMENT, INTERACTION, TABLES
 from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import AppendTable, KeyedTable
 from reelpulse.sources.feeds import wall_clock
-from reelpulse.streaming import both_feeds, buzz, intake, moderator_alerts, streaks, toxicity
+from reelpulse.streaming import buzz, guard, intake, matching, moderator_alerts, streaks, toxicity
 from reelpulse.streaming.runtime import StreamSettings
 from tests.helpers import KIND, RUDE, CrashingTable, Feed, assert_same_rows, at, comment, frame, interaction
 
@@ -230,20 +230,21 @@ def test_the_first_valid_message_of_an_event_wins_across_a_crash(feed, output, s
 
 
 def test_matching_waits_for_a_slow_feed_and_then_forgets(feed, other_feed, output, settings):
-    with both_feeds.comment_matching_job(feed.stream, other_feed.stream, output, settings).running(20) as (query,):
+    with matching.comment_matching_job(feed.stream, other_feed.stream, output, settings).running(20) as (query,):
         feed.publish((0, interaction("writer", "r")), (0, interaction("writer", "mute")), (HOUR, interaction("x", "r")))
         query.processAllAvailable()
         assert output.read().count() == 0
         other_feed.publish((120, comment("r", RUDE)), (120.001, comment("r", KIND)), (HOUR, comment("r", KIND)))
         query.processAllAvailable()
-        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 2
+        # Only the last interaction is left, and the last text in each of its two windows.
+        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
     assert_same_rows(output.read(), [(0, 0, "writer", "r", True), (1, None, "writer", "mute", None)])
 
 
 class TestGuardedBuzz:
     @pytest.fixture
     def job(self, feed, other_feed, graph, output, side_output, settings):
-        return both_feeds.guarded_buzz_job(feed.stream, other_feed.stream, graph, output, side_output, settings)
+        return guard.guarded_buzz_job(feed.stream, other_feed.stream, graph, output, side_output, settings)
 
     @pytest.fixture(params=[1, -1], ids=["interactions first", "comments first"])
     def deliveries(self, request, feed, other_feed):
