@@ -1,5 +1,6 @@
 """The commands that run a batch job."""
 
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,8 @@ def merge_feed(call: Call) -> None:
     target = KeyedTable(call.spark, call.args.output, ["event_id"])
     incomplete, rejected = (AppendTable(call.spark, f"{call.args.quarantine}/{name}") for name in ("rows", "messages"))
     merges.store_archive(call.read(call.args.interactions, "reel_interactions"), target, incomplete)
-    merges.merge_feed(call.read(call.args.messages, "interaction_messages"), target, rejected)
+    piece = uuid.uuid5(uuid.NAMESPACE_URL, call.args.messages).hex
+    merges.merge_feed(call.read(call.args.messages, "interaction_messages"), target, rejected, piece)
 
 
 @commands.add(options.output, graph="text files of a full graph export", quarantine=_QUARANTINE)

@@ -68,7 +68,7 @@ def buzz_counts(call: Call) -> None:
     _run_buzz(call, buzz_jobs.buzz_counts_job, call.graph(), KeyedTable(call.spark, call.args.output, PAIR))
 
 
-@commands.add(*_TOXICITY, options.buzz_rules, graph=_GRAPH, comments=_COMMENT_FEED, held="table of held notifications")
+@commands.add(*_SCORING, options.buzz_rules, graph=_GRAPH, comments=_COMMENT_FEED, held="table of held notifications")
 def buzz_guarded(call: Call) -> None:
     """Buzz that holds back notifications for a reel that has just been flagged."""
     inputs = call.feed(), call.feed(call.args.comments), call.graph()

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transforms. They neither read inputs nor write outputs."""
+"""DataFrame-to-DataFrame transforms. At most they store their own intermediate results."""

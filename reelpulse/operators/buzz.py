@@ -109,8 +109,9 @@ def sliding_windows(
         raise ValueError("length_ms must be a multiple of slide_ms")
     last_start = floor_to(F.col("event_timestamp"), slide_ms)
     starts = F.array(*(F.try_subtract(last_start, F.lit(back)) for back in range(0, length_ms, slide_ms)))
+    windowed = events.withColumn("bucket_start_ms", F.explode(starts)).dropna(subset="bucket_start_ms")
     # With one row per actor and window ahead of the fan-out, friends need no distinct count.
-    per_actor = tally_events(events.withColumn("bucket_start_ms", F.explode(starts)), "bucket_start_ms")
+    per_actor = tally_events(windowed, "bucket_start_ms")
     return (
         fan_out(per_actor, links)
         .groupBy(*PAIR, "bucket_start_ms")

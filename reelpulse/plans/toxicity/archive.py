@@ -9,6 +9,7 @@ from reelpulse.operators import calibration, lateness, moderation, raids, toxici
 from reelpulse.operators.catalog import with_details_as_published
 from reelpulse.operators.scoring import UNCERTAINTY, KeywordScorer, LexiconScorer, score_comments
 from reelpulse.plans.workspace import Workspace
+from reelpulse.scaling.sizes import spread
 from reelpulse.sources.datasets import read_comments, read_edges, read_interactions, read_scored_comments, read_table
 
 
@@ -27,7 +28,7 @@ def comment_scores_noisy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_comment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment scored with the moderators' term table, beside the verdict of the built-in keywords."""
-    by_keywords = read_scored_comments(spark, data_dir).withColumnRenamed("toxic", "keyword_toxic")
+    by_keywords = score_comments(spread(read_comments(spark, data_dir))).withColumnRenamed("toxic", "keyword_toxic")
     scored = score_comments(by_keywords, LexiconScorer(read_table(spark, data_dir, "moderation_terms")))
     named = scored.withColumnsRenamed({"toxicity_score": "lexicon_score", "toxic": "lexicon_toxic"})
     return named.select("event_id", "matched_terms", "lexicon_score", "lexicon_toxic", "keyword_toxic")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.scaling.hot_keys import biggest_keys, hot_key_rows, is_among
 from reelpulse.scaling.sizes import fits_broadcast
+from reelpulse.session import shuffle_width
 
 # Each row in a lane may meet many rows of the other side, so a lane is far smaller than a hot key.
 _LANES_PER_HOT_KEY = 100
@@ -43,7 +44,7 @@ class Lanes:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         lane_rows = max(hot_key_rows(spark) // _LANES_PER_HOT_KEY, 1)
-        most = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = _LANES_PER_PARTITION * shuffle_width(spark)
         tiers = defaultdict(list)
         sizes = {} if fits_broadcast(rows) else biggest_keys(rows, keys, 2 * lane_rows)
         for key, size in sizes.items():
@@ -61,7 +62,8 @@ class Lanes:
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """``divide`` the rows and lay them out so that, once cached, they join without another shuffle."""
-        return self.divide(rows).repartition(*self.keys).sortWithinPartitions(*self.keys)
+        width = shuffle_width(rows.sparkSession)
+        return self.divide(rows).repartition(width, *self.keys).sortWithinPartitions(*self.keys)
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row into every lane of its key."""

@@ -39,7 +39,8 @@ def guarded_buzz_job(
 ) -> Job:
     """Run both jobs, and hold back notifications for a reel that was flagged less than ``hold_ms`` before.
 
-    A notification waits only until the comment feed has caught up with it.
+    A notification waits only until the comment feed has caught up with it. Do not give this job a wall
+    clock: it would overtake the notifications that are still on their way through the first two stages.
     """
     raised = HandOver(comment_messages.sparkSession, settings, "notifications")
     events, gains_of = quality_events(interaction_messages, buzz_rules, *_TIME), gains_over(graph, *_TIME)

@@ -4,6 +4,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelpulse.operators.fan_out import PAIR, live_graph
 from reelpulse.operators.messages import decode
@@ -11,9 +12,22 @@ from reelpulse.schemas import COMMENT, INTERACTION, TABLES
 from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import AppendTable, KeyedTable
 from reelpulse.sources.feeds import wall_clock
-from reelpulse.streaming import buzz, guard, intake, matching, moderator_alerts, streaks, toxicity
+from reelpulse.streaming import buzz, guard, intake, matching, moderator_alerts, monitoring, streaks, toxicity
+from reelpulse.streaming.replay import Replay
 from reelpulse.streaming.runtime import StreamSettings
-from tests.helpers import KIND, RUDE, CrashingTable, Feed, assert_same_rows, at, comment, frame, interaction
+from tests.helpers import (
+    KIND,
+    RUDE,
+    START_MS,
+    CrashingTable,
+    Feed,
+    assert_same_rows,
+    at,
+    bag,
+    comment,
+    frame,
+    interaction,
+)
 
 HOUR = 3600
 
@@ -229,6 +243,17 @@ def test_the_first_valid_message_of_an_event_wins_across_a_crash(feed, output, s
     assert_same_rows(output.read().select("actor_id", "message_id"), [("z", 2)])
 
 
+def test_hot_reels_stand_out_among_far_more_reels_than_counters(spark, output):
+    number = F.col("id")
+    shares = F.when(number % 90 == 0, "above").when(number % 210 == 1, "below").when(number >= 58_800, "late burst")
+    reel = F.coalesce(shares, number.cast("string")).alias("reel_id")
+    interactions = spark.range(60_000).select(reel, F.timestamp_millis(number + START_MS).alias("publish_time"))
+    replay = Replay(spark, slices=3)
+    replay.play(monitoring.hot_reels_job(replay.stream(interactions), output, replay.settings))
+    estimates = {reel: estimate for _, reel, _, estimate in bag(output.read())}
+    assert estimates == pytest.approx({"above": 667, "late burst": 1181}, abs=0.0025 * 60_000)
+
+
 def test_matching_waits_for_a_slow_feed_and_then_forgets(feed, other_feed, output, settings):
     with matching.comment_matching_job(feed.stream, other_feed.stream, output, settings).running(20) as (query,):
         feed.publish((0, interaction("writer", "r")), (0, interaction("writer", "mute")), (HOUR, interaction("x", "r")))
