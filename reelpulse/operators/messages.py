@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 from reelpulse.functions import strict_json
 from reelpulse.functions.strict_json import MARK, WHITE_SPACE, with_parsed
 from reelpulse.operators.rows import any_of, computed_once, is_complete, union_all
-from reelpulse.schemas import FEEDS, LONG, STRING, record
+from reelpulse.schemas import FEEDS, INTERACTION, LONG, STRING, record
 
 _ARRAY_BRACKETS = rf"(?s)\A[{WHITE_SPACE}]*+\[(.*)\][{WHITE_SPACE}]*+\z"
 _MEMBERS = MapType(STRING, STRING)
@@ -45,6 +45,16 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
     return accepted_events(validate(messages, schema))
 
 
+def decode_interactions_of(messages: DataFrame, *event_types: str) -> DataFrame:
+    """The accepted interactions of the given types, which must be plain words.
+
+    A payload can only have such a type if it spells the word out or holds an escape. That rules out most
+    of the feed for a fraction of the cost of parsing it.
+    """
+    worth_parsing = any_of(F.col("payload").contains(piece) for piece in (*event_types, "\\u"))
+    return decode(messages.where(worth_parsing), INTERACTION).where(F.col("event_type").isin(*event_types))
+
+
 def accepted_events(checked: DataFrame) -> DataFrame:
     """The decoded events among the rows of ``validate``."""
     return checked.where("accepted").drop("payload", "is_object", "accepted")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MINUTE_MS
 
+# The only event types that can count towards buzz.
+QUALITY_TYPES = ("comment", "like")
+
 
 @dataclass(frozen=True)
 class BuzzRules:

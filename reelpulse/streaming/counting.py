@@ -13,11 +13,11 @@ from pyspark.sql.types import DataType, StructType
 
 from reelpulse.operators.buzz import counts_reached
 from reelpulse.operators.fan_out import PAIR, count_each_copy, tally_events
-from reelpulse.operators.messages import decode
-from reelpulse.rules import BuzzRules
+from reelpulse.operators.messages import decode_interactions_of
+from reelpulse.rules import QUALITY_TYPES, BuzzRules
 from reelpulse.scaling.hot_keys import Transform
 from reelpulse.scaling.side_table import SideTable
-from reelpulse.schemas import INTERACTION, LONG, STRING, record
+from reelpulse.schemas import LONG, STRING, record
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.runtime import Batch, Handler, Stage, StreamSettings, measured
@@ -26,7 +26,8 @@ from reelpulse.streaming.state import batch_running_totals, with_lifetime_totals
 
 def quality_events(messages: DataFrame, rules: BuzzRules, *details: str) -> DataFrame:
     """The actor, the reel and the ``details`` of each valid message that counts towards buzz."""
-    return decode(messages, INTERACTION).where(rules.is_quality()).select("actor_id", "reel_id", *details)
+    events = decode_interactions_of(messages, *QUALITY_TYPES)
+    return events.where(rules.is_quality()).select("actor_id", "reel_id", *details)
 
 
 def gains_over(graph: SideTable, *details: str) -> Transform:

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MICROS_PER_MS, MINUTE_MS, duration, interval
-from reelpulse.operators.messages import decode
+from reelpulse.operators.messages import decode, decode_interactions_of
 from reelpulse.operators.rows import union_all
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.joins import salted_join
-from reelpulse.schemas import BOOLEAN, COMMENT, INTERACTION, LONG, STRING, record
+from reelpulse.schemas import BOOLEAN, COMMENT, LONG, STRING, record
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.runtime import Job, Stage, StreamSettings, measured
 from reelpulse.streaming.state import settled
@@ -38,7 +38,7 @@ def comment_matching_job(
     An interaction whose text never comes is put out with nulls. Redeliveries count once, and a message
     is forgotten when its last window closes.
     """
-    actions = decode(interaction_messages, INTERACTION).where(F.col("event_type") == "comment").select(*_MESSAGE)
+    actions = decode_interactions_of(interaction_messages, "comment").select(*_MESSAGE)
     scored = score_comments(decode(comment_messages, COMMENT), scorer, rules)
     texts = scored.withColumnsRenamed({"user_id": "actor_id", "post_id": "reel_id"}).select(*_MESSAGE, "toxic")
 

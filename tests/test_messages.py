@@ -9,7 +9,7 @@ import pytest
 
 from reelpulse.operators import messages
 from reelpulse.schemas import DOUBLE, LONG, STRING, record
-from tests.helpers import assert_same_rows, at, frame
+from tests.helpers import assert_same_rows, at, frame, interaction
 
 SCHEMA = record(post_id=STRING, size=LONG)
 GOOD = '{"post_id": "p", "size": 7}'
@@ -126,6 +126,13 @@ def test_no_payload_stops_the_job(spark):
     assert messages.dead_letters(payload_rows(spark, hostile), SCHEMA).count() == len(hostile)
 
 
+def test_an_escaped_event_type_is_not_skipped(spark):
+    escaped = interaction("escaped", "r", "like").replace('"like"', r'"l\u0069ke"')
+    sent = [interaction("plain", "r", "like"), escaped, interaction("like", "r", "view"), interaction("x", "r", "save")]
+    likes = messages.decode_interactions_of(payload_rows(spark, sent), "like")
+    assert_same_rows(likes.select("actor_id"), [("plain",), ("escaped",)])
+
+
 def test_dead_letters_say_what_is_wrong(spark):
     expected = [
         (None, None, "payload is missing"),
