@@ -7,6 +7,7 @@ statements of those names available as tables.
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -19,11 +20,9 @@ _PLANS = Path(__file__).parent
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules, by name."""
-    modules = (
-        importlib.import_module(f"{__package__}.{path.parent.name}.{path.stem}")
-        for path in sorted(_PLANS.glob("*/[!_]*.py"))
-    )
+    """The public functions of each area's ``archive`` and ``live`` modules, by name."""
+    found = pkgutil.walk_packages([str(_PLANS)], f"{__package__}.")
+    modules = (importlib.import_module(name) for _, name, _ in found if name.endswith((".archive", ".live")))
     return {
         name: function
         for module in modules

@@ -2,9 +2,14 @@
 
 import json
 import os
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import reelpulse
 from reelpulse.cli import main
 from reelpulse.plans.registry import all_queries
 from reelpulse.schemas import TABLES
@@ -41,9 +46,11 @@ def test_live_jobs_name_what_they_require(capsys, command, required):
     assert sorted(capsys.readouterr().err.split("required: ")[1].strip().split(", ")) == sorted(required)
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
-    run("list")
-    assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
+def test_every_query_is_listed_even_from_a_zip(tmp_path):
+    package = shutil.make_archive(tmp_path / "package", "zip", Path(reelpulse.__file__).parents[1], "reelpulse")
+    command = [sys.executable, "-m", "reelpulse", "list"]
+    listing = subprocess.check_output(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": package}, text=True)
+    assert [line.split(": ")[0] for line in listing.splitlines()] == sorted(all_queries())
 
 
 @pytest.mark.parametrize(

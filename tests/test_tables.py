@@ -1,5 +1,8 @@
 """Tables and other sinks, on file systems with and without atomic renames."""
 
+from types import SimpleNamespace
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,11 +94,18 @@ def test_a_router_feeds_a_text_log_and_a_connector(spark, tmp_path):
     assert_same_rows(spark.read.orc(str(tmp_path / "orc")), [("é", 1, "first"), ("b", 2, "first")])
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_an_iteration_keeps_only_its_latest_state_in_the_shared_folder(spark):
     states = Snapshots("test")
     first = states.save(spark.range(1))
     first_file = first.inputFiles()[0]
     second = states.save(first.select((F.col("id") + 1).alias("id")))
-    assert shared_root(spark) in first_file
+    assert urlparse(first_file).path.startswith(urlparse(shared_root(spark)).path)
     assert not Folder(spark, first_file).exists()
     assert_same_rows(second, [(1,)])
