@@ -38,6 +38,11 @@ class Folder:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    @property
+    def url(self) -> str:
+        """The path in full, with its file system."""
+        return self._fs.makeQualified(self._location).toUri().toString()
+
     @property
     def renames_atomically(self) -> bool:
         return self.scheme in _ATOMIC_SCHEMES
@@ -90,12 +95,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
-        """Add a small text file, which appears whole or not at all."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         unfinished = self / f"_{uuid.uuid4().hex}"
         stream = self._fs.create(unfinished._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         unfinished._rename(self / name)
