@@ -42,12 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every user merges into the
     member of their neighbourhood with the least hash. The graph shrinks by a constant factor in each
-    iteration, however long its paths are.
+    iteration, however long its paths are. Every other iteration merges into the least id instead, which
+    finishes a star around that id at once.
     """
     merges, contracted = [], Snapshots("component-links")
     for iteration in itertools.count():
-        seed = iteration_seed(iteration)
-        own, others = (F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ENDS)
+        own, others = (_merge_order(end, iteration) for end in ENDS)
         merge = both_directions(links).groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
         merges.append(snapshot(merge, "component-merges"))
         links = contracted.save(_contract(links, merges[-1]))
@@ -60,6 +60,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return snapshot(labels, "components") if merges else labels
 
 
+def _merge_order(end: str, iteration: int) -> Column:
+    shuffled = F.xxhash64(iteration_seed(iteration), end) if iteration % 2 else F.lit(0)
+    return F.struct(shuffled.alias("hash"), F.col(end).alias("id"))
+
+
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between different labels."""
     for end in ENDS:

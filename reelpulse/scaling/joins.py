@@ -15,14 +15,22 @@ _LANES_PER_HOT_KEY = 100
 _LANES_PER_PARTITION = 4
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the ``tables`` has a column of that name."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join whose skewed partitions adaptive execution is able to split.
 
     Spark splits them only if both sides come straight from a shuffle and no later step relies on that
     shuffle. A second, derived join key sees to both.
     """
-    tag = F.hash(*keys)
-    return left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
+    name, tag = unused_name("_tag", left, right), F.hash(*keys)
+    return left.withColumn(name, tag).join(right.withColumn(name, tag), [*keys, name], how).drop(name)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
