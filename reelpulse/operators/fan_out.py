@@ -7,7 +7,7 @@ from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import salted_join, skew_join
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.scaling.sizes import fits_broadcast
-from reelpulse.storage import snapshot
+from reelpulse.storage import Snapshots, snapshot
 
 PAIR = ("viewer_id", "reel_id")
 
@@ -23,9 +23,12 @@ def reusable_links(edges: DataFrame) -> DataFrame:
     return links if fits_broadcast(links) else snapshot(links, "friend-links")
 
 
-def live_graph(edges: DataFrame) -> SideTable:
-    """``friend_links`` for a live job. They are stored now, so later changes to ``edges`` don't matter."""
-    return SideTable(snapshot(friend_links(edges), "friend-links"), ["actor_id"])
+def live_graph(edges: DataFrame, versions: Snapshots | None = None) -> SideTable:
+    """``friend_links`` for a live job. They are stored now, so later changes to ``edges`` don't matter.
+
+    A graph that is stored as the next of some ``versions`` frees the one before it.
+    """
+    return SideTable((versions or Snapshots("friend-links")).save(friend_links(edges)), ["actor_id"])
 
 
 def fan_out(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def fan_out(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def hot_pairs(events: DataFrame, links: DataFrame) -> HotKeys:
     """The viewers and reels that ``events`` would swamp, found by fanning out a sample of them."""
-    return HotKeys(events.select("actor_id", "reel_id"), PAIR, lambda sample: skew_join(sample, links, ["actor_id"]))
+    acts = events.select("actor_id", "reel_id")
+    return HotKeys(acts, PAIR, lambda sample: skew_join(sample, links, ["actor_id"]), within=["reel_id"])
 
 
 def tally_events(events: DataFrame, *details: str) -> DataFrame:

@@ -9,8 +9,6 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.sizes import has_small_inputs
-
 HOT_KEY_ROWS_SETTING = "spark.reelpulse.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
@@ -69,12 +67,21 @@ def is_among(keys: Sequence[str], listed: Collection[KeyHashes]) -> Column:
 class HotKeys:
     """The keys of ``expand(rows)`` with about ``leeway`` times ``spark.reelpulse.hotKeyRows`` rows or more.
 
-    If there are too many of them to list, every key counts as hot.
+    If there are too many of them to list, every key counts as hot. If no key can have more rows than its
+    group by the columns ``within`` has in ``rows``, naming those saves expanding a sample without big groups.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], expand: Transform = unchanged, leeway: int = 1):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        expand: Transform = unchanged,
+        leeway: int = 1,
+        within: Sequence[str] = (),
+    ):
         limit = leeway * hot_key_rows(rows.sparkSession)
-        listed = {} if has_small_inputs(rows) else biggest_keys(rows, keys, limit, expand)
+        may_be_hot = not within or biggest_keys(rows, within, limit)
+        listed = biggest_keys(rows, keys, limit, expand) if may_be_hot else {}
         self._found = bool(listed)
         self._is_hot = is_among(keys, listed) if 0 < len(listed) < MAX_LISTED_KEYS else F.lit(self._found)
 

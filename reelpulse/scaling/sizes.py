@@ -10,11 +10,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
 
 
-def has_small_inputs(rows: DataFrame) -> bool:
-    """True if all that ``rows`` are computed from is, taken together, within the broadcast limit."""
-    return _input_bytes(rows) <= _broadcast_limit(rows)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

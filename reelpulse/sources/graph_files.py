@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelpulse.operators.fan_out import live_graph
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.sinks.tables import AppendTable
-from reelpulse.storage import Folder, snapshot
+from reelpulse.storage import Folder, Snapshots, snapshot
 
 HEADER = "actor_id,friend_id"
 
@@ -64,9 +64,9 @@ def load_graph(spark: SparkSession, export: str | DataFrame, quarantine: AppendT
     return parse_edges(lines)
 
 
-def read_live_graph(spark: SparkSession, path: str) -> SideTable:
+def read_live_graph(spark: SparkSession, path: str, versions: Snapshots | None = None) -> SideTable:
     """Read the export at ``path`` once, as a ``live_graph``."""
-    return live_graph(parse_edges(spark.read.text(path).toDF("line_text")))
+    return live_graph(parse_edges(spark.read.text(path).toDF("line_text")), versions)
 
 
 def write_export(lines: DataFrame, path: str) -> str:
@@ -86,14 +86,16 @@ class GraphExports:
     def __init__(self, spark: SparkSession, path: str, initial: SideTable | None = None):
         self._folder = Folder(spark, path)
         self._graph = initial
+        self._versions = Snapshots("friend-links")
         self.version = ""
 
     def newest(self) -> SideTable:
-        """The newest graph. Each export is read only once."""
+        """The newest graph. Each export is read only once, and then takes the place of the one before."""
         newer = (name for name in self._folder.names() if name > self.version and (self._folder / name).is_finished())
         if name := max(newer, default=None):
             self.release()
-            self.version, self._graph = name, read_live_graph(self._folder.spark, (self._folder / name).path)
+            self._graph = read_live_graph(self._folder.spark, (self._folder / name).path, self._versions)
+            self.version = name
         if self._graph is None:
             raise FileNotFoundError(f"No finished graph export in {self._folder.path}")
         return self._graph

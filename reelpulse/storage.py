@@ -10,6 +10,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import warnings
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +25,8 @@ _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # File systems that rename a folder in one step. Object stores copy it file by file.
 _ATOMIC_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss"}
 
+_scratch_snapshots: ContextVar[list[Snapshots] | None] = ContextVar("scratch_snapshots", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -41,7 +47,7 @@ class Folder:
     @property
     def url(self) -> str:
         """The path in full, with its file system."""
-        return self._fs.makeQualified(self._location).toUri().toString()
+        return self._fs.makeQualified(self._location).toString()
 
     @property
     def renames_atomically(self) -> bool:
@@ -55,11 +61,8 @@ class Folder:
         return self
 
     def names(self) -> list[str]:
-        """The sorted names of the entries, without the hidden ones that Spark skips too."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The sorted names of the entries that are not hidden."""
+        return sorted(status.getPath().getName() for status in self.file_statuses())
 
     def is_finished(self) -> bool:
         """True once a write into this folder has run to its end."""
@@ -69,9 +72,27 @@ class Folder:
         """An unused place inside this folder that its readers do not see."""
         return self / f"_drafts/{uuid.uuid4().hex}"
 
-    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None) -> Written:
+    def mark_finished(self) -> None:
+        if not self.is_finished():
+            self.write_note(_FINISHED, "")
+
+    def file_statuses(self) -> list:
+        """Hadoop's descriptions of the entries, without the hidden ones that Spark skips too."""
+        entries = self._fs.listStatus(self._location) if self.exists() else []
+        return [status for status in entries if not status.getPath().getName().startswith(("_", "."))]
+
+    def move_files_to(self, target: Folder) -> None:
+        """Move each file to the same place under ``target``. If this is cut short, doing it again finishes it."""
+        for status in self.file_statuses():
+            name = status.getPath().getName()
+            if status.isDirectory():
+                (self / name).move_files_to(target / name)
+            else:
+                (self / name)._rename(target / name)
+
+    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | Sequence[str] = ()) -> Written:
         """Create this folder with ``rows`` as its content. It must not exist yet."""
-        rows.write.option(_MARK_FINISHED, True).save(self.path, file_format, partitionBy=partition_by)
+        rows.write.option(_MARK_FINISHED, True).save(self.path, file_format, partitionBy=partition_by or None)
         return Written(self.spark, self.path)
 
     def set_aside(self, name: str) -> None:
@@ -125,6 +146,8 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder of its own.
     """
     if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        if root.startswith("file:") and not is_local(spark):
+            warnings.warn(f"{root} works on a cluster only if every machine mounts the same storage there")
         return root
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
@@ -142,9 +165,25 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
 def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet in the shared folder, where they outlive any executor.
 
-    Unlike a checkpoint, a snapshot can be read by column and tells Spark its true size.
+    Unlike a checkpoint, a snapshot can be read by column and tells Spark its true size. It lasts until the
+    end of the innermost ``scratch`` block, if it is taken in one.
     """
-    return Snapshots(purpose).save(rows)
+    only = Snapshots(purpose)
+    if (in_scope := _scratch_snapshots.get()) is not None:
+        in_scope.append(only)
+    return only.save(rows)
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Free each ``snapshot`` that this thread takes inside the block when the block ends."""
+    token = _scratch_snapshots.set(in_scope := [])
+    try:
+        yield
+    finally:
+        _scratch_snapshots.reset(token)
+        for taken in in_scope:
+            taken.free()
 
 
 class Snapshots:
@@ -161,3 +200,8 @@ class Snapshots:
         if earlier is not None:
             earlier.remove()
         return spark.read.schema(rows.schema).parquet(self._latest.path)
+
+    def free(self) -> None:
+        if self._latest is not None:
+            self._latest.remove()
+            self._latest = None

@@ -1,7 +1,6 @@
 """The streaming queries that make up a job, and the two ways to run them."""
 
 import threading
-import warnings
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -14,10 +13,11 @@ from pyspark.sql.types import StructField
 from reelpulse.functions.times import SECOND_MS, duration
 from reelpulse.session import cached, scoped_settings, shuffle_width, unset_only
 from reelpulse.sinks.tables import Sink
-from reelpulse.storage import Folder
+from reelpulse.storage import Folder, scratch
 
 TRIGGER_MS = 30 * SECOND_MS
 DISORDER_MS = 10 * SECOND_MS
+_FOLLOWING_MS = SECOND_MS
 
 # A query copies the session's settings as it starts, so queries that share a session start in turn.
 _STARTING = threading.Lock()
@@ -88,8 +88,9 @@ Handler = Callable[[Batch], object]
 class Stage:
     """One streaming query of a job: a stream and what to do with each of its batches.
 
-    ``follows`` is set if the stream reads what an earlier stage of the job writes. ``on_stop`` frees
-    what the stage keeps cached between batches.
+    ``follows`` is set if the stream reads only what an earlier stage writes; it then takes that up at once
+    instead of waiting for the next trigger. Snapshots that ``handle`` takes last for its batch, and ``on_stop``
+    frees what the stage keeps cached between batches.
     """
 
     name: str
@@ -147,11 +148,10 @@ class Job:
     @contextmanager
     def running(self, trigger_ms: int = TRIGGER_MS) -> Iterator[list[StreamingQuery]]:
         """Run all stages side by side, with a batch every ``trigger_ms``, until the block is left."""
-        if any(stage.follows for stage in self._stages) and not self._checkpoint.renames_atomically:
-            warnings.warn("On an object store, one stage can see half a batch of another; only catch_up is exact there")
         with ExitStack() as stack:
-            trigger = duration(trigger_ms)
-            yield [stack.enter_context(self._started(stage, processingTime=trigger)) for stage in self._stages]
+            triggers = (min(trigger_ms, _FOLLOWING_MS) if stage.follows else trigger_ms for stage in self._stages)
+            starts = (self._started(stage, processingTime=duration(ms)) for stage, ms in zip(self._stages, triggers))
+            yield [stack.enter_context(start) for start in starts]
 
     @contextmanager
     def _started(self, stage: Stage, flush: bool = True, **trigger: bool | str) -> Iterator[StreamingQuery]:
@@ -161,7 +161,7 @@ class Job:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Spark turns adaptive execution off for a stateful query. What is done with a finished batch
             # is ordinary batch work, and needs it to split skewed joins.
-            with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}), scratch():
                 stage.handle(Batch(rows, number, f"{query_id}-{number:09d}"))
 
         with _STARTING, scoped_settings(self._spark, _stream_settings(self._spark, self._checkpoint, flush)):

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,5 +25,5 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     folder, name = work_folder(spark, "library"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.write_note(name, content.getvalue())
-    context.addPyFile((folder / name).url)
+    context.addPyFile(quote((folder / name).url, safe="/:@"))
     _served_applications.add(context.applicationId)

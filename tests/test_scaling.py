@@ -38,6 +38,11 @@ def test_a_sample_finds_the_hot_key(splitting):
     assert route_of_each_key(rows) == dict.fromkeys(range(100), "ordinary") | {-1: "hot"}
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit("one actor").alias("key")).write.parquet(str(tmp_path / "tiny"))
+    assert route_of_each_key(spark.read.parquet(str(tmp_path / "tiny"))) == {"one actor": "hot"}
+
+
 def test_too_many_hot_keys_make_all_keys_hot(splitting, monkeypatch):
     monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", 1)
     assert set(route_of_each_key(frame(splitting, skewed_times(0), "key string, time bigint")).values()) == {"hot"}
