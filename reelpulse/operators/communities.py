@@ -1,60 +1,108 @@
-"""Community detection by the local moves of the Louvain method, made by all users at once."""
+"""Community detection by the Louvain method, with the moves of all nodes made at once.
+
+Nodes join the neighbouring community that raises modularity most. When that stalls, each community is
+contracted into one node and the same is done to those, for as long as it improves anything. At the end the
+users themselves move once more, which frees those who were swept along early on.
+
+A graph is its ``arcs``: ``user_id``, ``other_id`` and ``weight``, in both directions. Every node has an arc to
+itself, which weighs the link ends inside it and also tells the node its own community.
+"""
+
+import itertools
+import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.graph_algorithms import ENDS, both_directions, iteration_seed
-from reelpulse.operators.rows import union_all
 from reelpulse.scaling.joins import Lanes, skew_join
 from reelpulse.session import cached
 from reelpulse.storage import Snapshots, snapshot
 
-# One user in this many sits each iteration out; otherwise neighbours would swap places for ever.
+# One node in this many sits each iteration out; otherwise neighbours would swap places for ever.
 _RESTING_ONE_IN = 4
 
-# Modularity rises slowly until the first small groups have formed.
-_MIN_ITERATIONS = 4
+# So many iterations in a row may fail to improve on the start before the moves are given up.
+_PATIENCE = 4
 
 
-def detect_communities(links: DataFrame, max_iterations: int = 30, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each ``user_id`` of an undirected graph with their number of ``links`` and a community ``label``.
 
-    Users join the neighbouring community that raises modularity most, until an iteration gains less
-    than ``min_gain``. Labels travel only along links, and all choices come from hashes, so the result
-    is the same on every run. The links are partitioned once.
+    ``min_gain`` is the gain in modularity below which an iteration has stalled; it decides when to contract,
+    not when to stop. Labels travel only along links, and all choices come from hashes, so the result is the
+    same on every run.
     """
-    neighbours = snapshot(both_directions(links).distinct(), "community-links")
-    degrees = snapshot(neighbours.groupBy("user_id").agg(F.count("*").alias("links")), "community-degrees")
-    link_ends, lanes = max(neighbours.count(), 1), Lanes(neighbours, ["other_id"])
-    # Users also look at themselves, which tells them their own community.
-    views = skew_join(union_all([neighbours, degrees.select("user_id", "user_id").toDF(*ENDS)]), degrees, ["user_id"])
-
-    members, states, modularity = degrees.withColumn("label", F.xxhash64("user_id")), Snapshots("communities"), 0
-    with cached(lanes.partition(views)) as partitioned:
-        for iteration in range(1, max_iterations + 1):
+    neighbours = both_directions(links).distinct().withColumn("weight", F.lit(1).cast("long"))
+    loops = neighbours.select("user_id", "user_id", F.lit(0)).distinct()
+    user_arcs = snapshot(neighbours.union(loops), "community-links")
+    link_ends = user_arcs.select(F.sum("weight")).first()[0] or 1
+
+    arcs, contracted, levels = user_arcs, Snapshots("community-graph"), []
+    while True:
+        alone = arcs.where(F.col("user_id") == F.col("other_id")).select("user_id", F.col("user_id").alias("label"))
+        members, improved = _local_moves(arcs, alone, link_ends, min_gain)
+        if not improved:
+            break
+        levels.append(members)
+        arcs = contracted.save(_contract(arcs, members))
+    for finer in reversed(levels):
+        coarser = members.select(F.col("user_id").alias("node"), "label")
+        members = skew_join(finer.withColumnRenamed("label", "node"), coarser, ["node"]).drop("node")
+    return _local_moves(user_arcs, snapshot(members, "communities"), link_ends, min_gain)[0]
+
+
+def _local_moves(arcs: DataFrame, members: DataFrame, link_ends: int, min_gain: float) -> tuple[DataFrame, bool]:
+    """The best labels that moves from those of ``members`` reach, and whether they are better than those.
+
+    An iteration also measures the labels that it starts from. The arcs are partitioned once.
+    """
+    lanes, degrees = Lanes(arcs, ["other_id"]), arcs.groupBy("user_id").agg(F.sum("weight").alias("links"))
+    members = members.select("user_id", "label").join(degrees, "user_id")
+    current, kept = Snapshots("communities"), Snapshots("communities")
+    best, best_modularity, best_iteration = members, Decimal(-math.inf), 0
+    with cached(lanes.partition(skew_join(arcs, degrees, ["user_id"]))) as partitioned:
+        for iteration in itertools.count():
             volumes = members.groupBy("label").agg(F.sum("links").alias("volume"))
             offers = skew_join(members.select(F.col("user_id").alias("other_id"), "label"), volumes, ["label"])
-            members = states.save(_best_moves(partitioned.join(lanes.repeat(offers), lanes.keys), link_ends, iteration))
-            earlier, modularity = modularity, members.select(F.sum("modularity")).first()[0] or 0
-            if iteration >= _MIN_ITERATIONS and modularity - earlier < min_gain:
-                break
-    return members.drop("modularity")
+            offered = partitioned.join(lanes.repeat(offers), lanes.keys)
+            members = current.save(_best_moves(offered, link_ends, iteration))
+            modularity, restless = members.select(F.sum("modularity"), F.bool_or("restless")).fillna(0).first()
+            if (gain := modularity - best_modularity) > 0:
+                best = members.select("user_id", "links", F.col("home").alias("label"))
+                best_modularity, best_iteration, current, kept = modularity, iteration, kept, current
+            if not restless or (gain < min_gain if best_iteration else iteration == _PATIENCE):
+                current.free()
+                return best, best_iteration > 0
 
 
 def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame:
-    """Each user's next ``label``, and their share of the ``modularity`` before the move."""
+    """Each node's ``home``, its share of the ``modularity``, whether it is ``restless``, and its next ``label``."""
     seed = iteration_seed(iteration)
     is_self = F.col("user_id") == F.col("other_id")
-    at_home, ties, volume = F.col("at_home"), F.col("ties"), F.col("volume")
-    rests = F.pmod(F.xxhash64("user_id", seed), F.lit(_RESTING_ONE_IN)) == 0
-    options = (
-        offered.groupBy("user_id", "links", "label", volume)
-        .agg(F.count_if(~is_self).alias("ties"), F.bool_or(is_self).alias("at_home"))
-        .where(at_home | ~rests)
+    options = offered.groupBy("user_id", "links", "label", "volume").agg(
+        F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("ties"),
+        F.sum(F.when(is_self, F.col("weight"))).alias("inner"),
     )
+    at_home, ties, volume = F.col("inner").isNotNull(), F.col("ties"), F.col("volume")
     link_share = F.col("links") / link_ends
     gain = ties - link_share * F.when(at_home, volume - F.col("links")).otherwise(volume)
-    best = F.max(F.struct(gain, F.xxhash64(seed, "label"), "label"))["label"]
+    wanted = F.max(F.struct(gain, at_home, F.xxhash64(seed, "label"), "label"))["label"]
+    home = F.max(F.when(at_home, F.col("label")))
+    rests = F.pmod(F.xxhash64("user_id", seed), F.lit(_RESTING_ONE_IN)) == 0
     # Decimals add up to the same in any order, so every run stops at the same iteration.
-    share = F.max(F.when(at_home, (ties - link_share * volume) / link_ends)).cast("decimal(28, 20)")
-    return options.groupBy("user_id", "links").agg(best.alias("label"), share.alias("modularity"))
+    share = F.max((ties + F.col("inner") - link_share * volume) / link_ends).cast("decimal(28, 20)")
+    return options.groupBy("user_id", "links").agg(
+        home.alias("home"),
+        share.alias("modularity"),
+        (wanted != home).alias("restless"),
+        F.when(rests, home).otherwise(wanted).alias("label"),
+    )
+
+
+def _contract(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    for end in ENDS:
+        labels = members.select(F.col("user_id").alias(end), "label")
+        arcs = skew_join(arcs, labels, [end]).withColumn(end, F.col("label")).drop("label")
+    return arcs.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
