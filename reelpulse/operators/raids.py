@@ -18,27 +18,19 @@ from reelpulse.operators.scoring import only_toxic
 from reelpulse.operators.toxicity import published_window_ms
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.joins import salted_join, skew_join
+from reelpulse.scaling.ordered import top_per_key
 from reelpulse.storage import snapshot
 
 _USER = ["user_id"]
 _TRAIL = ["one", "two"]
 
+# So many users of a squad give each other, and whoever meets them, all the partners that a group demands.
+_STAND_INS = 3
+
 
 def partners(scored: DataFrame, rules: ToxicityRules = TOXICITY) -> DataFrame:
     """The pairs ``user_a`` < ``user_b`` who meet on two or more posts, and on how many posts and scenes."""
-    presence = _presence(scored, rules)
-    trails = _shared_trails(presence.where("few_trails"))
-    crowded = trails.groupBy("user_id", "company").agg(F.sum("walkers").alias("cost")).where("cost > company")
-    by_scene = presence.where(~F.col("few_trails")).unionByName(skew_join(presence, crowded, _USER, "left_semi"))
-    by_trail = skew_join(trails, crowded, _USER, "left_anti")
-    return (
-        _meetings_on_trails(by_trail)
-        .unionByName(_meetings_in_scenes(by_scene, presence))
-        .distinct()
-        .groupBy("user_a", "user_b")
-        .agg(F.count_distinct("scene.post_id").alias("shared_posts"), F.count("*").alias("shared_windows"))
-        .where(F.col("shared_posts") >= 2)
-    )
+    return _partners(_presence(scored, rules))
 
 
 def with_connection(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,11 +43,42 @@ def with_connection(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return pairs.join(friends.distinct(), ["user_a", "user_b"], "left").fillna(False, ["connected"])
 
 
-def groups(pairs: DataFrame) -> DataFrame:
-    """The connected groups of users who each keep at least two partners within the group."""
+def groups(scored: DataFrame, rules: ToxicityRules = TOXICITY) -> DataFrame:
+    """The connected groups of users who each keep at least two partners within the group.
+
+    Users with the same scenes, a *squad*, are partners of each other and of the same others. Only a few of
+    each squad are paired up, and the first of those stands for all the rest.
+    """
+    presence = _presence(scored, rules)
+    scene_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "scene")) for half in range(2)))
+    members = snapshot(presence.groupBy("user_id").agg(scene_set.alias("squad")), "raid-squads")
+    chosen = top_per_key(members, ["squad"], _USER, _STAND_INS, "rank").join(members.groupBy("squad").count(), "squad")
+    absent = F.when(F.col("rank") == 1, F.greatest(F.col("count") - _STAND_INS, F.lit(0))).otherwise(0)
+    stand_ins = snapshot(chosen.withColumn("absent", absent), "raid-stand-ins")
+
+    pairs = _partners(snapshot(skew_join(presence, stand_ins, _USER, "left_semi"), "raid-suspects"))
     core = two_core(pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("other_id")))
-    degrees = both_directions(core).groupBy("user_id").agg(F.count("*").alias("partners"))
-    return degrees.join(name_groups(connected_components(core), "group_id", "group_size"), "user_id")
+    weights = stand_ins.select(F.col("user_id").alias("other_id"), (F.col("absent") + 1).alias("weight"))
+    met = skew_join(both_directions(core), weights, ["other_id"]).groupBy("user_id").agg(F.sum("weight").alias("met"))
+    squads = stand_ins.where("rank = 1").join(met, "user_id").join(connected_components(core), "user_id")
+    squads = squads.select("squad", (F.col("met") + F.col("absent")).alias("partners"), "label")
+    raiders = snapshot(skew_join(members, squads, ["squad"]).drop("squad"), "raiders")
+    return name_groups(raiders, "group_id", "group_size")
+
+
+def _partners(presence: DataFrame) -> DataFrame:
+    trails = _shared_trails(presence.where("few_trails"))
+    crowded = trails.groupBy("user_id", "company").agg(F.sum("walkers").alias("cost")).where("cost > company")
+    by_scene = presence.where(~F.col("few_trails")).unionByName(skew_join(presence, crowded, _USER, "left_semi"))
+    by_trail = skew_join(trails, crowded, _USER, "left_anti")
+    return (
+        _meetings_on_trails(by_trail)
+        .unionByName(_meetings_in_scenes(by_scene, presence))
+        .distinct()
+        .groupBy("user_a", "user_b")
+        .agg(F.count_distinct("scene.post_id").alias("shared_posts"), F.count("*").alias("shared_windows"))
+        .where(F.col("shared_posts") >= 2)
+    )
 
 
 def _presence(scored: DataFrame, rules: ToxicityRules) -> DataFrame:

@@ -126,4 +126,4 @@ def raid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users each of whom raids with at least two of the others."""
-    return raids.groups(raids.partners(read_scored_comments(spark, data_dir)))
+    return raids.groups(read_scored_comments(spark, data_dir))

@@ -4,6 +4,8 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from reelpulse.operators import buzz_reports, friends, raids
 from reelpulse.operators.fan_out import friend_links
 from reelpulse.operators.graph_algorithms import two_core
@@ -79,3 +81,26 @@ def test_raiders_are_found_in_a_crowd_too_big_to_pair_up(spark):
     elsewhere = [(f"{name}{number}", f"quiet{number}") for number in range(40_000) for name in "cd"]
     rows = [(*presence, at(0), True) for presence in [*crowd, *elsewhere, ("c1", "target"), ("c2", "target")]]
     assert_same_rows(raids.partners(frame(spark, rows, SCORED)), [("c1", "c2", 2, 2)])
+
+
+def test_a_huge_raid_is_grouped_without_listing_its_pairs(spark):
+    posts = {f"r{number:05d}": "ab" for number in range(50_000)} | {"bridge": "abcd", "tail": "cd"}
+    posts |= {"twin1": "ef", "twin2": "ef", "x1": "gh", "x2": "gh", "x3": "ghe"}
+    rows = [(user, post, at(0), True) for user, own in posts.items() for post in own]
+    found = raids.groups(frame(spark, rows, SCORED)).drop("user_id")
+    assert bag(found) == {(50_000, "bridge", 50_001): 50_001, (2, "x1", 3): 3}
+
+
+@pytest.mark.parametrize(("circles", "size", "edges_each"), [(10, 500, 5), (20, 100, 3)])
+def test_communities_find_large_sparse_circles(spark, circles, size, edges_each):
+    chance, users = random.Random(0), range(circles * size)
+
+    def friend_of(user):
+        return chance.choice(users) if chance.random() < 0.05 else user - user % size + chance.randrange(size)
+
+    edges = [(f"u{user}", f"u{friend_of(user)}") for user in users for _ in range(edges_each)]
+    circle = dict(friends.communities(frame(spark, edges, EDGES)).select("user_id", "community_id").collect())
+    links = [[circle[user] for user in link] for link in set(map(frozenset, edges)) if len(link) == 2]
+    volumes = Counter(itertools.chain(*links)).values()
+    inner = sum(one == other for one, other in links)
+    assert inner / len(links) - sum((volume / (2 * len(links))) ** 2 for volume in volumes) > 0.8
