@@ -1,7 +1,6 @@
 """Finding many literal terms in a text in one pass, at a cost that hardly grows with their number."""
 
 import itertools
-import json
 import os
 from collections.abc import Collection
 
@@ -14,19 +13,26 @@ def terms_in(text: Column, terms: Collection[str]) -> Column:
 
     One pattern finds the longest term at each position. Any other term there is a beginning of that one.
     """
-    known = set(terms)
-    if not known:
+    if not terms:
         return F.array().cast("array<string>")
-    longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(known))}))"), 1)
-    beginnings = {term: [start for start in itertools.accumulate(term) if start in known] for term in sorted(known)}
-    lookup = F.from_json(F.lit(json.dumps(beginnings)), "map<string, array<string>>")
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array_distinct(longest), lambda term: lookup[term]))))
+    in_order = sorted(set(terms))
+    longest = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(in_order)}))"), 1))
+    inner = [term for term, following in itertools.pairwise(in_order) if following.startswith(term)]
+    if not inner:
+        return F.sort_array(longest)
+    beginnings = F.flatten(F.transform(longest, _beginnings))
+    also = F.filter(beginnings, lambda beginning: beginning.rlike(rf"\A{_longest_of(inner)}\z"))
+    return F.sort_array(F.array_union(longest, also))
+
+
+def _beginnings(term: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.length(term)), lambda length: F.left(term, length))
 
 
 def _longest_of(terms: list[str]) -> str:
     """A pattern for the longest of the sorted ``terms``, which spells out each shared beginning only once."""
     shared = os.path.commonprefix(terms)
-    literal = "".join(rf"\x{{{ord(letter):x}}}" for letter in shared)
+    literal = "".join(letter if letter.isalnum() else rf"\x{{{ord(letter):x}}}" for letter in shared)
     if len(terms) == 1:
         return literal
     endings = [term.removeprefix(shared) for term in terms if term != shared]

@@ -14,15 +14,12 @@ from reelpulse.functions import text
 from reelpulse.functions.terms import terms_in
 from reelpulse.operators.rows import computed_once
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.joins import skew_join
 
 Scorer = Callable[[DataFrame], DataFrame]
 
 # Standard deviation of the noise that stands for the keyword scorer's uncertainty.
 UNCERTAINTY = 0.1
 
-_ANCHOR_LENGTH = 4
-
 
 @dataclass(frozen=True)
 class KeywordScorer:
@@ -49,45 +46,19 @@ class KeywordScorer:
 class LexiconScorer:
     """Scores like ``KeywordScorer`` with a table of literal terms, and lists the ``matched_terms``.
 
-    Up to ``inline_limit`` terms become part of the plan, which needs no shuffle and works on streams.
-    A longer table is joined to the texts instead, which works on tables only.
+    The hand-kept terms are read once and become one tree-shaped pattern in the plan. That needs no shuffle, works
+    on tables and streams alike, and costs about the same per text whatever their number.
     """
 
-    def __init__(self, term_table: DataFrame, weights: text.ScoreWeights = text.WEIGHTS, inline_limit: int = 5000):
-        self._terms = clean_terms(term_table)
+    def __init__(self, term_table: DataFrame, weights: text.ScoreWeights = text.WEIGHTS):
+        self._terms = clean_terms(term_table).toArrow()["term"].to_pylist()
         self._weights = weights
-        found = [row.term for row in self._terms.take(inline_limit + 1)]
-        self._inline = found if len(found) <= inline_limit else None
 
     def __call__(self, comments: DataFrame) -> DataFrame:
-        lowered = _with_lowered_text(comments)
-        if self._inline is None:
-            matched = self._match_by_join(lowered)
-        else:
-            matched = lowered.withColumn("matched_terms", terms_in(F.col("lowered_text"), self._inline))
+        matched = _with_lowered_text(comments).withColumn("matched_terms", terms_in(F.col("lowered_text"), self._terms))
         scored = _with_base_score(matched, F.size("matched_terms"), self._weights)
         return scored.withColumn("toxicity_score", text.clamp(F.col("base_score")))
 
-    def _match_by_join(self, comments: DataFrame) -> DataFrame:
-        """Meet each distinct text only with the terms whose first few characters it contains."""
-        if comments.isStreaming:
-            raise ValueError("This term table is too long to score a stream with; raise inline_limit")
-        anchored = self._terms.withColumn("anchor", F.left("term", F.lit(_ANCHOR_LENGTH)))
-        pieces = (
-            F.regexp_extract_all("lowered_text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-            for length in range(1, _ANCHOR_LENGTH + 1)
-        )
-        texts = comments.select("lowered_text").distinct()
-        anchors = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-        matches = (
-            skew_join(anchors, anchored, ["anchor"])
-            .where(F.col("lowered_text").contains(F.col("term")))
-            .groupBy("lowered_text")
-            .agg(F.sort_array(F.collect_list("term")).alias("matched_terms"))
-        )
-        listed = F.coalesce("matched_terms", F.array().cast("array<string>"))
-        return skew_join(comments, matches, ["lowered_text"], "left").withColumn("matched_terms", listed)
-
 
 def column_scorer(score: Callable[[Column], Column]) -> Scorer:
     """A scorer from a function of the text column, such as a Pandas UDF."""

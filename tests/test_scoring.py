@@ -47,8 +47,7 @@ def test_noise_follows_the_seed_and_not_the_partitioning(spark):
     assert not noise(1, 1) & noise(2, 1)
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 0], ids=["in the plan", "by join"])
-def test_lexicon_finds_every_literal_term(spark, inline_limit):
+def test_lexicon_finds_every_literal_term(spark):
     chance = random.Random(2)
 
     def scribble(longest):
@@ -56,7 +55,7 @@ def test_lexicon_finds_every_literal_term(spark, inline_limit):
 
     terms, texts = [scribble(7) for _ in range(150)], [scribble(40).upper() for _ in range(200)]
     table = frame(spark, [(None,), *((term.upper(),) for term in terms)], "term string")
-    scored = LexiconScorer(table, inline_limit=inline_limit)(comments(spark, texts))
+    scored = LexiconScorer(table)(comments(spark, texts))
     cleaned = sorted({term.strip(" ") for term in terms} - {""})
     expected = [(text, [term for term in cleaned if term in text.lower()]) for text in texts]
     assert_same_rows(scored.select("comment_text", "matched_terms"), expected)
