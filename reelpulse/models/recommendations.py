@@ -5,7 +5,8 @@ with it. Pull is how many users took up the reel around the user's last active d
 its all-time popularity. A friend's vote weighs less the more people hear from that friend.
 
 Only three short lists are scored per user: their friends' reels, the reels of the moment and the
-all-time favourites. The last list is always long enough to fill every place.
+all-time favourites. Both charts are read so far down that they could fill every place with reels that are
+new to the user, so no reel outside the lists can beat those in them.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,9 @@ _CHOICE = ["user_id", "reel_id"]
 _DAYS_AROUND = (0, 1, 2)
 _ALL_TIME_WEIGHT = 0.02
 _FRIEND_WEIGHT = 3.0
-_TIMELY_PER_PLACE = 2
+
+# The all-time chart is filed under a day that no clock can reach.
+_ALL_TIME = 2**62
 
 
 def first_engagements(events: DataFrame) -> DataFrame:
@@ -59,11 +62,12 @@ def recommend(engagements: DataFrame, links: DataFrame, users: DataFrame, places
         .groupBy("reel_id", (F.col("day") - F.col("ahead")).alias("day"))
         .agg(F.count("*").alias("uptake"))
     )
-    timely = top_per_key(momentum, ["day"], [F.desc("uptake"), "reel_id"], _TIMELY_PER_PLACE * places, "place")
+    pull = F.coalesce("uptake", F.lit(0)) + _ALL_TIME_WEIGHT * F.col("fans")
+    timely = skew_join(momentum, popularity, ["reel_id"]).select("day", "reel_id", pull.alias("pull"))
+    all_time = popularity.select(F.lit(_ALL_TIME).alias("day"), "reel_id", F.col("fans").alias("pull"))
     lists = [
         _friend_votes(history, links),
-        skew_join(profiles, timely, ["day"]).select(*_CHOICE),
-        _favourites(profiles, popularity, places),
+        _chart_toppers(profiles, snapshot(timely.union(all_time), "reel-charts"), places),
         history.select(*_CHOICE, F.lit(True).alias("seen")),
     ]
     candidates = (
@@ -73,7 +77,6 @@ def recommend(engagements: DataFrame, links: DataFrame, users: DataFrame, places
         .where(F.col("times_seen") == 0)
     )
     known = skew_join(skew_join(candidates, profiles, ["user_id"]), popularity, ["reel_id"])
-    pull = F.coalesce("uptake", F.lit(0)) + _ALL_TIME_WEIGHT * F.col("fans")
     scored = skew_join(known, momentum, ["reel_id", "day"], "left").select(
         *_CHOICE, (F.log(pull) + _FRIEND_WEIGHT * F.log1p("votes")).alias("score")
     )
@@ -88,9 +91,10 @@ def _friend_votes(history: DataFrame, links: DataFrame) -> DataFrame:
     return fan_out(votes, links).select(F.col("viewer_id").alias("user_id"), "reel_id", "vote")
 
 
-def _favourites(profiles: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """For each user, so many of the most popular reels that ``places`` of them must be new to them."""
-    chart = popularity.withColumns({"all": F.lit(True), "fewer": -F.col("fans"), "one": F.lit(1)})
-    ranked = running_totals(chart, ["all"], ["fewer", "reel_id"], {"place": "one"})
-    wanted = with_each_number(profiles.select("user_id", "seen"), "place", F.lit(1), F.col("seen") + places)
-    return skew_join(wanted, ranked, ["place"]).select(*_CHOICE)
+def _chart_toppers(profiles: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """For each user, so many reels from the top of both their charts that ``places`` of each must be new."""
+    entries = charts.withColumns({"weaker": -F.col("pull"), "one": F.lit(1)})
+    ranked = running_totals(entries, ["day"], ["weaker", "reel_id"], {"place": "one"})
+    readers = profiles.select("user_id", "seen", F.explode(F.array("day", F.lit(_ALL_TIME))).alias("day"))
+    wanted = with_each_number(readers, "place", F.lit(1), F.col("seen") + places)
+    return skew_join(wanted, ranked, ["day", "place"]).select(*_CHOICE)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import HOUR_MS, period_no
 from reelpulse.operators.buzz_reports import alert_outcomes
 from reelpulse.operators.fan_out import PAIR
+from reelpulse.operators.rows import constant_rows, each_setting
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
@@ -23,20 +24,15 @@ def examples(interactions: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ)
     """The first alerts for reels that the viewer had not seen, with ``features`` and ``responded``."""
     alerts = snapshot(alert_outcomes(interactions, links, rules).where(~F.col("already_seen")), "first-alerts")
     described = _with_ties(_with_activity(alerts, interactions), links)
-    features = F.array(
-        F.log1p(F.coalesce("viewer_events", F.lit(0))),
-        F.log1p(F.col("all_events") / max(links.count(), 1)),
-        (F.col("first_actor_id") != F.col("actor_id")).cast("double"),
-        F.log("audience"),
-        F.col("mutual").isNotNull().cast("double"),
-    )
+    features = F.array(_features(max(links.count(), 1)))
     return snapshot(described.select(*PAIR, "alert_ms", "responded", features.alias("features")), "alert-examples")
 
 
 def train(labelled: DataFrame, path: str) -> None:
-    """Fit the model on rows of ``examples`` and save it at a new ``path``."""
+    """Fit the model on rows of ``examples`` and save it at a new ``path``. Without any, it always says one half."""
     if labelled.isEmpty():
-        raise ValueError("There is no alert with a known outcome to learn from")
+        blank = F.lit([0.0] * len(_features(1))).alias("features")
+        labelled = constant_rows(labelled.sparkSession, blank, each_setting(responded=[False, True]))
     rows = labelled.select(array_to_vector("features"), F.col("responded").cast("double")).toDF("features", "label")
     LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(rows).save(path)
 
@@ -48,6 +44,16 @@ def predict(alerts: DataFrame, path: str) -> DataFrame:
     return scored.select(*kept, vector_to_array("probability")[1].alias("response_probability"))
 
 
+def _features(all_links: int) -> list[Column]:
+    return [
+        F.log1p(F.coalesce("viewer_events", F.lit(0))),
+        F.log1p(F.col("all_events") / all_links),
+        (F.col("first_actor_id") != F.col("actor_id")).cast("double"),
+        F.log("audience"),
+        F.col("mutual").isNotNull().cast("double"),
+    ]
+
+
 def _with_activity(alerts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Add how many interactions the viewer, and everyone, had made before the alert's hour."""
     hourly = snapshot(

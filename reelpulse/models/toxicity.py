@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.calibration import decided_reviews
+from reelpulse.operators.rows import constant_rows, each_setting
 
 _FEATURES = 2**16
 
@@ -18,10 +19,13 @@ _WORD_PAIR = r" (?=(\S++ \S++))"
 
 
 def train(reviews: DataFrame, path: str, regularisation: float = 0.001, iterations: int = 25) -> None:
-    """Fit the classifier on the reviews that have a text and a verdict, and save it at a new ``path``."""
+    """Fit the classifier on the reviews that have a text and a verdict, and save it at a new ``path``.
+
+    Without any such review it gives every text one half, which is not toxic.
+    """
     examples = decided_reviews(reviews).select("comment_text", F.col("is_toxic").cast("double").alias("label"))
     if examples.isEmpty():
-        raise ValueError("There is no review with a text and a verdict to learn from")
+        examples = constant_rows(reviews.sparkSession, each_setting(comment_text=[""], label=[0, 1]))
     learner = LogisticRegression(
         family="binomial", regParam=regularisation, maxIter=iterations, standardization=False, tol=1e-4
     )

@@ -8,7 +8,7 @@ import pytest
 from reelpulse.plans.registry import sql_for
 from tests.helpers import assert_same_rows, bag
 
-ANY_DATA = pytest.mark.parametrize("dataset", ["sample", "odd"])
+ANY_DATA = pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 SAMPLE = pytest.mark.parametrize("dataset", ["sample"])
 
 INTERACTIONS = f"({sql_for('archived_interactions')})"
@@ -92,7 +92,7 @@ def histories(sql):
     return reels, {user: own.pop() for user, own in reels.items() if len(own) >= 3}
 
 
-@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+@ANY_DATA
 @pytest.mark.parametrize("query", ["reel_recommendations"])
 def test_recommendations_are_full_lists_of_new_reels(result, sql):
     reels, held_out = histories(sql)
@@ -118,7 +118,7 @@ def test_recommendations_beat_popularity(result, sql):
     assert sum(row["reel_id"] == row["held_out_reel"] for row in result.to_pylist()) > by_chart
 
 
-@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+@ANY_DATA
 @pytest.mark.parametrize("query", ["user_segments"])
 def test_segments_describe_every_user(result, sql):
     habits = f"""SELECT actor_id, ln(count(*)), avg(quality::INT), avg((event_type = 'comment')::INT),
@@ -138,7 +138,7 @@ def test_segments_are_tight(result):
     assert ((points - means[segments]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
-@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+@ANY_DATA
 @pytest.mark.parametrize("query", ["friend_communities"])
 def test_communities_split_the_graph_into_close_circles(dataset, result, sql):
     links = {frozenset(edge) for edge in bag(sql(sql_for("distinct_edges")))}
