@@ -2,9 +2,11 @@
 
 On its own, ``from_json`` is too forgiving to validate a feed. It ignores text that trails the value,
 reads ``7`` and ``"7"`` as the same string, and sends long fractions through a double. The helpers here
-close these three gaps without leaving the JVM.
+close these three gaps, and lift its limits on valid JSON, without leaving the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -16,12 +18,29 @@ WHITE_SPACE = " \t\r\n"
 # What ``mark_strings`` puts in front of every string.
 MARK = "'"
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+# The parser's limit on the bytes of a name is the only one that no option lifts. A character has at most six.
+_LONGEST_NAME = 50_000
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _NUMBER = r"\A-?((?:0|[1-9][0-9]*)(?:\.[0-9]+)?)(?:[eE][+-]?[0-9]+)?\z"
 
 
+def read_json(text: Column, shape: StructType | MapType | ArrayType, **options: str) -> Column:
+    """``from_json`` for any depth of nesting and any length of numbers and strings."""
+    return F.from_json(text, shape, _NO_LIMITS | options)
+
+
+def without_huge_names(text: Column) -> Column:
+    """JSON text in which the valid names that could be too long for the parser are empty."""
+    huge_name = rf'("){_STRING_CHARACTER}{{{_LONGEST_NAME // 6},}}+(")(?=\s*+:)'
+    emptied = F.regexp_replace(text, f'{huge_name}|("{_STRING_BODY}"?)', "$1$2$3")
+    return F.when(F.octet_length(text) > _LONGEST_NAME, emptied).otherwise(text)
+
+
 def with_parsed(rows: DataFrame, name: str, text: Column, shape: StructType | MapType | ArrayType) -> DataFrame:
     """Add ``name``: ``text`` read as ``shape``, or null unless it is exactly one strict value of that shape.
 
@@ -35,8 +54,8 @@ def with_parsed(rows: DataFrame, name: str, text: Column, shape: StructType | Ma
     else:
         key = shape.names[0] if isinstance(shape, StructType) else "seal"
         opener, closer, found = f'{{"{key}":"', '"}', seal[key]
-    sealed = F.concat(F.lit('{"items":['), text, F.lit("," + opener), digest, F.lit(closer + "]}"))
-    parsed = rows.withColumn(name, F.from_json(sealed, record(items=ArrayType(shape), error=STRING), _OPTIONS))
+    sealed = F.concat(F.lit('{"items":['), without_huge_names(text), F.lit("," + opener), digest, F.lit(closer + "]}"))
+    parsed = rows.withColumn(name, read_json(sealed, record(items=ArrayType(shape), error=STRING), **_STRICT))
     return parsed.withColumn(name, F.when(F.col(name)["error"].isNull() & (found == digest), value))
 
 
@@ -45,6 +64,17 @@ def may_be_other_than_string(member: Column) -> Column:
     return F.contains(F.lit('-0123456789[{"'), F.substring(member, 1, 1)) | member.isin("true", "false", "Infinity")
 
 
+def may_have_non_strings(text: Column, names: Sequence[str]) -> Column:
+    """False only if each member with one of these ASCII ``names``, wherever it is in the raw text, is a string."""
+    spelled_out = "|".join(rf"\Q{name}\E" for name in names)
+    # Starting at the colon and looking back is several times faster than trying the names at every quote.
+    return text.rlike(rf':\s*+[^"](?<="(?:{spelled_out})":\s?.|\s:\s?.|\s\s.)') | _may_escape_names(text)
+
+
+def _may_escape_names(text: Column) -> Column:
+    return text.contains("\\u00") & text.rlike(r"\\u00[2-7]")
+
+
 def mark_strings(text: Column) -> Column:
     """JSON text with ``MARK`` in front of every string and name, which tells them from other values."""
     return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{MARK}$1')

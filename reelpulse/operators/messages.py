@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from reelpulse.functions import strict_json
-from reelpulse.functions.strict_json import MARK, WHITE_SPACE, with_parsed
+from reelpulse.functions.strict_json import MARK, WHITE_SPACE, read_json, with_parsed
 from reelpulse.operators.rows import any_of, computed_once, is_complete, union_all
 from reelpulse.schemas import FEEDS, INTERACTION, LONG, STRING, record
 
@@ -27,8 +27,8 @@ _ELEMENTS = ArrayType(STRING)
 def validate(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the ``schema`` fields, null where unusable, and the flags ``is_object`` and ``accepted``.
 
-    One parse settles nearly every message. Only those in which a field's text leaves doubt about its
-    type or its digits are read a second time, exactly.
+    One parse settles nearly every message, and a look at the raw text the strings that read like numbers.
+    Only messages in which a field's type or digits are still in doubt are read a second time, exactly.
     """
     second_reading, fields = _reading_steps(schema)
     checked = (
@@ -99,7 +99,7 @@ def repair(rejected: DataFrame, schema: StructType) -> DataFrame:
     """
     payload = F.col("payload")
     unwrapped = rejected.withColumn("payload", F.regexp_replace(payload, _ARRAY_BRACKETS, "$1"))
-    entries = F.when(F.col("_members").isNotNull(), F.map_entries(F.from_json(_exact_text(payload), _MEMBERS)))
+    entries = F.when(F.col("_members").isNotNull(), F.map_entries(read_json(_exact_text(payload), _MEMBERS)))
     recovered = is_complete(schema.names)
     return (
         with_parsed(unwrapped, "_members", payload, _MEMBERS)
@@ -122,7 +122,7 @@ def validate_array_files(files: DataFrame, schema: StructType) -> DataFrame:
     one row without an ``element_no``.
     """
     text, unreadable = F.col("file_text"), F.col("plain").isNull()
-    both_readings = F.arrays_zip("plain", F.from_json(_exact_text(text), _ELEMENTS).alias("exact"))
+    both_readings = F.arrays_zip("plain", read_json(_exact_text(text), _ELEMENTS).alias("exact"))
     is_object, accepted = F.col("_element.exact").startswith("{"), is_complete(schema.names)
     reason = (
         F.when(F.col("_position").isNull(), "file is not exactly one strict JSON array")
@@ -187,7 +187,7 @@ def _reading_steps(schema: StructType) -> tuple[Column, dict[str, Column]]:
     if unsupported:
         raise TypeError(f"Message fields must be strings or bigints: {', '.join(unsupported)}")
     texts = {field: F.col(f"_texts.{field.name}") for field in schema}
-    in_doubt, settled = any_of(_leaves_doubt(text, field) for field, text in texts.items()), F.isnull("_exact")
+    in_doubt, settled = _leaves_doubt(texts), F.isnull("_exact")
     fields = {
         field.name: F.when(settled, text.try_cast(field.dataType)).otherwise(_exact_value(field))
         for field, text in texts.items()
@@ -195,18 +195,22 @@ def _reading_steps(schema: StructType) -> tuple[Column, dict[str, Column]]:
     return F.when(in_doubt, _marked_fields(_exact_text(F.col("payload")), schema)), fields
 
 
-def _leaves_doubt(text: Column, field: StructField) -> Column:
-    if field.dataType == STRING:
-        return strict_json.may_be_other_than_string(text)
-    return ~text.try_cast(LONG).cast(STRING).eqNullSafe(text)
+def _leaves_doubt(texts: Mapping[StructField, Column]) -> Column:
+    strings = {field.name: text for field, text in texts.items() if field.dataType == STRING}
+    integers = (text for field, text in texts.items() if field.dataType == LONG)
+    doubts = [~text.try_cast(LONG).cast(STRING).eqNullSafe(text) for text in integers]
+    if strings:
+        looks_otherwise = any_of(map(strict_json.may_be_other_than_string, strings.values()))
+        doubts.append(looks_otherwise & strict_json.may_have_non_strings(F.col("payload"), list(strings)))
+    return any_of(doubts)
 
 
 def _exact_text(valid_json: Column) -> Column:
-    return strict_json.quote_numbers(strict_json.mark_strings(valid_json))
+    return strict_json.quote_numbers(strict_json.mark_strings(strict_json.without_huge_names(valid_json)))
 
 
 def _marked_fields(exact_text: Column, schema: StructType) -> Column:
-    return F.from_json(exact_text, record(**{MARK + name: STRING for name in schema.names}))
+    return read_json(exact_text, record(**{MARK + name: STRING for name in schema.names}))
 
 
 def _exact_value(field: StructField) -> Column:

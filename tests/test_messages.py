@@ -6,7 +6,9 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelpulse.functions.strict_json import may_have_non_strings
 from reelpulse.operators import messages
 from reelpulse.schemas import DOUBLE, LONG, STRING, record
 from tests.helpers import assert_same_rows, at, frame, interaction
@@ -121,6 +123,28 @@ def test_randomly_damaged_payloads(spark):
     assert_read_strictly(spark, payloads)
 
 
+def test_huge_extra_fields_are_ignored(spark):
+    extras = [f'"deep": {"[" * 1500}{"]" * 1500}', f'"long": {"9" * 1001}']
+    extras += [f'"{"n" * 60_000}": 1', f'"{"é" * 30_000}": 1']
+    broken = [f'"deep": {"[" * 1500}{"]" * 1499}}}', f'"{"n" * 60_000}\\q": 1']
+    payloads = [f'{{{extra}, "post_id": "p", "size": {size}}}' for extra in extras + broken for size in ("7", "7.0")]
+    assert_read_strictly(spark, payloads)
+
+
+def test_ids_that_start_with_a_digit_need_no_second_reading(spark):
+    in_doubt = {
+        '{"post_id": "123", "size": 7}': False,
+        '{"post_id":"0b5c-11","size":7}': False,
+        '{"post_id": 123, "size": 7}': True,
+        '{"post_id"\n:123, "size": 7}': True,
+        '{"post_id":\t\t123, "size": 7}': True,
+        '{"post\\u005Fid": 123, "size": 7}': True,
+    }
+    doubts = payload_rows(spark, in_doubt).select("payload", may_have_non_strings(F.col("payload"), ["post_id"]))
+    assert_same_rows(doubts, in_doubt.items())
+    assert_read_strictly(spark, list(in_doubt))
+
+
 def test_no_payload_stops_the_job(spark):
     hostile = ["[" * 100_000, '{"a":' * 5000, '"' + '\\"' * 50_000, GOOD.replace("7", "9" * 5000)]
     assert messages.dead_letters(payload_rows(spark, hostile), SCHEMA).count() == len(hostile)
