@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 # HyperLogLog with 2^13 registers: a standard error of about 1.1% in at most 8 KiB.
 _REGISTER_BITS = 13
 
-# A percentile's rank is off by at most the group's size over this number.
-_PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to as many values, and then puts a rank off by less than 0.1%.
+_QUANTILE_SKETCH_SIZE = 4096
 _PERCENTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
@@ -22,6 +22,10 @@ def estimate_union(sketch: Column) -> Column:
 
 
 def percentile_columns(value: Column) -> list[Column]:
-    """The aggregates ``p50_ms``, ``p90_ms`` and ``p99_ms``, which share one summary per group."""
-    summary = F.percentile_approx(value, list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    """The aggregates ``p50_ms``, ``p90_ms`` and ``p99_ms``, which share one sketch per group.
+
+    Each is one of the bigint values. ``percentile_approx`` would round those to doubles.
+    """
+    sketch = F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE)
+    summary = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_PERCENTILES.values()))))
     return [summary[index].alias(name) for index, name in enumerate(_PERCENTILES)]
