@@ -19,6 +19,7 @@ from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals
 from reelpulse.storage import snapshot
+from reelpulse.workers import ship_library
 
 # Walking is so much cheaper than leaping that it pays for keys this many times the usual limit.
 _WALKING_LEEWAY = 20
@@ -49,12 +50,8 @@ def _walk(offers: DataFrame, cooldown_ms: int) -> DataFrame:
         still_open = []
         for batch in batches:
             rows = pa.concat_batches([*still_open, batch])
-            viewers = rows["viewer_id"].dictionary_encode().indices.to_numpy().tolist()
-            positions, current, due_ms = [], None, None
-            for position, (viewer, ms) in enumerate(zip(viewers, rows["sent_ms"].to_numpy().tolist())):
-                if viewer != current or ms >= due_ms:
-                    positions.append(position)
-                    current, due_ms = viewer, ms + cooldown_ms
+            viewers = rows["viewer_id"].dictionary_encode().indices.to_numpy()
+            positions = _sent_positions(viewers, rows["sent_ms"].to_numpy(), cooldown_ms)
             offered = pa.array(np.add.reduceat(rows["offered"].to_numpy(), positions))
             sent = rows.drop_columns("offered").take(positions).append_column("offered", offered)
             # The last one sent may hold back more in the next batch, so it leads that batch.
@@ -62,10 +59,25 @@ def _walk(offers: DataFrame, cooldown_ms: int) -> DataFrame:
             yield sent[:-1]
         yield from still_open
 
+    ship_library(offers.sparkSession)
     in_order = offers.repartition("viewer_id").sortWithinPartitions(*offers.columns)
     return in_order.mapInArrow(walk, offers.schema)
 
 
+def _sent_positions(viewers: np.ndarray, times: np.ndarray, cooldown_ms: int) -> np.ndarray:
+    """Of rows sorted by viewer and time, those that are sent. All viewers jump from one to the next together."""
+    size, clock = len(times), np.sort(times)
+    # Ranks stand in for times, so that viewer and time make one number that cannot overflow.
+    base = viewers.astype(np.int64) * size
+    due = np.where(times > np.iinfo(np.int64).max - cooldown_ms, size, clock.searchsorted(times + cooldown_ms))
+    following = (base + clock.searchsorted(times)).searchsorted(base + due)
+    sent = np.diff(viewers, prepend=-1, append=-1) != 0
+    reached = np.flatnonzero(sent[:-1])
+    while len(reached := following[reached][~sent[following[reached]]]):
+        sent[reached] = True
+    return np.flatnonzero(sent[:-1])
+
+
 def _leap(offers: DataFrame, cooldown_ms: int) -> DataFrame:
     moment = ["viewer_id", "sent_ms"]
     moments = snapshot(
