@@ -1,18 +1,19 @@
 """Sinks other than tables: text logs, the console and any Spark connector."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.schemas import STRING, record
 from reelpulse.session import cached
-from reelpulse.sinks.tables import AppendTable, Sink
+from reelpulse.sinks.tables import AppendTable, DailyTable, Sink
 
 
-class TextLog(AppendTable):
-    """A folder of UTF-8 text files that gets one line per row: the value of ``column``."""
+class TextLog(DailyTable):
+    """Daily folders of UTF-8 text files that get one line per row: the value of ``column``."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path, file_format="text")
@@ -33,17 +34,24 @@ class Console:
             raise ValueError(f"No column {self._column} to print")
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows.select(self._column).foreach(lambda row: print(f"{row[0]}\n", end="", flush=True))
+        def print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lines in batches:
+                print("".join(lines[0].to_numpy(zero_copy_only=False)), end="", flush=True)
+            return iter(())
+
+        lines = rows.select(F.format_string("%s\n", self._column))
+        lines.mapInArrow(print_lines, lines.schema).write.format("noop").mode("append").save()
 
 
 class Connector:
     """Appends through any Spark data source, such as a warehouse connector, ``jdbc`` or ``kafka``.
 
-    Delivery is at least once. Every row carries its ``batch`` name, by which a reader can tell a
-    retried batch. A broker gets each row as one JSON message.
+    Delivery is at least once. Rows have just the job's columns, unless a ``batch_column`` is named for the
+    batch name, by which a reader can tell a retried batch. A broker gets each row as one JSON message.
     """
 
-    def __init__(self, source_format: str, options: Mapping[str, str]):
+    def __init__(self, source_format: str, options: Mapping[str, str], batch_column: str | None = None):
+        self._batch_column = batch_column
         self._format = source_format
         self._options = dict(options)
 
@@ -51,7 +59,8 @@ class Connector:
         """The connector creates its destination at the first write."""
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows = rows.withColumn("batch", F.lit(batch))
+        if self._batch_column:
+            rows = rows.withColumn(self._batch_column, F.lit(batch))
         if self._format == "kafka":
             rows = rows.select(F.to_json(F.struct("*")).alias("value"))
         rows.write.format(self._format).options(**self._options).mode("append").save()

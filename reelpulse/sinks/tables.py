@@ -1,13 +1,15 @@
-"""Tables kept as folders of ordinary files, with one subfolder for each batch that was written.
+"""Tables kept as folders of ordinary files.
 
-A writer names its batches, so one that is retried after a failure is stored once. Where the file
-system renames atomically, readers also never see half a batch.
+A writer names its batches, so one that is retried after a failure is stored once, and ``read`` never
+returns rows of an attempt that failed.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelpulse.scaling.ordered import first_per_key
 from reelpulse.schemas import BOOLEAN, LONG, record
+from reelpulse.sinks.publisher import Publisher
 from reelpulse.storage import Folder, Written
 
 DELETED = "_deleted"
@@ -59,11 +62,14 @@ class AppendTable:
     def create(self, schema: StructType) -> AppendTable:
         """Create the table if it is absent. An existing one must have the same columns."""
         wanted = record(**{field.name: field.dataType for field in schema}).toNullable()
+        is_listed = self._name and self.spark.catalog.tableExists(self._name)
+        if is_listed and (location := describe_table(self.spark, self._name).get("location")) != self.folder.url:
+            raise ValueError(f"The table {self._name} exists already, at {location}")
         if not (self.folder / _SCHEMA_NOTE).exists():
             self.folder.write_note(_SCHEMA_NOTE, wanted.json())
         if self.schema != wanted:
             raise ValueError(f"{self.folder.path} holds {self.schema.simpleString()}, not {wanted.simpleString()}")
-        if self._name and not self.spark.catalog.tableExists(self._name):
+        if self._name and not is_listed:
             catalog = self.spark.catalog
             catalog.createTable(self._name, self.folder.path, self._format, wanted, recursiveFileLookup="true")
         return self
@@ -74,7 +80,10 @@ class AppendTable:
         return [name for name in names if self.has(name)]
 
     def has(self, batch: str) -> bool:
-        return (self.folder / f"{_BATCH_PREFIX}{batch}").is_finished()
+        return self.folder_of(batch).is_finished()
+
+    def folder_of(self, batch: str) -> Folder:
+        return self.folder / f"{_BATCH_PREFIX}{batch}"
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows`` as ``batch``, unless that batch is stored already."""
@@ -102,16 +111,14 @@ class AppendTable:
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
         root = self.folder.path
+        if batches is None and not self.folder.renames_atomically:
+            batches = self.batches()
         paths = [root] if batches is None else [f"{root}/{_BATCH_PREFIX}{batch}" for batch in batches]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
-        """All rows, present and future."""
-        return self.spark.readStream.load(self.folder.path, self._format, self.schema, recursiveFileLookup=True)
-
     def _store(self, rows: DataFrame, batch: str) -> None:
         rows, entry = rows.select(*self.schema.names).to(self.schema), f"{_BATCH_PREFIX}{batch}"
         if self.folder.renames_atomically:
@@ -124,6 +131,86 @@ class AppendTable:
             self.spark.catalog.refreshTable(self._name)
 
 
+class DailyTable(AppendTable):
+    """An ``AppendTable`` for a job that runs for months: what is appended on one UTC day is one of its batches.
+
+    So there is a folder per day, not per append, and the partition column ``batch`` is the date.
+    """
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        today = self.folder_of(datetime.now(UTC).date().isoformat())
+        today.mark_finished()
+        self._publisher.publish(rows.select(*self.schema.names).to(self.schema), batch, today)
+        if self._name:
+            self.spark.catalog.refreshTable(self._name)
+
+    @cached_property
+    def _publisher(self) -> Publisher:
+        return Publisher(self.folder, self._format)
+
+
+class PartitionedTable:
+    """An append-only table of Parquet files at ``path``, in a folder per value of the columns ``partition_by``."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
+        self._table = AppendTable(spark, path)
+        self._publisher = Publisher(self._table.folder, partition_by=partition_by)
+
+    def create(self, schema: StructType) -> None:
+        self._table.create(schema)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        self._publisher.publish(rows.to(self._table.schema), batch, self._table.folder)
+
+    def read(self) -> DataFrame:
+        """All rows. A filter on the partition columns reads only their folders."""
+        table = self._table
+        return table.spark.read.schema(table.schema).parquet(table.folder.path).select(*table.schema.names)
+
+
+class CatalogTable:
+    """The table ``name`` of the catalog, wherever it lies. Its rows, columns and location stay as they are.
+
+    A table of Parquet or ORC files gets each batch exactly once. Any other is inserted into, at least once.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self._name = name
+        self._publisher: Publisher | None = None
+
+    def create(self, schema: StructType) -> None:
+        """Create the table if it is absent. An existing one must have just these columns, or is left untouched."""
+        if not self.spark.catalog.tableExists(self._name):
+            self.spark.catalog.createTable(self._name, source="parquet", schema=schema)
+        found = self.read().schema
+        if {field.simpleString() for field in found} != {field.simpleString() for field in schema}:
+            raise ValueError(f"{self._name} holds {found.simpleString()}, not {schema.simpleString()}")
+        details = describe_table(self.spark, self._name)
+        if details.get("provider", "").lower() in ("parquet", "orc") and "num_buckets" not in details:
+            location = Folder(self.spark, details["location"])
+            self._publisher = Publisher(location, details["provider"], details.get("partition_columns", ()))
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        rows = rows.select(*self.read().columns)
+        if self._publisher is None:
+            rows.write.insertInto(self._name)
+        else:
+            self._publisher.publish(rows, batch, self._publisher.table)
+            if self._publisher.partition_by:
+                self.spark.catalog.recoverPartitions(self._name)
+        self.spark.catalog.refreshTable(self._name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self._name)
+
+
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table, with its ``location``, if it has one, in the form of ``Folder.url``."""
+    details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+    return details | ({"location": Folder(spark, details["location"]).url} if "location" in details else {})
+
+
 class KeyedTable:
     """A table with one current row per key, which takes inserts, updates and deletes.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelpulse.sinks.outputs import Connector, Router, TextLog
-from reelpulse.sinks.tables import AppendTable, KeyedTable
+from reelpulse.sinks.tables import AppendTable, CatalogTable, DailyTable, KeyedTable, describe_table
 from reelpulse.storage import Folder, Snapshots, shared_root
 from tests.helpers import assert_same_rows, frame
 
@@ -33,6 +33,7 @@ def test_a_half_written_batch_is_written_again(spark, path):
     table = AppendTable(spark, path).replace(spark.range(1), "a")
     (path / "batch=a/_SUCCESS").unlink()
     assert table.batches() == []
+    assert Folder.renames_atomically or table.read().count() == 0
     table.append(spark.range(2), "a")
     assert_same_rows(table.read(), [(0,), (1,)])
 
@@ -86,12 +87,50 @@ def test_a_stale_row_replaces_nothing(spark, tmp_path):
 
 def test_a_router_feeds_a_text_log_and_a_connector(spark, tmp_path):
     rows = frame(spark, [("é", 1), ("b", 2)], ROW)
-    log, connector = TextLog(spark, tmp_path / "log", "key"), Connector("orc", {"path": str(tmp_path / "orc")})
-    router = Router((F.col("value") == 1, log), (F.lit(True), connector))
+    log, plain = TextLog(spark, tmp_path / "log", "key"), Connector("orc", {"path": str(tmp_path / "plain")})
+    tagging = Connector("orc", {"path": str(tmp_path / "orc")}, "batch")
+    router = Router((F.col("value") == 1, log), (F.lit(True), plain), (F.lit(True), tagging))
     router.create(rows.schema)
     router.append(rows, "first")
     assert "".join(file.read_text("utf-8") for file in tmp_path.glob("log/*/part-*")) == "é\n"
     assert_same_rows(spark.read.orc(str(tmp_path / "orc")), [("é", 1, "first"), ("b", 2, "first")])
+    assert_same_rows(spark.read.orc(str(tmp_path / "plain")), rows)
+
+
+def test_a_daily_table_keeps_one_folder_per_day_and_one_file_per_small_batch(spark, path):
+    table = DailyTable(spark, path).replace(spark.range(1), "backfill")
+    for batch in (1, 2, 2, 3):
+        table.append(spark.range(10 * batch, 10 * batch + 10, numPartitions=5), str(batch))
+    assert_same_rows(table.read(), [(0,), *((number,) for number in range(10, 40))])
+    assert len(list(path.glob("batch=????-??-??/part-*"))) == 3
+    assert len(list(path.glob("_staging/*"))) == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_an_existing_catalog_table_gets_each_batch_once_across_a_crash(spark, tmp_path, monkeypatch, partition_by):
+    name, rows = f"history_by_{partition_by}", frame(spark, [("a", 1), ("b c", 2)], ROW)
+    rows.write.saveAsTable(name, "parquet", partitionBy=partition_by, path=str(tmp_path / "some where"))
+    before, move = describe_table(spark, name), Folder.move_files_to
+
+    def append():
+        table = CatalogTable(spark, name)
+        table.create(rows.schema)
+        table.append(rows, "batch")
+
+    def move_and_crash(folder, target):
+        move(folder, target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_files_to", move_and_crash)
+        append()
+    append()
+    with pytest.raises(ValueError, match="value:int"):
+        CatalogTable(spark, name).create(spark.range(0).schema)
+    with pytest.raises(ValueError, match="exists already"):
+        AppendTable(spark, tmp_path / "elsewhere", name=name).create(rows.schema)
+    assert_same_rows(spark.table(name).select(*rows.columns), rows.union(rows))
+    assert all(describe_table(spark, name)[detail] == before[detail] for detail in ("columns", "location"))
 
 
 def test_a_cluster_must_name_a_shared_folder():
