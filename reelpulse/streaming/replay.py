@@ -49,13 +49,16 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Deliver one slice of every table at each step, and give its number from 1."""
-        published = F.col("publish_time")
         cuts_ms = self._even_cuts() if self._cuts_ms is None else self._cuts_ms
-        reached = [published >= F.timestamp_millis(F.lit(cut)) for cut in cuts_ms]
-        bounds = zip([F.lit(True), *reached], [*reached, F.lit(False)])
-        for slice_no, (begun, ended) in enumerate(bounds, start=1):
-            for table, inbox in self._inboxes:
-                (inbox / str(slice_no)).write(spread(table.where(begun & ~ended)))
+        cuts_passed = sum((F.unix_millis("publish_time") >= cut).cast("int") for cut in cuts_ms)
+        sliced = [
+            inbox.new_draft().write(spread(table).withColumn("slice", F.lit(1) + cuts_passed), partition_by="slice")
+            for table, inbox in self._inboxes
+        ]
+        for slice_no in range(1, self._slices + 1):
+            for slices, (_, inbox) in zip(sliced, self._inboxes):
+                if (due := slices / f"slice={slice_no}").exists():
+                    inbox.swap_in(due, str(slice_no))
             if slice_no == self._slices:
                 self._ticks.write_note("end", str(END_OF_TIME_MS))
             yield slice_no
