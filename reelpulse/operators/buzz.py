@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.times import HOUR_MS, MINUTE_MS, floor_to, iso_utc
 from reelpulse.operators.fan_out import PAIR, contributions, fan_out, hot_pairs, tally_events
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.ordered import running_totals, sessionize, top_per_key
+from reelpulse.scaling.ordered import running_totals, sessionize, top_per_key, totals_in_blocks, totals_in_window
 from reelpulse.scaling.ranges import with_each_number
 from reelpulse.schemas import BUZZ_COUNT
 
@@ -19,9 +19,12 @@ from reelpulse.schemas import BUZZ_COUNT
 ALERT_FORMAT = "BUZZ ALERT: User %s has %d friends who interacted with reel %s"
 
 
-def counts_reached(steps: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
-    """One row for each count, as ``unique_friend_likes``, that a step passes at or above the threshold."""
-    counts = with_each_number(steps, "count", first_count(rules), F.col("total"))
+def counts_reached(steps: DataFrame, rules: BuzzRules = BUZZ, deal_out: bool = False) -> DataFrame:
+    """One row for each count, as ``unique_friend_likes``, that a step passes at or above the threshold.
+
+    Counts are spelled out where their step is, unless the steps may be so long that they must be dealt out.
+    """
+    counts = with_each_number(steps, "count", first_count(rules), F.col("total"), deal_out)
     return counts.withColumn("unique_friend_likes", F.col("count").cast("int")).drop("count", "weight", "total")
 
 
@@ -52,7 +55,13 @@ def notifications(events: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ)
 
     The count is of interactions: one friend acting twice raises it twice.
     """
-    return as_notifications(counts_reached(timed_steps(events, links), rules), F.col("event_timestamp"))
+    timeline = PAIR, ["event_timestamp"], {"total": "weight"}
+    counts = hot_pairs(events, links).split(
+        contributions(tally_events(events, "event_timestamp"), links),
+        ordinary=lambda added: counts_reached(totals_in_window(added, *timeline), rules),
+        hot=lambda added: counts_reached(totals_in_blocks(added, *timeline), rules, deal_out=True),
+    )
+    return as_notifications(counts, F.col("event_timestamp"))
 
 
 def first_alerts(events: DataFrame, links: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:

@@ -20,6 +20,8 @@ from reelpulse.scaling.joins import skew_join
 from reelpulse.session import shuffle_width
 from reelpulse.storage import snapshot
 
+Names = Sequence[str]
+
 
 class _Fold(NamedTuple):
     """An associative aggregate, with the way to combine two of its partial results."""
@@ -61,18 +63,24 @@ def running_totals(
     Only the key, order and weight columns are kept; nulls sort first. Rows that agree in key and
     order may come back as one row with their summed weights.
     """
-    weights = list(totals.values())
-
-    def merged(hot: DataFrame) -> DataFrame:
-        return hot.groupBy(*keys, *order).agg(*(F.sum(name).alias(name) for name in weights))
-
     return (hot_keys or HotKeys(rows, keys)).split(
-        rows.select(*keys, *order, *weights),
-        ordinary=lambda part: _scan(part, keys, order, totals, _SUM),
-        hot=lambda part: _scan_in_blocks(merged(part), keys, order, totals, _SUM),
+        rows,
+        ordinary=lambda part: totals_in_window(part, keys, order, totals),
+        hot=lambda part: totals_in_blocks(part, keys, order, totals),
     )
 
 
+def totals_in_window(rows: DataFrame, keys: Names, order: Names, totals: Mapping[str, str]) -> DataFrame:
+    """``running_totals`` for keys of ordinary size, with one shuffle."""
+    return _scan(rows.select(*keys, *order, *totals.values()), keys, order, totals, _SUM)
+
+
+def totals_in_blocks(rows: DataFrame, keys: Names, order: Names, totals: Mapping[str, str]) -> DataFrame:
+    """``running_totals`` for hot keys."""
+    merged = rows.groupBy(*keys, *order).agg(*(F.sum(name).alias(name) for name in totals.values()))
+    return _scan_in_blocks(merged, keys, order, totals, _SUM)
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,
@@ -116,27 +124,24 @@ def sessionize(
     time: str,
     gap: int,
     *,
-    since: str | None = None,
     summarise: Transform = unchanged,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``session_start``, where a session ends after more than ``gap`` without a row of its key.
 
-    ``time`` is an integer column in the unit of ``gap``. A row that stands for a whole earlier
-    stretch of a session names that stretch's start in ``since``. Aggregating in ``summarise``,
-    rather than afterwards, lets ordinary keys reuse their one shuffle.
+    ``time`` is an integer column in the unit of ``gap``. Aggregating in ``summarise``, rather than
+    afterwards, lets ordinary keys reuse their one shuffle.
     """
-    start = since or time
 
     def hot(part: DataFrame) -> DataFrame:
         # A slot is as wide as the gap, so no session can end inside one.
         slotted = part.withColumn("_slot", F.coalesce(period_no(F.col(time), gap), F.lit(-(2**63))))
-        slots = slotted.groupBy(*keys, "_slot").agg(F.min(start).alias("_first"), F.max(time).alias("_last"))
+        slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         sessions = _label_sessions(slots, keys, "_first", "_last", gap).drop("_first", "_last")
         return summarise(skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot"))
 
     return (hot_keys or HotKeys(rows, keys)).split(
-        rows, ordinary=lambda part: summarise(_label_sessions(part, keys, start, time, gap)), hot=hot
+        rows, ordinary=lambda part: summarise(_label_sessions(part, keys, time, time, gap)), hot=hot
     )
 
 

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from reelpulse.session import shuffle_width
 
-_NUMBERS_PER_PIECE = 10_000
+NUMBERS_PER_PIECE = 10_000
 
 
-def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def with_each_number(rows: DataFrame, name: str, first: Column, last: Column, deal_out: bool = True) -> DataFrame:
     """One row for each number from ``first`` to ``last``, as the bigint ``name``; none if ``last`` is less.
 
-    A long range is cut into pieces that are dealt out among tasks before they are spelled out.
+    Ranges are cut into pieces. With ``deal_out`` those are shuffled before they are spelled out, so that a long
+    range is shared among tasks. Ranges that are known to be short do not need that.
     """
     start, end = F.col("_start"), F.col("_end")
     pieces = (
         rows.withColumns({"_start": first.cast("bigint"), "_end": last.cast("bigint")})
         .where(start <= end)
-        .withColumn("_start", F.explode(F.sequence(start, end, F.lit(_NUMBERS_PER_PIECE))))
-        .repartition(shuffle_width(rows.sparkSession), *rows.columns, start)
+        .withColumn("_start", F.explode(F.sequence(start, end, F.lit(NUMBERS_PER_PIECE))))
     )
-    numbers = F.sequence(start, F.least(start + (_NUMBERS_PER_PIECE - 1), end))
+    if deal_out:
+        pieces = pieces.repartition(shuffle_width(rows.sparkSession), *rows.columns, start)
+    numbers = F.sequence(start, F.least(start + (NUMBERS_PER_PIECE - 1), end))
     return pieces.withColumn(name, F.explode(numbers)).drop("_start", "_end")

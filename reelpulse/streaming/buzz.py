@@ -10,11 +10,17 @@ from reelpulse.operators.fan_out import PAIR, contributions, count_each_copy, ta
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import BUZZ_COUNT, BUZZ_NOTIFICATION, INT, LONG, STRING, TIMESTAMP, record
-from reelpulse.session import cached
-from reelpulse.sinks.outputs import Console
+from reelpulse.sinks.outputs import TextLog
 from reelpulse.sinks.tables import AppendTable, KeyedTable, Sink
 from reelpulse.sources.graph_files import GraphExports, read_live_graph
-from reelpulse.streaming.counting import count_stage, fan_out_stage, gains_over, numbering_stage, quality_events
+from reelpulse.streaming.counting import (
+    count_stage,
+    counts_passed,
+    fan_out_stage,
+    gains_over,
+    numbering_stage,
+    quality_events,
+)
 from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, measured
 from reelpulse.streaming.state import batch_totals, first_arrivals
 
@@ -31,15 +37,15 @@ def buzz_job(
 
     The graph's text files are read once. Counts never expire, and every increase from
     ``rules.min_count`` on is a notification, stamped with the time at which it is put out. Alert
-    lines go to the console unless another sink is given.
+    lines go to a text log, ``alert-lines`` beside the checkpoint, unless another sink is given.
     """
-    alerts = alerts or Console("alert_line")
+    alerts = alerts or TextLog(messages.sparkSession, f"{settings.checkpoint}/alert-lines", "alert_line")
     output.create(BUZZ_NOTIFICATION)
     alerts.create(record(BUZZ_COUNT, alert_line=STRING))
     graph = read_live_graph(messages.sparkSession, graph_path)
 
     def announce(batch: Batch) -> None:
-        with cached(buzz.counts_reached(batch_totals(batch.rows, PAIR), rules)) as counts:
+        with counts_passed(batch_totals(batch.rows, PAIR), rules) as counts:
             output.append(buzz.as_notifications(counts, F.unix_millis(F.current_timestamp())), batch.name)
             alerts.append(buzz.with_alert_line(counts), batch.name)
 
@@ -54,8 +60,8 @@ def tagged_buzz_job(
     output.create(record(BUZZ_COUNT, run_no=INT))
 
     def announce(batch: Batch) -> None:
-        counts = buzz.counts_reached(batch_totals(batch.rows, PAIR), rules)
-        output.append(counts.withColumn("run_no", F.lit(run_no)), batch.name)
+        with counts_passed(batch_totals(batch.rows, PAIR), rules) as counts:
+            output.append(counts.withColumn("run_no", F.lit(run_no)), batch.name)
 
     fan_out, gains = fan_out_stage(quality_events(messages, rules), gains_over(graph), settings, [graph.release])
     return Job(settings, fan_out, count_stage(gains, announce))
@@ -100,8 +106,8 @@ def warm_buzz_job(
 
     def announce(batch: Batch) -> None:
         steps = starting_counts.join(batch_totals(batch.rows, PAIR), "left").fillna(0, "archive_count")
-        counts = buzz.counts_reached(steps.withColumn("total", F.col("total") + F.col("archive_count")), rules)
-        output.append(counts.select(*schema.names), batch.name)
+        with counts_passed(steps.withColumn("total", F.col("total") + F.col("archive_count")), rules) as counts:
+            output.append(counts.select(*schema.names), batch.name)
 
     events = quality_events(messages, rules, "event_id")
     fan_out, gains = fan_out_stage(events, gains_of_new, settings, [graph.release, known_ids.release])

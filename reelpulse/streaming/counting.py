@@ -6,9 +6,11 @@ the state store and announces every count that was passed. The graph is no part
 can change between runs or batches while the counts go on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from reelpulse.operators.buzz import counts_reached
@@ -16,8 +18,10 @@ from reelpulse.operators.fan_out import PAIR, count_each_copy, tally_events
 from reelpulse.operators.messages import decode_interactions_of
 from reelpulse.rules import QUALITY_TYPES, BuzzRules
 from reelpulse.scaling.hot_keys import Transform
+from reelpulse.scaling.ranges import NUMBERS_PER_PIECE
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import LONG, STRING, record
+from reelpulse.session import cached
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.runtime import Batch, Handler, Stage, StreamSettings, measured
@@ -55,12 +59,23 @@ def count_stage(gains: HandOver, announce: Handler, on_stop: Sequence[Callable[[
     return gains.read_by(Stage("count", totals, announce, "update", on_stop=on_stop))
 
 
+@contextmanager
+def counts_passed(steps: DataFrame, rules: BuzzRules) -> Iterator[DataFrame]:
+    """The ``counts_reached`` by a batch's steps, which are computed once. Only a very long step is shuffled."""
+    is_long = F.col("weight") > NUMBERS_PER_PIECE
+    with cached(steps.where(F.col("total") >= rules.min_count)) as due:
+        counts = counts_reached(due.where(~is_long), rules)
+        if due.where(is_long).count():
+            counts = counts.union(counts_reached(due.where(is_long), rules, deal_out=True))
+        yield counts
+
+
 def numbering_stage(gains: HandOver, order: Sequence[str], schema: StructType, output: Sink, rules: BuzzRules) -> Stage:
     """A second stage that takes the gains in ``order``, so that each count keeps the details of its own."""
     output.create(schema)
 
     def announce(batch: Batch) -> None:
-        counts = counts_reached(batch_running_totals(batch.rows, PAIR, order), rules)
-        output.append(counts.select(*schema.names), batch.name)
+        with counts_passed(batch_running_totals(batch.rows, PAIR, order), rules) as counts:
+            output.append(counts.select(*schema.names), batch.name)
 
     return count_stage(gains, measured(announce))

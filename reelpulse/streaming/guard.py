@@ -1,28 +1,25 @@
 """Running the buzz and toxicity jobs together, so that viewers are not sent to a post that was just flagged."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MINUTE_MS, interval
 from reelpulse.operators.messages import decode
-from reelpulse.operators.rows import union_all
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer
 from reelpulse.operators.toxicity import published_windows
 from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
-from reelpulse.scaling.ordered import as_of_join
 from reelpulse.scaling.side_table import SideTable
-from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, STRING, TIMESTAMP, record
+from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, TIMESTAMP, record
 from reelpulse.sinks.outputs import Router
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.counting import fan_out_stage, gains_over, numbering_stage, quality_events
 from reelpulse.streaming.hand_over import HandOver
-from reelpulse.streaming.runtime import Job, StreamSettings
-from reelpulse.streaming.state import carry_over_stage, settled
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings
+from reelpulse.streaming.state import in_every_lane, in_one_lane, settled
 from reelpulse.streaming.toxicity import timed_verdicts
 
 _TIME = {"publish_time": TIMESTAMP}
+_GUARDED = record(BUZZ_COUNT, alert_time=TIMESTAMP, held=BOOLEAN, flag_time=TIMESTAMP)
 
 
 def guarded_buzz_job(
@@ -48,43 +45,26 @@ def guarded_buzz_job(
     count = numbering_stage(gains, list(_TIME), record(BUZZ_COUNT, **_TIME), raised, buzz_rules)
 
     verdicts = timed_verdicts(decode(comment_messages, COMMENT), settings, toxicity_rules, scorer)
-    flags = (
-        published_windows(verdicts, toxicity_rules)
-        .where("flagged")
-        .select(
-            F.col("post_id").alias("reel_id"),
-            F.window_time("window").alias("publish_time"),
-            F.col("bucket_end").alias("flag_time"),
-        )
-    )
-    timeline = settled(union_all([settings.watermarked(raised.stream()), flags]))
+    flags = published_windows(verdicts, toxicity_rules).where("flagged")
     outputs = Router((~F.col("held"), released), (F.col("held"), held))
-    guard = carry_over_stage("guard", timeline, _RecentFlags(hold_ms), outputs, settings)
-    return Job(settings, fan_out, count, raised.read_by(guard))
-
+    outputs.create(_GUARDED)
 
-@dataclass(frozen=True)
-class _RecentFlags:
-    """Keeps each reel's latest flag for as long as it holds notifications back."""
+    def route(batch: Batch) -> None:
+        latest = batch.rows.groupBy(*BUZZ_COUNT.names, "alert_time").agg(F.max("flag_time").alias("flag_time"))
+        outputs.append(latest.withColumn("held", F.col("flag_time").isNotNull()).select(*_GUARDED.names), batch.name)
 
-    hold_ms: int
+    guard = Stage("guard", _with_recent_flags(settled(settings.watermarked(raised.stream())), flags, hold_ms), route)
+    return Job(settings, fan_out, count, raised.read_by(guard, only_input=False))
 
-    kept_schema = record(reel_id=STRING, flag_time=TIMESTAMP)
-    output_schema = record(BUZZ_COUNT, alert_time=TIMESTAMP, held=BOOLEAN, flag_time=TIMESTAMP)
 
-    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        return union_all([rows, kept])
+def _with_recent_flags(notifications: DataFrame, flagged_windows: DataFrame, hold_ms: int) -> DataFrame:
+    """Each notification with each ``flag_time`` that holds it back, or once with a null.
 
-    def emit(self, advanced: DataFrame) -> DataFrame:
-        alert_time, flag_time = F.col("alert_time"), F.col("flag_time")
-        notifications = advanced.where(flag_time.isNull()).select(
-            *BUZZ_COUNT.names, F.col("publish_time").alias("alert_time")
-        )
-        flags = advanced.where(flag_time.isNotNull())
-        latest = as_of_join(notifications, flags, ["reel_id"], at=alert_time, since=flag_time, values=["flag_time"])
-        recent = F.when(flag_time > alert_time - interval(self.hold_ms), flag_time)
-        return latest.withColumns({"held": recent.isNotNull(), "flag_time": recent})
-
-    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
-        recent = advanced.where(F.unix_millis("flag_time") > watermark_ms - self.hold_ms)
-        return recent.groupBy("reel_id").agg(F.max("flag_time").alias("flag_time"))
+    Notifications are ``settled``, so every earlier flag is in the join's state when they come, and all rows of
+    one notification are in one batch. The watermark evicts a flag when it can hold nothing back any more.
+    """
+    flags = flagged_windows.select("post_id", F.window_time("window").alias("last_instant"), "bucket_end")
+    left, right = in_one_lane(notifications), in_every_lane(flags)
+    in_force = (left.publish_time > right.last_instant) & (left.publish_time <= right.last_instant + interval(hold_ms))
+    joined = left.join(right, (left.reel_id == right.post_id) & (left.lane == right.lane) & in_force, "left")
+    return joined.select(*BUZZ_COUNT.names, left.publish_time.alias("alert_time"), right.bucket_end.alias("flag_time"))

@@ -1,47 +1,74 @@
-"""Passing rows from one stage of a job to the next."""
+"""Passing rows from one stage of a job to the next, each batch whole and exactly once on any file system."""
 
+import time
 from collections import deque
 from dataclasses import replace
+from pathlib import PurePosixPath
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelpulse.functions.times import HOUR_MS, SECOND_MS
 from reelpulse.sinks.tables import AppendTable
+from reelpulse.storage import Folder
 from reelpulse.streaming.runtime import Batch, Stage, StreamSettings
 
 # What is stored when the reader handles one batch is read by its next, and is done with in the one after.
 _BATCHES_UNTIL_DONE = 3
 
+# A file stream over a folder that has this log of Spark's file sink sees only the files entered in it.
+_COMMIT_LOG = "_spark_metadata"
+_SINKS = "org.apache.spark.sql.execution.streaming.sinks"
+
+# The log forgets files by their age, as the storage's clock tells it.
+_CLOCK_MARGIN_MS = HOUR_MS
+
+
+class _Delivery(NamedTuple):
+    batch: str
+    begun_ms: int
+    done_at_batch: int
+
 
 class HandOver:
     """A sink beside the checkpoint that another stage reads as a stream.
 
-    What this run wrote is removed once the reader is done with it, so a job that runs for months
-    does not list an ever longer folder.
+    The reader does not list the folder. It follows a commit log, in which a batch is entered in one step once
+    all its files are written, so it never sees those of a failed attempt. What this run wrote is removed once
+    the reader is done with it.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, name: str):
         self._table = AppendTable(spark, f"{settings.checkpoint}/{name}")
         self._batches_begun = 0
-        self._waiting: deque[tuple[int, str]] = deque()
+        self._waiting: deque[_Delivery] = deque()
+        self._read_until_ms = 0
 
     def create(self, schema: StructType) -> None:
         self._table.create(schema)
+        (self._table.folder / _COMMIT_LOG).make()
 
     def append(self, rows: DataFrame, batch: str) -> None:
+        begun_ms = _now_ms()
         self._table.append(rows, batch)
-        self._waiting.append((self._batches_begun + _BATCHES_UNTIL_DONE, batch))
+        self._commit(self._table.folder_of(batch))
+        self._waiting.append(_Delivery(batch, begun_ms, self._batches_begun + _BATCHES_UNTIL_DONE))
 
     def stream(self) -> DataFrame:
-        return self._table.read_stream()
+        table = self._table
+        return table.spark.readStream.load(table.folder.path, "parquet", table.schema, recursiveFileLookup=True)
 
-    def read_by(self, stage: Stage) -> Stage:
+    def read_by(self, stage: Stage, only_input: bool = True) -> Stage:
         """``stage``, which is built on ``stream``, clearing up behind itself."""
 
         def handle(batch: Batch) -> None:
             self._batches_begun += 1
-            while self._waiting and self._waiting[0][0] <= self._batches_begun:
-                self._table.retire([self._waiting.popleft()[1]])
+            while self._waiting and self._waiting[0].done_at_batch <= self._batches_begun:
+                done = self._waiting.popleft()
+                self._table.retire([done.batch])
+                self._read_until_ms = done.begun_ms
             try:
                 stage.handle(batch)
             except BaseException:
@@ -49,4 +76,28 @@ class HandOver:
                 self._waiting.clear()
                 raise
 
-        return replace(stage, handle=handle, follows=True)
+        return replace(stage, handle=handle, follows=only_input)
+
+    def _commit(self, written: Folder) -> None:
+        """Enter the files of a finished batch in the log, unless a retry finds them as its latest entry."""
+        spark, log = self._table.spark, self._open_log()
+        entry_class = getattr(spark._jvm, f"{_SINKS}.SinkFileStatus")
+        statuses, latest = written.file_statuses(), log.getLatest()
+        entries = spark.sparkContext._gateway.new_array(entry_class, len(statuses))
+        for index, status in enumerate(statuses):
+            entries[index] = entry_class.apply(status)
+        number, entered = (latest.get()._1() + 1, latest.get()._2()) if latest.isDefined() else (0, [])
+        if not len(entered) or PurePosixPath(entered[0].path()).parent.name != PurePosixPath(written.path).name:
+            log.add(number, entries)
+
+    def _open_log(self) -> JavaObject:
+        spark = self._table.spark
+        log_class = getattr(spark._jvm, f"{_SINKS}.FileStreamSinkLog")
+        # The bridge to Java would box a small number as an Integer, so the Option[Long] is parsed over there.
+        long_option = getattr(getattr(spark._jvm, "scala.collection.StringOps"), "toLongOption$extension")
+        retention = long_option(str(_now_ms() - self._read_until_ms + _CLOCK_MARGIN_MS))
+        return log_class(log_class.VERSION(), spark._jsparkSession, (self._table.folder / _COMMIT_LOG).path, retention)
+
+
+def _now_ms() -> int:
+    return round(time.time() * SECOND_MS)

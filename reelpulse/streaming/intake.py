@@ -1,16 +1,22 @@
 """Jobs that clean up the raw feeds before anything else reads them."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.messages import dead_letters, decode
+from reelpulse.functions.times import utc_date
+from reelpulse.operators.messages import dead_letters, decode, validate
 from reelpulse.operators.rows import union_all
+from reelpulse.scaling.ordered import first_per_key
 from reelpulse.schemas import FEEDS, INTERACTION
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
-from reelpulse.streaming.state import first_arrivals
+from reelpulse.streaming.hand_over import HandOver
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage, measured
+from reelpulse.streaming.state import new_keys
+
+RAW_ARCHIVE_LAYOUT = ("feed", "publish_date")
 
 
 def dead_letters_job(feeds: Mapping[str, DataFrame], output: Sink, settings: StreamSettings) -> Job:
@@ -21,8 +27,34 @@ def dead_letters_job(feeds: Mapping[str, DataFrame], output: Sink, settings: Str
     return Job(settings, append_stage("dead-letters", union_all(rejected), output))
 
 
+def raw_archive_job(feeds: Mapping[str, DataFrame], archive: Sink, settings: StreamSettings) -> Job:
+    """Append every message of ``feeds`` unchanged, with its UTC ``publish_date`` and whether it is ``accepted``.
+
+    In a ``PartitionedTable`` with the ``RAW_ARCHIVE_LAYOUT``, one feed's day can be replayed without reading others.
+    """
+
+    def filed(feed: str, messages: DataFrame) -> DataFrame:
+        labels = {"feed": F.lit(feed), "publish_date": utc_date(F.col("publish_time"))}
+        checked = validate(messages, FEEDS[feed]).withColumns(labels)
+        return checked.select("feed", "message_id", "publish_time", "publish_date", "payload", "accepted")
+
+    return Job(settings, append_stage("raw-archive", union_all(starmap(filed, feeds.items())), archive))
+
+
 def deduplication_job(messages: DataFrame, output: Sink, settings: StreamSettings) -> Job:
-    """Append each interaction once: its first valid message, however much later it is sent again."""
-    firsts = first_arrivals(decode(messages, INTERACTION), ["event_id"], ["publish_time", "message_id"])
-    events = firsts.select(*INTERACTION.names, "message_id", "publish_time")
-    return Job(settings, append_stage("first-arrivals", events, output, "update"))
+    """Append each interaction once: its first valid message, however much later it is sent again.
+
+    The state holds only the ids. The events pass beside it, and go on if it reports their id as new.
+    """
+    events = decode(messages, INTERACTION).select(*INTERACTION.names, "message_id", "publish_time")
+    output.create(events.schema)
+    decoded = HandOver(messages.sparkSession, settings, "events")
+    decoding = append_stage("decoding", events, decoded)
+
+    def pass_on(batch: Batch) -> None:
+        firsts = first_per_key(batch.rows.dropna(subset="message_id"), ["event_id"], ["publish_time", "message_id"])
+        output.append(firsts.join(batch.rows.where(F.isnull("message_id")), "event_id", "left_semi"), batch.name)
+
+    handed = decoded.stream()
+    passing = Stage("first-arrivals", union_all([handed, new_keys(handed, ["event_id"])]), measured(pass_on), "update")
+    return Job(settings, decoding, decoded.read_by(passing))

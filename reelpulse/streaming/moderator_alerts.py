@@ -1,24 +1,34 @@
 """Warnings for moderators that go out at once, without waiting for a window to close."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.times import DAY_MS, MICROS_PER_MS
+from reelpulse.functions.times import DAY_MS, MICROS_PER_MS, duration, interval, period_no
 from reelpulse.operators.messages import decode
 from reelpulse.operators.rows import union_all
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, only_toxic, score_comments
 from reelpulse.operators.toxicity import published_window_ms
 from reelpulse.rules import TOXICITY, ToxicityRules
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import as_of_join, first_per_key, running_totals
 from reelpulse.schemas import COMMENT, LONG, STRING, TIMESTAMP, record
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.runtime import Job, StreamSettings
-from reelpulse.streaming.state import carry_over_stage, first_arrivals
+from reelpulse.storage import snapshot
+from reelpulse.streaming.hand_over import HandOver
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage, measured
+from reelpulse.streaming.state import first_arrivals, in_every_lane, in_one_lane
 
 _WINDOW = ("post_id", "bucket_start_ms")
 _STREAM_ORDER = ("publish_time", "message_id")
+_WARNING = record(
+    post_id=STRING,
+    bucket_start=TIMESTAMP,
+    message_id=LONG,
+    alert_time=TIMESTAMP,
+    comments_so_far=LONG,
+    toxic_so_far=LONG,
+)
+_OFFENCE = record(user_id=STRING, alert_time=TIMESTAMP, strikes=LONG, first_strike=TIMESTAMP)
 
 
 def early_warnings_job(
@@ -29,10 +39,28 @@ def early_warnings_job(
     scorer: Scorer = KEYWORD_SCORER,
     min_comments: int = 3,
 ) -> Job:
-    """Warn once per post and window, at the first comment that leaves it big enough and too toxic."""
-    scored = score_comments(decode(messages, COMMENT), scorer, rules)
-    verdicts = scored.select("post_id", published_window_ms(rules), *_STREAM_ORDER, "toxic")
-    return Job(settings, carry_over_stage("warnings", verdicts, _OpenWindows(rules, min_comments), output, settings))
+    """Warn once per post and window, at the first comment that leaves it big enough and too toxic.
+
+    The first stage scores the comments. The second keeps each open window's counts, and finds its first
+    comment in each batch that meets the rule. The third lets only a window's first such comment through.
+    Both forget a window when the watermark passes its end.
+    """
+    verdicts, triggers = (HandOver(messages.sparkSession, settings, name) for name in ("verdicts", "triggers"))
+    scored = score_comments(decode(messages, COMMENT), scorer, rules).select("post_id", *_STREAM_ORDER, "toxic")
+    scoring = append_stage("scoring", scored, verdicts)
+    triggers.create(_WARNING)
+    length, delay = duration(rules.window_ms), duration(settings.disorder_ms)
+
+    comments = verdicts.stream()
+    windows = comments.withWatermark("publish_time", delay).groupBy("post_id", F.window("publish_time", length))
+    totals = windows.agg(F.count("*").alias("window_comments"), F.count_if("toxic").alias("window_toxic"))
+    find_triggers = measured(lambda batch: triggers.append(_triggers(batch.rows, rules, min_comments), batch.name))
+    counting = Stage("counting", union_all([comments, totals]), find_triggers, "update")
+
+    timed = triggers.stream().withWatermark("alert_time", delay).withColumn("window", F.window("alert_time", length))
+    firsts = first_arrivals(timed, ["post_id", "window"], ["alert_time", "message_id"])
+    warning = append_stage("warnings", firsts.select(*_WARNING.names), output, "update")
+    return Job(settings, scoring, verdicts.read_by(counting), triggers.read_by(warning))
 
 
 def repeat_offenders_job(
@@ -46,124 +74,96 @@ def repeat_offenders_job(
 ) -> Job:
     """Alert at every toxic comment that is at least a user's ``min_strikes``-th within ``within_ms``.
 
-    A comment is one strike, at its first toxic delivery, however often it is sent again.
+    A comment is one strike, at its first toxic delivery, however often it is sent again. Recent strikes wait in
+    the state of a stream-to-stream join. A batch calls up those of its own users, with one request per user
+    and period rather than one per strike, so a user with many strikes costs no more than their number.
     """
+    output.create(_OFFENCE)
     toxic = only_toxic(score_comments(comments, scorer, rules)).select("user_id", "event_id", "publish_time")
-    strikes = first_arrivals(toxic, ["user_id", "event_id"], ["publish_time"])
-    tracker = _RecentStrikes(min_strikes, within_ms)
-    return Job(settings, carry_over_stage("offenders", strikes, tracker, output, settings, "update"))
-
-
-@dataclass(frozen=True)
-class _OpenWindows:
-    """Keeps each open window's counts, and whether it has warned, as an opening row for the next batch."""
-
-    rules: ToxicityRules
-    min_comments: int
-
-    kept_schema = record(post_id=STRING, bucket_start_ms=LONG, comments=LONG, toxic=LONG, warnings=LONG)
-    output_schema = record(
-        post_id=STRING,
-        bucket_start=TIMESTAMP,
-        message_id=LONG,
-        alert_time=TIMESTAMP,
-        comments_so_far=LONG,
-        toxic_so_far=LONG,
+    ledger, time = HandOver(comments.sparkSession, settings, "new-strikes"), F.col("publish_time")
+    ledger.create(record(toxic.schema, asked_until=TIMESTAMP, delivery=LONG))
+
+    def note_strikes(batch: Batch) -> None:
+        periods = batch.rows.groupBy("user_id", period_no(F.unix_millis(time), within_ms).alias("period"))
+        requests = periods.agg(F.max(time).alias("asked_until"))
+        ledger.append(union_all([batch.rows, requests]).withColumn("delivery", F.lit(batch.number)), batch.name)
+
+    handed, delay = ledger.stream(), duration(settings.disorder_ms)
+    strikes = in_one_lane(handed.select(*toxic.columns, "delivery").dropna().withWatermark("publish_time", delay))
+    requests = handed.select(F.col("user_id").alias("asker"), "asked_until", F.col("delivery").alias("asked_in"))
+    requests = in_every_lane(requests.dropna().withWatermark("asked_until", delay))
+    in_reach = time.between(requests.asked_until - interval(2 * within_ms), requests.asked_until)
+    recalled = strikes.join(requests, (strikes.user_id == requests.asker) & (strikes.lane == requests.lane) & in_reach)
+    recalled = recalled.select(*toxic.columns, (F.col("delivery") == F.col("asked_in")).alias("is_new"))
+
+    firsts = first_arrivals(toxic, ["user_id", "event_id"], ["publish_time"])
+    noting = Stage("strikes", firsts, measured(note_strikes), "update")
+    alert = measured(lambda batch: output.append(_offences(batch.rows, min_strikes, within_ms), batch.name))
+    return Job(settings, noting, ledger.read_by(Stage("offenders", recalled, alert)))
+
+
+def _triggers(batch: DataFrame, rules: ToxicityRules, min_comments: int) -> DataFrame:
+    """From a batch's comments and the totals of their windows, each window's first comment that meets the rule."""
+    deliveries = (
+        batch.dropna(subset="message_id")
+        .groupBy("post_id", published_window_ms(rules), *_STREAM_ORDER)
+        .agg(F.count("*").alias("comments"), F.count_if("toxic").alias("toxic"))
     )
+    totals = batch.dropna(subset="window").withColumn("bucket_start_ms", F.unix_millis("window.start")).drop("toxic")
+    added = deliveries.groupBy(*_WINDOW).agg(F.sum("comments").alias("comments"), F.sum("toxic").alias("toxic"))
+    openings = totals.join(added, list(_WINDOW)).select(
+        *_WINDOW, *((F.col(f"window_{name}") - F.col(name)).alias(f"earlier_{name}") for name in ("comments", "toxic"))
+    )
+    counted = running_totals(deliveries, _WINDOW, _STREAM_ORDER, {"batch_comments": "comments", "batch_toxic": "toxic"})
+    tried = skew_join(counted, openings, _WINDOW).withColumn("trigger", _first_copy_to_trigger(rules, min_comments))
+    return first_per_key(tried.dropna(subset="trigger"), _WINDOW, _STREAM_ORDER).select(
+        "post_id",
+        F.timestamp_millis("bucket_start_ms").alias("bucket_start"),
+        "message_id",
+        F.col("publish_time").alias("alert_time"),
+        "trigger.*",
+    )
+
+
+def _first_copy_to_trigger(rules: ToxicityRules, min_comments: int) -> Column:
+    """The counts after the first of a message's copies that meets the rule; null if none does.
 
-    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        deliveries = (
-            rows.where(self._is_open(watermark_ms))
-            .groupBy(*_WINDOW, *_STREAM_ORDER)
-            .agg(F.count("*").alias("comments"), F.count_if("toxic").alias("toxic"), F.lit(0).alias("warnings"))
-        )
-        totals = {"all_comments": "comments", "all_toxic": "toxic", "warned": "warnings"}
-        ledger = running_totals(union_all([kept, deliveries]), _WINDOW, _STREAM_ORDER, totals)
-        return ledger.withColumn("trigger", F.when(F.col("message_id").isNotNull(), self._first_trigger()))
-
-    def emit(self, advanced: DataFrame) -> DataFrame:
-        due = advanced.where(F.col("trigger").isNotNull() & (F.col("warned") == 0))
-        return first_per_key(due, _WINDOW, _STREAM_ORDER).select(
-            "post_id",
-            F.timestamp_millis("bucket_start_ms").alias("bucket_start"),
-            "message_id",
-            F.col("publish_time").alias("alert_time"),
-            "trigger.*",
-        )
-
-    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
-        return (
-            advanced.where(self._is_open(watermark_ms))
-            .groupBy(*_WINDOW)
-            .agg(
-                F.sum("comments").alias("comments"),
-                F.sum("toxic").alias("toxic"),
-                (F.sum("warnings") + F.count("trigger")).alias("warnings"),
-            )
-        )
-
-    def _is_open(self, watermark_ms: int) -> Column:
-        return F.col("bucket_start_ms") > watermark_ms - self.rules.window_ms
-
-    def _first_trigger(self) -> Column:
-        """The counts after the first of a message's copies that meets the rule; null if none does.
-
-        The copies all move the share one way. So it is either the first copy that makes the window
-        big enough or the one at which the share crosses the cut, and only those are tried.
-        """
-        copies, cut = F.col("comments"), self.rules.ratio_cut
-        comments_before, toxic_before = F.col("all_comments") - copies, F.col("all_toxic") - F.col("toxic")
-        big_enough = F.greatest(F.lit(1), self.min_comments - comments_before)
-        crossing = F.floor((cut * comments_before - toxic_before) / (1 - cut))
-
-        def attempt(copy: Column) -> Column:
-            comments, toxic = comments_before + copy, toxic_before + F.least(copy, "toxic")
-            counts = F.struct(comments.alias("comments_so_far"), toxic.alias("toxic_so_far"))
-            return F.when((copy <= copies) & self.rules.is_flagged(toxic, comments), counts)
-
-        near_crossing = (F.greatest(big_enough, crossing + step) for step in range(3))
-        return F.coalesce(attempt(big_enough), *map(attempt, near_crossing))
-
-
-@dataclass(frozen=True)
-class _RecentStrikes:
-    """Keeps the number of strikes per user and instant for as long as they can count."""
-
-    min_strikes: int
-    within_ms: int
-
-    kept_schema = record(user_id=STRING, time_us=LONG, weight=LONG)
-    output_schema = record(user_id=STRING, alert_time=TIMESTAMP, strikes=LONG, first_strike=TIMESTAMP)
-
-    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        new = rows.select("user_id", F.unix_micros("publish_time").alias("time_us"), F.lit(1).alias("weight"))
-        moments = (
-            union_all([kept, new.withColumn("is_new", F.lit(True))])
-            .groupBy("user_id", "time_us")
-            .agg(F.sum("weight").alias("weight"), (F.count("is_new") > 0).alias("is_new"))
-        )
-        return running_totals(moments, ["user_id"], ["time_us", "is_new"], {"total": "weight"})
-
-    def emit(self, advanced: DataFrame) -> DataFrame:
-        """A span's strikes are the running total at its end less the one ahead of its first strike."""
-        starts = advanced.select(
-            "user_id", F.col("time_us").alias("first_us"), (F.col("total") - F.col("weight")).alias("before")
-        )
-        spans = as_of_join(
-            advanced.where(F.col("is_new") & (F.col("total") >= self.min_strikes)),
-            starts,
-            ["user_id"],
-            at=F.col("time_us") - self.within_ms * MICROS_PER_MS + 1,
-            since=F.col("first_us"),
-            values=["first_us", "before"],
-            forward=True,
-        )
-        return spans.select(
-            "user_id",
-            F.timestamp_micros("time_us").alias("alert_time"),
-            (F.col("total") - F.col("before")).alias("strikes"),
-            F.timestamp_micros("first_us").alias("first_strike"),
-        ).where(F.col("strikes") >= self.min_strikes)
-
-    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
-        return advanced.where(F.col("time_us") > (watermark_ms - self.within_ms) * MICROS_PER_MS)
+    The copies all move the share one way. So it is either the first copy that makes the window
+    big enough or the one at which the share crosses the cut, and only those are tried.
+    """
+    comments_before, toxic_before = (
+        F.col(f"earlier_{name}") + F.col(f"batch_{name}") - F.col(name) for name in ("comments", "toxic")
+    )
+    big_enough = F.greatest(F.lit(1), min_comments - comments_before)
+    crossing = F.floor((rules.ratio_cut * comments_before - toxic_before) / (1 - rules.ratio_cut))
+
+    def attempt(copy: Column) -> Column:
+        comments, toxic = comments_before + copy, toxic_before + F.least(copy, "toxic")
+        counts = F.struct(comments.alias("comments_so_far"), toxic.alias("toxic_so_far"))
+        return F.when((copy <= F.col("comments")) & rules.is_flagged(toxic, comments), counts)
+
+    near_crossing = (F.greatest(big_enough, crossing + step) for step in range(3))
+    return F.coalesce(attempt(big_enough), *map(attempt, near_crossing))
+
+
+def _offences(recalled: DataFrame, min_strikes: int, within_ms: int) -> DataFrame:
+    """A span's strikes are the running total at its end less the one ahead of its first strike."""
+    moments = recalled.groupBy("user_id", F.unix_micros("publish_time").alias("time_us")).agg(
+        F.count_distinct("event_id").alias("weight"), F.bool_or("is_new").alias("is_new")
+    )
+    counted = snapshot(running_totals(moments, ["user_id"], ["time_us", "is_new"], {"total": "weight"}), "strikes")
+    spans = as_of_join(
+        counted.where(F.col("is_new") & (F.col("total") >= min_strikes)),
+        counted.withColumns({"first_us": F.col("time_us"), "before": F.col("total") - F.col("weight")}),
+        ["user_id"],
+        at=F.col("time_us") - within_ms * MICROS_PER_MS + 1,
+        since=F.col("first_us"),
+        values=["first_us", "before"],
+        forward=True,
+    )
+    return spans.select(
+        "user_id",
+        F.timestamp_micros("time_us").alias("alert_time"),
+        (F.col("total") - F.col("before")).alias("strikes"),
+        F.timestamp_micros("first_us").alias("first_strike"),
+    ).where(F.col("strikes") >= min_strikes)

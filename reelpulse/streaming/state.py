@@ -1,24 +1,19 @@
-"""The ways in which the live jobs remember, none of which runs Python for each key.
+"""The ways in which the live jobs remember.
 
-``with_lifetime_totals``, ``first_arrivals`` and ``settled`` are built-in aggregations, so rows are
-combined before the shuffle and their state lives in Spark's state store. ``carry_over_stage`` is for
-short-lived state that depends on the order of rows, which an aggregation cannot express.
+All are built-in aggregations, so rows are combined before the shuffle, their state lives in Spark's state
+store, and a batch writes only the keys that it touches.
 """
 
 from collections.abc import Sequence
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelpulse.operators.rows import union_all
 from reelpulse.scaling.ordered import running_totals
-from reelpulse.session import cached
-from reelpulse.sinks.tables import AppendTable, Sink
-from reelpulse.streaming.runtime import Batch, Stage, StreamSettings
 
-_BEFORE_ALL_TIME_MS = -(2**62)
+# A stream-to-stream join cannot find its hot keys as it runs, so every key is spread over this many lanes.
+_JOIN_LANES = 32
 
 
 def with_lifetime_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,15 +48,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     key to one task.
     """
     others = [name for name in stream.columns if name not in (*keys, *order)]
+    firsts = new_keys(stream, keys, F.min(F.struct(*order, *others)).alias("_first"))
+    return firsts.select(*keys, "_first.*").select(*stream.columns)
+
+
+def new_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key with its ``aggregates``, put out once, in the batch that brings it. Run in update mode."""
     # In a stream this is the batch's own timestamp, which is logged and so is the same in a retry.
     stamped = stream.withColumn("_batch", F.current_timestamp())
-    return (
-        stamped.groupBy(*keys)
-        .agg(F.min(F.struct(*order, *others)).alias("_first"), (F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .select(*keys, "_first.*")
-        .select(*stream.columns)
-    )
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
+    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_new").drop("_new")
 
 
 def settled(stream: DataFrame) -> DataFrame:
@@ -72,45 +68,11 @@ def settled(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*stream.columns).count().drop("count")
 
 
-class Tracker(Protocol):
-    """Stateful logic written as DataFrame transforms of a batch and of what the last batch kept."""
-
-    kept_schema: StructType
-    output_schema: StructType
-
-    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        """Combine a batch's ``rows`` with what was ``kept`` at ``watermark_ms``."""
+def in_one_lane(stream: DataFrame) -> DataFrame:
+    """Add a ``lane`` to the side of a stream-to-stream join that may have hot keys."""
+    return stream.withColumn("lane", F.pmod(F.hash(*stream.columns), F.lit(_JOIN_LANES)))
 
-    def emit(self, advanced: DataFrame) -> DataFrame:
-        """The batch's output."""
 
-    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
-        """What rows published after ``watermark_ms`` may still need. The rest is forgotten."""
-
-
-def carry_over_stage(
-    name: str, stream: DataFrame, tracker: Tracker, output: Sink, settings: StreamSettings, output_mode: str = "append"
-) -> Stage:
-    """A stage that runs ``tracker`` on each batch of ``stream`` and appends its output.
-
-    Every batch stores what it keeps as a new version beside the checkpoint, so a retried batch finds
-    the version that it started from. Older versions are retired.
-    """
-    versions = AppendTable(stream.sparkSession, f"{settings.checkpoint}/{name}-kept").create(tracker.kept_schema)
-    output.create(tracker.output_schema)
-
-    def handle(batch: Batch) -> None:
-        # A version is named after the batch that stored it and the watermark that this batch left.
-        earlier = [version for version in versions.batches() if int(version.split("_")[0]) < batch.number]
-        watermark_ms = int(earlier[-1].split("_")[1]) if earlier else _BEFORE_ALL_TIME_MS
-        versions.retire(earlier[:-1])
-        with cached(batch.rows) as rows:
-            (latest_ms,) = rows.select(F.unix_millis(F.max("publish_time"))).first()
-            if latest_ms is None:
-                return
-            with cached(tracker.advance(rows, versions.read(earlier[-1:]), watermark_ms)) as advanced:
-                watermark_ms = max(watermark_ms, latest_ms - settings.disorder_ms)
-                versions.append(tracker.keep(advanced, watermark_ms), f"{batch.number:012d}_{watermark_ms}")
-                output.append(tracker.emit(advanced).select(*tracker.output_schema.names), batch.name)
-
-    return Stage(name, stream, handle, output_mode)
+def in_every_lane(stream: DataFrame) -> DataFrame:
+    """Repeat the other side of that join for each ``lane``."""
+    return stream.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))

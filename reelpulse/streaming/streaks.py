@@ -1,21 +1,45 @@
-"""Live buzz whose counts start again after a quiet spell, so that its memory stays bounded."""
+"""Live buzz whose counts start again after a quiet spell, so that its memory stays bounded.
 
-from dataclasses import dataclass, replace
+The first stage numbers each batch's contributions within *bursts*, the streaks that the batch would have on
+its own; that is batch work, which can split a hot pair. Only one row per burst reaches the state store, where
+it learns whether it continues an open streak, and from which count.
+"""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
-from reelpulse.functions.times import HOUR_MS, MICROS_PER_MS
-from reelpulse.operators.buzz import counts_reached
+from reelpulse.functions.times import HOUR_MS, MICROS_PER_MS, duration
 from reelpulse.operators.fan_out import PAIR
+from reelpulse.operators.rows import union_all
 from reelpulse.rules import BUZZ, BuzzRules
+from reelpulse.scaling.hot_keys import HotKeys
+from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, sessionize
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import INT, LONG, STRING, TIMESTAMP, record
+from reelpulse.session import shuffle_width
 from reelpulse.sinks.tables import Sink
-from reelpulse.streaming.counting import gains_over, quality_events
-from reelpulse.streaming.runtime import Job, StreamSettings
-from reelpulse.streaming.state import carry_over_stage
+from reelpulse.storage import Folder, snapshot
+from reelpulse.streaming.counting import counts_passed, fan_out_stage, gains_over, quality_events
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, measured
+from reelpulse.workers import ship_library
+
+_ALERT = record(viewer_id=STRING, reel_id=STRING, streak_start=TIMESTAMP, unique_friend_likes=INT, alert_time=TIMESTAMP)
+_SPAN = record(viewer_id=STRING, reel_id=STRING, since_us=LONG, until_us=LONG, weight=LONG)
+_OPEN_STREAKS = record(**{field.name: ArrayType(field.dataType) for field in _SPAN})
+_CONTINUATION = record(viewer_id=STRING, reel_id=STRING, since_us=LONG, start_us=LONG, before=LONG)
+_BURST = (*PAIR, "since_us")
+
+# Calling Python costs far more than a pair does, so a few dozen pairs share a key of the state store.
+_LINKS_PER_SHARD = 64
+_MIN_SHARDS_PER_PARTITION = 128
 
 
 def expiring_buzz_job(
@@ -27,38 +51,89 @@ def expiring_buzz_job(
     quiet_ms: int = 6 * HOUR_MS,
 ) -> Job:
     """Count within streaks, which end after more than ``quiet_ms`` of publish time without a contribution."""
-    events, tracker = quality_events(messages, rules, "publish_time"), _Streaks(graph, rules, quiet_ms)
-    stage = carry_over_stage("streaks", events, tracker, output, settings)
-    return Job(settings, replace(stage, on_stop=[graph.release]))
+    output.create(_ALERT)
+    ship_library(messages.sparkSession)
+    quiet_us = quiet_ms * MICROS_PER_MS
 
+    def steps_and_bursts(events: DataFrame) -> DataFrame:
+        timed = events.withColumn("time_us", F.unix_micros("publish_time"))
+        steps = snapshot(_numbered_in_bursts(gains_over(graph, "time_us")(timed), quiet_us), "burst-steps")
+        bursts = steps.groupBy(*_BURST).agg(F.max("time_us").alias("until_us"), F.max("total").alias("weight"))
+        return union_all([steps, bursts])
 
-@dataclass(frozen=True)
-class _Streaks:
-    """Keeps each open streak as a single contribution that spans it and weighs as much as its count."""
+    def announce(batch: Batch) -> None:
+        steps = batch.rows.dropna(subset="total").select(*_BURST, "time_us", "weight", "total")
+        continuations = batch.rows.dropna(subset="before").select(*_CONTINUATION.names)
+        in_streaks = {
+            "total": F.col("total") + F.coalesce("before", F.lit(0)),
+            "streak_start": F.timestamp_micros(F.coalesce("start_us", "since_us")),
+            "alert_time": F.timestamp_micros("time_us"),
+        }
+        with counts_passed(skew_join(steps, continuations, _BURST, "left").withColumns(in_streaks), rules) as counts:
+            output.append(counts.select(*_ALERT.names), batch.name)
 
-    graph: SideTable
-    rules: BuzzRules
-    quiet_ms: int
-
-    kept_schema = record(viewer_id=STRING, reel_id=STRING, since_us=LONG, time_us=LONG, weight=LONG)
-    output_schema = record(
-        viewer_id=STRING, reel_id=STRING, streak_start=TIMESTAMP, unique_friend_likes=INT, alert_time=TIMESTAMP
+    events = quality_events(messages, rules, "publish_time")
+    details = dict.fromkeys(["since_us", "time_us", "total", "until_us"], LONG)
+    fan_out, gains = fan_out_stage(events, steps_and_bursts, settings, [graph.release], **details)
+    handed, chain = gains.stream(), partial(_continue_streaks, quiet_us)
+    # The watermark trails by the quiet spell, so a streak is over once the watermark has passed its last moment.
+    continuations = (
+        handed.dropna(subset="until_us")
+        .select(*_SPAN.names, F.timestamp_micros("until_us").alias("until"))
+        .withWatermark("until", duration(quiet_ms + settings.disorder_ms))
+        .withColumn("shard", F.pmod(F.xxhash64(*PAIR), F.lit(_shard_count(graph, settings))))
+        .groupBy("shard")
+        .applyInPandasWithState(chain, _CONTINUATION, _OPEN_STREAKS, "append", GroupStateTimeout.EventTimeTimeout)
     )
+    streaks = Stage("streaks", union_all([handed.dropna(subset="total"), continuations]), measured(announce))
+    return Job(settings, fan_out, gains.read_by(streaks))
+
+
+def _numbered_in_bursts(gains: DataFrame, quiet_us: int) -> DataFrame:
+    hot_keys = HotKeys(gains, PAIR)
+    bursts = sessionize(gains, PAIR, "time_us", quiet_us, hot_keys=hot_keys)
+    bursts = bursts.withColumnRenamed("session_start", "since_us")
+    return running_totals(bursts, _BURST, ["time_us"], {"total": "weight"}, hot_keys)
+
+
+def _shard_count(graph: SideTable, settings: StreamSettings) -> int:
+    """Grows with the graph, as the open streaks do. The first run fixes it for the life of the checkpoint."""
+    checkpoint = Folder(graph.rows.sparkSession, settings.checkpoint)
+    if checkpoint.read_note("shards") is None:
+        least = _MIN_SHARDS_PER_PARTITION * shuffle_width(checkpoint.spark)
+        checkpoint.write_note("shards", str(max(graph.rows.count() // _LINKS_PER_SHARD, least)))
+    return int(checkpoint.read_note("shards"))
+
+
+def _continue_streaks(
+    quiet_us: int, shard: tuple, bursts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Chain a shard's new bursts to its open streaks and to each other, and keep the streaks that are still open."""
+    kept = state.getOption or [()] * len(_SPAN)
+    frames = list(bursts)
+    spans = [
+        np.concatenate([np.array(old, object if name in PAIR else np.int64), *(new[name].to_numpy() for new in frames)])
+        for name, old in zip(_SPAN.names, kept)
+    ]
+    order = np.lexsort(spans[2::-1])
+    (viewers, reels, since, until, weights), is_new = (values[order] for values in spans), order >= len(kept[0])
+
+    # Spans of one pair hardly ever nest, so this settles in one round.
+    same_pair, reached = (viewers[1:] == viewers[:-1]) & (reels[1:] == reels[:-1]), until.copy()
+    while (nested := same_pair & (reached[1:] < reached[:-1])).any():
+        reached[1:][nested] = reached[:-1][nested]
+    opens = np.append(True, ~same_pair | (since[1:] - reached[:-1] > quiet_us))
+    firsts, streak = np.flatnonzero(opens), np.cumsum(opens) - 1
+    added_earlier = np.cumsum(weights * is_new) - weights * is_new
+    before = np.add.reduceat(weights * ~is_new, firsts)[streak] + added_earlier - added_earlier[firsts][streak]
 
-    def advance(self, rows: DataFrame, kept: DataFrame, watermark_ms: int) -> DataFrame:
-        gains = rows.withColumn("time_us", F.unix_micros("publish_time")).transform(gains_over(self.graph, "time_us"))
-        added = gains.withColumn("since_us", F.col("time_us")).select(*kept.columns)
-        ledger = kept.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-        streaks = sessionize(ledger, PAIR, "time_us", self.quiet_ms * MICROS_PER_MS, since="since_us")
-        return running_totals(streaks, [*PAIR, "session_start"], ["is_new", "time_us"], {"total": "weight"})
-
-    def emit(self, advanced: DataFrame) -> DataFrame:
-        times = {"streak_start": F.timestamp_micros("session_start"), "alert_time": F.timestamp_micros("time_us")}
-        return counts_reached(advanced.where("is_new"), self.rules).withColumns(times)
-
-    def keep(self, advanced: DataFrame, watermark_ms: int) -> DataFrame:
-        return (
-            advanced.groupBy(*PAIR, F.col("session_start").alias("since_us"))
-            .agg(F.max("time_us").alias("time_us"), F.max("total").alias("weight"))
-            .where(F.col("time_us") >= (watermark_ms - self.quiet_ms) * MICROS_PER_MS)
-        )
+    ends, counts = np.maximum.reduceat(until, firsts), np.add.reduceat(weights, firsts)
+    if (is_open := ends // MICROS_PER_MS >= state.getCurrentWatermarkMs()).any():
+        streaks = viewers[firsts], reels[firsts], since[firsts], ends, counts
+        state.update(tuple(values[is_open].tolist() for values in streaks))
+        state.setTimeoutTimestamp(int(ends[is_open].min()) // MICROS_PER_MS + 1)
+    else:
+        state.remove()
+    if (continues := is_new & (before > 0)).any():
+        columns = viewers, reels, since, since[firsts][streak], before
+        yield pd.DataFrame({name: values[continues] for name, values in zip(_CONTINUATION.names, columns)})

@@ -5,20 +5,24 @@ those that take ``comments`` expect a decoded stream, as ``decode(messages, COMM
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelpulse.functions.times import MINUTE_MS
+from reelpulse.functions.times import MINUTE_MS, duration
 from reelpulse.operators import lateness, toxicity
 from reelpulse.operators.catalog import DETAILS, current_details
-from reelpulse.operators.messages import dead_letters, decode
+from reelpulse.operators.messages import accepted_events, decode, explain_rejections, validate
+from reelpulse.operators.rows import union_all
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer, score_comments
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.side_table import SideTable
-from reelpulse.schemas import COMMENT, record
+from reelpulse.schemas import BOOLEAN, COMMENT, LONG, STRING, TIMESTAMP, record
 from reelpulse.sinks.tables import KeyedTable, Sink
 from reelpulse.storage import snapshot
-from reelpulse.streaming.runtime import Job, Stage, StreamSettings, append_stage, measured
+from reelpulse.streaming.hand_over import HandOver
+from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings, append_stage, measured
 
 _COUNTS = ("total_comments", "toxic_comments", "toxicity_ratio")
+_VERDICT = record(post_id=STRING, event_timestamp=LONG, publish_time=TIMESTAMP, toxic=BOOLEAN)
 
 # How to open the table of ``comment_scores_job``.
 COMMENT_SCORE_LAYOUT = {"keys": ["event_id"], "newest_by": ["publish_time", "message_id"]}
@@ -47,15 +51,27 @@ def enriched_toxicity_job(
 ) -> Job:
     """The toxicity job with each alert's post looked up in ``catalog``, and dead letters sent to ``rejects``.
 
-    The catalog is read once per run.
+    One stage validates each message, once for both outputs, and hands the verdicts to another that keeps the
+    windows. The clock's ticks go the same way, so they cannot overtake them. The catalog is read once per run.
     """
-    windows = toxicity.published_windows(timed_verdicts(decode(messages, COMMENT), settings, rules, scorer), rules)
-    alerts = windows.where("flagged").select("post_id", "bucket_start", *_COUNTS)
+    checked = validate(messages, COMMENT).withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
+    rejects.create(explain_rejections(checked, COMMENT).schema)
+    verdicts = HandOver(messages.sparkSession, settings, "verdicts")
+    verdicts.create(_VERDICT)
+
+    def sift(batch: Batch) -> None:
+        rejects.append(explain_rejections(batch.rows, COMMENT), batch.name)
+        scored = score_comments(accepted_events(batch.rows), scorer, rules)
+        verdicts.append(union_all([scored, batch.rows.where(F.isnull("accepted")).select("publish_time")]), batch.name)
+
+    timed = verdicts.stream().withWatermark("publish_time", duration(settings.disorder_ms))
+    alerts = toxicity.published_windows(timed, rules).where("flagged").select("post_id", "bucket_start", *_COUNTS)
     output.create(record(alerts.schema, catalog.select(*DETAILS).schema))
     details = SideTable(snapshot(current_details(catalog), "post-details"), ["post_id"])
     look_up = measured(lambda batch: output.append(details.join(batch.rows, "left"), batch.name))
-    rejected = append_stage("dead-letters", dead_letters(messages, COMMENT), rejects)
-    return Job(settings, Stage("alerts", alerts, look_up, on_stop=[details.release]), rejected)
+    with_ticks = checked if settings.clock is None else union_all([checked, settings.clock])
+    sifting = Stage("sifting", with_ticks, measured(sift))
+    return Job(settings, sifting, verdicts.read_by(Stage("alerts", alerts, look_up, on_stop=[details.release])))
 
 
 def window_verdicts_job(
@@ -138,4 +154,4 @@ def comment_scores_job(
 def timed_verdicts(comments: DataFrame, settings: StreamSettings, rules: ToxicityRules, scorer: Scorer) -> DataFrame:
     """Each comment's post, times and verdict, with a watermark on ``publish_time``."""
     scored = score_comments(comments, scorer, rules)
-    return settings.watermarked(scored.select("post_id", "event_timestamp", "publish_time", "toxic"))
+    return settings.watermarked(scored.select(*_VERDICT.names))

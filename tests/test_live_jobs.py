@@ -1,6 +1,7 @@
 """What the live jobs do over time: when they speak, what they forget, and how they recover from a crash."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators.fan_out import PAIR, live_graph
 from reelpulse.operators.messages import decode
+from reelpulse.operators.scoring import LexiconScorer
+from reelpulse.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from reelpulse.schemas import COMMENT, INTERACTION, TABLES
 from reelpulse.sinks.outputs import TextLog
-from reelpulse.sinks.tables import AppendTable, KeyedTable
+from reelpulse.sinks.tables import KeyedTable
 from reelpulse.sources.feeds import wall_clock
+from reelpulse.sources.graph_files import GraphExports
+from reelpulse.storage import Folder, shared_root
 from reelpulse.streaming import buzz, guard, intake, matching, moderator_alerts, monitoring, streaks, toxicity
 from reelpulse.streaming.replay import Replay
-from reelpulse.streaming.runtime import StreamSettings
+from reelpulse.streaming.runtime import Job, StreamSettings
 from tests.helpers import (
     KIND,
     RUDE,
@@ -27,9 +32,11 @@ from tests.helpers import (
     comment,
     frame,
     interaction,
+    session_with,
 )
 
 HOUR = 3600
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @pytest.fixture
@@ -73,9 +80,14 @@ def drain(queries):
         query.processAllAvailable()
 
 
-def last_kept(spark, settings, stage):
-    versions = AppendTable(spark, f"{settings.checkpoint}/{stage}-kept")
-    return versions.read(versions.batches()[-1:])
+def stored_state(spark, settings, stage):
+    session = session_with(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB})
+    return session.read.format("statestore").load(f"{settings.checkpoint}/{stage}")
+
+
+def state_rows_written(queries):
+    batches = (progress for query in queries for progress in query.recentProgress)
+    return sum(state.numRowsUpdated for progress in batches for state in progress.stateOperators)
 
 
 def test_buzz_job_resumes_after_a_crash_between_its_two_outputs(spark, tmp_path, feed, output, settings):
@@ -94,6 +106,69 @@ def test_buzz_job_resumes_after_a_crash_between_its_two_outputs(spark, tmp_path,
     assert_same_rows(log.read(), lines)
 
 
+def test_a_half_written_hand_over_is_never_counted(spark, tmp_path, monkeypatch, feed, output, settings):
+    monkeypatch.setattr(Folder, "renames_atomically", False)
+    (tmp_path / "graph.csv").write_text("ann,viewer")
+    job, write = buzz.buzz_job(feed.stream, str(tmp_path / "graph.csv"), output, settings), Folder.write
+
+    def write_all_but_the_marker(folder, *arguments):
+        Path(write(folder, *arguments).path, "_SUCCESS").unlink()
+        raise OSError("made-up crash")
+
+    feed.publish((0, interaction("ann", "r")))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Folder, "write", write_all_but_the_marker)
+        job.catch_up()
+    Job(settings, job._stages[1]).catch_up()
+    job.catch_up()
+    assert output.read().count() == 0
+    feed.publish((1, interaction("ann", "r")))
+    job.catch_up()
+    log = "".join(file.read_text() for file in tmp_path.glob("checkpoint/alert-lines/batch=*/part-*"))
+    assert log == "BUZZ ALERT: User viewer has 2 friends who interacted with reel r\n"
+
+
+def test_a_flood_on_one_pair_announces_every_count(spark, feed, output, settings):
+    graph = live_graph(frame(spark, [("ann", "viewer")] * 2500 + [("ann", "other")], TABLES["friend_edges"]))
+    feed.publish(*[(0, interaction("ann", "r"))] * 10)
+    buzz.tagged_buzz_job(feed.stream, graph, 1, output, settings).catch_up()
+    totals = {"viewer": 25_000, "other": 10}
+    assert_same_rows(output.read(), [(name, "r", count + 1, 1) for name in totals for count in range(1, totals[name])])
+
+
+def test_batches_with_a_hot_key_and_new_graphs_leave_no_working_folders(splitting, tmp_path, output, settings):
+    splitting.conf.set(HOT_KEY_ROWS_SETTING, 1)
+    feed, exports = Feed(splitting, tmp_path / "feed"), GraphExports(splitting, tmp_path / "exports")
+    working, sizes = Folder(splitting, shared_root(splitting)), set()
+    with buzz.refreshing_buzz_job(feed.stream, exports, output, settings).running(trigger_ms=20) as queries:
+        for number in range(4):
+            frame(splitting, [("ann,viewer",)], "line string").write.text(str(tmp_path / f"exports/{number}"))
+            feed.publish((number, interaction("ann", "r")))
+            drain(queries)
+            sizes.add(len(working.names()))
+    assert (len(sizes), output.read().count()) == (1, 3)
+
+
+@pytest.mark.parametrize("name", ["streaks", "warnings", "offenders"])
+def test_one_message_writes_only_its_own_state(name, feed, graph, output, settings):
+    jobs = {
+        "streaks": lambda: streaks.expiring_buzz_job(feed.stream, graph, output, settings),
+        "warnings": lambda: moderator_alerts.early_warnings_job(feed.stream, output, settings),
+        "offenders": lambda: moderator_alerts.repeat_offenders_job(decode(feed.stream, COMMENT), output, settings),
+    }
+
+    def message(key):
+        return 0, interaction("ann", key) if name == "streaks" else comment(key, RUDE, user_id=key)
+
+    with jobs[name]().running(trigger_ms=20) as queries:
+        feed.publish(*(message(f"k{number}") for number in range(20_000)))
+        drain(queries)
+        before = state_rows_written(queries)
+        feed.publish(message("k1"))
+        drain(queries)
+        assert 0 < state_rows_written(queries) - before < 40 < before
+
+
 def test_running_buzz_job_clears_up_what_it_has_handed_over(tmp_path, feed, graph, output, settings):
     with buzz.tagged_buzz_job(feed.stream, graph, 1, output, settings).running(trigger_ms=20) as queries:
         for second in range(6):
@@ -155,7 +230,7 @@ def test_a_streak_lasts_exactly_six_quiet_hours_and_is_then_forgotten(spark, fee
     feed.publish((12 * HOUR + 60, interaction("bob", "r")))
     job.catch_up()
     assert_same_rows(output.read(), [("viewer", "r", at(0), 2, at(6 * HOUR))])
-    assert_same_rows(last_kept(spark, settings, "streaks").select("reel_id", "weight"), [("r", 1)])
+    assert_same_rows(stored_state(spark, settings, "streaks").select("value.groupState.reel_id"), [(["r"],)])
 
 
 def test_toxicity_job_reports_a_window_once_after_it_closes(feed, output, settings):
@@ -171,6 +246,14 @@ def test_toxicity_job_reports_a_window_once_after_it_closes(feed, output, settin
     assert_same_rows(output.read(), [("p", "1970-01-01T00:00:00.005Z", "1970-01-01T00:00:00.007Z", 3, 1, 1 / 3, True)])
 
 
+def test_toxicity_job_scores_with_a_long_term_table(spark, feed, output, settings):
+    terms = spark.range(20_000).select(F.concat(F.lit("rude"), F.hex(F.crc32(F.bin("id")))).alias("term"))
+    text = " ".join(row.term for row in terms.tail(3))
+    feed.publish((0, comment("p", text)), (0, comment("q", RUDE)), (400, comment("p", KIND)))
+    toxicity.toxicity_job(feed.stream, output, settings, scorer=LexiconScorer(terms)).catch_up()
+    assert_same_rows(output.read().select("post_id"), [("p",)])
+
+
 def test_the_wall_clock_closes_a_window_of_a_silent_feed(spark, feed, output, settings):
     feed.publish((0, comment("p", RUDE)))
     job = toxicity.toxicity_job(feed.stream, output, StreamSettings(settings.checkpoint, clock=wall_clock(spark)))
@@ -186,8 +269,8 @@ def test_enriched_job_doubles_nothing_in_either_output(spark, feed, output, side
     catalog = frame(spark, revisions, TABLES["post_catalog"])
     job = toxicity.enriched_toxicity_job(feed.stream, output, side_output, catalog, settings)
     feed.publish((0, comment("p", RUDE)), (0, comment("unlisted", RUDE)), (1, "ping"), (400, comment("p", KIND)))
-    crash(job, output)
     crash(job, side_output)
+    crash(job, output)
     job.catch_up()
     alerts = output.read().select("post_id", "author_id", "category", "lang_code")
     assert_same_rows(alerts, [("p", "new", None, "fr"), ("unlisted", None, None, None)])
@@ -218,9 +301,10 @@ def test_an_early_warning_goes_out_at_once_and_only_once(spark, feed, output, se
         feed.publish((seconds, comment("p", text)))
         job.catch_up()
         assert_same_rows(output.read(), [("p", at(0), 2, at(2), 3, 1)] if seconds >= 2 else [])
-    feed.publish((400, comment("next", KIND)))
+    feed.publish(*[(400, comment("next", RUDE))] * 3)
     job.catch_up()
-    assert_same_rows(last_kept(spark, settings, "warnings").select("post_id"), [("next",)])
+    for stage in ("counting", "warnings"):
+        assert_same_rows(stored_state(spark, settings, stage).select("key.post_id"), [("next",)])
 
 
 def test_strikes_survive_a_crash_and_retries_add_none(feed, output, settings):
@@ -233,7 +317,7 @@ def test_strikes_survive_a_crash_and_retries_add_none(feed, output, settings):
     assert_same_rows(output.read(), [("writer", at(24 * HOUR + 1), 3, at(HOUR))])
 
 
-def test_the_first_valid_message_of_an_event_wins_across_a_crash(feed, output, settings):
+def test_the_first_valid_message_of_an_event_wins_across_a_crash(spark, feed, output, settings):
     job = intake.deduplication_job(feed.stream, output, settings)
     senders = {2: "b", 0: None, 1: "z"}
     feed.publish(*((seconds, interaction(actor, "r", event_id="e")) for seconds, actor in senders.items()))
@@ -241,6 +325,7 @@ def test_the_first_valid_message_of_an_event_wins_across_a_crash(feed, output, s
     feed.publish((1000 * HOUR, interaction("a", "r", event_id="e")))
     job.catch_up()
     assert_same_rows(output.read().select("actor_id", "message_id"), [("z", 2)])
+    assert "actor_id" not in stored_state(spark, settings, "first-arrivals").schema.simpleString()
 
 
 def test_hot_reels_stand_out_among_far_more_reels_than_counters(spark, output):

@@ -26,6 +26,11 @@ def test_the_quality_filter_reaches_the_scan(tables):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_ordinary_pairs_are_shuffled_once_after_the_fan_out(tables):
+    plan = final_plan(buzz.notifications(datasets.read_quality_events(*tables), datasets.read_stored_links(*tables)))
+    assert plan.partition("Join")[0].count("Exchange") == 1
+
+
 def test_toxicity_windows_take_one_shuffle_of_partial_counts(tables):
     plan = final_plan(toxicity.as_alerts(toxicity.written_windows(datasets.read_scored_comments(*tables))))
     after_shuffle, before_shuffle = plan.split("Exchange")
