@@ -13,8 +13,8 @@ from reelpulse.rules import BuzzRules, ToxicityRules
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import TABLES
 from reelpulse.sinks.outputs import Connector
-from reelpulse.sinks.tables import AppendTable, Sink
-from reelpulse.sources.feeds import open_feed, wall_clock
+from reelpulse.sinks.tables import AppendTable, CatalogTable, DailyTable, Sink
+from reelpulse.sources.feeds import FeedColumns, open_feed, wall_clock
 from reelpulse.sources.graph_files import read_live_graph
 from reelpulse.streaming.runtime import Job, StreamSettings
 
@@ -28,7 +28,10 @@ class Call:
 
     def feed(self, location: str | None = None) -> DataFrame:
         """The messages of ``--input``, or of a second feed of the same kind at ``location``."""
-        return open_feed(self.spark, location or self.args.input, self.args.input_format, dict(self.args.input_option))
+        args = self.args
+        source = location or args.input, args.input_format, dict(args.input_option)
+        columns = FeedColumns(*args.input_columns) if args.input_columns else None
+        return open_feed(self.spark, *source, columns, args.input_schema)
 
     def read(self, location: str, kind: str) -> DataFrame:
         """Parquet files if ``location`` has a slash or a Parquet suffix, else a table of the catalog."""
@@ -44,8 +47,13 @@ class Call:
 
     def sink(self) -> Sink:
         if self.args.connector:
-            return Connector(self.args.connector, {"path": self.args.output, **dict(self.args.connector_option)})
-        return self.table()
+            options = {"path": self.args.output, **dict(self.args.connector_option)}
+            return Connector(self.args.connector, options, self.args.batch_column)
+        if not self.args.catalog:
+            return DailyTable(self.spark, self.args.output, name=self.args.table_name)
+        if not self.args.checkpoint:
+            raise SystemExit("--catalog needs --checkpoint")
+        return CatalogTable(self.spark, self.args.output)
 
     def settings(self) -> StreamSettings:
         clock = wall_clock(self.spark) if self.args.wall_clock else None

@@ -10,8 +10,8 @@ from reelpulse.operators.fan_out import PAIR
 from reelpulse.operators.messages import decode
 from reelpulse.operators.rows import complete
 from reelpulse.schemas import COMMENT, FEEDS, INTERACTION
-from reelpulse.sinks.outputs import TextLog
-from reelpulse.sinks.tables import AppendTable, KeyedTable
+from reelpulse.sinks.outputs import Console, TextLog
+from reelpulse.sinks.tables import DailyTable, KeyedTable, PartitionedTable
 from reelpulse.sources.graph_files import GraphExports
 from reelpulse.streaming import guard, intake, matching, moderator_alerts, monitoring, streaks
 from reelpulse.streaming import buzz as buzz_jobs
@@ -33,7 +33,8 @@ _COMMENT_FEED = "the comment feed; INPUT is the interaction feed"
 @commands.add(*_BUZZ, options.alert_lines, graph=_GRAPH)
 def buzz(call: Call) -> None:
     """Notify viewers whose friends engage with a reel."""
-    alerts = TextLog(call.spark, call.args.alerts, "alert_line") if call.args.alerts else None
+    log = call.args.alerts
+    alerts = Console("alert_line") if log == "-" else log and TextLog(call.spark, log, "alert_line")
     call.run(buzz_jobs.buzz_job(call.feed(), call.args.graph, call.sink(), call.settings(), call.buzz_rules(), alerts))
 
 
@@ -72,7 +73,7 @@ def buzz_counts(call: Call) -> None:
 def buzz_guarded(call: Call) -> None:
     """Buzz that holds back notifications for a reel that has just been flagged."""
     inputs = call.feed(), call.feed(call.args.comments), call.graph()
-    outputs = call.sink(), AppendTable(call.spark, call.args.held)
+    outputs = call.sink(), DailyTable(call.spark, call.args.held)
     rules = call.buzz_rules(), call.toxicity_rules(), call.scorer()
     call.run(guard.guarded_buzz_job(*inputs, *outputs, call.settings(), *rules))
 
@@ -86,7 +87,7 @@ def toxicity(call: Call) -> None:
 @commands.add(*_TOXICITY, dead_letters="table of rejected messages", lookup="the post catalog")
 def toxicity_enriched(call: Call) -> None:
     """Flag posts with their catalog details, and keep rejected messages as dead letters."""
-    rejects, catalog = AppendTable(call.spark, call.args.dead_letters), call.read(call.args.lookup, "post_catalog")
+    rejects, catalog = DailyTable(call.spark, call.args.dead_letters), call.read(call.args.lookup, "post_catalog")
     _run_scoring(call, toxicity_jobs.enriched_toxicity_job, call.feed(), call.sink(), rejects, catalog)
 
 
@@ -105,7 +106,7 @@ def toxicity_conversations(call: Call) -> None:
 @commands.add(*_TOXICITY, late="table of late comments")
 def toxicity_event_time(call: Call) -> None:
     """Give a verdict on each window of the time of writing, setting late comments aside."""
-    late = AppendTable(call.spark, call.args.late)
+    late = DailyTable(call.spark, call.args.late)
     _run_scoring(call, toxicity_jobs.event_time_job, decode(call.feed(), COMMENT), call.sink(), late)
 
 
@@ -146,6 +147,13 @@ def dead_letters(call: Call) -> None:
     call.run(intake.dead_letters_job(_both_feeds(call), call.sink(), call.settings()))
 
 
+@commands.add(options.stream, options.output, comments=_COMMENT_FEED)
+def archive_feeds(call: Call) -> None:
+    """Keep every raw message of both feeds, in a folder per feed and day."""
+    archive = PartitionedTable(call.spark, call.args.output, intake.RAW_ARCHIVE_LAYOUT)
+    call.run(intake.raw_archive_job(_both_feeds(call), archive, call.settings()))
+
+
 @commands.add(*_WINDOWS, comments=_COMMENT_FEED)
 def feed_health(call: Call) -> None:
     """Count each feed's deliveries, redeliveries and rejected messages by the hour."""

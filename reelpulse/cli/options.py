@@ -8,7 +8,10 @@ from reelpulse.streaming.runtime import DISORDER_MS, TRIGGER_MS
 
 def stream(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder or topic of the message feed")
-    parser.add_argument("--input-format", default="parquet", help="parquet (default), json, text or kafka")
+    parser.add_argument("--input-format", default="parquet", help="parquet (default) or any other streaming source")
+    names = ("ID", "TIME", "PAYLOAD")
+    parser.add_argument("--input-columns", nargs=3, metavar=names, help="what the source calls the feed's columns")
+    parser.add_argument("--input-schema", help="the source's own columns and types, if it cannot tell them")
     _pairs(parser, "--input-option", "option of the streaming source")
     parser.add_argument("--checkpoint", help="shared folder for progress and state (default: OUTPUT/_checkpoint)")
     parser.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
@@ -32,7 +35,10 @@ def table(parser: ArgumentParser) -> None:
 
 def sink(parser: ArgumentParser) -> None:
     table(parser)
-    parser.add_argument("--connector", help="write through this Spark data source, with OUTPUT as its path")
+    kinds = parser.add_mutually_exclusive_group()
+    kinds.add_argument("--catalog", action="store_true", help="OUTPUT names a table of the catalog to append to")
+    kinds.add_argument("--connector", help="write through this Spark data source, with OUTPUT as its path")
+    parser.add_argument("--batch-column", help="let the connector add this column, to tell retried batches by")
     _pairs(parser, "--connector-option", "option of the connector")
 
 
@@ -42,7 +48,7 @@ def buzz_rules(parser: ArgumentParser) -> None:
 
 
 def alert_lines(parser: ArgumentParser) -> None:
-    parser.add_argument("--alerts", help="folder for the alert lines (default: the executors' consoles)")
+    parser.add_argument("--alerts", help="folder for alert lines (default: CHECKPOINT/alert-lines), or - to print them")
 
 
 def toxicity_rules(parser: ArgumentParser) -> None:

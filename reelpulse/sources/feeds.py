@@ -1,6 +1,7 @@
 """Live message feeds. Each is a stream of ``message_id``, ``publish_time`` and ``payload``."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,49 @@ from reelpulse.schemas import MESSAGE
 _OFFSET_BITS = 47
 
 
+class FeedColumns(NamedTuple):
+    """What a source calls the three columns of a feed. A nested field is named with dots."""
+
+    message_id: str
+    publish_time: str
+    payload: str
+
+
 def open_feed(
-    spark: SparkSession, location: str, source_format: str = "parquet", options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    source_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    columns: FeedColumns | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Open the feed at ``location`` through Spark's streaming source ``source_format``.
 
+    With ``columns``, that is any source at all, read by ``from_named_columns``; one that cannot tell its own
+    ``schema``, such as a folder of files, must be given it. Without them it is one of these:
+
     - ``kafka``: a topic; the publish time is the broker's timestamp.
     - ``text``: a folder of files with one payload per line, published when the file was written.
     - any other format: a folder of files that have the three feed columns.
     """
     reader = spark.readStream.format(source_format).options(**(options or {}))
     if source_format == "kafka":
-        return from_broker_records(reader.option("subscribe", location).load())
+        records = reader.option("subscribe", location).load()
+        return from_named_columns(records, columns) if columns else from_broker_records(records)
     reader = reader.option("recursiveFileLookup", True)
+    if columns:
+        return from_named_columns(reader.load(location or None, schema=schema), columns)
     if source_format == "text":
         return from_text_lines(reader.load(location))
     return reader.schema(MESSAGE).load(location)
 
 
+def from_named_columns(records: DataFrame, columns: FeedColumns) -> DataFrame:
+    """Messages from any records. The id may be decimal text, and the payload UTF-8 bytes."""
+    typed = (F.col(name).cast(field.dataType) for name, field in zip(columns, MESSAGE))
+    return records.select(*typed).toDF(*MESSAGE.names)
+
+
 def from_broker_records(records: DataFrame) -> DataFrame:
     """Messages from a broker's ``partition``, ``offset``, ``timestamp`` and ``value``."""
     message_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")

@@ -12,7 +12,7 @@ import pytest
 import reelpulse
 from reelpulse.cli import main
 from reelpulse.plans.registry import all_queries
-from reelpulse.schemas import TABLES
+from reelpulse.schemas import BUZZ_NOTIFICATION, TABLES
 from reelpulse.sinks.tables import AppendTable, KeyedTable
 from reelpulse.streaming.runtime import Job
 from tests.helpers import KIND, RUDE, START_MS, Feed, assert_same_rows, at, comment, frame, interaction
@@ -71,6 +71,7 @@ def test_every_query_is_listed_even_from_a_zip(tmp_path):
         ("match-comments", "comments", "comment_message_id"),
         ("deduplicate", "", "surface"),
         ("dead-letters", "comments", "reason"),
+        ("archive-feeds", "comments", "publish_date"),
         ("feed-health", "comments", "reject_rate"),
         ("delivery-lag", "comments", "clock_ahead"),
         ("reel-engagement", "", "view_count"),
@@ -110,6 +111,20 @@ def test_toxicity_reads_text_files_scores_with_terms_and_writes_through_a_connec
     assert_same_rows(spark.read.orc(str(tmp_path / "output")).select("post_id", "toxic_comments"), [("p", 1)])
 
 
+def test_buzz_reads_a_source_with_its_own_columns_into_an_existing_table(spark, tmp_path):
+    schema = "data binary, arrived_at timestamp, record_id string"
+    records = [(interaction("ann", "r").encode(), at(0), str(number)) for number in range(2)]
+    frame(spark, records, schema).write.orc(str(tmp_path / "feed"))
+    frame(spark, [("old", "r", 9, "then")], BUZZ_NOTIFICATION).write.saveAsTable("notified")
+    (tmp_path / "graph.csv").write_text("ann,viewer")
+    flags = "--catch-up", "--catalog", "--input-columns", "record_id", "arrived_at", "data"
+    source = {"input": tmp_path / "feed", "input_format": "orc", "input_schema": schema}
+    target = {"output": "notified", "checkpoint": tmp_path / "checkpoint", "alerts": "-"}
+    run("buzz", *flags, graph=tmp_path / "graph.csv", **source, **target)
+    assert spark.table("notified").schema == BUZZ_NOTIFICATION
+    assert_same_rows(spark.table("notified").drop("buzz_session_ended_at"), [("old", "r", 9), ("viewer", "r", 2)])
+
+
 def test_enriched_toxicity_scores_with_a_trained_model(spark, tmp_path):
     reviews = [(number, at(0), None, text, text == "blah") for number, text in enumerate(["blah", KIND] * 5)]
     run("train-classifier", reviews=store(spark, tmp_path, "comment_reviews", reviews), model=tmp_path / "model")
