@@ -10,11 +10,14 @@ from reelpulse.operators import changes, lateness, messages
 from reelpulse.operators.rows import complete, is_complete
 from reelpulse.rules import TOXICITY, ToxicityRules
 from reelpulse.scaling.sizes import spread
-from reelpulse.schemas import COMMENT, INTERACTION, LONG, MESSAGE, TABLES, record
+from reelpulse.schemas import COMMENT, INTERACTION, LONG, MESSAGE, TABLES, TIMESTAMP, record
 from reelpulse.sinks.tables import DELETED, AppendTable, KeyedTable
-from reelpulse.sources.graph_files import load_graph
+from reelpulse.sources.graph_files import load_graph, parse_edges
 from reelpulse.storage import snapshot
 
+EDGE_PERIOD = (*changes.EDGE, "valid_from")
+_EDGE_HISTORY = record(TABLES["friend_edges"], valid_from=TIMESTAMP, valid_to=TIMESTAMP, copies=LONG)
+
 
 def sift_feed(feed: DataFrame, schema: StructType, dead_letters: AppendTable, piece: str) -> DataFrame:
     """The events of the accepted messages. The others go to ``dead_letters`` under ``piece``, from the same parse."""
@@ -49,6 +52,23 @@ def merge_graph(export: str | DataFrame, target: KeyedTable, quarantine: AppendT
     return diff
 
 
+def extend_edge_history(lines: DataFrame, exported_us: int, history: KeyedTable) -> None:
+    """Take the ``lines`` of a full export, made at ``exported_us``, into ``history``, keyed by ``EDGE_PERIOD``.
+
+    A row tells that an edge had so many ``copies`` from ``valid_from`` until ``valid_to``, which is null while it
+    lasts. Only the edges that change are written. An export no newer than the last change is ignored.
+    """
+    stored = history.create(_EDGE_HISTORY).read()
+    exported_at, edge = F.timestamp_micros(F.lit(exported_us)), [*changes.EDGE, "copies"]
+    if not stored.where(F.greatest("valid_from", "valid_to") >= exported_at).isEmpty():
+        return
+    exported = changes.count_copies(parse_edges(lines)).withColumn("is_exported", F.lit(True))
+    compared = stored.where(F.isnull("valid_to")).join(exported, edge, "full")
+    begins, ends = F.isnull("valid_from"), F.isnull("is_exported")
+    period = {"valid_from": F.coalesce("valid_from", exported_at), "valid_to": F.when(ends, exported_at)}
+    history.merge(compared.where(begins | ends).withColumns(period))
+
+
 def correct_alerts(scored: DataFrame, alerts: KeyedTable, rules: ToxicityRules = TOXICITY) -> DataFrame:
     """Insert, update and withdraw on-time ``alerts`` in the light of late comments; return the corrections."""
     corrections = snapshot(lateness.corrections(scored, alerts.read(), rules), "alert-corrections")

@@ -1,8 +1,9 @@
 """Queries on the stored friend graph and its newer text export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelpulse.batch.merges import merge_graph
+from reelpulse.batch.merges import EDGE_PERIOD, extend_edge_history, merge_graph
 from reelpulse.operators import friends
 from reelpulse.operators.changes import EDGE, count_copies
 from reelpulse.operators.suggestions import suggest_friends
@@ -24,6 +25,16 @@ def friend_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_graph(read_table(spark, data_dir, "friend_graph_lines"), target, workspace.table("quarantine"))
 
 
+def friend_edge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each edge held, and how often, as the dated exports are taken in one after the other."""
+    history = Workspace(spark, "edge-history").keyed_table("periods", EDGE_PERIOD)
+    exports, time_us = read_table(spark, data_dir, "friend_graph_exports"), F.unix_micros("exported_at")
+    for (exported_us,) in sorted(exports.select(time_us).distinct().collect()) or [(0,)]:
+        lines = exports.where(F.col("exported_at") == F.timestamp_micros(F.lit(exported_us)))
+        extend_edge_history(lines, exported_us, history)
+    return history.read()
+
+
 def friend_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table from each actor to the friends who hear of them."""
     return stored(friends.adjacency(read_edges(spark, data_dir)), "friend-lists")

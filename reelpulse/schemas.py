@@ -67,6 +67,7 @@ TABLES = {
     "interaction_dumps": record(file_name=STRING, file_text=STRING),
     "friend_edges": record(actor_id=STRING, friend_id=STRING),
     "friend_graph_lines": record(file_name=STRING, line_no=LONG, line_text=STRING),
+    "friend_graph_exports": record(exported_at=TIMESTAMP, file_name=STRING, line_no=LONG, line_text=STRING),
     "post_catalog": record(
         revision_id=LONG,
         post_id=STRING,

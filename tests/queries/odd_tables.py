@@ -59,6 +59,7 @@ def odd_tables(seed=0):
         "post_catalog": [maker.revision(number) for number in range(30)],
         "comment_reviews": [maker.review(number) for number in range(120)],
         "moderation_terms": [(term, None) for term in TERMS + PATTERN_LIKE_TERMS],
+        "friend_graph_exports": maker.graph_exports(),
     }
 
 
@@ -103,6 +104,11 @@ class _Maker(random.Random):
         self.shuffle(lines)
         return [(f"part-{index % 2}", index // 2 + 1, line) for index, line in enumerate(lines)]
 
+    def graph_exports(self):
+        """Five exports, of which the third has no edge."""
+        exports = [self.graph_lines() if number != 2 else [("part-0", 1, "")] for number in range(5)]
+        return [(FEED_START + number * MINUTE, *line) for number, lines in enumerate(exports) for line in lines]
+
     def revision(self, number):
         details = (self.choice(values) for values in (["m", "n", "o", None], ["art", "unknown", None], ["en", None]))
         return (number, self.skewed(REELS[:5]), self.instant(ARCHIVE_START, 3), *details)
