@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reelpulse.llm.minhash import drop_near_duplicates
 from reelpulse.llm.queries import starter_scanner, tokenized
 from reelpulse.llm.secret_scan import redact_secrets
 from reelpulse.scaling.sizes import spread
+from reelpulse.session import build_session
 from reelpulse.storage import Snapshots
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
