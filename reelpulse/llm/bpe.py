@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelpulse.llm.arrays import binary_column, list_column, offsets_of, python_values
-from reelpulse.llm.tasks import Memo, batch_function
+from reelpulse.llm.arrays import binary_column, list_column, offsets_of, python_values, struct_column
+from reelpulse.llm.tasks import Memo, batch_function, with_computed
 
 # The pattern by which a byte-level pre-tokenizer splits a text when it has none of its own.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,6 +74,11 @@ class BytePairTokenizer:
         joined = pc.binary_join(list_column(spellings.drop_null(), offsets), b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in python_values(joined)], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        packed = binary_column(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64) * _ID_BYTES)
+        return struct_column(token_ids=ids, packed_ids=packed, decoded=self.decode(ids))
+
     def _encode_parts(self, text: str) -> Iterator[bytes]:
         for index, part in enumerate(self._special.split(text)):
             if index % 2:
@@ -82,7 +86,7 @@ class BytePairTokenizer:
                 continue
             for normalize in self._normalizers:
                 part = normalize(part)
-            yield b"".join(map(self._known_words.__getitem__, self._word.findall(part)))
+            yield b"".join(map(self._known_words.__getitem__, self._word.findall(part, concurrent=False)))
 
     def _encode_word(self, word: str) -> bytes:
         raw = word.encode()
@@ -135,14 +139,12 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
     return rows.withColumn(output, batch_function(rows.sparkSession, tokenizer.decode, "string")(ids))
 
 
-def packed_ids(spark: SparkSession, ids: Column | str) -> Column:
-    """A list of ids as little-endian 32-bit integers, the form in which training jobs read them."""
-    return batch_function(spark, _pack, "binary")(ids)
-
+def round_trip(rows: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker instead of one each, with the same treatment of odd rows.
 
-def _pack(id_lists: pa.Array) -> pa.Array:
-    offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-    return binary_column(id_lists.flatten().to_numpy().astype("<u4"), offsets * _ID_BYTES)
+    Beside ``token_ids`` and ``decoded`` it adds ``packed_ids``, the ids as little-endian 32-bit integers.
+    """
+    return with_computed(rows, tokenizer.round_trip, "token_ids array<int>, packed_ids binary, decoded string", text)
 
 
 def _byte_alphabet() -> list[str]:
@@ -173,7 +175,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
             return partial(unicodedata.normalize, form)
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.sub, pattern, content.replace("\\", "\\\\"))
+            return partial(regex.sub, pattern, content.replace("\\", "\\\\"), concurrent=False)
         case {"type": "Lowercase"}:
             return _lower_each_letter
     raise ValueError(f"Unsupported normalizer: {step}")

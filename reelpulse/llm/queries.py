@@ -86,10 +86,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids`` and their number, with digests of them and of the text that they decode to."""
     tokenizer = bpe.BytePairTokenizer(tokenizer_file(WORD_BPE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(docs.sparkSession, "token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
