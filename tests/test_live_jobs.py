@@ -18,8 +18,9 @@ from reelpulse.sources.feeds import wall_clock
 from reelpulse.sources.graph_files import GraphExports
 from reelpulse.storage import Folder, shared_root
 from reelpulse.streaming import buzz, guard, intake, matching, moderator_alerts, monitoring, streaks, toxicity
+from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.replay import Replay
-from reelpulse.streaming.runtime import Job, StreamSettings
+from reelpulse.streaming.runtime import Job, StreamSettings, append_stage
 from tests.helpers import (
     KIND,
     RUDE,
@@ -128,6 +129,18 @@ def test_a_half_written_hand_over_is_never_counted(spark, tmp_path, monkeypatch,
     assert log == "BUZZ ALERT: User viewer has 2 friends who interacted with reel r\n"
 
 
+def test_a_hand_over_passes_retried_batches_once_while_its_log_is_compacted(spark, output, settings):
+    hand_over = HandOver(spark, settings, "numbers")
+    hand_over.create(spark.range(0).schema)
+    job = Job(settings, hand_over.read_by(append_stage("copy", hand_over.stream(), output)))
+    for number in range(12):
+        for _ in range(2):
+            hand_over.append(spark.range(number, number + 1), f"batch-{number}")
+        if number % 3 == 2:
+            job.catch_up()
+    assert_same_rows(output.read(), spark.range(12))
+
+
 def test_a_flood_on_one_pair_announces_every_count(spark, feed, output, settings):
     graph = live_graph(frame(spark, [("ann", "viewer")] * 2500 + [("ann", "other")], TABLES["friend_edges"]))
     feed.publish(*[(0, interaction("ann", "r"))] * 10)
