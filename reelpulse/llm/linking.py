@@ -38,7 +38,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher, bl
     members = members.withColumns({name: F.col(name).cast("long") for name in ("group", "id")})
     groups = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(block_weight).alias("blocks"))
     shared = skew_join(members, groups.where(F.col("size") > 1), ["group"])
-    placed = store(skew_join(shared, payloads, ["id"]), "group-members")
+    placed = store(skew_join(shared, payloads, ["id"]).distinct(), "group-members")
 
     one_in = F.greatest(F.expr(f"size div {_PANEL_SIZE}"), 4 * F.col("blocks"))
     on_panel = F.pmod(F.xxhash64("id", "group"), one_in) == 0

@@ -31,6 +31,7 @@ from reelpulse.llm.arrays import (
 from reelpulse.llm.linking import least_reachable, spanning_links
 from reelpulse.llm.tasks import store, with_computed
 from reelpulse.scaling.joins import skew_join
+from reelpulse.scaling.ordered import first_per_key
 
 _SKETCH = "n_shingles long, set_hash binary, bands array<long>, signature binary"
 _SHINGLES_AT_ONCE = 1024
@@ -162,20 +163,18 @@ def near_duplicate_classes(
     sketches = store(with_computed(weighed, minhash.sketch, _SKETCH, "payload").drop("payload"), "sketches")
 
     comparable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    same_sets = comparable.groupBy("set_hash").agg(F.min("id").alias("other"), F.max("id").alias("last"))
-    copies = skew_join(comparable, same_sets.where(F.col("other") < F.col("last")), ["set_hash"])
-    copies = store(copies.where(F.col("id") != F.col("other")).select("id", "other", "set_hash"), "same-sets")
-    originals = comparable.join(copies, ["id", "set_hash"], "left_anti")
+    originals = store(first_per_key(comparable, ["set_hash"], ["id"]), "distinct-sets")
+    copies = skew_join(comparable, originals.select("set_hash", F.col("id").alias("other")), ["set_hash"])
+    copies = store(copies.where(F.col("id") != F.col("other")).select("id", "other"), "same-sets")
 
     banded = originals.select(F.explode("bands").alias("group"), "id", F.lit(_ROW_BYTES).alias("weight"))
-    signatures = comparable.select("id", F.col("signature").alias("payload")).distinct()
+    signatures = originals.select("id", F.col("signature").alias("payload"))
     likely = spanning_links(banded, signatures, minhash.likely_matches, minhash.block_bytes)
 
-    weights = comparable.groupBy("id").agg(F.sum("weight").alias("weight"))
-    clusters = least_reachable(likely).withColumnRenamed("component_id", "group").join(weights, "id")
+    clusters = least_reachable(likely).toDF("id", "group").join(originals.select("id", "weight"), "id")
     confirmed = spanning_links(clusters, texts, minhash.exact_matches, minhash.block_bytes)
 
-    components = least_reachable(confirmed.unionByName(copies.select("id", "other")))
+    components = least_reachable(confirmed.unionByName(copies))
     component = F.coalesce("component_id", "id")
     return skew_join(sketches, components, ["id"], "left").select(
         F.col("id").alias(doc_id),

@@ -87,5 +87,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), [("x", *row, 1, "y", 2) for row in rows[1:] if row[0] != 9])
 
 
+def test_a_row_repeated_many_times_is_compared_once(spark):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def matcher(payloads):
+        rows_seen.add(len(payloads))
+        return lambda row, others: np.ones(len(others), bool)
+
+    members = spark.range(2).withColumns({"group": F.lit(1), "weight": F.lit(1)})
+    payloads = spark.range(10_000).select((F.col("id") % 2).alias("id"), F.lit("text").alias("payload"))
+    assert_same_rows(least_reachable(spanning_links(members, payloads, matcher, 500)), [(0, 0), (1, 0)])
+    assert rows_seen.value == 2
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(frame(spark, [], TEXTS)).collect() == []
