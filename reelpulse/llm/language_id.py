@@ -30,6 +30,7 @@ _PREDICTION = "lang_pred string, score double, lang_spans array<struct<start: in
 _LEARNING_RATE = 0.15
 _WORDS_PER_STEP = 2048
 _MIN_STEPS = 60
+_DRAWS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class LanguageIdentifier:
 
         Equal texts count once. Without such rows, the identifier knows no language and finds every text ``und``.
         """
-        sample = _sample(docs.select(text, lang).toDF("text", "lang"), training)
+        sample = _sample(docs.select(text, F.col(lang).cast("string")).toDF("text", "lang"), training)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         words = Words.of(sample["text"].combine_chunks())
         lexicon = np.unique(words.hashes()[np.bincount(words.kinds) > 1])
@@ -150,16 +151,22 @@ def keep_languages(
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    """Languages take turns, so the overall bound falls on the common ones first."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
+    """Each language's texts with the least hashes. Languages take turns, so the overall bound spares rare ones.
+
+    A first pass estimates the texts per language, so that all but about twice the sample are left in the scan.
+    """
+    draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", draw)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).orderBy("lang").take(training.max_documents)
+    limits = [2.0 * training.max_per_language / size * _DRAWS for _, size in sizes]
+    limit_of = F.map_from_arrays(F.lit([lang for lang, _ in sizes]), F.lit(limits)).cast("map<string, double>")
+
+    start = F.col("draw") % F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1)) + 1
     excerpt = F.substring("text", start.cast("int"), training.excerpt_chars)
-    excerpts = labelled.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("text"))
+    excerpts = labelled.where(F.col("draw") <= limit_of[F.col("lang")]).withColumn("text", excerpt).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = excerpts.withColumn("turn", turn).where(F.col("turn") <= training.max_per_language)
-    bounded = drawn.orderBy("turn", "lang").limit(training.max_documents).select("lang", "text").distinct()
-    return bounded.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    return drawn.orderBy("turn", "lang").limit(training.max_documents).toArrow()
 
 
 def _spliced(text_offsets: np.ndarray, mean_run_words: int, random: np.random.Generator) -> np.ndarray:
