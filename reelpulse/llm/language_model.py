@@ -161,7 +161,8 @@ def _train_round(network: LogBilinear, classes: WordClasses, texts: DataFrame) -
     """Let every task train a copy on its own texts, and average the copies by the tokens they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        copy, seen = replace(network, state=network.state.copy()), 0
+        # A plain copy would keep the unpickled dtype, for which numpy's scatter-add is thirty times slower.
+        copy, seen = replace(network, state=network.state.astype(np.float32)), 0
         for batch in batches:
             words, tokens, offsets = _tokens(batch["text"])
             symbols, seen = classes.of(words)[tokens], seen + len(tokens)
