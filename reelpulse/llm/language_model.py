@@ -110,15 +110,14 @@ class LanguageModel:
         null text is empty, and so is one end token. Rows with the same or no id are each scored by their own
         text. Other columns are ignored.
         """
-        texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("variant"), F.col(text).alias("text"))
+        # Ids need not be unique. The row numbers are, and they stay the same once they are stored.
+        texts = docs.select(doc_id, text, F.monotonically_increasing_id()).toDF("id", "text", "row")
         compute = partial(_score_texts, self.network, self.classes, self.class_shares, self.common)
         scored = store(with_computed(texts, compute, _PARTIAL_SCORES, "text").drop("text"), "text-scores")
 
-        document = F.struct("id", "variant").alias("document")
-        rare = scored.select(document, "rare").distinct().select("document", F.explode("rare").alias("word"))
-        found = skew_join(rare, self.counts, ["word"]).groupBy("document")
+        found = skew_join(scored.select("row", F.explode("rare").alias("word")), self.counts, ["word"]).groupBy("row")
         found = found.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-        whole = skew_join(scored.withColumn("document", document), found, ["document"], "left")
+        whole = scored.join(found, "row", "left")
         log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0))
         return whole.select(
             F.col("id").alias(doc_id),
