@@ -22,6 +22,7 @@ from reelpulse.llm.arrays import (
     list_column,
     mixed,
     offsets_of,
+    opens_run,
     positions_in,
     raw_bytes,
     row_of_each,
@@ -109,7 +110,8 @@ def _pieces(texts: DataFrame, window: int, anchor: int, sweep: int = 0, sweeps:
             if len(data) < window:
                 continue
             changes, buckets = _bucket_changes(data, window, anchor)
-            cuts = np.union1d(changes, np.append(offsets, np.maximum(offsets - window + 1, 0)))
+            cuts = np.sort(np.concatenate([changes, offsets, np.maximum(offsets - window + 1, 0)]))
+            cuts = cuts[opens_run(cuts)]
             starts, lengths = cuts[:-1], np.diff(cuts) + window - 1
             rows = offsets.searchsorted(starts, "right") - 1
             buckets = buckets[changes.searchsorted(starts, "right") - 1]
@@ -166,15 +168,31 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterato
     yield from map(flagged, unfinished)
 
 
-def _judge(pieces: pa.RecordBatch, is_split: np.ndarray, window: int) -> Iterator[Columns]:
-    data, offsets = raw_bytes(pieces["piece"])
-    counts = np.diff(offsets) - window + 1
-    buckets = np.repeat(row_of_each(run_offsets(pieces["bucket"].to_numpy())), counts)
-    suffixes, groups = equal_windows(data, positions_in(offsets[:-1], counts), buckets, window)
+def _later_and_first(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each window of the sorted ``pieces`` that has an equal one before it, and of the first such.
 
-    group_offsets, row_at = run_offsets(groups), row_of_each(offsets)
+    A piece that equals an earlier one as a whole needs no sorting, and is paired with that one.
+    """
+    data, offsets = raw_bytes(pieces["piece"])
+    starts, counts = offsets[:-1], np.diff(offsets) - window + 1
+    contents = pieces["piece"].dictionary_encode().indices.to_numpy()
+    originals = np.unique(contents, return_index=True)[1]
+    copies = np.flatnonzero(originals[contents] != np.arange(len(contents)))
+
+    buckets = np.repeat(row_of_each(run_offsets(pieces["bucket"].to_numpy()[originals])), counts[originals])
+    suffixes, groups = equal_windows(data, positions_in(starts[originals], counts[originals]), buckets, window)
+    group_offsets = run_offsets(groups)
     firsts = np.repeat(suffixes[group_offsets[:-1]], np.diff(group_offsets))
-    later, firsts = suffixes[suffixes != firsts], firsts[suffixes != firsts]
+    return (
+        np.append(suffixes[suffixes != firsts], positions_in(starts[copies], counts[copies])),
+        np.append(firsts[suffixes != firsts], positions_in(starts[originals[contents[copies]]], counts[copies])),
+    )
+
+
+def _judge(pieces: pa.RecordBatch, is_split: np.ndarray, window: int) -> Iterator[Columns]:
+    data, offsets = raw_bytes(pieces["piece"])
+    counts, row_at = np.diff(offsets) - window + 1, row_of_each(offsets)
+    later, firsts = _later_and_first(pieces, window)
     rows, first_rows = row_at[later], row_at[firsts]
     texts = row_of_each(run_offsets(pieces["id"].to_numpy(), pieces["variant"].to_numpy()))
     shifts = pieces["start"].to_numpy() - offsets[:-1]
@@ -200,7 +218,8 @@ def _places(pieces: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray)
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_column(data[positions_in(starts, lengths)], offsets_of(lengths))
+    content, bounds = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist())
+    return pa.array([content[start:end] for start, end in bounds], pa.binary())
 
 
 def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
