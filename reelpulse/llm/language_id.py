@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from reelpulse.llm.arrays import (
     list_column,
@@ -26,12 +27,17 @@ from reelpulse.scaling.joins import unused_name
 
 UNDETERMINED = "und"
 
-_PREDICTION = "lang_pred string, score double, lang_spans array<struct<start: int, end: int, lang: string>>"
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "lang": pa.string()})
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "lang_spans": pa.list_(_SPAN)})
+_SCHEMA = from_arrow_type(_PREDICTION).simpleString()
 _LEARNING_RATE = 0.15
 _WORDS_PER_STEP = 2048
 _MIN_STEPS = 60
 _DRAWS = 1 << 62
 
+# Every word has a score for every language, so the more languages there are, the less text is labelled at once.
+_BYTES_TIMES_LANGUAGES_AT_ONCE = 16 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -78,9 +84,11 @@ class LanguageIdentifier:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """For each text, the fields that ``identify_languages`` adds."""
+        if len(texts) > 1 and texts.nbytes * len(self.languages) > _BYTES_TIMES_LANGUAGES_AT_ONCE:
+            return pa.concat_arrays([self.predict(texts[: len(texts) // 2]), self.predict(texts[len(texts) // 2 :])])
         words = Words.of(texts)
         if not self.languages or not len(words.kinds):
-            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "lang_spans": []}] * len(texts))
+            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "lang_spans": []}] * len(texts), _PREDICTION)
         rows, n_words = row_of_each(words.text_offsets), np.diff(words.text_offsets)
         scores = self._scores(*words.features(self.lexicon), words.n_kinds).take(words.kinds, axis=1)
         marginals = Posterior(scores, self.transitions, opens_run(rows)).marginals()
@@ -94,7 +102,7 @@ class LanguageIdentifier:
             lang_pred=names.take(np.where(n_words > 0, shares.argmax(axis=0), len(self.languages))),
             score=shares.max(axis=0).clip(0, 1),
             lang_spans=list_column(spans, runs.searchsorted(words.text_offsets)),
-        )
+        ).cast(_PREDICTION)
 
     def _scores(self, owners: np.ndarray, features: np.ndarray, n_owners: int) -> np.ndarray:
         return np.array([np.bincount(owners, weights[features], n_owners) for weights in self.weights], np.float32)
@@ -133,7 +141,7 @@ def identify_languages(rows: DataFrame, identifier: LanguageIdentifier, text: st
     ``score`` is that share. ``lang_spans`` are the runs of words in one language, in characters, end excluded. A
     text that is null or has no letter is ``und``, with score 0 and no spans. Repeated rows stay repeated.
     """
-    return with_computed(rows, identifier.predict, _PREDICTION, text)
+    return with_computed(rows, identifier.predict, _SCHEMA, text)
 
 
 def keep_languages(
@@ -146,7 +154,7 @@ def keep_languages(
     """The rows whose ``score`` is at least ``min_score`` for one of ``languages``, by default any learned one."""
     wanted = identifier.languages if languages is None else list(languages)
     name = unused_name("_prediction", rows)
-    predicted = rows.withColumn(name, batch_function(rows.sparkSession, identifier.predict, _PREDICTION)(text))
+    predicted = rows.withColumn(name, batch_function(rows.sparkSession, identifier.predict, _SCHEMA)(text))
     return predicted.where(F.col(name).lang_pred.isin(wanted) & (F.col(name).score >= min_score)).drop(name)
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelpulse.llm import language_id
 from reelpulse.llm.crf import Posterior
 from reelpulse.llm.inputs import read_table
 from reelpulse.llm.language_id import LanguageIdentifier, Training, identify_languages, keep_languages
@@ -66,6 +67,15 @@ def test_the_words_of_code_switched_text_get_their_own_languages(identifier, uns
     assert right.mean() > 0.97
 
 
+def test_a_text_is_labelled_alike_whatever_shares_its_batch(monkeypatch, identifier, unseen):
+    texts = pa.array([None, "12", *(words for _, words in unseen[:20])])
+    together = identifier.predict(texts)
+    monkeypatch.setattr(language_id, "_BYTES_TIMES_LANGUAGES_AT_ONCE", 0)
+    alone = identifier.predict(texts)
+    assert alone.field("lang_spans") == together.field("lang_spans")
+    assert alone.field("score").to_pylist() == pytest.approx(together.field("score").to_pylist(), abs=1e-5)
+
+
 def test_odd_and_repeated_rows_replace_a_clashing_column(spark, identifier):
     texts = 2 * [*ODD_TEXTS, "123 ?!", "́", "́a"]
     rows = frame(spark, [(text, None, "x") for text in texts], f"{LABELLED}, score string")
