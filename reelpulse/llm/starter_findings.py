@@ -125,7 +125,7 @@ class _Writer:
 
     def _key(self) -> str:
         alphabet = self._pick((_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64))
-        return self._draw(alphabet, self._pick((16, 20, 24, 32, 32, 40, 40, 48, 64)))
+        return self._draw(alphabet, self._pick((self._random.randint(12, 31), 20, 32, 40, 48, 64)))
 
     def _password(self) -> str:
         memorable = self._phrase("", 1, 2).title() + self._draw(string.digits, 3) + self._pick("!#%*_")
