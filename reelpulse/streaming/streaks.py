@@ -78,15 +78,15 @@ def expiring_buzz_job(
     handed, chain = gains.stream(), partial(_continue_streaks, quiet_us)
     # The watermark trails by the quiet spell, so a streak is over once the watermark has passed its last moment.
     continuations = (
-        handed.dropna(subset="until_us")
+        handed.where(F.col("until_us").isNotNull())
         .select(*_SPAN.names, F.timestamp_micros("until_us").alias("until"))
         .withWatermark("until", duration(quiet_ms + settings.disorder_ms))
         .withColumn("shard", F.pmod(F.xxhash64(*PAIR), F.lit(_shard_count(graph, settings))))
         .groupBy("shard")
         .applyInPandasWithState(chain, _CONTINUATION, _OPEN_STREAKS, "append", GroupStateTimeout.EventTimeTimeout)
     )
-    streaks = Stage("streaks", union_all([handed.dropna(subset="total"), continuations]), measured(announce))
-    return Job(settings, fan_out, gains.read_by(streaks))
+    both = union_all([handed.where(F.col("total").isNotNull()), continuations])
+    return Job(settings, fan_out, gains.read_by(Stage("streaks", both, measured(announce))))
 
 
 def _numbered_in_bursts(gains: DataFrame, quiet_us: int) -> DataFrame:
