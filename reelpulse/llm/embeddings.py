@@ -3,6 +3,9 @@
 Pivots cut the vectors of each label into cells. A vector also visits each cell whose border it may be within
 reach of, and the cells are then joined independently. No pair is missed and none is ever listed: a task
 returns a count and one link per vector.
+
+The vectors within half the reach of their pivot, the cell's *core*, are all within reach of each other. They are
+counted instead of compared, so that a tight crowd of near copies takes linear time.
 """
 
 import math
@@ -44,20 +47,27 @@ class RangeJoin:
         return math.sqrt(max(2 - 2 * self.min_cosine, 0))
 
     def assign(self, shards: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        """The ``home`` cell of each vector and the cells that it ``visits``. A shard starts with its pivots."""
+        """Each vector's ``home`` cell, whether it is ``in_core`` there, and the cells that it ``visits``.
+
+        A shard starts with its pivots. One within reach of an earlier one would only cut a crowd up, and is idle.
+        """
         is_vector = shards["is_vector"].to_numpy(zero_copy_only=False)
-        homes, visits, visit_counts = [], [], []
+        homes, in_core, visits, visit_counts = [], [], [], []
         for start, end in pairwise(offsets):
             units = _unit_vectors(shards["vector"][start:end])
             pivots, vectors = units[~is_vector[start:end]], units[is_vector[start:end]]
             between = _distances(pivots, pivots)
+            is_idle = np.triu(between <= self.radius, 1).any(axis=0)
             for strip in _strips(len(vectors), len(pivots)):
-                home, reaches = self._cells(_distances(vectors[strip], pivots), between)
+                to_pivots = np.where(is_idle, math.inf, _distances(vectors[strip], pivots))
+                home, reaches = self._cells(to_pivots, between)
                 homes.append(home)
+                in_core.append(to_pivots.min(axis=1) <= self.radius / 2 - _SLACK)
                 visits.append(np.nonzero(reaches)[1])
                 visit_counts.append(reaches.sum(axis=1))
         return {name: shards[name].filter(is_vector) for name in ("space", "id", "copies", "vector")} | {
             "home": np.concatenate(homes),
+            "in_core": np.concatenate(in_core),
             "visits": list_column(np.concatenate(visits), offsets_of(np.concatenate(visit_counts))),
         }
 
@@ -75,7 +85,7 @@ class RangeJoin:
     def compare(self, tiles: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         """For each linked vector of a tile: ``n_links`` there, and the least ``other`` id that it reaches there."""
         ids, copies = tiles["id"].to_numpy(), tiles["copies"].to_numpy()
-        is_probe, at_home = (tiles[name].to_numpy(zero_copy_only=False) for name in ("is_probe", "at_home"))
+        is_probe, on_both_sides = (tiles[name].to_numpy(zero_copy_only=False) for name in ("is_probe", "on_both_sides"))
         n_links, firsts = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
         for start, end in pairwise(offsets):
             units = _unit_vectors(tiles["vector"][start:end])
@@ -84,7 +94,7 @@ class RangeJoin:
             for strip in _strips(len(probes), len(targets)):
                 found = np.nonzero(units[probes[strip]] @ target_units >= self.min_cosine)
                 left, right = start + probes[strip][found[0]], start + targets[found[1]]
-                once = ~at_home[left] | (ids[left] < ids[right])
+                once = ~(on_both_sides[left] & on_both_sides[right]) | (ids[left] < ids[right])
                 left, right = left[once], right[once]
                 np.add.at(n_links, left, copies[right])
                 np.add.at(n_links, right, copies[left])
@@ -119,7 +129,8 @@ def embedding_duplicate_classes(
     distinct = usable.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = store(distinct, "distinct-vectors")
 
-    found = store(_join_cells(store(_place(distinct, join), "vector-cells"), join), "vector-links")
+    placed = store(_place(distinct, join), "vector-cells")
+    found = store(_join_cells(placed, join).union(_link_cores(placed)), "vector-links")
     repeated = distinct.where(F.col("copies") > 1).withColumnRenamed("id", "original")
     copies = skew_join(usable, repeated, ["space", "vector"]).select("id", "original", "copies")
     members = vectors.select("id").join(copies, "id", "left").withColumn("original", F.coalesce("original", "id"))
@@ -148,23 +159,32 @@ def _place(vectors: DataFrame, join: RangeJoin) -> DataFrame:
     dealt = sized.select(*vectors.columns, _own(shards).alias("shard"), F.lit(True).alias("is_vector")).union(
         pivots.select(*vectors.columns, _each(shards), F.lit(False))
     )
-    schema = f"{vectors.schema.toNullable().toDDL()}, home int, visits array<int>"
+    schema = f"{vectors.schema.toNullable().toDDL()}, home int, in_core boolean, visits array<int>"
     return map_groups(dealt, ["space", "shard"], ["is_vector", "id"], join.assign, schema)
 
 
+def _link_cores(placed: DataFrame) -> DataFrame:
+    members = placed.where("in_core").select("space", "home", "id", "copies")
+    cores = members.groupBy("space", "home").agg(F.min("id").alias("other"), F.sum("copies").alias("size"))
+    linked = skew_join(members, cores, ["space", "home"]).where(F.col("size") > F.col("copies"))
+    return linked.select("id", "other", (F.col("size") - F.col("copies")).alias("n_links"))
+
+
 def _join_cells(placed: DataFrame, join: RangeJoin) -> DataFrame:
-    """Hold everything in a cell against the vectors that are at home there, block by block."""
-    present = placed.select("space", "id", "copies", "vector", F.posexplode(F.array_prepend("visits", F.col("home"))))
-    present = present.withColumn("at_home", F.col("pos") == 0).withColumnRenamed("col", "cell")
+    """Hold everything in a cell but its core against the vectors that are at home there, block by block."""
+    at_home = F.col("cell") == F.col("home")
+    probing = ~(at_home & F.col("in_core"))
+    present = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     cells = present.groupBy("space", "cell").agg(
-        F.ceil(F.count("*") / join.block_rows).alias("probe_blocks"),
-        F.ceil(F.count_if("at_home") / join.block_rows).alias("target_blocks"),
+        F.ceil(F.count_if(probing) / join.block_rows).alias("probe_blocks"),
+        F.ceil(F.count_if(at_home) / join.block_rows).alias("target_blocks"),
     )
-    sized = skew_join(present, cells.where(F.col("target_blocks") > 0), ["space", "cell"])
     probe_blocks, target_blocks = F.col("probe_blocks"), F.col("target_blocks")
-    content = ["space", "cell", "id", "copies", "vector", "at_home"]
-    probes = sized.select(*content, _own(probe_blocks), _each(target_blocks), F.lit(True))
-    targets = sized.where("at_home").select(*content, _each(probe_blocks), _own(target_blocks), F.lit(False))
+    busy = cells.where((probe_blocks > 0) & (target_blocks > 0))
+    sized = skew_join(present, busy, ["space", "cell"]).withColumn("on_both_sides", probing & at_home)
+    content = ["space", "cell", "id", "copies", "vector", "on_both_sides"]
+    probes = sized.where(probing).select(*content, _own(probe_blocks), _each(target_blocks), F.lit(True))
+    targets = sized.where(at_home).select(*content, _each(probe_blocks), _own(target_blocks), F.lit(False))
     tiles = probes.union(targets).toDF(*content, "probe_block", "target_block", "is_probe")
     keys = ["space", "cell", "probe_block", "target_block"]
     return map_groups(tiles, keys, ["id"], join.compare, "id long, other long, n_links long")

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelpulse.llm.embeddings import RangeJoin, embedding_duplicate_classes
 from reelpulse.llm.inputs import read_table
@@ -28,12 +29,20 @@ def test_many_cells_and_split_blocks_lose_no_pair(splitting, dimensions):
     random = np.random.default_rng(dimensions)
     scattered = random.normal(size=(300, dimensions))
     crowd = scattered[0] + random.normal(scale=0.28, size=(200, dimensions))
-    points = np.vstack([scattered, crowd, crowd[:20], 2 * crowd[:20], np.tile(crowd[0], (60, 1))])
+    tight = scattered[1] + random.normal(size=(200, dimensions)) * random.uniform(0, 0.3, size=(200, 1))
+    points = np.vstack([scattered, crowd, tight, tight[:20], crowd[:20], 2 * crowd[:20], np.tile(crowd[0], (60, 1))])
     vectors = frame(splitting, [(index, point.tolist(), index % 2) for index, point in enumerate(points)], VECTORS)
     classes = embedding_duplicate_classes(vectors, RangeJoin(cell_rows=20, block_rows=16))
     assert_same_rows(classes, by_all_pairs(vectors))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    vector = F.array(*(1 + F.rand(seed) / 50 for seed in range(8)))
+    crowd = spark.range(200_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    classes = embedding_duplicate_classes(crowd, label=None)
+    assert_same_rows(classes.groupBy("n_links", "component_id").count(), [(199_999, 0, 200_000)])
+
+
 def test_vectors_visit_only_nearby_cells():
     points = np.random.default_rng(0).normal(size=(1100, 3))
     columns = {name: [0] * len(points) for name in ("space", "id", "copies")}
