@@ -13,8 +13,9 @@ from reelpulse.llm.tasks import Columns, map_groups, store
 from reelpulse.operators.graph_algorithms import ENDS, connected_components, name_groups
 from reelpulse.scaling.joins import skew_join
 
-# Takes a column of payloads and gives a function that tells which of some rows match one other row.
-Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given the number of one row and those of others, the others that match it. A matcher makes this from the payloads.
+Matches = Callable[[int, np.ndarray], np.ndarray]
+Matcher = Callable[[pa.Array], Matches]
 
 # The roles of a tile's rows, in the order in which they are sorted.
 _PANEL, _PROBE, _TARGET = range(3)
@@ -95,13 +96,13 @@ def _star_links(matcher: Matcher, tiles: pa.RecordBatch, offsets: np.ndarray) ->
     return own | {"other": tiles["id"].take(firsts[linked])}
 
 
-def _connect(matches: Callable[[int, np.ndarray], np.ndarray], start: int, roles: np.ndarray) -> np.ndarray:
+def _connect(matches: Matches, start: int, roles: np.ndarray) -> np.ndarray:
     """Hold each probe against the targets or, if there are none, the later probes, but for those it reaches."""
     firsts, probes = np.arange(len(roles)), roles.searchsorted(_TARGET)
     for row in range(min(probes, len(roles) - 1)):
         beyond = probes if probes < len(roles) else row + 1
         others = beyond + np.flatnonzero(firsts[beyond:] != firsts[row])
-        if len(others) and len(hits := others[matches(start + row, start + others)]):
+        if len(others) and len(hits := matches(start + row, start + others) - start):
             joined = np.zeros(len(roles), bool)
             joined[firsts[hits]] = joined[firsts[row]] = True
             firsts[joined[firsts]] = joined.argmax()

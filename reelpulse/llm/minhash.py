@@ -7,7 +7,6 @@
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,7 +27,7 @@ from reelpulse.llm.arrays import (
     raw_bytes,
     struct_column,
 )
-from reelpulse.llm.linking import least_reachable, spanning_links
+from reelpulse.llm.linking import Matches, least_reachable, spanning_links
 from reelpulse.llm.tasks import store, with_computed
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import first_per_key
@@ -94,24 +93,28 @@ class MinHash:
         differing = np.bitwise_count(np.bitwise_or.reduce(others ^ signature, axis=1)).sum(axis=1)
         return 1 - differing / (self.permutations * (1 - 0.5**self.bits))
 
-    def likely_matches(self, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    def likely_matches(self, signatures: pa.Array) -> Matches:
         words = self.unpacked(signatures)
-        return lambda row, others: self.similarity(words[row], words[others]) >= self._least_estimate
+        return lambda row, others: others[self.similarity(words[row], words[others]) >= self._least_estimate]
 
-    def exact_matches(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    def exact_matches(self, texts: pa.Array) -> Matches:
         sets = self.shingle_sets(texts)
         signatures, sizes = self._packed(self._minima(sets)), np.array([len(shingles) for shingles in sets])
         offsets, encoded = offsets_of(sizes), pa.array(np.concatenate(sets)).dictionary_encode()
         codes, holder = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), -1, np.int32)
+        # A shingle that no other text here has cannot be common. That rules out most of a crowd's outliers at once.
+        shareable = np.add.reduceat(np.bincount(codes)[codes] > 1, offsets[:-1], dtype=np.int64)
+
+        def suffices(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+            return 100 * common >= self.percent * (sizes[row] + sizes[others] - common)
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:
-            linked = self.similarity(signatures[row], signatures[others]) >= self._least_estimate
-            if len(likely := others[linked]):
-                holder[codes[offsets[row] : offsets[row + 1]]] = row
-                is_common = holder[codes[positions_in(offsets[likely], sizes[likely])]] == row
-                common = np.add.reduceat(is_common, offsets_of(sizes[likely])[:-1], dtype=np.int64)
-                linked[np.flatnonzero(linked)] = 100 * common >= self.percent * (sizes[row] + sizes[likely] - common)
-            return linked
+            others = others[suffices(np.minimum(shareable[row], shareable[others]), row, others)]
+            others = others[self.similarity(signatures[row], signatures[others]) >= self._least_estimate]
+            holder[codes[offsets[row] : offsets[row + 1]]] = row
+            is_common = holder[codes[positions_in(offsets[others], sizes[others])]] == row
+            common = np.add.reduceat(is_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            return others[suffices(common, row, others)]
 
         return matches
 

@@ -55,7 +55,7 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark):
 
     def everything_matches(row, others):
         comparisons.add(len(others))
-        return np.ones(len(others), bool)
+        return others
 
     members = spark.range(20_000).withColumns({"group": F.lit(1), "weight": F.lit(1)})
     payloads = spark.range(20_000).withColumn("payload", F.lit(0))
@@ -92,7 +92,7 @@ def test_a_row_repeated_many_times_is_compared_once(spark):
 
     def matcher(payloads):
         rows_seen.add(len(payloads))
-        return lambda row, others: np.ones(len(others), bool)
+        return lambda row, others: others
 
     members = spark.range(2).withColumns({"group": F.lit(1), "weight": F.lit(1)})
     payloads = spark.range(10_000).select((F.col("id") % 2).alias("id"), F.lit("text").alias("payload"))
