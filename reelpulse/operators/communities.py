@@ -20,12 +20,18 @@ from reelpulse.scaling.joins import Lanes, skew_join
 from reelpulse.session import cached
 from reelpulse.storage import Snapshots, snapshot
 
-# One node in this many sits each iteration out; otherwise neighbours would swap places for ever.
+# Left alone, neighbours would swap places for ever. So in turn, nodes only move to bigger communities, and one
+# node in this many sits the iteration out.
 _RESTING_ONE_IN = 4
 
+# The search has converged when all moves that nodes want to make add up to less modularity than this.
+_TOLERANCE = 0.001
+
 # So many iterations in a row may fail to improve on the start before the moves are given up.
 _PATIENCE = 4
 
+_EXACT = "decimal(28, 20)"
+
 
 def detect_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each ``user_id`` of an undirected graph with their number of ``links`` and a community ``label``.
@@ -68,17 +74,17 @@ def _local_moves(arcs: DataFrame, members: DataFrame, link_ends: int, min_gain:
             offers = skew_join(members.select(F.col("user_id").alias("other_id"), "label"), volumes, ["label"])
             offered = partitioned.join(lanes.repeat(offers), lanes.keys)
             members = current.save(_best_moves(offered, link_ends, iteration))
-            modularity, restless = members.select(F.sum("modularity"), F.bool_or("restless")).fillna(0).first()
+            modularity, prospect = members.select(F.sum("modularity"), F.sum("prospect")).fillna(0).first()
             if (gain := modularity - best_modularity) > 0:
                 best = members.select("user_id", "links", F.col("home").alias("label"))
                 best_modularity, best_iteration, current, kept = modularity, iteration, kept, current
-            if not restless or (gain < min_gain if best_iteration else iteration == _PATIENCE):
+            if prospect < _TOLERANCE or (gain < min_gain if best_iteration else iteration == _PATIENCE):
                 current.free()
                 return best, best_iteration > 0
 
 
 def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame:
-    """Each node's ``home``, its share of the ``modularity``, whether it is ``restless``, and its next ``label``."""
+    """Each node's ``home``, its share of the ``modularity``, the ``prospect`` of its best move and its ``label``."""
     seed = iteration_seed(iteration)
     is_self = F.col("user_id") == F.col("other_id")
     options = offered.groupBy("user_id", "links", "label", "volume").agg(
@@ -88,16 +94,16 @@ def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame
     at_home, ties, volume = F.col("inner").isNotNull(), F.col("ties"), F.col("volume")
     link_share = F.col("links") / link_ends
     gain = ties - link_share * F.when(at_home, volume - F.col("links")).otherwise(volume)
-    wanted = F.max(F.struct(gain, at_home, F.xxhash64(seed, "label"), "label"))["label"]
-    home = F.max(F.when(at_home, F.col("label")))
+    option = F.struct(gain.alias("gain"), at_home, F.struct(volume, F.xxhash64(seed, "label")).alias("size"), "label")
+    wanted, home = F.max(option), F.max(F.when(at_home, option))
     rests = F.pmod(F.xxhash64("user_id", seed), F.lit(_RESTING_ONE_IN)) == 0
+    stays = rests if iteration % 2 else wanted["size"] < home["size"]
     # Decimals add up to the same in any order, so every run stops at the same iteration.
-    share = F.max((ties + F.col("inner") - link_share * volume) / link_ends).cast("decimal(28, 20)")
     return options.groupBy("user_id", "links").agg(
-        home.alias("home"),
-        share.alias("modularity"),
-        (wanted != home).alias("restless"),
-        F.when(rests, home).otherwise(wanted).alias("label"),
+        home["label"].alias("home"),
+        (F.max(ties + F.col("inner") - link_share * volume) / link_ends).cast(_EXACT).alias("modularity"),
+        (2 * (wanted["gain"] - home["gain"]) / link_ends).cast(_EXACT).alias("prospect"),
+        F.when(stays, home["label"]).otherwise(wanted["label"]).alias("label"),
     )
 
 
