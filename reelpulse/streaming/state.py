@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.rows import union_all
+from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.ordered import running_totals
 
 # A stream-to-stream join cannot find its hot keys as it runs, so every key is spread over this many lanes.
@@ -38,7 +39,8 @@ def batch_running_totals(batch: DataFrame, keys: Sequence[str], order: Sequence[
     """
     opening = batch.groupBy(*keys).agg((F.sum("total") - F.sum("weight")).alias("weight")).where("weight > 0")
     ledger = union_all([opening, batch.where(F.col("total").isNull())])
-    return running_totals(ledger, keys, order, {"total": "weight"}).where(F.col(order[0]).isNotNull())
+    totals = running_totals(ledger, keys, order, {"total": "weight"}, HotKeys(batch, keys))
+    return totals.where(F.col(order[0]).isNotNull())
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

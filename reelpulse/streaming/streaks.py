@@ -16,10 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from reelpulse.functions.times import HOUR_MS, MICROS_PER_MS, duration
-from reelpulse.operators.fan_out import PAIR
+from reelpulse.operators.fan_out import PAIR, hot_pairs
 from reelpulse.operators.rows import union_all
 from reelpulse.rules import BUZZ, BuzzRules
-from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import running_totals, sessionize
 from reelpulse.scaling.side_table import SideTable
@@ -57,7 +56,7 @@ def expiring_buzz_job(
 
     def steps_and_bursts(events: DataFrame) -> DataFrame:
         timed = events.withColumn("time_us", F.unix_micros("publish_time"))
-        steps = snapshot(_numbered_in_bursts(gains_over(graph, "time_us")(timed), quiet_us), "burst-steps")
+        steps = snapshot(_numbered_in_bursts(timed, graph, quiet_us), "burst-steps")
         bursts = steps.groupBy(*_BURST).agg(F.max("time_us").alias("until_us"), F.max("total").alias("weight"))
         return union_all([steps, bursts])
 
@@ -89,8 +88,8 @@ def expiring_buzz_job(
     return Job(settings, fan_out, gains.read_by(Stage("streaks", both, measured(announce))))
 
 
-def _numbered_in_bursts(gains: DataFrame, quiet_us: int) -> DataFrame:
-    hot_keys = HotKeys(gains, PAIR)
+def _numbered_in_bursts(events: DataFrame, graph: SideTable, quiet_us: int) -> DataFrame:
+    gains, hot_keys = gains_over(graph, "time_us")(events), hot_pairs(events, graph.rows)
     bursts = sessionize(gains, PAIR, "time_us", quiet_us, hot_keys=hot_keys)
     bursts = bursts.withColumnRenamed("session_start", "since_us")
     return running_totals(bursts, _BURST, ["time_us"], {"total": "weight"}, hot_keys)
