@@ -5,6 +5,7 @@ folder, so a lost executor costs at most one of them.
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,17 +43,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every user merges into the
     member of their neighbourhood with the least hash. The graph shrinks by a constant factor in each
-    iteration, however long its paths are. Every other iteration merges into the least id instead, which
-    finishes a star around that id at once.
+    iteration, however long its paths are. Merging into the least id instead finishes a star around that id at
+    once, so that is done first, and again whenever an iteration has at least halved the links.
     """
-    merges, contracted = [], Snapshots("component-links")
+    merges, contracted, by_id, remaining = [], Snapshots("component-links"), True, math.inf
     for iteration in itertools.count():
-        own, others = (_merge_order(end, iteration) for end in ENDS)
+        own, others = (_merge_order(end, None if by_id else iteration) for end in ENDS)
         merge = both_directions(links).groupBy("user_id").agg(F.least(own, F.min(others))["id"].alias("label"))
         merges.append(snapshot(merge, "component-merges"))
         links = contracted.save(_contract(links, merges[-1]))
-        if links.isEmpty():
+        earlier, remaining = remaining, links.count()
+        if not remaining:
             break
+        by_id = 2 * remaining <= earlier
     labels = merges.pop()
     for merge in reversed(merges):
         followed = skew_join(merge, labels.toDF("label", "final"), ["label"], "left")
@@ -60,8 +63,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return snapshot(labels, "components") if merges else labels
 
 
-def _merge_order(end: str, iteration: int) -> Column:
-    shuffled = F.xxhash64(iteration_seed(iteration), end) if iteration % 2 else F.lit(0)
+def _merge_order(end: str, seed: int | None) -> Column:
+    shuffled = F.lit(0) if seed is None else F.xxhash64(iteration_seed(seed), end)
     return F.struct(shuffled.alias("hash"), F.col(end).alias("id"))
 
 
