@@ -24,6 +24,52 @@ _NO_SYMBOL = -1
 _ID_BYTES = 4
 
 
+class _WordEncoder:
+    """The merges of a BPE model, applied to one word at a time."""
+
+    def __init__(self, model: dict):
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
+        self._byte_ids = [ids[letter] for letter in _byte_alphabet()]
+        self._last_byte_ids = [ids[letter + suffix] for letter in _byte_alphabet()]
+
+    def encode(self, word: str) -> bytes:
+        """The ids of a word, packed as 32-bit integers."""
+        raw = word.encode()
+        symbols = [self._byte_ids[byte] for byte in raw]
+        symbols[-1] = self._last_byte_ids[raw[-1]]
+        return array("i", self._merge(symbols)).tobytes()
+
+    def _merge(self, symbols: list[int]) -> list[int]:
+        """Apply the merges, lowest rank first and leftmost among equals, in O(n log n).
+
+        The symbols form a doubly linked list. A merge leaves the queue's entries for its neighbours in
+        place; they are recognised as stale when they come up.
+        """
+        rank_of, merges = self._ranks.get, self._merges
+        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        heapify(queue)
+        # This one guard lies both after the last symbol and, as index -1, before the first.
+        symbols.append(_NO_SYMBOL)
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        while queue:
+            rank, at = heappop(queue)
+            left, right, merged = merges[rank]
+            partner = after[at]
+            if symbols[at] != left or symbols[partner] != right:
+                continue
+            symbols[at], symbols[partner] = merged, _NO_SYMBOL
+            previous, following = before[at], after[partner]
+            after[at], before[following] = following, at
+            if (rank := rank_of((symbols[previous], merged))) is not None:
+                heappush(queue, (rank, previous))
+            if (rank := rank_of((merged, symbols[following]))) is not None:
+                heappush(queue, (rank, at))
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
+
+
 class BytePairTokenizer:
     """A byte-level BPE tokenizer that gives the ids of the ``tokenizers`` library.
 
@@ -34,26 +80,18 @@ class BytePairTokenizer:
     def __init__(self, path: str | Path):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(spec)
-        model, alphabet = spec["model"], _byte_alphabet()
-        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
-        self._byte_ids = [ids[letter] for letter in alphabet]
-        self._last_byte_ids = [ids[letter + suffix] for letter in alphabet]
-
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-        self._known_words = Memo(self._encode_word)
+        self._known_words = Memo(_WordEncoder(spec["model"]).encode)
 
         self._restores_bytes = spec["decoder"] is not None
-        to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
+        to_bytes = {ord(letter): byte for byte, letter in enumerate(_byte_alphabet())}
         spelled = {
             token_id: token.translate(to_bytes).encode("latin-1") if self._restores_bytes else token.encode()
-            for token, token_id in ids.items()
+            for token, token_id in spec["model"]["vocab"].items()
             if token not in self._special_ids
         } | {token_id: token.encode() for token, token_id in self._special_ids.items()}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
@@ -88,39 +126,6 @@ class BytePairTokenizer:
                 part = normalize(part)
             yield b"".join(map(self._known_words.__getitem__, self._word.findall(part, concurrent=False)))
 
-    def _encode_word(self, word: str) -> bytes:
-        raw = word.encode()
-        symbols = [self._byte_ids[byte] for byte in raw]
-        symbols[-1] = self._last_byte_ids[raw[-1]]
-        return array("i", self._merge(symbols)).tobytes()
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges, lowest rank first and leftmost among equals, in O(n log n).
-
-        The symbols form a doubly linked list. A merge leaves the queue's entries for its neighbours in
-        place; they are recognised as stale when they come up.
-        """
-        rank_of, merges = self._ranks.get, self._merges
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
-        heapify(queue)
-        # This one guard lies both after the last symbol and, as index -1, before the first.
-        symbols.append(_NO_SYMBOL)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-        while queue:
-            rank, at = heappop(queue)
-            left, right, merged = merges[rank]
-            partner = after[at]
-            if symbols[at] != left or symbols[partner] != right:
-                continue
-            symbols[at], symbols[partner] = merged, _NO_SYMBOL
-            previous, following = before[at], after[partner]
-            after[at], before[following] = following, at
-            if (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, at))
-        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
-
 
 def encode(rows: DataFrame, tokenizer: BytePairTokenizer, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the ids of each whole ``text`` as ``output``, replacing a column of that name.

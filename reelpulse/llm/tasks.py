@@ -16,7 +16,7 @@ from reelpulse.storage import snapshot
 from reelpulse.workers import ship_library
 
 # Working on text takes tens of times its size, so batches are kept far smaller than Spark's default.
-_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -99,7 +99,8 @@ def map_sorted_groups(
 class Memo(dict):
     """The results of ``compute`` for up to ``capacity`` short strings.
 
-    When it is full it forgets the later half: frequent strings are among the first to be met.
+    When it is full it forgets the later half: frequent strings are among the first to be met. ``compute``
+    should not refer back to the memo, or a worker would hold on to both long after their query.
     """
 
     _LONGEST_KEY = 64

@@ -21,6 +21,41 @@ SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 
+class _Viterbi:
+    """The search for the best split of one stretch of normalised text."""
+
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in scores.items():
+            self._automaton.add_word(piece, (-len(piece), score, False))
+        self._automaton.make_automaton()
+        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
+        self._unknown = (-1, min(scores.values()) - _UNKNOWN_PENALTY, True)
+        self._byte_fallback = byte_fallback
+
+    def count(self, text: str) -> int:
+        """Carry the best score and its piece count from prefix to prefix, with no back pointers.
+
+        Matches come by their end and, for one end, longest first, so only a strictly better one takes over.
+        """
+        matches = self._automaton.iter(text)
+        if not self._characters.issuperset(text):
+            unknown = ((at, self._unknown) for at, character in enumerate(text) if character not in self._characters)
+            matches = sorted([*matches, *unknown])
+        best, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
+        last_unknown_end = None
+        for last, (reach, score, is_unknown) in matches:
+            end = last + 1
+            start = end + reach
+            if (total := best[start] + score) > best[end]:
+                pieces = 1
+                if is_unknown:
+                    pieces = len(text[last].encode()) if self._byte_fallback else int(last_unknown_end != start)
+                    last_unknown_end = end
+                best[end], counts[end] = total, counts[start] + pieces
+        return counts[-1]
+
+
 class UnigramCounter:
     """The number of pieces in the best-scoring split of a text, given the score of each piece.
 
@@ -32,18 +67,11 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False, normalize: Callable[[str], str] = str):
         if not scores:
             raise ValueError("The vocabulary is empty")
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (-len(piece), score, False))
-        self._automaton.make_automaton()
-        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
-        self._unknown = (-1, min(scores.values()) - _UNKNOWN_PENALTY, True)
-        self._byte_fallback = byte_fallback
         self._normalize = normalize
         # If no piece reaches from one word into the next, words are split independently and can be memorised.
         spans_words = SPACE not in scores or any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self._stretch = re.compile("(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-        self._known_words = Memo(self._viterbi)
+        self._known_words = Memo(_Viterbi(scores, byte_fallback).count)
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> UnigramCounter:
@@ -62,28 +90,6 @@ class UnigramCounter:
         stretches = (self._stretch.findall(self._normalize(text)) for text in python_values(texts))
         return pa.array([sum(map(self._known_words.__getitem__, words)) for words in stretches], pa.int64())
 
-    def _viterbi(self, text: str) -> int:
-        """Carry the best score and its piece count from prefix to prefix, with no back pointers.
-
-        Matches come by their end and, for one end, longest first, so only a strictly better one takes over.
-        """
-        matches = self._automaton.iter(text)
-        if not self._characters.issuperset(text):
-            unknown = ((at, self._unknown) for at, character in enumerate(text) if character not in self._characters)
-            matches = sorted([*matches, *unknown])
-        best, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
-        last_unknown_end = None
-        for last, (reach, score, is_unknown) in matches:
-            end = last + 1
-            start = end + reach
-            if (total := best[start] + score) > best[end]:
-                pieces = 1
-                if is_unknown:
-                    pieces = len(text[last].encode()) if self._byte_fallback else int(last_unknown_end != start)
-                    last_unknown_end = end
-                best[end], counts[end] = total, counts[start] + pieces
-        return counts[-1]
-
 
 def count_tokens(rows: DataFrame, counter: UnigramCounter, text: str = "text", output: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole ``text`` as ``output``, replacing a column of that name.
