@@ -23,7 +23,7 @@ GRAPH_SWITCH = "2025-03-18T12:00Z"
 def buzz_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buzz job from end to end: raw messages and graph files in, the notification table out."""
     workspace = Workspace(spark, "buzz")
-    output = workspace.table("notifications")
+    output = workspace.daily_table("notifications")
     _run_buzz_job(spark, data_dir, workspace, output, TextLog(spark, workspace.path("alerts"), "alert_line"))
     return output.read()
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.batch.reports import CURRENT
-from reelpulse.sinks.tables import AppendTable, KeyedTable
+from reelpulse.sinks.tables import AppendTable, DailyTable, KeyedTable
 from reelpulse.storage import work_folder
 from reelpulse.streaming.replay import Replay
 from reelpulse.streaming.runtime import Job
@@ -24,6 +24,9 @@ class Workspace:
     def table(self, name: str) -> AppendTable:
         return AppendTable(self._spark, self.path(name))
 
+    def daily_table(self, name: str) -> DailyTable:
+        return DailyTable(self._spark, self.path(name))
+
     def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self._spark, self.path(name), keys, newest_by=newest_by)
 
@@ -36,6 +39,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def replayed(job: Callable[..., Job], table: DataFrame, *side_inputs: DataFrame) -> DataFrame:
     """Replay ``table`` through ``job(stream, *side_inputs, output, settings)`` and return its output."""
     spark = table.sparkSession
-    replay, output = Replay(spark), Workspace(spark, job.__name__).table("output")
+    replay, output = Replay(spark), Workspace(spark, job.__name__).daily_table("output")
     replay.play(job(replay.stream(table), *side_inputs, output, replay.settings))
     return output.read()
