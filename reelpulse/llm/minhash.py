@@ -34,6 +34,7 @@ from reelpulse.scaling.ordered import first_per_key
 
 _SKETCH = "n_shingles long, set_hash binary, bands array<long>, signature binary"
 _SHINGLES_AT_ONCE = 1024
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 # A candidate is dismissed if its estimate is this many standard deviations short of the threshold.
 _MARGIN = 5
@@ -175,7 +176,8 @@ def near_duplicate_classes(
     likely = spanning_links(banded, signatures, minhash.likely_matches, minhash.block_bytes)
 
     clusters = least_reachable(likely).toDF("id", "group").join(originals.select("id", "weight"), "id")
-    confirmed = spanning_links(clusters, texts, minhash.exact_matches, minhash.block_bytes)
+    with_words = texts.where(F.col("payload").rlike(_WORD_CHARACTER))
+    confirmed = spanning_links(clusters, with_words, minhash.exact_matches, minhash.block_bytes)
 
     components = least_reachable(confirmed.unionByName(copies))
     component = F.coalesce("component_id", "id")
@@ -190,7 +192,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_classes`` keeps. Of rows equal in id and text, one stays."""
+    """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns.
+
+    Of rows equal in id and text, one stays. Rows without an id all stay.
+    """
     classes = near_duplicate_classes(docs.select(doc_id, text).toDF("doc_id", "text"), minhash)
     ids = classes.dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     notable = store(ids.where(~F.col("kept") | (F.col("count") > 1)), "near-duplicates")

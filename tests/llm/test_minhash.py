@@ -87,6 +87,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), [("x", *row, 1, "y", 2) for row in rows[1:] if row[0] != 9])
 
 
+@pytest.mark.parametrize("wordless", [None, " \t"])
+def test_a_wordless_row_adds_no_link_to_the_document_whose_id_it_shares(spark, wordless):
+    words = random_words(104, "shared")
+    rows = [(1, " ".join(words)), (2, " ".join(words[:78])), (1, wordless), (2, wordless)]
+    expected = [(1, 100, 1, True), (2, 74, 2, True), (1, 0, 1, True), (2, 0, 2, True)]
+    assert_same_rows(near_duplicate_classes(frame(spark, rows, TEXTS)), expected)
+
+
 def test_a_row_repeated_many_times_is_compared_once(spark):
     rows_seen = spark.sparkContext.accumulator(0)
 
