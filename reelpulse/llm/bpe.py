@@ -16,12 +16,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from reelpulse.llm.arrays import binary_column, list_column, offsets_of, python_values, struct_column
-from reelpulse.llm.tasks import Memo, batch_function, with_computed
+from reelpulse.llm.tasks import Memo, batch_function, readable, with_computed
 
 # The pattern by which a byte-level pre-tokenizer splits a text when it has none of its own.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_SYMBOL = -1
 _ID_BYTES = 4
+_ROUND_TRIP = "token_ids array<int>, packed_ids binary, decoded string"
 
 
 class _WordEncoder:
@@ -131,9 +132,9 @@ def encode(rows: DataFrame, tokenizer: BytePairTokenizer, text: str = "text", ou
     """Add the ids of each whole ``text`` as ``output``, replacing a column of that name.
 
     Rows are encoded one by one, without a shuffle, so repeated rows stay repeated. A null or empty text
-    has no ids. The string of a special token within a text becomes that token.
+    has no ids. The string of a special token within a text becomes that token. Malformed UTF-8 is read as U+FFFD.
     """
-    return rows.withColumn(output, batch_function(rows.sparkSession, tokenizer.encode, "array<int>")(text))
+    return rows.withColumn(output, batch_function(rows.sparkSession, tokenizer.encode, "array<int>")(readable(text)))
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -149,7 +150,7 @@ def round_trip(rows: DataFrame, tokenizer: BytePairTokenizer, text: str = "text"
 
     Beside ``token_ids`` and ``decoded`` it adds ``packed_ids``, the ids as little-endian 32-bit integers.
     """
-    return with_computed(rows, tokenizer.round_trip, "token_ids array<int>, packed_ids binary, decoded string", text)
+    return with_computed(rows, tokenizer.round_trip, _ROUND_TRIP, readable(text))
 
 
 def _byte_alphabet() -> list[str]:

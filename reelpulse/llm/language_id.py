@@ -21,7 +21,7 @@ from reelpulse.llm.arrays import (
     struct_column,
 )
 from reelpulse.llm.crf import Posterior
-from reelpulse.llm.tasks import batch_function, with_computed
+from reelpulse.llm.tasks import batch_function, readable, with_computed
 from reelpulse.llm.word_features import HASHED_FEATURES, Words
 from reelpulse.scaling.joins import unused_name
 
@@ -72,7 +72,7 @@ class LanguageIdentifier:
 
         Equal texts count once. Without such rows, the identifier knows no language and finds every text ``und``.
         """
-        sample = _sample(docs.select(text, F.col(lang).cast("string")).toDF("text", "lang"), training)
+        sample = _sample(docs.select(readable(text), readable(lang)).toDF("text", "lang"), training)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         words = Words.of(sample["text"].combine_chunks())
         lexicon = np.unique(words.hashes()[np.bincount(words.kinds) > 1])
@@ -139,9 +139,10 @@ def identify_languages(rows: DataFrame, identifier: LanguageIdentifier, text: st
 
     ``lang_pred`` is the language with the greatest expected share of the words, the first by name in a tie, and
     ``score`` is that share. ``lang_spans`` are the runs of words in one language, in characters, end excluded. A
-    text that is null or has no letter is ``und``, with score 0 and no spans. Repeated rows stay repeated.
+    text that is null or has no letter is ``und``, with score 0 and no spans. Malformed UTF-8 is read as U+FFFD.
+    Repeated rows stay repeated.
     """
-    return with_computed(rows, identifier.predict, _SCHEMA, text)
+    return with_computed(rows, identifier.predict, _SCHEMA, readable(text))
 
 
 def keep_languages(
@@ -154,7 +155,7 @@ def keep_languages(
     """The rows whose ``score`` is at least ``min_score`` for one of ``languages``, by default any learned one."""
     wanted = identifier.languages if languages is None else list(languages)
     name = unused_name("_prediction", rows)
-    predicted = rows.withColumn(name, batch_function(rows.sparkSession, identifier.predict, _SCHEMA)(text))
+    predicted = rows.withColumn(name, batch_function(rows.sparkSession, identifier.predict, _SCHEMA)(readable(text)))
     return predicted.where(F.col(name).lang_pred.isin(wanted) & (F.col(name).score >= min_score)).drop(name)
 
 

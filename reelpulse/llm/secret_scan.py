@@ -11,14 +11,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelpulse.llm.arrays import struct_column
 from reelpulse.llm.forest import RandomForest
 from reelpulse.llm.secret_candidates import PATTERNS, Candidate, candidates_in, features_of, kinds_present
-from reelpulse.llm.tasks import batch_function, with_computed
+from reelpulse.llm.tasks import batch_function, readable, with_computed
 
 REDACTION = "[REDACTED]"
 
@@ -79,15 +79,15 @@ def scan_secrets(rows: DataFrame, scanner: SecretScanner, text: str = "text", pa
 
     ``secrets`` are spans of characters, end excluded, and never hold the value. Overlapping ones are merged
     under the kind of the first. ``path`` may name a column that tells where a text was found; a null says
-    nothing. A null text has no candidates and stays null. Repeated rows stay repeated.
+    nothing. A null text has no candidates and stays null. Malformed UTF-8 becomes U+FFFD. Repeated rows stay repeated.
     """
-    return with_computed(rows, scanner.scan, _SCAN, text, path or F.lit(""))
+    return with_computed(rows, scanner.scan, _SCAN, *_scanned(text, path))
 
 
 def redact_secrets(rows: DataFrame, scanner: SecretScanner, text: str = "text", path: str | None = None) -> DataFrame:
     """Replace ``text`` with what ``scan_secrets`` makes of it, and leave all other columns as they are."""
     scan = batch_function(rows.sparkSession, scanner.scan, _SCAN)
-    return rows.withColumn(text, scan(text, path or F.lit(""))["redacted"])
+    return rows.withColumn(text, scan(*_scanned(text, path))["redacted"])
 
 
 def dictionary_from_tokenizer(path: str | Path) -> frozenset[str]:
@@ -98,6 +98,10 @@ def dictionary_from_tokenizer(path: str | Path) -> frozenset[str]:
     return frozenset(word for word in words if len(word) > 3 and word.isascii() and word.isalpha())
 
 
+def _scanned(text: str, path: str | None) -> tuple[Column, Column]:
+    return readable(text), readable(path) if path else F.lit("")
+
+
 def _add_merged(secrets: list[dict], secret: dict) -> None:
     if secrets and secret["start"] < (last := secrets[-1])["end"]:
         last.update({name: max(last[name], secret[name]) for name in ("end", "probability")})

@@ -28,6 +28,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return snapshot(rows, purpose)
 
 
+def readable(text: str) -> Column:
+    """The column ``text`` with U+FFFD for each malformed UTF-8 sequence, which Spark stores but Python cannot read."""
+    return F.make_valid_utf8(text)
+
+
 def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls ``compute`` with one Arrow array per argument.
 

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from reelpulse.llm.arrays import python_values
-from reelpulse.llm.tasks import Memo, batch_function
+from reelpulse.llm.tasks import Memo, batch_function, readable
 
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
 SPACE = "▁"
@@ -95,9 +95,9 @@ def count_tokens(rows: DataFrame, counter: UnigramCounter, text: str = "text", o
     """Add the number of tokens of each whole ``text`` as ``output``, replacing a column of that name.
 
     Rows are counted one by one, without a shuffle, so repeated rows stay repeated. A null or empty text
-    has no tokens.
+    has no tokens. Malformed UTF-8 is read as U+FFFD.
     """
-    return rows.withColumn(output, batch_function(rows.sparkSession, counter.count, "bigint")(text))
+    return rows.withColumn(output, batch_function(rows.sparkSession, counter.count, "bigint")(readable(text)))
 
 
 def _normalized_by(model: sentencepiece.SentencePieceProcessor, text: str) -> str:
