@@ -4,6 +4,9 @@ Texts become templates, with a typed placeholder in each such slot, and the wind
 by hash. A match counts only if its slots are filled consistently: where the question says Tom twice, the
 document must say one name twice. Names are known by their capitals, so every text is also read with its slots
 left as they are, which finds copies in any case. All of it is Spark SQL.
+
+The corpus is read once, against nothing but the benchmark's distinct hashes. Only the few windows found there,
+the *sightings*, go on to meet the items.
 """
 
 from dataclasses import dataclass
@@ -31,11 +34,14 @@ _OPENERS = """The An This That These Those There It He She They We You His Her T
     If In On At Of For From To With By After Before And But Or So Then Each Every Is Are Was Were Do Does Did Can Find
     Calculate Compute Solve Let Suppose Given""".split()
 
-_WORD = r"\d++(?:[.,]\d++)++|[\p{L}\p{M}\p{N}]++"
+_WORD = rf"\d++(?:(?:[.,]\d++)++|(?=(?i:(?:{'|'.join(_UNITS)})s?)\b))|[\p{{L}}\p{{M}}\p{{N}}]++"
 _NUMBER_SLOT = rf" (?:\d[\d.,]*+|{'|'.join(_NUMBER_WORDS)})(?= )"
 _NAME_SLOT = rf" (?=\p{{Lu}})(?!(?:{'|'.join([*_OPENERS, *map(str.title, _NUMBER_WORDS)])}) )\p{{Lu}}\p{{Ll}}[^ ]*+"
 _UNIT_SLOT = rf"{_NUMBER} (?:{'|'.join(_UNITS)})s?(?= )"
 
+# What one hash takes at most in the table that Spark builds of a broadcast.
+_BYTES_PER_HASH = 96
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -45,7 +51,8 @@ class Overlap:
     if that is less. A shorter item is one window; below ``min_item_words`` it identifies nothing and never
     matches. At least ``min_consistency`` of the slots of a match must be filled without contradiction.
 
-    The windows of the benchmark are broadcast if they take at most ``max_broadcast_bytes``, and shuffled if not.
+    The other values never change a result. The benchmark's hashes are broadcast if they take at most
+    ``max_broadcast_bytes``, and shuffled if not. A window that it has over ``stock_count`` times is a stock phrase.
     """
 
     window_words: int = 8
@@ -54,6 +61,10 @@ class Overlap:
     min_item_words: int = 4
     min_consistency: float = 0.75
     max_broadcast_bytes: int = 256 << 20
+    stock_count: int = 16
+
+    def is_enough(self, words: Column, length: Column) -> Column:
+        return words >= F.least(F.lit(self.min_words), self.min_share * length)
 
 
 def benchmark_matches(
@@ -67,28 +78,60 @@ def benchmark_matches(
     A null or empty text on either side matches nothing. Rows that share an id, or have none, are one document or
     item, and so repeated rows change nothing. Other columns are ignored.
     """
-    index = store(_index(benchmark, overlap), "benchmark-windows")
-    row_bytes = F.octet_length(F.concat_ws("", "item_words", "slots")) + 32 * F.col("width") + 128
-    sizes = dict(index.groupBy("width").agg(F.sum(row_bytes)).collect())
-    windows = _windows(docs.select(doc_id, text).toDF("id", "text"), F.explode(F.lit(sorted(sizes) or [1])))
-    probes = windows.select("id", "window", "place", F.slice("words", F.col("place") + 1, "width").alias("words"))
-    fits = sum(sizes.values()) <= overlap.max_broadcast_bytes
-    hits = probes.join(F.broadcast(index), "window") if fits else skew_join(probes, index, ["window"])
+    index = benchmark_index(benchmark, overlap)
+    hits = item_hits(store(sightings(docs, index, overlap, doc_id, text), "benchmark-sightings"), index)
 
     consistent = _alignments(hits).where(_consistency(F.col("bindings")) >= overlap.min_consistency)
-    covered = consistent.select("*", F.explode("places").alias("place")).groupBy("id", "item_id", "length", "place")
+    covered = consistent.select("*", F.explode("places").alias("place")).groupBy("doc", "item", "place")
     matches = (
         covered.agg(F.bool_and("templated").alias("only_templated"))
-        .groupBy("id", "item_id", "length")
+        .groupBy("doc", "item")
         .agg(F.count("*").alias("found"), F.bool_or("only_templated").alias("reparameterised"))
-        .where(F.col("found") >= F.least(F.lit(overlap.min_words), overlap.min_share * F.col("length")))
+        .where(overlap.is_enough(F.col("found"), F.col("item.length")))
     )
-    return matches.groupBy(F.col("id").alias(doc_id), "item_id").agg(
-        F.max(F.col("found") / F.col("length")).alias("coverage"),
+    return matches.groupBy(F.col("doc.id").alias(doc_id), F.col("item.id").alias("item_id")).agg(
+        F.max(F.col("found") / F.col("item.length")).alias("coverage"),
         F.bool_and("reparameterised").alias("reparameterised"),
     )
 
 
+def benchmark_index(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The stored windows of each ``item``. Its stock phrases are ``deferred`` if they alone cannot make it match."""
+    windows = store(_item_windows(benchmark, overlap), "benchmark-windows")
+    phrases = windows.groupBy("window").count().where(F.col("count") > overlap.stock_count)
+    counted = skew_join(windows, phrases, ["window"], "left")
+    is_stock = F.col("count").isNotNull()
+    stock_words = counted.where(is_stock).select("item", F.explode(_item_places())).distinct()
+    too_few = stock_words.groupBy("item").agg((~overlap.is_enough(F.count("*"), F.col("item.length"))).alias("too_few"))
+    marked = counted.join(too_few, "item", "left").withColumn("deferred", is_stock & F.col("too_few"))
+    return store(marked.drop("count", "too_few"), "benchmark-index")
+
+
+def sightings(
+    docs: DataFrame, index: DataFrame, overlap: Overlap = Overlap(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The ``place`` and ``words`` of each ``window`` of a ``doc`` that is in the index, however many items have it."""
+    known = index.select("window", "width").distinct()
+    sizes = dict(known.groupBy("width").count().collect())
+    windows = _windows(docs.select(doc_id, text).toDF("id", "text"), F.explode(F.lit(sorted(sizes) or [1])))
+    # Within a struct, a missing id equals another in later joins.
+    probes = windows.select(F.struct("id").alias("doc"), "window", "place", _in_window("words").alias("words"))
+    if sum(sizes.values()) * _BYTES_PER_HASH <= overlap.max_broadcast_bytes:
+        return probes.join(F.broadcast(known), "window", "left_semi")
+    return skew_join(probes, known, ["window"], "left_semi")
+
+
+def item_hits(seen: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``sightings`` beside the same windows of the items, for every document and item that could match.
+
+    A stock phrase such as "which of the following" would pair all its documents with all its items. So deferred
+    windows are looked up only for the pairs that another window has brought together.
+    """
+    direct = skew_join(seen, index.where(~F.col("deferred")), ["window"])
+    wanted = skew_join(direct.select("doc", "item").distinct(), index.where("deferred"), ["item"])
+    return direct.unionByName(skew_join(seen, wanted, ["doc", "window"]))
+
+
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -122,21 +165,20 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("variant"))
 
 
-def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows of the items. One that is mostly placeholders would match any table, and is left out."""
     items = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
     windows = _windows(items, F.least(F.size("words"), F.lit(overlap.window_words)))
-    own = {name: F.slice(name, F.col("place") + 1, "width") for name in ("words", "tokens")}
+    windows = windows.where(F.size("words") >= overlap.min_item_words)
     return windows.select(
         "window",
         "width",
         "templated",
-        F.col("id").alias("item_id"),
-        F.size("words").alias("length"),
+        F.struct("id", F.size("words").alias("length")).alias("item"),
         F.col("place").alias("item_place"),
-        own["words"].alias("item_words"),
-        F.transform(own["tokens"], lambda token: F.when(token.startswith("#"), token)).alias("slots"),
-    ).where((F.col("length") >= overlap.min_item_words) & (3 * F.size(F.array_compact("slots")) <= 2 * F.col("width")))
+        _in_window("words").alias("item_words"),
+        F.transform(_in_window("tokens"), lambda token: F.when(token.startswith("#"), token)).alias("slots"),
+    ).where(3 * F.size(F.array_compact("slots")) <= 2 * F.col("width"))
 
 
 def _windows(texts: DataFrame, width: Column) -> DataFrame:
@@ -155,14 +197,21 @@ def _windows(texts: DataFrame, width: Column) -> DataFrame:
         .select("*", F.posexplode_outer("tokens").alias("place", "token"))
         .where(F.col("place") + F.col("width") <= F.size("tokens"))
     )
-    window = F.xxhash64("reading", F.slice("tokens", F.col("place") + 1, "width"))
+    window = F.xxhash64("reading", _in_window("tokens"))
     return places.withColumns({"window": window, "templated": F.col("reading") == 1})
 
 
+def _in_window(name: str) -> Column:
+    return F.slice(name, F.col("place") + 1, "width")
+
+
+def _item_places() -> Column:
+    return F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows that put an item at the same offset of a document. The item's length bounds each."""
-    first = F.col("item_place")
-    places = F.sequence(first, first + F.col("width") - 1)
+    places = _item_places()
     filled = F.arrays_zip(
         places.alias("place"),
         F.col("slots").alias("slot"),
@@ -170,7 +219,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.col("words").alias("now"),
     )
     bindings = F.filter(filled, lambda binding: binding.slot.isNotNull())
-    return hits.groupBy("id", "item_id", "length", "templated", (F.col("place") - first).alias("offset")).agg(
+    return hits.groupBy("doc", "item", "templated", (F.col("place") - F.col("item_place")).alias("offset")).agg(
         F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
     )

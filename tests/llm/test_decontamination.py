@@ -5,8 +5,18 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from reelpulse.llm.decontamination import Overlap, benchmark_matches, contamination_report, drop_contaminated
+from reelpulse.llm import decontamination
+from reelpulse.llm.decontamination import (
+    Overlap,
+    benchmark_index,
+    benchmark_matches,
+    contamination_report,
+    drop_contaminated,
+    item_hits,
+    sightings,
+)
 from reelpulse.llm.queries import benchmark_contamination
+from reelpulse.llm.tasks import store
 from tests.helpers import assert_same_rows, final_plan, frame
 from tests.llm.texts import ODD_TEXTS, TEXTS, prose
 
@@ -16,8 +26,21 @@ QUESTION = STORY.format("Tom", "3.5", "miles", "Anna", "Tom", "Anna", "twelve",
 BENCHMARK = list(enumerate([QUESTION, "Name the largest living bird.", "Yes", None, "", "1 2 3 5 8 13 21 34 55"], 1))
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the steps that are stored on the way, and so are missing from the plan of the result."""
+    plans = []
+
+    def noting_store(rows, purpose):
+        plans.append(final_plan(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "store", noting_store)
+    return plans
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_copies_and_consistent_variants_match_and_others_do_not(splitting, max_broadcast_bytes):
+def test_copies_and_consistent_variants_match_and_others_do_not(splitting, stored_plans, max_broadcast_bytes):
     texts = {
         1: f"{prose(30_000, 1)} {QUESTION} {prose(20, 2)}",
         2: QUESTION.upper().replace(" ", "!!\n "),
@@ -35,7 +58,31 @@ def test_copies_and_consistent_variants_match_and_others_do_not(splitting, max_b
     matches = benchmark_matches(docs, benchmark, Overlap(max_broadcast_bytes=max_broadcast_bytes))
     expected = [(1, 1, False), (2, 1, False), (3, 1, False), (4, 1, True), (5, 2, False), (6, 6, False)]
     assert_same_rows(matches, [(doc_id, item_id, 1.0, changed) for doc_id, item_id, changed in expected])
-    assert ("Broadcast" in final_plan(matches)) == (max_broadcast_bytes > 0)
+    assert any("Broadcast" in plan for plan in [*stored_plans, final_plan(matches)]) == (max_broadcast_bytes > 0)
+
+
+def test_a_unit_may_be_written_against_its_number(spark):
+    text = STORY.format("Lee", "5", "km", "Priya", "Lee", "Priya", "7", "Lee").replace("5 km", "5km")
+    matches = benchmark_matches(frame(spark, [(1, text)], TEXTS), frame(spark, BENCHMARK, ITEMS))
+    assert_same_rows(matches, [(1, 1, 1.0, True)])
+
+
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_match(splitting):
+    phrase = "which of the following statements best describes the main reason"
+    items = [(number, f"{phrase} {prose(30, number)}") for number in range(200)]
+    leaks = [(None, " ".join(items[7][1].split()[:13])), (-1, items[9][1])]
+    docs = frame(splitting, [*leaks, *((number, f"{phrase} {number}") for number in range(1000))], TEXTS)
+    benchmark = frame(splitting, items, ITEMS)
+    index = benchmark_index(benchmark)
+    pairs = item_hits(sightings(docs, index), index).select("doc.id", "item.id").distinct()
+    assert_same_rows(pairs.toDF("doc_id", "item_id"), [(None, 7), (-1, 9)])
+    assert_same_rows(benchmark_matches(docs, benchmark), [(None, 7, 13 / 40, False), (-1, 9, 1.0, False)])
+
+
+def test_items_that_all_share_one_template_are_still_found(spark):
+    items = [(number, QUESTION.replace("twelve", str(number))) for number in range(40)]
+    matches = benchmark_matches(frame(spark, [(1, items[3][1])], TEXTS), frame(spark, items, ITEMS))
+    assert_same_rows(matches, [(1, number, 1.0, number != 3) for number in range(40)])
 
 
 def test_part_of_a_long_item_is_enough_also_with_an_insertion(spark):
@@ -46,7 +93,7 @@ def test_part_of_a_long_item_is_enough_also_with_an_insertion(spark):
     assert_same_rows(matches, [(1, 1, 0.13, False), (2, 1, 0.2, False)])
 
 
-def test_the_query_flags_the_documents_with_passages_and_runs_no_python(spark, sample_dir, sample_texts):
+def test_the_query_flags_the_documents_with_passages_and_runs_no_python(spark, sample_dir, sample_texts, stored_plans):
     def runs(text, length):
         words = re.findall(r"\w+", text.lower())
         return set(zip(*(words[shift:] for shift in range(length))))
@@ -60,7 +107,7 @@ def test_the_query_flags_the_documents_with_passages_and_runs_no_python(spark, s
     rows = report.collect()
     assert len(rows) == len(sample_texts)
     assert set() < sharing(13) <= {row.doc_id for row in rows if row.contaminated} <= sharing(8)
-    assert not re.search("Python|Arrow|Pandas|RDD", final_plan(report))
+    assert not re.search("Python|Arrow|Pandas|RDD", "".join([*stored_plans, final_plan(report)]))
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
