@@ -47,9 +47,10 @@ def groups(scored: DataFrame, rules: ToxicityRules = TOXICITY) -> DataFrame:
     """The connected groups of users who each keep at least two partners within the group.
 
     Users with the same scenes, a *squad*, are partners of each other and of the same others. Only a few of
-    each squad are paired up, and the first of those stands for all the rest.
+    each squad are paired up, and the first of those stands for all the rest. Scenes in which a user meets no
+    partner are left out first, so that what raiders do on their own does not split their squad.
     """
-    presence = _presence(scored, rules)
+    presence = snapshot(_with_partners(_presence(scored, rules)), "raid-scenes")
     scene_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "scene")) for half in range(2)))
     members = snapshot(presence.groupBy("user_id").agg(scene_set.alias("squad")), "raid-squads")
     chosen = top_per_key(members, ["squad"], _USER, _STAND_INS, "rank").join(members.groupBy("squad").count(), "squad")
@@ -100,6 +101,15 @@ def _presence(scored: DataFrame, rules: ToxicityRules) -> DataFrame:
     return snapshot(kept.select("user_id", "scene", "company", "few_trails"), "raid-suspects")
 
 
+def _with_partners(presence: DataFrame) -> DataFrame:
+    """The scenes that lie on a shared trail of their user, or hold someone whose trails are too many to list."""
+    trails = _shared_trails(presence.where("few_trails"))
+    on_trails = trails.select("user_id", F.explode(F.array(*_TRAIL)).alias("scene"))
+    unlisted = presence.where(~F.col("few_trails")).select("scene").distinct()
+    in_doubt = skew_join(presence, unlisted, ["scene"], "left_semi").select("user_id", "scene")
+    return presence.join(on_trails.union(in_doubt).distinct(), ["user_id", "scene"], "left_semi")
+
+
 def _shared_trails(presence: DataFrame) -> DataFrame:
     """Each user's trails that others have too, with their number of ``walkers``."""
     one = presence.select("user_id", "company", F.col("scene").alias("one"))

@@ -91,6 +91,13 @@ def test_a_huge_raid_is_grouped_without_listing_its_pairs(spark):
     assert bag(found) == {(50_000, "bridge", 50_001): 50_001, (2, "x1", 3): 3}
 
 
+def test_raiders_who_are_also_rude_on_their_own_are_still_not_paired(spark):
+    raid = [(f"r{number:05d}", post) for number in range(30_000) for post in ("a", "b", f"own{number}")]
+    bystanders = [(f"b{number}", f"own{number}") for number in range(30_000)]
+    found = raids.groups(frame(spark, [(*presence, at(0), True) for presence in raid + bystanders], SCORED))
+    assert bag(found.drop("user_id")) == {(29_999, "r00000", 30_000): 30_000}
+
+
 @pytest.mark.parametrize(("circles", "size", "edges_each"), [(10, 500, 5), (20, 100, 3)])
 def test_communities_find_large_sparse_circles(spark, circles, size, edges_each):
     chance, users = random.Random(0), range(circles * size)
