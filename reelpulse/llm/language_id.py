@@ -35,6 +35,9 @@ _WORDS_PER_STEP = 2048
 _MIN_STEPS = 60
 _DRAWS = 1 << 62
 
+# The chance that a word is in a learned language although the sample had none of its letters.
+_UNSEEN_LETTERS_CHANCE = 0.01
+
 # Every word has a score for every language, so the more languages there are, the less text is labelled at once.
 _BYTES_TIMES_LANGUAGES_AT_ONCE = 16 << 20
 
@@ -57,9 +60,14 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``weights`` of each language for the word features, and the scores of ``transitions`` between languages."""
+    """The ``weights`` of each language for the word features, and the scores of ``transitions`` between languages.
+
+    The field must give every word some language, and would be sure of one even in a script that it never saw. So
+    a word without any letter of the learned ``alphabet`` hardly counts for any.
+    """
 
     languages: list[str]
+    alphabet: np.ndarray
     lexicon: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
@@ -77,7 +85,8 @@ class LanguageIdentifier:
         words = Words.of(sample["text"].combine_chunks())
         lexicon = np.unique(words.hashes()[np.bincount(words.kinds) > 1])
         weights = np.zeros((len(languages), HASHED_FEATURES + len(lexicon) + 1), np.float32)
-        identifier = cls(languages.tolist(), lexicon, weights, np.zeros((len(languages),) * 2, np.float32))
+        transitions = np.zeros((len(languages),) * 2, np.float32)
+        identifier = cls(languages.tolist(), np.unique(words.letters), lexicon, weights, transitions)
         if len(words.kinds):
             identifier._learn(words, labels[row_of_each(words.text_offsets)], training)
         return identifier
@@ -91,10 +100,13 @@ class LanguageIdentifier:
             return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "lang_spans": []}] * len(texts), _PREDICTION)
         rows, n_words = row_of_each(words.text_offsets), np.diff(words.text_offsets)
         scores = self._scores(*words.features(self.lexicon), words.n_kinds).take(words.kinds, axis=1)
-        marginals = Posterior(scores, self.transitions, opens_run(rows)).marginals()
+        legible = words.uses(self.alphabet)[words.kinds]
+        marginals = Posterior(scores * legible, self.transitions, opens_run(rows)).marginals()
+        marginals[:, ~legible] *= _UNSEEN_LETTERS_CHANCE
         shares = np.array([np.bincount(rows, marginal, len(texts)) for marginal in marginals]) / np.maximum(n_words, 1)
 
-        names, labels = pa.array([*self.languages, UNDETERMINED]), marginals.argmax(axis=0)
+        names = pa.array([*self.languages, UNDETERMINED])
+        labels = np.where(legible, marginals.argmax(axis=0), len(self.languages))
         runs = run_offsets(rows, labels)
         firsts, lasts = runs[:-1], runs[1:] - 1
         spans = struct_column(start=words.starts[firsts], end=words.ends[lasts], lang=names.take(labels[firsts]))
@@ -139,8 +151,8 @@ def identify_languages(rows: DataFrame, identifier: LanguageIdentifier, text: st
 
     ``lang_pred`` is the language with the greatest expected share of the words, the first by name in a tie, and
     ``score`` is that share. ``lang_spans`` are the runs of words in one language, in characters, end excluded. A
-    text that is null or has no letter is ``und``, with score 0 and no spans. Malformed UTF-8 is read as U+FFFD.
-    Repeated rows stay repeated.
+    text that is null or has no letter is ``und``, with score 0 and no spans. Words in a script that was not
+    learned form ``und`` spans and hardly count. Malformed UTF-8 is read as U+FFFD. Repeated rows stay repeated.
     """
     return with_computed(rows, identifier.predict, _SCHEMA, readable(text))
 

@@ -60,6 +60,10 @@ class Words:
         """A 64-bit hash of each distinct word."""
         return np.add.reduceat(mixed(self._places().astype(np.uint64) << 32 | self.letters), self.letter_offsets[:-1])
 
+    def uses(self, alphabet: np.ndarray) -> np.ndarray:
+        """For each distinct word, whether it has any letter of ``alphabet``."""
+        return np.logical_or.reduceat(np.isin(self.letters, alphabet, kind="table"), self.letter_offsets[:-1])
+
     def features(self, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a distinct word and the number of a feature that it has, as two arrays.
 

@@ -42,6 +42,17 @@ def test_forward_backward_equals_enumerating_all_labellings():
     assert posterior.expected_transitions() == pytest.approx(moves / total, abs=1e-5)
 
 
+def test_texts_in_an_unlearned_script_are_rejected(spark, identifier, unseen):
+    (lang, known), foreign = unseen[0], "сегодня хорошая погода"
+    texts = [f"{known} {foreign}", f"{known}{f' {foreign}' * 20}", foreign, "今天 天气 很好"]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    mostly_known, mostly_foreign, *unlearned = identify_languages(docs, identifier).orderBy("doc_id").collect()
+    assert mostly_known.lang_pred == mostly_foreign.lang_pred == lang
+    assert tuple(mostly_known.lang_spans[-1]) == (len(known) + 1, len(texts[0]), "und")
+    assert all(row.score < 0.01 and row.lang_pred in identifier.languages for row in unlearned)
+    assert_same_rows(keep_languages(docs, identifier), [(0, texts[0])])
+
+
 def test_evidence_carries_along_a_long_chain():
     scores, switch = np.zeros((2, 1000)), 1e-3
     scores[0, 500] = 30
