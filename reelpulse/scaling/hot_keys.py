@@ -32,24 +32,34 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 
-def biggest_keys(
-    rows: DataFrame, keys: Sequence[str], min_rows: int, expand: Transform = unchanged
-) -> dict[KeyHashes, float]:
-    """The estimated sizes of the biggest keys of ``expand(rows)`` that have about ``min_rows`` or more.
+def big_keys(rows: DataFrame, keys: Sequence[str], min_rows: int, expand: Transform = unchanged) -> DataFrame:
+    """The ``hashes`` and the estimated ``size`` of each key of ``expand(rows)`` that has about ``min_rows`` or more.
 
     ``expand`` must treat each row on its own, as a join does. It is run on the sample only.
     """
     min_sampled = min(min_rows, _SAMPLED_ROWS_OF_BIG_KEY)
     fraction = min_sampled / min_rows
-    found = (
+    hashes = {f"hash{index}": F.expr(expression) for index, expression in enumerate(_hash_expressions(keys))}
+    return (
         expand(rows.sample(fraction=fraction, seed=0))
-        .groupBy(*map(F.expr, _hash_expressions(keys)))
+        .groupBy(*(column.alias(name) for name, column in hashes.items()))
         .count()
         .where(F.col("count") >= min_sampled)
-        .orderBy(F.desc("count"))
-        .take(MAX_LISTED_KEYS)
+        .select(F.array(*hashes).alias("hashes"), (F.col("count") / fraction).alias("size"))
     )
-    return {tuple(hashes): sampled / fraction for *hashes, sampled in found}
+
+
+def biggest_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int, expand: Transform = unchanged
+) -> dict[KeyHashes, float]:
+    """The biggest of the ``big_keys``, as many as can be listed, with their sizes."""
+    found = big_keys(rows, keys, min_rows, expand).orderBy(F.desc("size")).take(MAX_LISTED_KEYS)
+    return {tuple(hashes): size for hashes, size in found}
+
+
+def is_complete(listed: Collection[KeyHashes]) -> bool:
+    """True if ``biggest_keys`` has ``listed`` all the big keys."""
+    return len(listed) < MAX_LISTED_KEYS
 
 
 def is_among(keys: Sequence[str], listed: Collection[KeyHashes]) -> Column:
@@ -83,7 +93,7 @@ class HotKeys:
         may_be_hot = not within or biggest_keys(rows, within, limit)
         listed = biggest_keys(rows, keys, limit, expand) if may_be_hot else {}
         self._found = bool(listed)
-        self._is_hot = is_among(keys, listed) if 0 < len(listed) < MAX_LISTED_KEYS else F.lit(self._found)
+        self._is_hot = is_among(keys, listed) if listed and is_complete(listed) else F.lit(self._found)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.scaling.hot_keys import biggest_keys, hot_key_rows, is_among
+from reelpulse.scaling.hot_keys import big_keys, biggest_keys, hot_key_rows, is_among, is_complete
 from reelpulse.scaling.sizes import fits_broadcast
+from reelpulse.storage import Snapshots, snapshot
 
 # Each row in a lane may meet many rows of the other side, so a lane is far smaller than a hot key.
 _LANES_PER_HOT_KEY = 100
 _LANES_PER_PARTITION = 4
+_KEY_HASH = "_key_hash"
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -44,11 +46,15 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 class Lanes:
-    """Splits each big key of ``rows`` into lanes, more of them the bigger it is. Other keys have one."""
+    """Splits each big key of ``rows`` into lanes, more of them the bigger it is. Other keys have one.
+
+    The big keys are listed in the plan. If there are too many for that, they are stored and joined: in a
+    ``snapshot``, or as the next of some ``versions`` if the lanes must outlast one.
+    """
 
     COLUMN = "_lane"
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], versions: Snapshots | None = None):
         spark = rows.sparkSession
         lane_rows = max(hot_key_rows(spark) // _LANES_PER_HOT_KEY, 1)
         most = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,6 +64,12 @@ class Lanes:
             tiers[min(2 ** round(math.log2(size / lane_rows)), most)].append(key)
         self.keys = [*keys, self.COLUMN]
         self._count = F.coalesce(*(F.when(is_among(keys, tier), count) for count, tier in tiers.items()), F.lit(1))
+        self._key_hash, self._stored_counts = F.xxhash64(*keys), None
+        if not is_complete(sizes):
+            count = F.least(F.ceil(F.col("size") / lane_rows), F.lit(most)).cast("int")
+            counts = big_keys(rows, keys, 2 * lane_rows).groupBy(F.col("hashes")[0].alias(_KEY_HASH))
+            counts = counts.agg(F.max(count).alias(self.COLUMN))
+            self._stored_counts = versions.save(counts) if versions else snapshot(counts, "lanes")
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``left``, repeated in each lane, to ``right``, divided among them."""
@@ -65,7 +77,8 @@ class Lanes:
 
     def divide(self, rows: DataFrame) -> DataFrame:
         """Put each row into one of its key's lanes, by its content, so a retried task chooses the same."""
-        return rows.withColumn(self.COLUMN, F.pmod(F.xxhash64(*rows.columns), self._count).cast("int"))
+        lane = F.pmod(F.xxhash64(*rows.columns), self.COLUMN).cast("int")
+        return self._with_count(rows).withColumn(self.COLUMN, lane)
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """``divide`` the rows and lay them out so that, once cached, they join without another shuffle."""
@@ -73,4 +86,10 @@ class Lanes:
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row into every lane of its key."""
-        return rows.withColumn(self.COLUMN, F.explode(F.sequence(F.lit(0), self._count - 1)))
+        return self._with_count(rows).withColumn(self.COLUMN, F.explode(F.sequence(F.lit(0), F.col(self.COLUMN) - 1)))
+
+    def _with_count(self, rows: DataFrame) -> DataFrame:
+        if self._stored_counts is None:
+            return rows.withColumn(self.COLUMN, self._count)
+        counted = skew_join(rows.withColumn(_KEY_HASH, self._key_hash), self._stored_counts, [_KEY_HASH], "left")
+        return counted.drop(_KEY_HASH).fillna(1, self.COLUMN)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import Lanes, skew_join
 from reelpulse.scaling.sizes import fits_broadcast
+from reelpulse.storage import Snapshots
 
 
 class SideTable:
@@ -21,6 +22,7 @@ class SideTable:
         self.rows = rows
         self._keys = list(keys)
         self._lanes: Lanes | None = None
+        self._lane_counts = Snapshots("lanes")
         self._cached: DataFrame | None = None
 
     def join(self, batch: DataFrame, how: str = "inner") -> DataFrame:
@@ -31,7 +33,7 @@ class SideTable:
             touched = self.rows if how == "inner" else self.rows.join(batch, self._keys, "left_semi")
             return batch.join(touched, self._keys, how)
         if self._lanes is None:
-            self._lanes = Lanes(self.rows, self._keys)
+            self._lanes = Lanes(self.rows, self._keys, self._lane_counts)
             return self._lanes.join(batch, self.rows, how)
         return self._join_to_cache(batch, self._lanes, how)
 
@@ -39,6 +41,7 @@ class SideTable:
         """End the run and free the cache."""
         if self._cached is not None:
             self._cached.unpersist()
+        self._lane_counts.free()
         self._lanes = self._cached = None
 
     def _join_to_cache(self, batch: DataFrame, lanes: Lanes, how: str) -> DataFrame:

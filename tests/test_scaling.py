@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelpulse.scaling import hot_keys
 from reelpulse.scaling.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys
-from reelpulse.scaling.joins import salted_join, skew_join
+from reelpulse.scaling.joins import Lanes, salted_join, skew_join
 from reelpulse.scaling.ordered import as_of_join, running_totals, sessionize
 from reelpulse.scaling.side_table import SideTable
+from reelpulse.storage import scratch
 from tests.helpers import assert_same_rows, bag, final_plan, frame
 
 
@@ -113,6 +114,20 @@ def test_salted_join_shares_out_a_celebrity(splitting):
     assert biggest_task_share(salted_join(events, friends, ["key"])) < 0.2
 
 
+def test_big_keys_that_are_too_many_to_list_are_all_split(splitting, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", 2)
+    rows = [*((key, number) for key in "abcde" for number in range(40)), ("small", 0)]
+    table = frame(splitting, rows, "key string, value int")
+    lanes = Lanes(table, ["key"]).divide(table).groupBy("key").agg(F.count_distinct(Lanes.COLUMN) > 1)
+    assert_same_rows(lanes, {(key, key != "small") for key, _ in rows})
+
+    side, batch = SideTable(table, ["key"]), frame(splitting, [("a",), ("e",), ("e",), ("small",)], "key string")
+    for _ in range(2):
+        with scratch():
+            assert_same_rows(side.join(batch), batch.join(table, "key"))
+    side.release()
+
+
 def test_skew_join_lets_spark_split_a_hot_partition(splitting):
     splitting.conf.set("spark.sql.shuffle.partitions", "32")
     splitting.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
