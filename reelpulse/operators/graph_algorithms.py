@@ -56,6 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not remaining:
             break
         by_id = 2 * remaining <= earlier
+    contracted.free()
     labels = merges.pop()
     for merge in reversed(merges):
         followed = skew_join(merge, labels.toDF("label", "final"), ["label"], "left")
