@@ -17,13 +17,14 @@ from reelpulse.llm.queries import starter_scanner, tokenized
 from reelpulse.llm.secret_scan import redact_secrets
 from reelpulse.scaling.sizes import spread
 from reelpulse.session import build_session
-from reelpulse.storage import Snapshots
+from reelpulse.storage import Snapshots, scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half is in one of the languages that the labelled ones teach.
 
-    Texts that are null or have no letter go. A missing ``lang`` is no reason to go, unless no document has one.
+    Texts that are null, have no letter or are mostly in a script that was not learned go. A missing ``lang`` is no
+    reason to go, unless no document has one.
     """
     return keep_languages(spread(docs), LanguageIdentifier.fit(docs))
 
@@ -59,10 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored as Parquet until the next has its own."""
+    """Apply all stages to ``documents``.
+
+    Each one's result is stored as Parquet until the next has its own, and its working tables only until it ends.
+    """
     docs, results = read_table(spark, sf_dir, "documents"), Snapshots("corpus")
     for _, stage in STAGES:
-        docs = results.save(stage(spark, docs, sf_dir))
+        with scratch():
+            docs = results.save(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -8,6 +8,7 @@ import corpus_pipeline
 from reelpulse.llm.inputs import WORD_BPE, tokenizer_file
 from reelpulse.llm.secret_scan import REDACTION
 from reelpulse.storage import snapshot
+from reelpulse.workers import ship_library
 from tests.helpers import assert_same_rows, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -52,6 +53,14 @@ def test_most_of_the_sample_stays(spark, sample_dir, sample_texts):
     assert corpus_pipeline.run(spark, sample_dir).count() == pytest.approx(0.95 * distinct, rel=0.05)
 
 
+def test_only_the_result_is_left_in_the_shared_folder(spark, data_root, tmp_path, monkeypatch):
+    ship_library(spark)
+    monkeypatch.setattr("reelpulse.storage.shared_root", lambda _: str(tmp_path))
+    tokens = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    assert [folder.name.partition("-")[0] for folder in tmp_path.iterdir()] == ["corpus"]
+    assert tokens.count()
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
