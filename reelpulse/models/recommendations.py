@@ -7,17 +7,21 @@ its all-time popularity. A friend's vote weighs less the more people hear from t
 Only three short lists are scored per user: their friends' reels, the reels of the moment and the
 all-time favourites. Both charts are read so far down that they could fill every place with reels that are
 new to the user, so no reel outside the lists can beat those in them.
+
+The tables of users and reels grow with the data, so they are joined by shuffles and not by broadcasts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import DAY_MS, period_no
-from reelpulse.operators.fan_out import fan_out
+from reelpulse.operators.fan_out import fan_out, fan_out_size
 from reelpulse.operators.rows import each_setting, union_all
-from reelpulse.scaling.joins import skew_join
+from reelpulse.scaling.hot_keys import HotKeys
+from reelpulse.scaling.joins import shuffled, skew_join
 from reelpulse.scaling.ordered import running_totals, top_per_key
 from reelpulse.scaling.ranges import with_each_number
+from reelpulse.scaling.sizes import width_for
 from reelpulse.storage import snapshot
 
 _CHOICE = ["user_id", "reel_id"]
@@ -44,7 +48,7 @@ def hold_out_latest(engagements: DataFrame, min_reels: int = 3) -> tuple[DataFra
         .where(F.col("reels") >= min_reels)
     )
     held_out = snapshot(latest.select(*_CHOICE), "held-out")
-    return engagements.join(held_out, _CHOICE, "left_anti"), held_out
+    return engagements.join(shuffled(held_out), _CHOICE, "left_anti"), held_out
 
 
 def recommend(engagements: DataFrame, links: DataFrame, users: DataFrame, places: int = 10) -> DataFrame:
@@ -53,42 +57,55 @@ def recommend(engagements: DataFrame, links: DataFrame, users: DataFrame, places
     profiles = snapshot(
         history.groupBy("user_id")
         .agg(F.max("day").alias("day"), F.count("*").alias("seen"))
-        .join(users, "user_id", "left_semi"),
+        .join(shuffled(users), "user_id", "left_semi"),
         "user-profiles",
     )
-    popularity = history.groupBy("reel_id").agg(F.count("*").alias("fans"))
+    popularity = history.groupBy("reel_id").agg((_ALL_TIME_WEIGHT * F.count("*")).alias("pull"))
     momentum = (
         history.select("reel_id", "day", each_setting(ahead=_DAYS_AROUND))
         .groupBy("reel_id", (F.col("day") - F.col("ahead")).alias("day"))
         .agg(F.count("*").alias("uptake"))
     )
-    pull = F.coalesce("uptake", F.lit(0)) + _ALL_TIME_WEIGHT * F.col("fans")
-    timely = skew_join(momentum, popularity, ["reel_id"]).select("day", "reel_id", pull.alias("pull"))
-    all_time = popularity.select(F.lit(_ALL_TIME).alias("day"), "reel_id", F.col("fans").alias("pull"))
+    pull = F.col("uptake") + F.col("pull")
+    timely = skew_join(momentum, shuffled(popularity), ["reel_id"]).select("day", "reel_id", pull.alias("pull"))
+    charts = snapshot(timely.unionByName(popularity.withColumn("day", F.lit(_ALL_TIME))), "reel-charts")
+    listeners = links.select("actor_id", F.col("viewer_id").alias("user_id"))
+    audience = snapshot(skew_join(listeners, shuffled(profiles.drop("seen")), ["user_id"]), "audience")
+    acts = history.select(F.col("user_id").alias("actor_id"), "reel_id")
     lists = [
-        _friend_votes(history, links),
-        _chart_toppers(profiles, snapshot(timely.union(all_time), "reel-charts"), places),
+        _friend_votes(acts, links, audience, charts),
+        _chart_toppers(profiles, charts, places),
         history.select(*_CHOICE, F.lit(True).alias("seen")),
     ]
-    candidates = (
-        union_all(lists)
-        .groupBy(*_CHOICE)
-        .agg(F.coalesce(F.sum("vote").cast("double"), F.lit(0.0)).alias("votes"), F.count("seen").alias("times_seen"))
-        .where(F.col("times_seen") == 0)
-    )
-    known = skew_join(skew_join(candidates, profiles, ["user_id"]), popularity, ["reel_id"])
-    scored = skew_join(known, momentum, ["reel_id", "day"], "left").select(
-        *_CHOICE, (F.log(pull) + _FRIEND_WEIGHT * F.log1p("votes")).alias("score")
+    listed = fan_out_size(acts, audience) + 3 * history.count() + 2 * places * profiles.count()
+    width = width_for(history.sparkSession, listed)
+    hot_users = HotKeys(acts, ["user_id"], lambda sample: skew_join(sample, shuffled(audience), ["actor_id"]))
+    return hot_users.split(
+        union_all(lists),
+        ordinary=lambda entries: _best_unseen(entries.repartition(width, "user_id"), places),
+        hot=lambda entries: _best_unseen(entries, places),
     )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "reel_id"], places, "reel_rank")
+
+
+def _best_unseen(entries: DataFrame, places: int) -> DataFrame:
+    # The all-time chart leaves out a reel's uptake. That shows only if no other list has the reel, and then it
+    # is too far down the day's chart to win a place.
+    votes = F.coalesce(F.sum("vote").cast("double"), F.lit(0.0))
+    score = F.log(F.max("pull")) + _FRIEND_WEIGHT * F.log1p(votes)
+    scored = entries.groupBy(*_CHOICE).agg(score.alias("score"), F.count("seen").alias("times_seen"))
+    unseen = scored.where(F.col("times_seen") == 0)
+    best = top_per_key(unseen, ["user_id"], [F.desc("score"), "reel_id"], places, "reel_rank")
     return best.select("user_id", "reel_rank", "reel_id", "score")
 
 
-def _friend_votes(history: DataFrame, links: DataFrame) -> DataFrame:
+def _friend_votes(acts: DataFrame, links: DataFrame, audience: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each friend's ``vote`` for a reel, with the reel's ``pull`` on the day of the user who hears of it."""
     # Decimal votes add up to the same in any order, which keeps ties, and so ranks, stable.
     weights = links.groupBy("actor_id").agg((3.0 / F.sqrt(F.count("*") + 2)).cast("decimal(8, 6)").alias("vote"))
-    votes = skew_join(history.select(F.col("user_id").alias("actor_id"), "reel_id"), weights, ["actor_id"])
-    return fan_out(votes, links).select(F.col("viewer_id").alias("user_id"), "reel_id", "vote")
+    all_time = charts.where(F.col("day") == _ALL_TIME).select("reel_id", F.col("pull").alias("least_pull"))
+    votes = skew_join(skew_join(acts, shuffled(weights), ["actor_id"]), shuffled(all_time), ["reel_id"])
+    heard = skew_join(fan_out(votes, audience), shuffled(charts), ["reel_id", "day"], "left")
+    return heard.select(*_CHOICE, "vote", F.coalesce("pull", "least_pull").alias("pull"))
 
 
 def _chart_toppers(profiles: DataFrame, charts: DataFrame, places: int) -> DataFrame:
@@ -97,4 +114,4 @@ def _chart_toppers(profiles: DataFrame, charts: DataFrame, places: int) -> DataF
     ranked = running_totals(entries, ["day"], ["weaker", "reel_id"], {"place": "one"})
     readers = profiles.select("user_id", "seen", F.explode(F.array("day", F.lit(_ALL_TIME))).alias("day"))
     wanted = with_each_number(readers, "place", F.lit(1), F.col("seen") + places)
-    return skew_join(wanted, ranked, ["day", "place"]).select(*_CHOICE)
+    return skew_join(wanted, shuffled(ranked), ["place", "day"]).select(*_CHOICE, (-F.col("weaker")).alias("pull"))

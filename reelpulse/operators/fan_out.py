@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.scaling.hot_keys import HotKeys
-from reelpulse.scaling.joins import salted_join, skew_join
+from reelpulse.scaling.joins import salted_join, shuffled, skew_join
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.scaling.sizes import fits_broadcast
 from reelpulse.storage import Snapshots, snapshot
@@ -36,6 +36,13 @@ def fan_out(rows: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(rows, links, ["actor_id"])
 
 
+def fan_out_size(rows: DataFrame, links: DataFrame) -> int:
+    """The number of rows of ``fan_out``, found without making them."""
+    acts, reach = (side.groupBy("actor_id").count() for side in (rows, links))
+    both = acts.join(shuffled(reach.withColumnRenamed("count", "reach")), "actor_id")
+    return both.select(F.sum(F.col("count") * F.col("reach"))).first()[0] or 0
+
+
 def hot_pairs(events: DataFrame, links: DataFrame) -> HotKeys:
     """The viewers and reels that ``events`` would swamp, found by fanning out a sample of them."""
     acts = events.select("actor_id", "reel_id")

@@ -7,6 +7,7 @@ from reelpulse.functions.times import DAY_MS, epoch_ms
 from reelpulse.models import recommendations, response, segments, toxicity
 from reelpulse.operators.scoring import score_comments
 from reelpulse.plans.workspace import Workspace
+from reelpulse.scaling.joins import shuffled
 from reelpulse.sinks.outputs import Router
 from reelpulse.sources.datasets import (
     read_comments,
@@ -65,7 +66,7 @@ def reel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     engagements = recommendations.first_engagements(read_quality_events(spark, data_dir))
     history, held_out = recommendations.hold_out_latest(engagements)
     lists = recommendations.recommend(history, read_stored_links(spark, data_dir), held_out)
-    return lists.join(held_out.withColumnRenamed("reel_id", "held_out_reel"), "user_id")
+    return lists.join(shuffled(held_out.withColumnRenamed("reel_id", "held_out_reel")), "user_id")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,14 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     return name
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join in which neither side is broadcast.
+
+    Spark judges a side by the compressed files behind it, however many rows they have been spelled out into.
+    """
+    return rows.hint("merge")
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join whose skewed partitions adaptive execution is able to split.
 

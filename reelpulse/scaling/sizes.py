@@ -1,6 +1,13 @@
-"""What Spark knows about a DataFrame's size without running it, from file sizes and measured caches."""
+"""What Spark knows about a DataFrame's size without running it, and how many tasks a size calls for."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelpulse.session import shuffle_width
+
+TASK_ROWS_SETTING = "spark.reelpulse.taskRows"
+TASK_ROWS = 1_000_000
 
 _BYTES_PER_SCAN_TASK = 4 << 20
 
@@ -16,6 +23,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK else rows
 
 
+def width_for(spark: SparkSession, rows: int) -> int:
+    """So many partitions that the cores are busy and none gets over ``spark.reelpulse.taskRows`` of ``rows``."""
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(needed, min(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

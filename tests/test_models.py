@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -12,7 +13,7 @@ import pytest
 from reelpulse.functions.times import DAY_MS, epoch_ms
 from reelpulse.models.recommendations import recommend
 from reelpulse.plans.learned.archive import buzz_response_model, toxicity_classifier
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, final_plan, frame
 
 
 def test_later_verdicts_leave_the_classifier_unchanged(spark, data_root, tmp_path):
@@ -50,3 +51,13 @@ def test_a_user_who_has_seen_the_top_of_the_day_gets_the_best_of_the_rest(spark)
     links, users = frame(spark, [], "actor_id string, viewer_id string"), frame(spark, [("user",)], "user_id string")
     expected = [("user", rank, reel, -lower) for rank, (lower, reel) in enumerate(best, start=1)]
     assert_same_rows(recommend(engagements, links, users), expected)
+
+
+def test_chart_places_and_tables_of_users_and_reels_are_not_broadcast(spark):
+    rows = [("user", "seen", 0), ("ann", "liked", 9 * DAY_MS), ("bob", "fresh", 0), ("bob", "later", 9 * DAY_MS)]
+    engagements = frame(spark, rows, "user_id string, reel_id string, first_ms long")
+    links = frame(spark, [("ann", "user"), ("ann", "bob")], "actor_id string, viewer_id string")
+    lists = recommend(engagements, links, frame(spark, [("user",)], "user_id string"))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", final_plan(lists)) == ["actor_id"]
+    scores = [("fresh", math.log(1.02)), ("liked", math.log(0.02) + 3 * math.log(2.5)), ("later", math.log(0.02))]
+    assert_same_rows(lists, [("user", rank, *scored) for rank, scored in enumerate(scores, start=1)])
