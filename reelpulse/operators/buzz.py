@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.times import HOUR_MS, MINUTE_MS, floor_to, iso_utc
-from reelpulse.operators.fan_out import PAIR, contributions, fan_out, hot_pairs, tally_events
+from reelpulse.operators.fan_out import PAIR, contributions, fan_out, fan_out_size, hot_pairs, tally_events
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.ordered import running_totals, sessionize, top_per_key, totals_in_blocks, totals_in_window
 from reelpulse.scaling.ranges import with_each_number
+from reelpulse.scaling.sizes import width_for
 from reelpulse.schemas import BUZZ_COUNT
+from reelpulse.storage import snapshot
 
 # The wording of an alert: viewer, count, reel.
 ALERT_FORMAT = "BUZZ ALERT: User %s has %d friends who interacted with reel %s"
@@ -116,14 +118,27 @@ def sliding_windows(
     """The sliding windows in which enough different friends of a viewer engaged with a reel."""
     if length_ms % slide_ms:
         raise ValueError("length_ms must be a multiple of slide_ms")
-    last_start = floor_to(F.col("event_timestamp"), slide_ms)
-    starts = F.array(*(F.try_subtract(last_start, F.lit(back)) for back in range(0, length_ms, slide_ms)))
-    windowed = events.withColumn("bucket_start_ms", F.explode(starts)).dropna(subset="bucket_start_ms")
-    # With one row per actor and window ahead of the fan-out, friends need no distinct count.
-    per_actor = tally_events(windowed, "bucket_start_ms")
-    return (
-        fan_out(per_actor, links)
-        .groupBy(*PAIR, "bucket_start_ms")
-        .agg(F.count("*").alias("friends"), F.sum("weight").alias("interactions"))
-        .where(F.col("friends") >= rules.min_count)
+    slot, start, before = F.col("slot_ms"), F.col("bucket_start_ms"), F.col("slot_before_ms")
+    slotted = tally_events(events.withColumn("slot_ms", floor_to(F.col("event_timestamp"), slide_ms)), "slot_ms")
+    in_order = Window.partitionBy("actor_id", "reel_id").orderBy(slot)
+    tallies = snapshot(slotted.withColumn("slot_before_ms", F.lag(slot).over(in_order)), "slot-tallies")
+    starts = [F.try_subtract(slot, F.lit(back)) for back in range(0, length_ms, slide_ms)]
+
+    def count_windows(heard: DataFrame) -> DataFrame:
+        # Only an actor's first slot in a window counts as a friend, so friends need no distinct count.
+        friends = F.count_if(before.isNull() | (before < start))
+        return (
+            heard.withColumn("bucket_start_ms", F.explode(F.array(*starts)))
+            .where(start.isNotNull())
+            .groupBy(*PAIR, start)
+            .agg(friends.alias("friends"), F.sum("weight").alias("interactions"))
+            .where(F.col("friends") >= rules.min_count)
+        )
+
+    # Slots become windows only after the shuffle, in as many tasks as it takes to keep each one small.
+    width = width_for(events.sparkSession, len(starts) * fan_out_size(tallies, links))
+    return hot_pairs(tallies, links).split(
+        fan_out(tallies, links),
+        ordinary=lambda heard: count_windows(heard.repartition(width, *PAIR)),
+        hot=count_windows,
     )

@@ -4,14 +4,16 @@ import re
 
 import pytest
 
+from reelpulse.functions.times import MINUTE_MS
 from reelpulse.operators import buzz, toxicity
 from reelpulse.operators.messages import decode
 from reelpulse.operators.scoring import only_toxic
 from reelpulse.rules import BUZZ
 from reelpulse.scaling.ordered import top_per_key
+from reelpulse.scaling.sizes import TASK_ROWS_SETTING
 from reelpulse.schemas import INTERACTION
 from reelpulse.sources import datasets
-from tests.helpers import final_plan, session_with
+from tests.helpers import assert_same_rows, final_plan, frame, session_with
 
 
 @pytest.fixture
@@ -50,3 +52,17 @@ def test_a_filter_on_the_verdict_scores_once(tables):
 def test_top_rows_are_cut_before_the_shuffle(tables):
     plan = final_plan(top_per_key(datasets.read_comments(*tables), ["post_id"], ["publish_time"], 5, "rank"))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("viewers", [3, 6])
+def test_sliding_windows_are_formed_after_a_shuffle_that_widens_with_the_fan_out(spark, viewers):
+    session = session_with(spark, {TASK_ROWS_SETTING: "12"})
+    acts = [(actor, "r", minute * MINUTE_MS) for actor, minute in [("ann", 0), ("ann", 1), ("ann", 30), ("bob", 45)]]
+    events = frame(session, acts, "actor_id string, reel_id string, event_timestamp long")
+    edges = [(actor, f"v{viewer}") for actor in ("ann", "bob") for viewer in range(viewers)]
+    windows = buzz.sliding_windows(events, frame(session, edges, "actor_id string, viewer_id string"))
+    after_shuffle, _, shuffle = final_plan(windows).partition("Exchange ")
+    assert "explode" in after_shuffle
+    assert re.match(rf"hashpartitioning\(viewer_id#\d+, reel_id#\d+, {viewers}\)", shuffle)
+    counts = [(0, 2, 4), (15 * MINUTE_MS, 2, 2), (30 * MINUTE_MS, 2, 2)]
+    assert_same_rows(windows, [(f"v{viewer}", "r", *window) for viewer in range(viewers) for window in counts])
