@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.sketches import distinct_sketch, estimate_union, percentile_columns
-from reelpulse.functions.times import HOUR_MS, MINUTE_MS, period_no, utc_date
-from reelpulse.operators.rows import each_setting
+from reelpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_no, utc_date
+from reelpulse.operators.rows import each_setting, union_all
 from reelpulse.rules import BUZZ, BuzzRules
 from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
 from reelpulse.scaling.ordered import sessionize, top_per_key
+from reelpulse.scaling.sizes import width_for
+from reelpulse.storage import snapshot
+
+_CUBE = ("publish_date", "surface", "event_type")
+_DAYS_PER_MASK = 64
 
 
 def trending_reels(events: DataFrame, hours: int = 6, places: int = 10) -> DataFrame:
@@ -116,19 +121,58 @@ def surface_cube(interactions: DataFrame, rules: BuzzRules = BUZZ) -> DataFrame:
     """Traffic by every combination of day, surface and event type; a dimension summed over is null."""
     watched = F.when(F.col("watch_time_ms") >= 0, F.col("watch_time_ms").cast("double"))
     day = utc_date(F.col("publish_time")).alias("publish_date")
-    per_actor = interactions.groupBy(day, "surface", "event_type", "actor_id").agg(
+    cells = interactions.groupBy(day, "surface", "event_type").agg(
         F.count("*").alias("rows"),
         F.count_if(rules.is_quality()).alias("quality"),
         F.sum(watched).alias("watched"),
         F.count(watched).alias("timed"),
     )
+    sums = (F.sum(name).alias(name) for name in ("rows", "quality", "watched", "timed"))
+    traffic = snapshot(cells.cube(*_CUBE).agg(F.grouping_id().alias("summed"), *sums), "cube-traffic")
     rows, quality = F.sum("rows"), F.sum("quality")
-    return per_actor.cube("publish_date", "surface", "event_type").agg(
-        rows.alias("interactions"),
-        quality.alias("quality_interactions"),
-        (quality / rows).alias("quality_rate"),
-        F.count_distinct("actor_id").alias("actors"),
-        F.try_divide(F.sum("watched"), F.sum("timed")).alias("mean_watch_ms"),
+    width = width_for(interactions.sparkSession, traffic.select(rows).first()[0] or 0)
+    return (
+        union_all([traffic, _cube_actors(interactions, width)])
+        .groupBy(*_CUBE, "summed")
+        .agg(
+            rows.alias("interactions"),
+            quality.alias("quality_interactions"),
+            (quality / rows).alias("quality_rate"),
+            F.coalesce(F.sum("actors"), F.lit(0)).alias("actors"),
+            F.try_divide(F.sum("watched"), F.sum("timed")).alias("mean_watch_ms"),
+        )
+        .drop("summed")
+    )
+
+
+def _cube_actors(interactions: DataFrame, width: int) -> DataFrame:
+    """The distinct ``actors`` of each cell of the cube, with its grouping id as ``summed``.
+
+    An actor's days are the bits of a mask. All their masks meet in one task, where the subtotals are formed, so
+    that only counts are shuffled afterwards.
+    """
+    day, summed = period_no(F.unix_millis("publish_time"), DAY_MS), F.col("summed")
+    place = F.coalesce(F.pmod(day, F.lit(_DAYS_PER_MASK)).cast("int"), F.lit(0))
+    by_type, by_surface, by_day = (F.getbit(summed, F.lit(bit)) == 0 for bit in range(len(_CUBE)))
+    subtotal = {
+        "period": F.when(by_day, F.col("period")),
+        "days": F.when(by_day, F.col("days")).otherwise(1),
+        "surface": F.when(by_surface, F.col("surface")),
+        "event_type": F.when(by_type, F.col("event_type")),
+    }
+    date = F.date_from_unix_date((F.col("period") * _DAYS_PER_MASK + F.col("place")).cast("int"))
+    return (
+        interactions.groupBy("actor_id", "surface", "event_type", period_no(day, _DAYS_PER_MASK).alias("period"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("days"))
+        .repartition(width, "actor_id")
+        .select("*", each_setting(summed=range(2 ** len(_CUBE))))
+        .withColumns(subtotal)
+        .groupBy("actor_id", "surface", "event_type", "period", summed)
+        .agg(F.bit_or("days").alias("days"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        .where(F.getbit("days", "place") == 1)
+        .groupBy(date.alias("publish_date"), "surface", "event_type", summed)
+        .agg(F.count("actor_id").alias("actors"))
     )
 
 
