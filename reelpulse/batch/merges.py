@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reelpulse.operators import changes, lateness, messages
 from reelpulse.operators.rows import complete, is_complete
 from reelpulse.rules import TOXICITY, ToxicityRules
-from reelpulse.scaling.sizes import spread
+from reelpulse.scaling.sizes import spread, width_for
 from reelpulse.schemas import COMMENT, INTERACTION, LONG, MESSAGE, TABLES, TIMESTAMP, record
 from reelpulse.sinks.tables import DELETED, AppendTable, KeyedTable
 from reelpulse.sources.graph_files import load_graph, parse_edges
@@ -32,7 +32,8 @@ def store_archive(archive: DataFrame, target: KeyedTable, quarantine: AppendTabl
     if target.is_started():
         return
     quarantine.replace(archive.where(~is_complete(archive.columns)), "archive")
-    target.start_with(changes.current_events(complete(archive).withColumn("found_in", F.lit("archive"))))
+    candidates = complete(archive).withColumn("found_in", F.lit("archive"))
+    target.start_with(changes.current_events(candidates, width_for(target.spark, archive.count())))
 
 
 def merge_feed(feed: DataFrame, target: KeyedTable, quarantine: AppendTable, piece: str = "feed") -> None:

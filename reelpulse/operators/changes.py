@@ -1,34 +1,69 @@
 """Working out what a merge must change in a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.rows import union_all
+from reelpulse.scaling.hot_keys import HotKeys
+from reelpulse.scaling.joins import shuffled
+from reelpulse.scaling.sizes import fits_broadcast, width_for
 
 EDGE = ("actor_id", "friend_id")
 
 
-def current_events(candidates: DataFrame) -> DataFrame:
+def current_events(candidates: DataFrame, width: int | None = None) -> DataFrame:
     """One whole row per ``event_id``: the last published, then the greatest by its other columns.
 
     ``found_in`` becomes ``both`` where an id's candidates name different origins. The result can be
-    a candidate again, so merging in pieces, or twice, ends in the same table.
+    a candidate again, so merging in pieces, or twice, ends in the same table. The rows are sorted once,
+    in ``width`` partitions, by default as many as their number calls for.
     """
-    fields = [name for name in candidates.columns if name not in ("event_id", "publish_time", "found_in")]
     origin = F.when(F.min("found_in") == F.max("found_in"), F.min("found_in")).otherwise("both")
+    width = width or width_for(candidates.sparkSession, candidates.count())
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("event_id")
+            .agg(F.max(_version(rows)).alias("winner"), origin.alias("found_in"))
+            .select("event_id", "winner.*", "found_in")
+            .select(*rows.columns)
+        )
+
+    return HotKeys(candidates, ["event_id"]).split(
+        candidates, ordinary=lambda rows: winners(rows.repartition(width, "event_id")), hot=winners
+    )
+
+
+def event_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that ``arrivals`` insert into or update in ``stored``; none if they bring nothing new.
+
+    ``stored`` holds ``current_events``. It is shuffled once, or only scanned if the arrivals are few.
+    """
+    ids, rows = arrivals.select("event_id"), arrivals.count()
+    if fits_broadcast(ids):
+        stored = stored.join(ids, "event_id", "left_semi").select(*stored.columns)
+    else:
+        rows += stored.count()
+    width = width_for(stored.sparkSession, rows)
+    known = stored.repartition(width, "event_id").select(
+        "event_id", _version(stored).alias("known"), F.col("found_in").alias("known_in")
+    )
+    winner = F.greatest(_version(stored), "known")
+    origin = F.when(F.col("known_in") != F.col("found_in"), "both").otherwise(F.col("found_in"))
     return (
-        candidates.groupBy("event_id")
-        .agg(F.max(F.struct("publish_time", *fields)).alias("winner"), origin.alias("found_in"))
+        current_events(arrivals.select(*stored.columns), width)
+        .join(shuffled(known), "event_id", "left")
+        .where(~(winner.eqNullSafe(F.col("known")) & origin.eqNullSafe(F.col("known_in"))))
+        .select("event_id", winner.alias("winner"), origin.alias("found_in"))
         .select("event_id", "winner.*", "found_in")
-        .select(*candidates.columns)
+        .select(*stored.columns)
     )
 
 
-def event_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows that ``arrivals`` insert into or update in ``stored``; none if they bring nothing new."""
-    touched = stored.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
-    merged = current_events(touched.unionByName(arrivals))
-    return merged.join(touched, merged.columns, "left_anti")
+def _version(events: DataFrame) -> Column:
+    """An event's values, in the order in which they decide between its candidates."""
+    fields = [name for name in events.columns if name not in ("event_id", "publish_time", "found_in")]
+    return F.struct("publish_time", *fields)
 
 
 def count_copies(edges: DataFrame) -> DataFrame:

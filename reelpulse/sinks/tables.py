@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.scaling.ordered import first_per_key
+from reelpulse.scaling.sizes import fits_broadcast, width_for
 from reelpulse.schemas import BOOLEAN, LONG, record
 from reelpulse.sinks.publisher import Publisher
 from reelpulse.storage import Folder, Written
@@ -273,6 +274,9 @@ class KeyedTable:
         rows = self._versions.read(live[:1])
         if len(live) > 1:
             changes = self._versions.read(live[1:])
+            if not fits_broadcast(changes.select(*self.keys)):
+                # The joins below take over this width, at which no sort has to spill.
+                changes = changes.repartition(width_for(self.spark, self._versions.read(live).count()), *self.keys)
             rivals = changes.unionByName(rows.join(changes, self.keys, "left_semi")) if self._newest_by else changes
             winners = first_per_key(rivals, self.keys, [F.desc(name) for name in (*self._newest_by, _VERSION)])
             rows = winners.unionByName(rows.join(changes, self.keys, "left_anti"))
