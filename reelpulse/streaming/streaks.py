@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
@@ -19,8 +19,9 @@ from reelpulse.functions.times import HOUR_MS, MICROS_PER_MS, duration
 from reelpulse.operators.fan_out import PAIR, hot_pairs
 from reelpulse.operators.rows import union_all
 from reelpulse.rules import BUZZ, BuzzRules
+from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import skew_join
-from reelpulse.scaling.ordered import running_totals, sessionize
+from reelpulse.scaling.ordered import sessionize, totals_in_blocks
 from reelpulse.scaling.side_table import SideTable
 from reelpulse.schemas import INT, LONG, STRING, TIMESTAMP, record
 from reelpulse.session import shuffle_width
@@ -36,8 +37,8 @@ _OPEN_STREAKS = record(**{field.name: ArrayType(field.dataType) for field in _SP
 _CONTINUATION = record(viewer_id=STRING, reel_id=STRING, since_us=LONG, start_us=LONG, before=LONG)
 _BURST = (*PAIR, "since_us")
 
-# Calling Python costs far more than a pair does, so a few dozen pairs share a key of the state store.
-_LINKS_PER_SHARD = 64
+# Calling Python costs as much as hundreds of pairs do, so that many share a key of the state store.
+_LINKS_PER_SHARD = 1024
 _MIN_SHARDS_PER_PARTITION = 128
 
 
@@ -56,9 +57,12 @@ def expiring_buzz_job(
 
     def steps_and_bursts(events: DataFrame) -> DataFrame:
         timed = events.withColumn("time_us", F.unix_micros("publish_time"))
-        steps = snapshot(_numbered_in_bursts(timed, graph, quiet_us), "burst-steps")
-        bursts = steps.groupBy(*_BURST).agg(F.max("time_us").alias("until_us"), F.max("total").alias("weight"))
-        return union_all([steps, bursts])
+        hot_keys = hot_pairs(timed, graph.rows)
+        return hot_keys.split(
+            gains_over(graph, "time_us")(timed),
+            ordinary=lambda gains: _bursts_in_window(gains, quiet_us),
+            hot=lambda gains: _bursts_in_blocks(gains, quiet_us, hot_keys),
+        )
 
     def announce(batch: Batch) -> None:
         steps = batch.rows.dropna(subset="total").select(*_BURST, "time_us", "weight", "total")
@@ -78,6 +82,7 @@ def expiring_buzz_job(
     # The watermark trails by the quiet spell, so a streak is over once the watermark has passed its last moment.
     continuations = (
         handed.where(F.col("until_us").isNotNull())
+        .withColumn("weight", F.coalesce("total", "weight"))
         .select(*_SPAN.names, F.timestamp_micros("until_us").alias("until"))
         .withWatermark("until", duration(quiet_ms + settings.disorder_ms))
         .withColumn("shard", F.pmod(F.xxhash64(*PAIR), F.lit(_shard_count(graph, settings))))
@@ -88,11 +93,31 @@ def expiring_buzz_job(
     return Job(settings, fan_out, gains.read_by(Stage("streaks", both, measured(announce))))
 
 
-def _numbered_in_bursts(events: DataFrame, graph: SideTable, quiet_us: int) -> DataFrame:
-    gains, hot_keys = gains_over(graph, "time_us")(events), hot_pairs(events, graph.rows)
-    bursts = sessionize(gains, PAIR, "time_us", quiet_us, hot_keys=hot_keys)
-    bursts = bursts.withColumnRenamed("session_start", "since_us")
-    return running_totals(bursts, _BURST, ["time_us"], {"total": "weight"}, hot_keys)
+def _bursts_in_window(gains: DataFrame, quiet_us: int) -> DataFrame:
+    """The steps of ordinary pairs, from one sort. A burst's last step has ``until_us`` and stands for the burst."""
+    in_order = Window.partitionBy("_hash", *PAIR).orderBy("time_us")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    time, opens, reached = F.col("time_us"), F.col("_opens"), F.col("_reached")
+    among_neighbours = {
+        "_opens": F.coalesce(time - F.lag(time).over(in_order) > quiet_us, F.lit(True)),
+        "_reached": F.sum("weight").over(so_far),
+        "until_us": F.when(F.lead(time).over(in_order) - time <= quiet_us, None).otherwise(time),
+    }
+    within_burst = {
+        "since_us": F.max(F.when(opens, time)).over(so_far),
+        "total": reached - F.max(F.when(opens, reached - F.col("weight"))).over(so_far),
+    }
+    steps = gains.withColumn("_hash", F.xxhash64(*PAIR)).withColumns(among_neighbours).withColumns(within_burst)
+    return steps.select(*_BURST, "time_us", "weight", "total", "until_us")
+
+
+def _bursts_in_blocks(gains: DataFrame, quiet_us: int, hot_keys: HotKeys) -> DataFrame:
+    """The steps of hot pairs, and a further row for each burst with its ``until_us`` and its whole ``weight``."""
+    labelled = sessionize(gains, PAIR, "time_us", quiet_us, hot_keys=hot_keys)
+    labelled = labelled.withColumnRenamed("session_start", "since_us")
+    steps = snapshot(totals_in_blocks(labelled, _BURST, ["time_us"], {"total": "weight"}), "burst-steps")
+    bursts = steps.groupBy(*_BURST).agg(F.max("time_us").alias("until_us"), F.max("total").alias("weight"))
+    return union_all([steps, bursts])
 
 
 def _shard_count(graph: SideTable, settings: StreamSettings) -> int:
