@@ -1,25 +1,33 @@
 """Running the buzz and toxicity jobs together, so that viewers are not sent to a post that was just flagged."""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from reelpulse.functions.times import MINUTE_MS, interval
+from reelpulse.functions.times import MINUTE_MS, SECOND_MS, interval, period_no
 from reelpulse.operators.messages import decode
 from reelpulse.operators.scoring import KEYWORD_SCORER, Scorer
 from reelpulse.operators.toxicity import published_windows
 from reelpulse.rules import BUZZ, TOXICITY, BuzzRules, ToxicityRules
+from reelpulse.scaling.ranges import NUMBERS_PER_PIECE
 from reelpulse.scaling.side_table import SideTable
-from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, TIMESTAMP, record
+from reelpulse.schemas import BOOLEAN, BUZZ_COUNT, COMMENT, INT, STRING, TIMESTAMP, record
 from reelpulse.sinks.outputs import Router
 from reelpulse.sinks.tables import Sink
 from reelpulse.streaming.counting import fan_out_stage, gains_over, numbering_stage, quality_events
 from reelpulse.streaming.hand_over import HandOver
 from reelpulse.streaming.runtime import Batch, Job, Stage, StreamSettings
-from reelpulse.streaming.state import in_every_lane, in_one_lane, settled
+from reelpulse.streaming.state import settled
 from reelpulse.streaming.toxicity import timed_verdicts
 
 _TIME = {"publish_time": TIMESTAMP}
 _GUARDED = record(BUZZ_COUNT, alert_time=TIMESTAMP, held=BOOLEAN, flag_time=TIMESTAMP)
+_MEMBER = record(viewer_id=STRING, unique_friend_likes=INT, alert_time=TIMESTAMP)
+_BUNDLE = record(reel_id=STRING, publish_time=TIMESTAMP, members=ArrayType(_MEMBER))
+_MEMBERS_PER_BUNDLE = 500
 
 
 def guarded_buzz_job(
@@ -36,13 +44,14 @@ def guarded_buzz_job(
 ) -> Job:
     """Run both jobs, and hold back notifications for a reel that was flagged less than ``hold_ms`` before.
 
-    A notification waits only until the comment feed has caught up with it. Do not give this job a wall
+    A notification waits only until the comment feed has caught up with its second. Do not give this job a wall
     clock: it would overtake the notifications that are still on their way through the first two stages.
     """
     raised = HandOver(comment_messages.sparkSession, settings, "notifications")
     events, gains_of = quality_events(interaction_messages, buzz_rules, *_TIME), gains_over(graph, *_TIME)
     fan_out, gains = fan_out_stage(events, gains_of, settings, [graph.release], **_TIME)
-    count = numbering_stage(gains, list(_TIME), record(BUZZ_COUNT, **_TIME), raised, buzz_rules)
+    bundler = _Bundler(raised, math.gcd(toxicity_rules.window_ms, hold_ms, SECOND_MS))
+    count = numbering_stage(gains, list(_TIME), record(BUZZ_COUNT, **_TIME), bundler, buzz_rules)
 
     verdicts = timed_verdicts(decode(comment_messages, COMMENT), settings, toxicity_rules, scorer)
     flags = published_windows(verdicts, toxicity_rules).where("flagged")
@@ -50,21 +59,56 @@ def guarded_buzz_job(
     outputs.create(_GUARDED)
 
     def route(batch: Batch) -> None:
-        latest = batch.rows.groupBy(*BUZZ_COUNT.names, "alert_time").agg(F.max("flag_time").alias("flag_time"))
+        bundles = batch.rows.groupBy(*_BUNDLE.names).agg(F.max("flag_time").alias("flag_time"))
+        latest = bundles.select("reel_id", "flag_time", F.inline("members"))
         outputs.append(latest.withColumn("held", F.col("flag_time").isNotNull()).select(*_GUARDED.names), batch.name)
 
     guard = Stage("guard", _with_recent_flags(settled(settings.watermarked(raised.stream())), flags, hold_ms), route)
     return Job(settings, fan_out, count, raised.read_by(guard, only_input=False))
 
 
-def _with_recent_flags(notifications: DataFrame, flagged_windows: DataFrame, hold_ms: int) -> DataFrame:
-    """Each notification with each ``flag_time`` that holds it back, or once with a null.
+@dataclass(frozen=True)
+class _Bundler:
+    """A sink that packs a reel's notifications of one slot of time into bundles, each dated by its last.
+
+    No hold begins or ends inside a slot, so a bundle has one verdict and waits for it as one row of state. A hot
+    reel therefore brings few rows to the join, however many viewers it reaches.
+    """
+
+    target: Sink
+    slot_ms: int
+
+    def create(self, schema: StructType) -> None:
+        self.target.create(_BUNDLE)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        crowd = {
+            "slot": period_no(F.unix_millis("publish_time"), self.slot_ms),
+            "piece": period_no(F.col("unique_friend_likes"), NUMBERS_PER_PIECE),
+        }
+        position = F.row_number().over(Window.partitionBy(*crowd, "reel_id").orderBy("publish_time"))
+        bundles = (
+            rows.withColumns({**crowd, "alert_time": F.col("publish_time")})
+            .withColumn("bundle", F.ceil(position / _MEMBERS_PER_BUNDLE))
+            .groupBy(*crowd, "reel_id", "bundle")
+            .agg(F.max("alert_time").alias("publish_time"), F.collect_list(F.struct(*_MEMBER.names)).alias("members"))
+        )
+        self.target.append(bundles.select(*_BUNDLE.names), batch)
+
+
+def _with_recent_flags(bundles: DataFrame, flagged_windows: DataFrame, hold_ms: int) -> DataFrame:
+    """Each bundle with each ``flag_time`` that holds it back, or once with a null.
+
+    Bundles are ``settled``, so every earlier flag is in the join's state when they come, and all rows of
+    one bundle are in one batch. The watermark evicts a flag when it can hold nothing back any more.
 
-    Notifications are ``settled``, so every earlier flag is in the join's state when they come, and all rows of
-    one notification are in one batch. The watermark evicts a flag when it can hold nothing back any more.
+    A flag is filed under the two periods that its hold can touch, so a bundle looks only at the flags near it.
     """
+    period_ms = max(hold_ms, 1)
+    first = period_no(F.unix_millis("bucket_end"), period_ms)
     flags = flagged_windows.select("post_id", F.window_time("window").alias("last_instant"), "bucket_end")
-    left, right = in_one_lane(notifications), in_every_lane(flags)
+    left = bundles.withColumn("period", period_no(F.unix_millis("publish_time"), period_ms))
+    right = flags.withColumn("period", F.explode(F.array(first, first + 1)))
     in_force = (left.publish_time > right.last_instant) & (left.publish_time <= right.last_instant + interval(hold_ms))
-    joined = left.join(right, (left.reel_id == right.post_id) & (left.lane == right.lane) & in_force, "left")
-    return joined.select(*BUZZ_COUNT.names, left.publish_time.alias("alert_time"), right.bucket_end.alias("flag_time"))
+    joined = left.join(right, (left.reel_id == right.post_id) & (left.period == right.period) & in_force, "left")
+    return joined.select(*_BUNDLE.names, right.bucket_end.alias("flag_time"))

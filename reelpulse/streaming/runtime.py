@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField
 
 from reelpulse.functions.times import SECOND_MS, duration
 from reelpulse.session import cached, scoped_settings, shuffle_width, unset_only
@@ -200,4 +200,5 @@ def _without_layout(stream: DataFrame) -> DataFrame:
 
 
 def _placeholder(field: StructField) -> Column:
-    return F.lit(0).cast(field.dataType).alias(field.name)
+    nothing = F.array() if isinstance(field.dataType, ArrayType) else F.lit(0)
+    return nothing.cast(field.dataType).alias(field.name)

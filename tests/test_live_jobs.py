@@ -364,6 +364,19 @@ def test_matching_waits_for_a_slow_feed_and_then_forgets(feed, other_feed, outpu
     assert_same_rows(output.read(), [(0, 0, "writer", "r", True), (1, None, "writer", "mute", None)])
 
 
+def test_a_crowd_waits_for_its_verdict_in_a_few_rows_of_state(spark, feed, other_feed, output, side_output, settings):
+    viewers = [f"v{number}" for number in range(1200)]
+    graph = live_graph(frame(spark, [("ann", viewer) for viewer in viewers], TABLES["friend_edges"]))
+    feed.publish(*((seconds, interaction("ann", "r")) for seconds in (0, 299.999, 300, 9000)))
+    other_feed.publish((5, comment("r", RUDE)), (9000, comment("r", KIND)))
+    job = guard.guarded_buzz_job(feed.stream, other_feed.stream, graph, output, side_output, settings)
+    with job.running(trigger_ms=20) as queries:
+        drain(queries)
+        assert 0 < state_rows_written(queries[-1:]) < 40
+    assert_same_rows(output.read(), [(viewer, "r", 2, at(299.999), False, None) for viewer in viewers])
+    assert_same_rows(side_output.read(), [(viewer, "r", 3, at(300), True, at(300)) for viewer in viewers])
+
+
 class TestGuardedBuzz:
     @pytest.fixture
     def job(self, feed, other_feed, graph, output, side_output, settings):
