@@ -11,12 +11,15 @@ itself, which weighs the link ends inside it and also tells the node its own com
 import itertools
 import math
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.graph_algorithms import ENDS, both_directions, iteration_seed
+from reelpulse.scaling.hot_keys import HotKeys
 from reelpulse.scaling.joins import Lanes, skew_join
+from reelpulse.scaling.sizes import width_for
 from reelpulse.session import cached
 from reelpulse.storage import Snapshots, snapshot
 
@@ -62,10 +65,13 @@ def detect_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
 def _local_moves(arcs: DataFrame, members: DataFrame, link_ends: int, min_gain: float) -> tuple[DataFrame, bool]:
     """The best labels that moves from those of ``members`` reach, and whether they are better than those.
 
-    An iteration also measures the labels that it starts from. The arcs are partitioned once.
+    An iteration also measures the labels that it starts from. The arcs are partitioned once, and an iteration
+    shuffles what they offer once, to the node that chooses. Only a hub's offers are added up in several steps.
     """
     lanes, degrees = Lanes(arcs, ["other_id"]), arcs.groupBy("user_id").agg(F.sum("weight").alias("links"))
     members = members.select("user_id", "label").join(degrees, "user_id")
+    hubs, width = HotKeys(arcs, ["user_id"]), width_for(arcs.sparkSession, arcs.count())
+    is_self = (F.col("user_id") == F.col("other_id")).alias("is_self")
     current, kept = Snapshots("communities"), Snapshots("communities")
     best, best_modularity, best_iteration = members, Decimal(-math.inf), 0
     with cached(lanes.partition(skew_join(arcs, degrees, ["user_id"]))) as partitioned:
@@ -73,7 +79,13 @@ def _local_moves(arcs: DataFrame, members: DataFrame, link_ends: int, min_gain:
             volumes = members.groupBy("label").agg(F.sum("links").alias("volume"))
             offers = skew_join(members.select(F.col("user_id").alias("other_id"), "label"), volumes, ["label"])
             offered = partitioned.join(lanes.repeat(offers), lanes.keys)
-            members = current.save(_best_moves(offered, link_ends, iteration))
+            choose = partial(_best_moves, link_ends=link_ends, iteration=iteration)
+            moves = hubs.split(
+                offered.select("user_id", "links", "label", "volume", "weight", is_self),
+                ordinary=lambda rows: choose(rows.repartition(width, "user_id")),
+                hot=choose,
+            )
+            members = current.save(moves)
             modularity, prospect = members.select(F.sum("modularity"), F.sum("prospect")).fillna(0).first()
             if (gain := modularity - best_modularity) > 0:
                 best = members.select("user_id", "links", F.col("home").alias("label"))
@@ -86,7 +98,7 @@ def _local_moves(arcs: DataFrame, members: DataFrame, link_ends: int, min_gain:
 def _best_moves(offered: DataFrame, link_ends: int, iteration: int) -> DataFrame:
     """Each node's ``home``, its share of the ``modularity``, the ``prospect`` of its best move and its ``label``."""
     seed = iteration_seed(iteration)
-    is_self = F.col("user_id") == F.col("other_id")
+    is_self = F.col("is_self")
     options = offered.groupBy("user_id", "links", "label", "volume").agg(
         F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("ties"),
         F.sum(F.when(is_self, F.col("weight"))).alias("inner"),

@@ -10,7 +10,8 @@ from reelpulse.operators import buzz_reports, friends, raids
 from reelpulse.operators.fan_out import friend_links
 from reelpulse.operators.graph_algorithms import two_core
 from reelpulse.operators.suggestions import suggest_friends
-from tests.helpers import assert_same_rows, at, bag, frame
+from reelpulse.storage import Snapshots
+from tests.helpers import assert_same_rows, at, bag, final_plan, frame
 
 EDGES = "actor_id string, friend_id string"
 SCORED = "user_id string, post_id string, publish_time timestamp, toxic boolean"
@@ -111,3 +112,17 @@ def test_communities_find_large_sparse_circles(spark, circles, size, edges_each)
     volumes = Counter(itertools.chain(*links)).values()
     inner = sum(one == other for one, other in links)
     assert inner / len(links) - sum((volume / (2 * len(links))) ** 2 for volume in volumes) > 0.8
+
+
+def test_a_node_chooses_its_community_where_its_offers_were_added_up(spark, monkeypatch):
+    plans, save = [], Snapshots.save
+
+    def save_and_note(snapshots, rows):
+        if "prospect" in rows.columns:
+            plans.append(final_plan(rows))
+        return save(snapshots, rows)
+
+    monkeypatch.setattr(Snapshots, "save", save_and_note)
+    circles = friends.communities(frame(spark, [("a", "b"), ("c", "d")], EDGES))
+    assert_same_rows(circles.select("user_id", "community_id"), zip("abcd", "aacc"))
+    assert {plan.partition("Join")[0].count("Exchange") for plan in plans} == {1}
